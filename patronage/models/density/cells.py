@@ -83,7 +83,7 @@ def search(
     copies = broadcast_if_small(visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_VISITORS).alias("copies")))
 
     def by_copy(rows: DataFrame, copy: str):
-        numbered = rows.join(copies, "cell").withColumn("copy", F.expr(copy))
+        numbered = rows.join(copies, "cell").withColumn("copy", F.expr(copy)).drop("copies")
         return numbered.repartition(tasks, "cell", "copy").groupBy("cell", "copy")
 
     guests = by_copy(visitors, "pmod(xxhash64(site), copies)")

@@ -89,7 +89,8 @@ def fit_segmentations(points: DataFrame, ks: Iterable[int], seed: int) -> list[S
     vectors = materialize(arranged.select(array_to_vector(F.array(*Z_COLUMNS)).alias("features")))
 
     def fit(k: int) -> Segmentation:
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors)
+        # The default block solver fails when fewer than k starting centres are found.
+        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, solver="row").fit(vectors)
         return settle(points, dict(enumerate(model.clusterCenters())), k)
 
     return concurrently(spark, fit, ks)

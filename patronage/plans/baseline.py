@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
+from patronage.jobs import job
 from patronage.models.repeat_buying import PurchaseModel, SpendModel, fit_purchases, fit_spend
 from patronage.plans.training_data import repeat_purchase_summary
 from patronage.runtime import materialize, run_together
@@ -12,6 +13,7 @@ from patronage.sources import files
 from patronage.sources.output import Output
 
 
+@job
 def bgnbd_purchase_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -30,6 +32,7 @@ def bgnbd_purchase_model(
     )
 
 
+@job
 def probabilistic_clv_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

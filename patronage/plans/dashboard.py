@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, SCORE
+from patronage.jobs import job
 from patronage.operators import dashboard
 from patronage.operators.scores import histogram
 from patronage.plans.features import build_features
@@ -19,6 +20,7 @@ def _scored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.customer_view(read_segments(spark, data_dir), read_newest_scores(spark, data_dir))
 
 
+@job
 def dashboard_customer_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Segment, ten features and newest score of every person on file."""
     tables = run_together(
@@ -30,31 +32,37 @@ def dashboard_customer_view(spark: SparkSession, data_dir: str, settings: Settin
     return dashboard.customer_view(*tables)
 
 
+@job
 def dashboard_filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices for the dashboard's filters: the segments present and the range of scores."""
     return dashboard.filter_domain(_scored_segments(spark, data_dir))
 
 
+@job
 def dashboard_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customers in the chosen segments and the chosen range of scores."""
     return dashboard.select_customers(_scored_segments(spark, data_dir), settings.shown_segments, settings.shown_scores)
 
 
+@job
 def dashboard_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures of the selection: customers, mean value and the share of the top tenth."""
     return dashboard.headline_figures(_scored_segments(spark, data_dir), settings.shown_segments, settings.shown_scores)
 
 
+@job
 def dashboard_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, bins: int = 50) -> DataFrame:
     """The distribution of the selection's scores."""
     return histogram(materialize(dashboard_selection(spark, data_dir, settings).select(SCORE)), F.col(SCORE), bins)
 
 
+@job
 def dashboard_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable random sample of customers for the scatter plot of frequency against spend."""
     return dashboard.scatter_sample(dashboard_customer_view(spark, data_dir, settings), settings.sample_size, settings.seed)
 
 
+@job
 def customer_lookup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, keys: Sequence[str] = ()
 ) -> DataFrame:

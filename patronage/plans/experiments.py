@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.columns import PERSON, SCORE
+from patronage.jobs import job
 from patronage.models.treatment_effect import score_effects
 from patronage.operators import experiments, uplift
 from patronage.plans.tiers import labeled_customers
@@ -22,6 +23,7 @@ def _members_at_start(spark: SparkSession, data_dir: str, settings: Settings) ->
     return read_campaign(spark, data_dir).join(features, PERSON)
 
 
+@job
 def experiment_allocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -30,31 +32,37 @@ def experiment_allocation(
     return Output(spark, output_dir).write_table("allocation", allocation)
 
 
+@job
 def allocation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the experiment's members per segment, tier and arm."""
     return experiments.arm_counts(read_campaign(spark, data_dir))
 
 
+@job
 def allocation_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check arm balance: treatment and control head counts side by side for every stratum."""
     return experiments.arms_by_stratum(read_campaign(spark, data_dir))
 
 
+@job
 def allocation_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the experiment by tier and arm, in total and per segment."""
     return experiments.arms_by_tier(read_campaign(spark, data_dir))
 
 
+@job
 def experiment_feature_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check that the two arms behaved alike before the campaign began."""
     return experiments.feature_balance(_members_at_start(spark, data_dir, settings))
 
 
+@job
 def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental revenue gained as members are taken in order of predicted value."""
     return uplift.qini_points(_scored_members(spark, data_dir))
 
 
+@job
 def campaign_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The members whose predicted value is high enough to target, with their arm, offer and cost."""
     targeted = uplift.targets(_scored_members(spark, data_dir), settings.target_quantile)
@@ -62,6 +70,7 @@ def campaign_targets(spark: SparkSession, data_dir: str, settings: Settings = DE
     return targeted.select(PERSON, SCORE, "threshold", treat, "policy_code", "expected_cost")
 
 
+@job
 def uplift_evaluation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, charge_control: bool = True
 ) -> DataFrame:
@@ -69,16 +78,19 @@ def uplift_evaluation(
     return uplift.evaluate(_scored_members(spark, data_dir), settings.target_quantile, charge_control)
 
 
+@job
 def targeting_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how deep to target: profit and return for each top share of the members."""
     return uplift.profit_curve(_scored_members(spark, data_dir))
 
 
+@job
 def stratum_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer's effect on revenue per customer in every segment and tier, also net of its cost."""
     return uplift.stratum_effects(read_campaign(spark, data_dir))
 
 
+@job
 def uplift_model_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn whose revenue the offer raises, to rank customers by effect instead of by predicted value."""
     return score_effects(_members_at_start(spark, data_dir, settings), settings.seed)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import ACCOUNT, ORDER, PERSON
+from patronage.jobs import job
 from patronage.operators import activity, features, transactions
 from patronage.operators.ordering import preview
 from patronage.operators.quality import table_shape
@@ -27,11 +28,13 @@ def build_features(spark: SparkSession, data_dir: str, settings: Settings) -> Da
     return features.customer_features(*read_shop(spark, data_dir), settings.reference_date)
 
 
+@job
 def order_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce split payments to one row per order."""
     return transactions.payment_totals(read_table(spark, data_dir, "order_payments"))
 
 
+@job
 def customer_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every account to its person, and count that person's accounts."""
     return transactions.account_map(read_table(spark, data_dir, "shop_customers"))
@@ -42,6 +45,7 @@ def _store_line_items(spark: SparkSession, data_dir: str, output: Output) -> Dat
     return output.write_table("line_items", transactions.line_items(*inputs))
 
 
+@job
 def line_items_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every sold unit with its order and payment totals; the result leaves out the logistics times."""
     lines = _store_line_items(spark, data_dir, Output(spark, output_dir))
@@ -52,11 +56,13 @@ def line_items_build(spark: SparkSession, data_dir: str, output_dir: str | None
     return lines.select(*[name for name in shown.split() if name in lines.columns])
 
 
+@job
 def customer_wide_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll all purchases up to one row per person, across the person's accounts."""
     return Output(spark, output_dir).write_table("customer_wide", features.customer_wide(*read_sales(spark, data_dir)))
 
 
+@job
 def rfm_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -65,23 +71,27 @@ def rfm_features(
     return Output(spark, output_dir).write_table("rfm_features", table)
 
 
+@job
 def time_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each person's buying lifetime and days per order."""
     return Output(spark, output_dir).write_table("time_features", features.purchase_timing(*read_sales(spark, data_dir)))
 
 
+@job
 def payment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store how each person pays: installments, credit card share and variety of payment types."""
     inputs = read_tables(spark, data_dir, "order_payments", "shop_orders", "shop_customers")
     return Output(spark, output_dir).write_table("payment_features", features.payment_habits(*inputs))
 
 
+@job
 def review_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each person's mean review score and share of bad reviews."""
     inputs = read_tables(spark, data_dir, "order_reviews", "shop_orders", "shop_customers")
     return Output(spark, output_dir).write_table("review_features", features.satisfaction(*inputs))
 
 
+@job
 def customer_feature_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -89,6 +99,7 @@ def customer_feature_store(
     return Output(spark, output_dir).write_table("customer_features", build_features(spark, data_dir, settings))
 
 
+@job
 def stage_table_shapes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -126,11 +137,13 @@ def merge_purchases(
     return features.purchase_summary(table.read(), "last_batch")
 
 
+@job
 def customer_wide_update(spark: SparkSession, data_dir: str, output_dir: str, batch: int) -> DataFrame:
     """Add the orders in ``data_dir``, as the numbered batch, to the stored per-person purchase table."""
     return merge_purchases(*read_sales(spark, data_dir), batch, output_dir)
 
 
+@job
 def csv_to_customer_features(
     spark: SparkSession,
     data_dir: str | None = None,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import ORDER
+from patronage.jobs import job
 from patronage.operators import quality
 from patronage.operators.activity import stack
 from patronage.operators.transactions import changed_rows, latest_versions
@@ -44,6 +45,7 @@ def store_source(output: Output, source: str, parsed: ParsedSource) -> ParsedSou
     return ParsedSource(rows, quarantine, parsed.files)
 
 
+@job
 def ingest_csv_files(spark: SparkSession, paths: Mapping[str, str], output_dir: str | None = None) -> DataFrame:
     """Load CSV files into one typed table per source, and report what was loaded and set aside.
 
@@ -70,21 +72,25 @@ def _load_counts(source: str, stored: ParsedSource) -> DataFrame:
     ).withColumn("source_name", F.lit(source))
 
 
+@job
 def load_csv_files(spark: SparkSession, source: str, path: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV files of one source into a typed table, setting aside what cannot be read."""
     return store_source(Output(spark, output_dir), source, read_source(spark, source, paths={source: path})).rows
 
 
+@job
 def orders_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the landing table's order records as typed rows; unreadable times become null."""
     return store_source(Output(spark, output_dir), "shop_orders", read_source(spark, "shop_orders", data_dir)).rows
 
 
+@job
 def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Name the required columns that each delivered file lacks; in strict mode, fail on any."""
     return check_file_columns(read_table(spark, data_dir, LANDING_TABLE), strict)
 
 
+@job
 def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest delivered version of each order into a stored copy of the order table.
 
@@ -104,6 +110,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return table.read()
 
 
+@job
 def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that the feature jobs would silently drop, skip or count twice."""
     return quality.audit(*read_shop(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import ARM, SCORE, SCORE_DATE, SEGMENT, TIER
+from patronage.jobs import job
 from patronage.operators.scores import histogram
 from patronage.operators.tiers import tier_matrix
 from patronage.plans.experiments import allocation_by_tier
@@ -21,6 +22,7 @@ from patronage.sources.tables import read_newest_scores
 DISTRIBUTION_BINS = 100
 
 
+@job
 def report_deck_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import CUTOFF, PERSON, PREDICTION, SCORE, SCORE_DATE
+from patronage.jobs import job
 from patronage.operators import accuracy, drift, labels, scores
 from patronage.operators.transactions import known_people
 from patronage.runtime import concurrently
@@ -14,11 +15,13 @@ from patronage.sources.output import Output
 from patronage.sources.tables import Sales, read_newest_scores, read_sales, read_segments, read_snapshots
 
 
+@job
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every snapshot: moments, exact percentiles, and missing, zero and negative scores."""
     return scores.describe_scores(read_snapshots(spark, data_dir))
 
 
+@job
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """The distribution of the newest scores, as stored and with negative scores raised to zero."""
     newest = read_newest_scores(spark, data_dir)
@@ -30,27 +33,32 @@ def score_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> Data
     return reduce(DataFrame.unionByName, concurrently(spark, histogram, variants))
 
 
+@job
 def above_median_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The distribution of the newest scores that lie strictly above their median."""
     return scores.histogram(scores.above_median(read_newest_scores(spark, data_dir)), F.col(SCORE), bins)
 
 
+@job
 def top_scores(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The customers with the highest predicted value."""
     return scores.highest_scores(read_newest_scores(spark, data_dir), count)
 
 
+@job
 def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each snapshot's predicted value sits with the top 1%, 10% and 20% of customers."""
     return scores.concentration(read_snapshots(spark, data_dir), [SCORE_DATE]).drop("avg_clv")
 
 
+@job
 def cumulative_clv_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full concentration curve of the customers on file, best first."""
     on_file = read_newest_scores(spark, data_dir).join(read_segments(spark, data_dir), PERSON, "left_semi")
     return scores.concentration_curve(on_file)
 
 
+@job
 def score_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of each scoring run from the oldest stored one."""
     return drift.score_drift(read_snapshots(spark, data_dir))
@@ -71,6 +79,7 @@ def snapshot_accuracy(spark: SparkSession, data_dir: str, settings: Settings) ->
     return metrics.select(SCORE_DATE, "people", "mae", "spearman")
 
 
+@job
 def score_accuracy_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -79,6 +88,7 @@ def score_accuracy_backtest(
     return Output(spark, output_dir).write_json("score_accuracy", metrics)
 
 
+@job
 def score_decile_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """By decile of the newest scores, how predicted value compares with the margin really earned."""
     snapshots = read_snapshots(spark, data_dir)

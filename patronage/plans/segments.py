@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, SEGMENT
+from patronage.jobs import job
 from patronage.models import kmeans
 from patronage.models.density import with_density_clusters
 from patronage.models.scaling import Z_COLUMNS, standardize, with_principal_components
@@ -24,6 +25,7 @@ KMEANS_SEGMENT = "segment_kmeans"
 DENSITY_SEGMENT = "segment_hdbscan"
 
 
+@job
 def standardized_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The six clustering features as z-scores, for the people who have all of them."""
     return standardize(build_features(spark, data_dir, settings))
@@ -44,11 +46,13 @@ def _candidate_table(spark: SparkSession, candidates: Sequence[kmeans.Segmentati
     return local_table(spark, rows, f"k int, {KMEANS_SEGMENT} int, customers long, {means}, silhouette double, selected boolean")
 
 
+@job
 def kmeans_k_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare k-means fits with different numbers of segments: silhouette, centres and sizes."""
     return _candidate_table(spark, _candidates(standardized_features(spark, data_dir, settings), settings))
 
 
+@job
 def kmeans_segmentation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -72,6 +76,7 @@ def kmeans_segmentation(
     return segments
 
 
+@job
 def kmeans_segment_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refit the marketing segments on current behaviour, starting from those on file so that ids carry over."""
     on_file = read_segments(spark, data_dir).withColumnRenamed(SEGMENT, "previous_segment")
@@ -83,6 +88,7 @@ def kmeans_segment_refresh(spark: SparkSession, data_dir: str, settings: Setting
     return points.select(PERSON, "previous_segment", segment.alias(KMEANS_SEGMENT))
 
 
+@job
 def density_segmentation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -103,6 +109,7 @@ def density_segmentation(
     return segments
 
 
+@job
 def segment_silhouette(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How well the segments on file separate customers by behaviour; noise is left out."""
     real_segments = read_segments(spark, data_dir).where(F.col(SEGMENT) >= 0)
@@ -111,12 +118,14 @@ def segment_silhouette(spark: SparkSession, data_dir: str, settings: Settings =
     return local_table(spark, [(people, segments, value)], "people long, segments long, silhouette double")
 
 
+@job
 def pca_projection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place customers on the two main axes of their behaviour, for a map of the segments on file."""
     projected = with_principal_components(standardized_features(spark, data_dir, settings))
     return projected.select(PERSON, "x", "y").join(read_segments(spark, data_dir), PERSON, "left")
 
 
+@job
 def segment_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -129,11 +138,13 @@ def export_profiles(segmented: DataFrame, output: Output) -> DataFrame:
     return output.write_csv("segment_profiles", profiles.profile(segmented), F.desc("monetary"), SEGMENT)
 
 
+@job
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers in each segment on file."""
     return profiles.sizes(read_segments(spark, data_dir))
 
 
+@job
 def segment_noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of real segments on file and the share of customers left as noise."""
     return profiles.noise_summary(read_segments(spark, data_dir))

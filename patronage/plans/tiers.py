@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON, SCORE, SCORE_DATE, SEGMENT, TIER
+from patronage.jobs import job
 from patronage.operators import scores, tiers
 from patronage.operators.quantiles import approximate_quantiles
 from patronage.runtime import run_together
@@ -25,6 +26,7 @@ def export_matrix(labeled: DataFrame, output: Output) -> DataFrame:
     return output.write_csv("segment_tier_matrix", tiers.tier_matrix(labeled), SEGMENT, F.desc("avg_clv"))
 
 
+@job
 def customer_tier_labeling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, score_date: date | None = None
 ) -> DataFrame:
@@ -43,43 +45,51 @@ def customer_tier_labeling(
     return stored
 
 
+@job
 def tier_cutoffs_and_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact score cutoff of each tier and the share of customers that it really holds."""
     return tiers.tier_shares(labeled_customers(spark, data_dir))
 
 
+@job
 def segment_tier_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the mean score and head count of every segment and tier as CSV."""
     return export_matrix(labeled_customers(spark, data_dir), Output(spark, output_dir))
 
 
+@job
 def segment_tier_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the exported segment and tier matrix back as a heat-map table with one column per tier."""
     return tiers.pivot_matrix(segment_tier_matrix(spark, data_dir, output_dir))
 
 
+@job
 def segment_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare segments by the exact 95th, 80th and 50th percentiles of the newest scores."""
     return scores.segment_quantiles(read_segments(spark, data_dir), read_newest_scores(spark, data_dir))
 
 
+@job
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between tiers from one scoring run to the next."""
     snapshots = read_snapshots(spark, data_dir)
     return tiers.tier_moves(read_segments(spark, data_dir), snapshots, scores.snapshot_dates(snapshots))
 
 
+@job
 def budget_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each scored person's share of the marketing budget, most of which goes to the high-value people."""
     return tiers.split_budget(read_newest_scores(spark, data_dir), settings.high_value_quantile, settings.high_value_budget)
 
 
+@job
 def approx_customer_tiers(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Tiers from sketched cutoffs, each off by at most ``rank_error`` of the customers."""
     scored = read_newest_scores(spark, data_dir).join(read_segments(spark, data_dir), PERSON, "left_semi")
     return tiers.with_tiers(scored, rank_error=rank_error).select(PERSON, SCORE, TIER, *tiers.CUTOFF_QUANTILES)
 
 
+@job
 def approx_score_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
     """Sketched score percentiles of every segment in every snapshot, within ``rank_error`` of its people."""
     segmented = read_snapshots(spark, data_dir).join(read_segments(spark, data_dir), PERSON).dropna(subset=[SEGMENT, SCORE])

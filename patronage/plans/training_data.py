@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.columns import CUTOFF
 from patronage.functions.dates import month_end, rolling_cutoffs
+from patronage.jobs import job
 from patronage.operators import drift, features, labels
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.tables import Sales, Shop, read_sales, read_shop
@@ -28,16 +29,19 @@ def leak_free_rows(shop: Shop, cutoffs: Sequence[date], settings: Settings) -> D
     return labels.with_label(point_in_time_features(shop, cutoffs), spend)
 
 
+@job
 def future_spend_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What every known person spent, and in how many orders, in the horizon after the reference date."""
     return labels.spend_labels(*read_sales(spark, data_dir), settings.reference_date, settings.horizon_days)
 
 
+@job
 def rolling_label_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each backtest cutoff, how many people go on to spend and how much."""
     return labels.label_rates(*read_sales(spark, data_dir), settings.cutoffs, settings.horizon_days)
 
 
+@job
 def clv_training_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The feature table with the oldest cutoff's label.
 
@@ -48,16 +52,19 @@ def clv_training_set(spark: SparkSession, data_dir: str, settings: Settings = DE
     return label_features(table, shop.sales, [min(settings.cutoffs)], settings).drop(CUTOFF)
 
 
+@job
 def point_in_time_training_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Leak-free training rows for every backtest cutoff."""
     return leak_free_rows(read_shop(spark, data_dir), settings.cutoffs, settings)
 
 
+@job
 def observation_window_rfm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recency, frequency and spend over the observation window that ends at each backtest cutoff."""
     return labels.trailing_rfm(*read_sales(spark, data_dir), settings.cutoffs, settings.observation_days)
 
 
+@job
 def discounted_future_margin(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every known person's realised margin in the horizon, also discounted to the reference date."""
     return labels.discounted_margin(
@@ -69,11 +76,13 @@ def discounted_future_margin(spark: SparkSession, data_dir: str, settings: Setti
     )
 
 
+@job
 def repeat_purchase_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each person's repeat buying up to the reference date, as the probabilistic baseline needs it."""
     return labels.repeat_purchases(*read_sales(spark, data_dir), settings.reference_date)
 
 
+@job
 def approx_rolling_buyers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, months: int = 24
 ) -> DataFrame:
@@ -82,6 +91,7 @@ def approx_rolling_buyers(
     return labels.buyers_per_window(*read_sales(spark, data_dir), month_ends, settings.horizon_days)
 
 
+@job
 def feature_drift_psi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each feature has drifted from the previous cutoff to the reference date.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import CUTOFF, LABEL, PERSON, PREDICTION, SCORE, SCORE_DATE, TIER
+from patronage.jobs import job
 from patronage.models import attribution, boosting, tuning
 from patronage.models.boosting import ValueModel
 from patronage.operators.accuracy import accuracy, mark_best
@@ -43,6 +44,7 @@ def _refit_into(store: ModelStore, labeled: DataFrame, cutoffs: Sequence[date],
     concurrently(store.spark, store.save, _train_each(labeled, cutoffs, settings.refit_boosting))
 
 
+@job
 def clv_model_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -73,11 +75,13 @@ def publish_scores(features: DataFrame, output: Output, settings: Settings) -> D
     return scored.select(PERSON, F.lit(day).alias(SCORE_DATE), F.lit(model.cutoff).alias("model_ref"), PREDICTION, SCORE)
 
 
+@job
 def score_customers(spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score everyone with the newest model in ``output_dir`` and publish the run date's snapshot there."""
     return publish_scores(build_features(spark, data_dir, settings), Output(spark, output_dir), settings)
 
 
+@job
 def clv_batch_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PINNED_RUN
 ) -> DataFrame:
@@ -93,6 +97,7 @@ def rescore(features: DataFrame, people: DataFrame, store: ModelStore) -> DataFr
     return store.load().predict(features.join(people, PERSON, "left_semi")).select(PERSON, "frequency", "monetary", PREDICTION)
 
 
+@job
 def clv_rescore_subset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, tier: str = "Top 5%"
 ) -> DataFrame:
@@ -107,6 +112,7 @@ def clv_rescore_subset(
     return rescore(features, read_campaign(spark, data_dir).where(F.col(TIER) == tier), store)
 
 
+@job
 def clv_model_evaluation(spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the newest model in ``output_dir`` against the labels of every backtest cutoff."""
     model = ModelStore(spark, output_dir).load()
@@ -114,6 +120,7 @@ def clv_model_evaluation(spark: SparkSession, data_dir: str, output_dir: str, se
     return accuracy(model.predict(labeled), [CUTOFF]).withColumn("model_ref", F.lit(model.cutoff))
 
 
+@job
 def clv_holdout_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -134,12 +141,14 @@ def clv_holdout_evaluation(
     return samples.join(metrics, CUTOFF, "left").select("sample_name", *metrics.columns).fillna({"people": 0})
 
 
+@job
 def clv_feature_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a model at the reference date and split everyone's predicted spend into Shapley contributions."""
     features, labeled = _training_tables(spark, data_dir, [settings.reference_date], settings)
     return attribution.explain(boosting.train(labeled, settings.reference_date, settings.refit_boosting), features)
 
 
+@job
 def clv_hyperparameter_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import ARM, PERSON, SCORE, SCORE_DATE, SEGMENT, TIER
+from patronage.jobs import job
 from patronage.models import boosting, kmeans
 from patronage.models.scaling import standardize
 from patronage.operators import tiers
@@ -24,6 +25,7 @@ from patronage.sources.snapshots import SnapshotStore
 from patronage.sources.tables import SHOP_TABLES, Sales, read_shop, table_path
 
 
+@job
 def weekly_customer_value_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PINNED_RUN
 ) -> DataFrame:

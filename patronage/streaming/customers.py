@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patronage.columns import ARM, ORDER, PERSON, PURCHASE_TIME, SCORE, SCORE_DATE
 from patronage.functions.dates import elapsed_days, in_window, midnight
 from patronage.functions.money import from_cents
+from patronage.jobs import job
 from patronage.operators import activity
 from patronage.operators.features import review_columns, rfm_columns
 from patronage.operators.joins import lookup_join
@@ -40,6 +41,7 @@ def _with_first_sightings(rows: DataFrame, keys: list[str], count: str) -> DataF
     return activity.stack(rows, rows.select(*keys).dropDuplicates().withColumn(count, F.lit(1)))
 
 
+@job
 def keep_customer_rfm(
     spark: SparkSession, source_dir: str, data_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def keep_customer_rfm(
     return keep_table(changes, [PERSON], output_dir, "customer_rfm", settings)
 
 
+@job
 def keep_review_features(
     spark: SparkSession, source_dir: str, data_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -62,6 +65,7 @@ def keep_review_features(
     return keep_table(changes, [PERSON], output_dir, "review_features", settings)
 
 
+@job
 def keep_latest_scores(spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each person's newest non-null score in a serving table, in whatever order scoring runs arrive."""
     scores = parquet_stream(spark, source_dir, SNAPSHOT_COLUMNS, settings).dropna(subset=SCORE)
@@ -69,6 +73,7 @@ def keep_latest_scores(spark: SparkSession, source_dir: str, output_dir: str, se
     return keep_table(changes, [PERSON], output_dir, "latest_scores", settings)
 
 
+@job
 def monitor_campaign(
     spark: SparkSession, source_dir: str, data_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import ACCOUNT, ORDER, PURCHASE_TIME
+from patronage.jobs import job
 from patronage.operators.activity import stack
 from patronage.operators.joins import lookup_join
 from patronage.operators.transactions import gross_item_value, order_headers
@@ -21,6 +22,7 @@ _ITEM = "order_id string, order_item_id bigint, gross_item_value double"
 _LINE = "order_id string, order_item_id bigint, customer_id string, purchase_ts timestamp, gross_item_value double"
 
 
+@job
 def ingest_order_files(spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append each CSV file of orders that lands in a folder to a typed table, exactly once.
 
@@ -40,6 +42,7 @@ def ingest_order_files(spark: SparkSession, source_dir: str, output_dir: str, se
     return orders.read()
 
 
+@job
 def join_line_items(
     spark: SparkSession, items_dir: str, orders_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
