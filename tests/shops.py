@@ -172,3 +172,12 @@ def _odd_delivery(tables: Mapping[str, list[tuple]], draw: random.Random) -> lis
             file = draw.choices(["plain", "marked", "renamed", "headless"], weights=[20, 20, 1, 1])[0]
             records.append((source, f"{file}.csv", number, csv_record(values, draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))))
     return [(record_id, *record) for record_id, record in enumerate(records)]
+
+
+def write_delivery(data_dir: str, folder: Path) -> dict[str, str]:
+    """Write a folder's landing table out as CSV files, and return the folder of each source."""
+    records = pq.read_table(f"{data_dir}/csv_records.parquet").sort_by("record_no").to_pandas()
+    for (source, name), file in records.groupby(["source_name", "file_name"]):
+        (folder / source).mkdir(parents=True, exist_ok=True)
+        (folder / source / name).write_bytes("\n".join(file.record_text).encode())
+    return {source: str(folder / source) for source in records.source_name.unique()}

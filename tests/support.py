@@ -1,10 +1,13 @@
 """Helpers that the tests share: DuckDB over a data folder, and comparing tables."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -47,3 +50,34 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """The plan pairs no rows without a key and runs no Python row by row."""
+    plan = plan_of(frame)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+def by_person(frame: DataFrame) -> pd.DataFrame:
+    """A per-person result as pandas, indexed and sorted by the person, who must be unique."""
+    return frame.toArrow().to_pandas().set_index("customer_unique_id", verify_integrity=True).sort_index()
+
+
+def files_in(folder: Path | str) -> set[tuple[Path, int]]:
+    """Every file below a folder with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_: object, **__: object) -> None:
+    raise Stop
