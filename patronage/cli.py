@@ -37,7 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
         command.add_argument("--result-dir", help="store the returned table here instead of showing its first rows")
         for parameter in inspect.signature(job).parameters.values():
@@ -55,7 +56,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         # Scratch folders are fine for a library call, but a command's results should be easy to find.
         required = parameter.default is parameter.empty or parameter.name == "output_dir"
         style = _OPTION_STYLES.get(get_origin(kind) or kind, {"type": kind})
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, default=parameter.default, **style)
+        flag = "--" + parameter.name.replace("_", "-")
+        command.add_argument(flag, required=required, default=parameter.default, **style)
 
 
 def override[T](settings: T, values: Mapping[str, object]) -> T:
@@ -72,14 +74,18 @@ def override[T](settings: T, values: Mapping[str, object]) -> T:
     return replace(settings, **changes)
 
 
+def _read_settings(path: Path | None, assignments: Sequence[str]) -> Settings:
+    settings = override(DEFAULTS, tomllib.loads(path.read_text())) if path else DEFAULTS
+    return override(settings, tomllib.loads("\n".join(assignments)))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     name, master, result_dir = (arguments.pop(key) for key in ("job", "master", "result_dir"))
     if "settings" in arguments:
         try:
-            from_file = tomllib.loads(arguments["settings"].read_text() if arguments["settings"] else "")
-            arguments["settings"] = override(override(DEFAULTS, from_file), tomllib.loads("\n".join(arguments.pop("set"))))
+            arguments["settings"] = _read_settings(arguments["settings"], arguments.pop("set"))
         except (OSError, ValueError) as error:
             parser.error(str(error))
 

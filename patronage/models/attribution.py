@@ -89,7 +89,8 @@ def _leaves_below(
         return
     feature, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
     low, high, cover = conditions.get(feature, _Condition())
-    for child_id, bounds in ((node.leftChild, (low, min(high, threshold))), (node.rightChild, (max(low, threshold), high))):
+    branches = {node.leftChild: (low, min(high, threshold)), node.rightChild: (max(low, threshold), high)}
+    for child_id, bounds in branches.items():
         child = nodes[node.treeID, child_id]
         narrowed = _Condition(*bounds, cover * child.rawCount / node.rawCount)
         yield from _leaves_below(nodes, child, weight, {**conditions, feature: narrowed})

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from patronage.columns import FEATURES, LABEL, PERSON, PREDICTION, SCORE
 from patronage.operators.validation import require_columns
-from patronage.runtime import materialize, task_count
+from patronage.runtime import arrange_by_key, materialize
 from patronage.settings import Boosting
 
 # A missing feature enters as a value below all real ones, which a tree can split off.
 MISSING = -1e9
 _VECTOR = "_features"
-# Every tree level is a Spark job, so tasks smaller than this cost more to schedule than to run.
-_MIN_TASK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -49,16 +47,11 @@ def _with_vector(people: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def training_rows(labeled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame | None:
-    """Feature vectors and labels ready for `fit`, or None if there are no people.
-
-    Row sampling follows partitions and positions, so both are made a function of the keys alone.
-    """
+    """Feature vectors and labels ready for `fit`, or None if there are no people."""
     people = labeled.count()
     if not people:
         return None
-    tasks = task_count(labeled.sparkSession, people, _MIN_TASK_ROWS)
-    arranged = labeled.repartition(tasks, PERSON).sortWithinPartitions(PERSON)
-    return materialize(_with_vector(arranged, features).select(_VECTOR, LABEL))
+    return materialize(_with_vector(arrange_by_key(labeled, PERSON, people), features).select(_VECTOR, LABEL))
 
 
 def fit(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:

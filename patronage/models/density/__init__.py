@@ -4,12 +4,13 @@ The method is that of Campello, Moulavi and Sander, "Density-Based Clustering Ba
 Hierarchical Density Estimates" (2013):
 
 1. `cells` merges equal points into weighted sites and cuts space into cells of similar size.
-2. `spanning` finds every site's core distance, and then the minimum spanning tree under mutual
-   reachability distance. A site looks beyond its own cell only where something nearer may lie.
-3. `hierarchy` reads clusters off that tree and selects them by excess of mass.
+2. `cores` finds every site's core distance.
+3. `spanning` builds the minimum spanning tree under mutual reachability distance.
+4. `hierarchy` reads clusters off that tree and selects them by excess of mass.
 
-No neighbour is ever left out, so the result is the exact clustering. Links of equal length are
-cut together, which makes it independent of the order of the points.
+A site searches other cells wherever something nearer may lie, and only there, so the result is
+the exact clustering. Links of equal length are cut together, which makes it independent of the
+order of the points.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.density import cells, hierarchy, spanning
+from patronage.models.density import cells, cores, hierarchy, spanning
 from patronage.models.scaling import Z_COLUMNS
 from patronage.operators.joins import lookup_join
 from patronage.operators.profiles import NOISE
@@ -45,7 +46,7 @@ def with_density_clusters(
         return points.withColumn(label, F.lit(NOISE))
 
     sites = cells.place(sites, columns, site_count, min_cell_sites)
-    sites = spanning.with_core_distances(sites, columns, core_neighbours)
+    sites = cores.with_core_distances(sites, columns, core_neighbours)
     sites, trunk = spanning.span(sites, columns, min_cluster_size)
-    labeled = hierarchy.with_clusters(sites, trunk, min_cluster_size)
-    return lookup_join(points, labeled.select(*columns, F.col("cluster").alias(label)), columns).select(*points.columns, label)
+    labels = hierarchy.with_clusters(sites, trunk, min_cluster_size).select(*columns, F.col("cluster").alias(label))
+    return lookup_join(points, labels, columns).select(*points.columns, label)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,6 +66,12 @@ def visits(residents: pa.Table, rows: np.ndarray, hosts: np.ndarray, reach: np.n
     return travellers.set_column(travellers.column_names.index("cell"), "cell", pa.array(hosts))
 
 
+def by_cell(sites: DataFrame, cell_count: int, *keys: str) -> GroupedData:
+    """Group by cell over enough tasks for heavy work, which adaptive execution would size by bytes alone."""
+    tasks = task_count(sites.sparkSession, cell_count, min_rows=1, max_rows=8)
+    return sites.repartition(tasks, "cell", *keys).groupBy("cell", *keys)
+
+
 def search(
     sites: DataFrame,
     cell_count: int,
@@ -77,14 +83,12 @@ def search(
 
     A cell with many visitors is copied, so that no task receives much more than `MAX_VISITORS`.
     """
-    tasks = task_count(sites.sparkSession, cell_count, min_rows=1, max_rows=8)
-    by_cell = sites.repartition(tasks, "cell").groupBy("cell")
-    visitors = materialize(by_cell.applyInArrow(plan, _extended(sites.schema, "reach", "double")))
-    copies = broadcast_if_small(visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_VISITORS).alias("copies")))
+    visitors = materialize(by_cell(sites, cell_count).applyInArrow(plan, _extended(sites.schema, "reach", "double")))
+    crowds = visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_VISITORS).alias("copies"))
+    copies = broadcast_if_small(crowds)
 
-    def by_copy(rows: DataFrame, copy: str):
-        numbered = rows.join(copies, "cell").withColumn("copy", F.expr(copy)).drop("copies")
-        return numbered.repartition(tasks, "cell", "copy").groupBy("cell", "copy")
+    def by_copy(rows: DataFrame, copy: str) -> GroupedData:
+        return by_cell(rows.join(copies, "cell").withColumn("copy", F.expr(copy)).drop("copies"), cell_count, "copy")
 
     guests = by_copy(visitors, "pmod(xxhash64(site), copies)")
     hosts = by_copy(sites, "explode(sequence(0L, copies - 1))")

@@ -1,4 +1,4 @@
-"""Core distances and the minimum spanning tree of the sites. All distances are squared."""
+"""The minimum spanning tree of the sites under mutual reachability. All distances are squared."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,39 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.arrays import list_column, matrix
+from patronage.models.arrays import matrix
 from patronage.models.density import cells, geometry
-from patronage.operators.joins import broadcast_if_small
+from patronage.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from patronage.runtime import materialize, materialize_table
 
-
-def with_core_distances(sites: DataFrame, columns: Sequence[str], neighbours: int) -> DataFrame:
-    """Add ``core``: the distance to the ``neighbours``-th nearest other point, equal points included."""
-    outline = cells.outline(sites, columns)
-    cell_ids, (lows, highs) = np.asarray(outline["cell"]), cells.boxes(outline, columns)
-
-    def nearest(seekers: pa.Table, targets: pa.Table, reach: np.ndarray) -> np.ndarray:
-        """Each seeker's smallest distances to the targets' points, its own among them; the last is the greatest."""
-        points = matrix(seekers, columns)
-        others = np.repeat(matrix(targets, columns), np.minimum(targets["weight"], neighbours + 1), axis=0)
-        found = np.full((len(points), neighbours + 1), np.inf)
-        for rows, block in geometry.blocks_in_reach(points, others, lambda rows: np.minimum(found[rows, -1], reach[rows])):
-            candidates = np.hstack([found[rows], geometry.distances(points[rows], others[block])])
-            found[rows] = np.partition(candidates, neighbours, axis=1)[:, : neighbours + 1]
-        return found
-
-    def plan(residents: pa.Table) -> pa.Table:
-        reach = nearest(residents, cells.with_landmarks(residents, outline), np.full(len(residents), np.inf))[:, -1]
-        rows, hosts = geometry.boxes_in_reach(matrix(residents, columns), reach, lows, highs)
-        return cells.visits(residents, rows, cell_ids[hosts], reach)
-
-    def answer(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        found = nearest(visitors, residents, np.asarray(visitors["reach"]))
-        return pa.table({"site": visitors["site"], "found": list_column(found)})
-
-    answers = cells.search(sites, len(outline), plan, answer, "site long, found array<double>")
-    core = F.sort_array(F.flatten(F.collect_list("found")))[neighbours]
-    return sites.join(answers.groupBy("site").agg(core.alias("core")), "site")
+# A fragment with landmarks in more cells than this agrees on one search radius before it visits.
+WIDE_FRAGMENT_CELLS = 16
+_LINK_SCHEMA = "fragment long, length double, target long, row long"
 
 
 def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +29,8 @@ def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tup
     """
     start = {"fragment": F.col("site"), "level": F.col("core"), "anchor": F.lit(None).cast("long")}
     sites = materialize_table(sites.withColumns(start))
-    large = F.col("size") >= min_cluster_size
+    large, absorbed = F.col("size") >= min_cluster_size, F.col("root") != F.col("fragment")
+    moving = absorbed & F.col("anchor").isNull()
     trunk = []
     while True:
         searching = sites.select("site", "cell", "core", "fragment", *columns)
@@ -62,52 +38,69 @@ def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tup
         if np.min(outline["lowest"]) == np.max(outline["highest"]):
             return sites.withColumn("anchor", F.coalesce("anchor", "fragment")), reduce(DataFrame.union, trunk)
 
-        sizes = sites.select("fragment", F.col("weight").alias("size"))
-        merges = _with_roots(_shortest_links(searching, columns, outline, sizes))
-        trunk.append(merges.where(large & (F.col("root") != F.col("fragment"))).select("fragment", "root", "length"))
-
-        moves = F.col("anchor").isNull() & (F.col("root") != F.col("fragment"))
-        merged = sites.join(broadcast_if_small(merges), "fragment").withColumns(
-            {
-                "level": F.when(moves & ~large, F.greatest("level", "length")).otherwise(F.col("level")),
-                "anchor": F.when(moves & large, F.col("fragment")).otherwise(F.col("anchor")),
-                "fragment": F.col("root"),
-            }
-        )
-        sites = materialize_table(merged.select(*sites.columns))
-
-
-def _shortest_links(sites: DataFrame, columns: Sequence[str], outline: pa.Table, sizes: DataFrame) -> DataFrame:
-    """Per fragment: its ``size`` and its shortest link to a ``target`` fragment, the lowest one on a tie."""
+        merges, count = _with_roots(_shortest_links(sites, _candidate_links(searching, columns, outline)))
+        trunk.append(merges.where(large & absorbed).select("fragment", "root", "length"))
+        if count <= MAX_BROADCAST_ROWS:
+            merged = sites.join(F.broadcast(merges), "fragment")
+        else:
+            merged = lookup_join(sites, merges, ["fragment"])
+        changes = {
+            "level": F.when(moving & ~large, F.greatest("level", "length")).otherwise(F.col("level")),
+            "anchor": F.when(moving & large, F.col("fragment")).otherwise(F.col("anchor")),
+            "fragment": F.col("root"),
+        }
+        sites = materialize_table(merged.withColumns(changes).select(*sites.columns))
+
+
+def _candidate_links(sites: DataFrame, columns: Sequence[str], outline: pa.Table) -> DataFrame:
+    """Links from each fragment to others, among which is sure to be its shortest one."""
     cell_ids, (lows, highs) = np.asarray(outline["cell"]), cells.boxes(outline, columns)
     lowest, highest = np.asarray(outline["lowest"]), np.asarray(outline["highest"])
+    agreed = _agreed_radii(sites, columns, outline)
 
     def plan(residents: pa.Table) -> pa.Table:
-        unbounded = np.full(len(residents), np.inf)
-        links = _links(residents, cells.with_landmarks(residents, outline), columns, unbounded)
-        fragments = np.asarray(residents["fragment"])
-        reach = links["length"][np.searchsorted(links["fragment"], fragments)]
+        fragments, member_of = np.unique(residents["fragment"], return_inverse=True)
+        radii = np.array([agreed.get(fragment, np.inf) for fragment in fragments.tolist()])
+        links = _links(residents, cells.with_landmarks(residents, outline), columns, radii[member_of])
+        reach = np.minimum(links["length"], radii)[member_of]
         # No link is shorter than the core distance of either end.
         reach[np.asarray(residents["core"]) > reach] = -1.0
+
         rows, hosts = geometry.boxes_in_reach(matrix(residents, columns), reach, lows, highs)
-        home = residents["cell"][0].as_py()
-        abroad = (cell_ids[hosts] != home) & ((lowest[hosts] != fragments[rows]) | (highest[hosts] != fragments[rows]))
+        home, own = residents["cell"][0].as_py(), fragments[member_of[rows]]
+        worthwhile = (cell_ids[hosts] != home) & ((lowest[hosts] != own) | (highest[hosts] != own))
         # At home, only the site that has its fragment's shortest link needs to report it.
-        rows = np.concatenate([rows[abroad], links["row"]])
-        hosts = np.concatenate([cell_ids[hosts[abroad]], np.full(len(links["row"]), home)])
+        rows = np.concatenate([rows[worthwhile], links["row"]])
+        hosts = np.concatenate([cell_ids[hosts[worthwhile]], np.full(len(links), home)])
         return cells.visits(residents, rows, hosts, reach)
 
     def answer(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return pa.table(_links(visitors, residents, columns, np.asarray(visitors["reach"]))).drop_columns("row")
+        return _links(visitors, residents, columns, np.asarray(visitors["reach"]))
+
+    return cells.search(sites, len(outline), plan, answer, _LINK_SCHEMA)
+
+
+def _agreed_radii(sites: DataFrame, columns: Sequence[str], outline: pa.Table) -> dict[int, float]:
+    """For each wide fragment, the shortest link that any of its cells sees without visiting.
 
-    offers = cells.search(sites, len(outline), plan, answer, "fragment long, length double, target long")
-    link = F.when(F.col("length").isNotNull(), F.struct("length", "target"))
-    best = offers.unionByName(sizes, allowMissingColumns=True).groupBy("fragment")
-    return best.agg(F.sum("size").alias("size"), F.min(link).alias("link")).select("fragment", "size", "link.*")
+    Left alone, cells deep inside such a fragment would search as far as their nearest outsider.
+    """
+    fragments, landmarks = np.unique(outline["fragment"], return_counts=True)
+    wide = fragments[landmarks > WIDE_FRAGMENT_CELLS]
+    if not len(wide):
+        return {}
+
+    def scout(residents: pa.Table) -> pa.Table:
+        reach = np.where(np.isin(residents["fragment"], wide), np.inf, -1.0)
+        links = _links(residents, cells.with_landmarks(residents, outline), columns, reach)
+        return links.filter(np.isin(links["fragment"], wide))
+
+    seen = cells.by_cell(sites, len(outline)).applyInArrow(scout, _LINK_SCHEMA)
+    return dict(seen.groupBy("fragment").min("length").collect())
 
 
-def _links(seekers: pa.Table, targets: pa.Table, columns: Sequence[str], reach: np.ndarray) -> dict[str, np.ndarray]:
-    """Per fragment of the seekers, in order: its shortest link in reach, the link's target and the seeker's row."""
+def _links(seekers: pa.Table, targets: pa.Table, columns: Sequence[str], reach: np.ndarray) -> pa.Table:
+    """Per fragment of the seekers, in order: its shortest link in reach, that link's target and seeker's row."""
     points, others = matrix(seekers, columns), matrix(targets, columns)
     cores, other_cores = np.asarray(seekers["core"]), np.asarray(targets["core"])
     own, foreign = np.asarray(seekers["fragment"]), np.asarray(targets["fragment"])
@@ -120,34 +113,41 @@ def _links(seekers: pa.Table, targets: pa.Table, columns: Sequence[str], reach:
         return np.where(cores[rows] <= limit, limit, -1.0)
 
     for rows, block in geometry.blocks_in_reach(points, others, remaining_reach, (own, foreign)):
-        block = block[np.argsort(foreign[block])]
-        lengths = np.maximum(geometry.distances(points[rows], others[block]), other_cores[block])
+        by_fragment = block[np.argsort(foreign[block])]
+        lengths = np.maximum(geometry.distances(points[rows], others[by_fragment]), other_cores[by_fragment])
         np.maximum(lengths, cores[rows, None], out=lengths)
-        lengths[own[rows, None] == foreign[block]] = np.inf
-        found, found_target = lengths.min(axis=1), foreign[block[lengths.argmin(axis=1)]]
+        lengths[own[rows, None] == foreign[by_fragment]] = np.inf
+        found, found_target = lengths.min(axis=1), foreign[by_fragment[lengths.argmin(axis=1)]]
         better = (found < length[rows]) | ((found == length[rows]) & (found_target < target[rows]))
         length[rows[better]], target[rows[better]] = found[better], found_target[better]
         np.minimum.at(shortest, member_of[rows], found)
 
     ranked = np.lexsort((target, length, member_of))
     winners = ranked[np.searchsorted(member_of[ranked], np.arange(len(fragments)))]
-    return {"fragment": fragments, "length": length[winners], "target": target[winners], "row": winners}
+    return pa.table({"fragment": fragments, "length": length[winners], "target": target[winners], "row": winners})
+
+
+def _shortest_links(sites: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per fragment: its ``size``, and its shortest link's ``length`` and ``target``, the lowest on a tie."""
+    sizes = sites.groupBy("fragment").agg(F.sum("weight").alias("size"))
+    shortest = candidates.groupBy("fragment").agg(F.min(F.struct("length", "target")).alias("link"))
+    return sizes.join(shortest, "fragment").select("fragment", "size", "link.*")
 
 
-def _with_roots(links: DataFrame) -> DataFrame:
-    """Replace each link's target by the ``root`` that its chain of links ends in, by pointer doubling.
+def _with_roots(links: DataFrame) -> tuple[DataFrame, int]:
+    """Replace each link's target by the ``root`` that its chain of links ends in; also count the links.
 
-    Every chain ends in two fragments that chose each other. Each pointer carries the lower of
-    its last two stops, which is the same from either side once it circles there.
+    Every chain ends in two fragments that chose each other. Pointers double their stride until
+    they circle there. Each carries the lower of its last two stops, which both sides agree on.
     """
-    pointers = materialize(
-        links.selectExpr("fragment", "size", "length", "target", "least(fragment, target) AS root", "false AS settled")
-    )
+    kept = ["fragment", "size", "length"]
+    pointers = materialize(links.selectExpr(*kept, "target", "least(fragment, target) AS root", "false AS settled"))
     while True:
         ahead = pointers.selectExpr("fragment AS target", "struct(target, root, settled) AS ahead")
         doubled = pointers.join(ahead, "target").selectExpr(
-            "fragment", "size", "length", "ahead.target", "ahead.root", "ahead.settled OR ahead.target = fragment AS settled"
+            *kept, "ahead.target", "ahead.root", "ahead.settled OR ahead.target = fragment AS settled"
         )
         pointers = materialize(doubled)
-        if pointers.where("NOT settled").isEmpty():
-            return pointers.select("fragment", "size", "length", "root")
+        settled, count = pointers.agg(F.every("settled"), F.count("*")).first()
+        if settled:
+            return pointers.select(*kept, "root"), count

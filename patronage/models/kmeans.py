@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from patronage.columns import PERSON
 from patronage.models.scaling import Z_COLUMNS
 from patronage.models.silhouette import silhouettes
-from patronage.runtime import concurrently, materialize, task_count
+from patronage.runtime import arrange_by_key, concurrently, materialize
 
 MAX_ITERATIONS = 300
 # Segments are numbered by this coordinate of their mean, so that ids mean the same in every run.
 _NUMBERED_BY = Z_COLUMNS.index("z_monetary")
-_MIN_TASK_ROWS = 20_000
+# Means of the same points differ by less than this, in whatever order they are added up.
+_UNMOVED = 1e-12
 
 type Centres = Mapping[int, Sequence[float]]
 
@@ -67,25 +68,20 @@ def segment_means(points: DataFrame, segment: str, codes: Sequence[int]) -> Cent
 def refine(points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS) -> Centres:
     """Lloyd's iterations from given centres, which MLlib's DataFrame API cannot start from.
 
-    Returns the centres behind the last assignment: the first one that moves no point, or number
+    Returns the centres behind the last assignment: the first one that moves no centre, or number
     ``max_iterations``. A centre without points stays where it is.
     """
-    previous = F.lit(None)
     for _ in range(max_iterations - 1):
-        current = nearest_centre(centres)
-        assigned = points.withColumns({"_centre": current, "_previous": previous})
-        groups = assigned.groupBy("_centre").agg(_mean_point(), F.expr("every(_centre <=> _previous)")).collect()
-        if all(settled for _, _, settled in groups):
+        means = dict(points.groupBy(nearest_centre(centres).alias("centre")).agg(_mean_point()).collect())
+        if all(np.allclose(mean, centres[code], rtol=_UNMOVED, atol=_UNMOVED) for code, mean in means.items()):
             break
-        previous, centres = current, {**centres, **{code: mean for code, mean, _ in groups}}
+        centres = {**centres, **means}
     return centres
 
 
 def fit_segmentations(points: DataFrame, ks: Iterable[int], seed: int) -> list[Segmentation]:
     """Fit k-means for every k, side by side. A fit has fewer segments only if there are fewer distinct points."""
-    spark = points.sparkSession
-    # The starting centres are drawn by partition and position, so both must follow from the keys.
-    arranged = points.repartition(task_count(spark, points.count(), _MIN_TASK_ROWS), PERSON).sortWithinPartitions(PERSON)
+    arranged = arrange_by_key(points, PERSON, points.count())
     vectors = materialize(arranged.select(array_to_vector(F.array(*Z_COLUMNS)).alias("features")))
 
     def fit(k: int) -> Segmentation:
@@ -93,7 +89,7 @@ def fit_segmentations(points: DataFrame, ks: Iterable[int], seed: int) -> list[S
         model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, solver="row").fit(vectors)
         return settle(points, dict(enumerate(model.clusterCenters())), k)
 
-    return concurrently(spark, fit, ks)
+    return concurrently(points.sparkSession, fit, ks)
 
 
 def settle(points: DataFrame, centres: Centres, k: int) -> Segmentation:

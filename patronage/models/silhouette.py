@@ -22,7 +22,7 @@ from patronage.runtime import task_count
 logger = logging.getLogger(__name__)
 
 TOLERANCE = 0.01
-MAX_SUMMARY_CELLS = 200_000
+MAX_SUMMARY_CELLS = 100_000
 _FIRST_CELL_WIDTH = 0.5
 # Distances are computed in blocks of this many, which stay in the processor's cache.
 _BLOCK_DISTANCES = 100_000
@@ -82,9 +82,8 @@ def _score(points: DataFrame, labels: Sequence[str], columns: Sequence[str], sum
         return [Silhouette(0, 0, None, 0.0) for _ in labels]
 
     # One column per segment of every labeling, holding that segment's members in each cell.
-    weights = np.hstack(
-        [members[:, None] * (np.asarray(summary[label])[:, None] == code) for label, code in zip(labels, codes, strict=True)]
-    )
+    belongs = [np.asarray(summary[label])[:, None] == code for label, code in zip(labels, codes, strict=True)]
+    weights = members[:, None] * np.hstack(belongs)
     spans = np.split(np.arange(weights.shape[1]), np.cumsum([len(code) for code in codes])[:-1])
     sizes = weights.sum(axis=0)
 

@@ -45,8 +45,8 @@ def score_effects(members: DataFrame, seed: int, features: Sequence[str] = FEATU
             formulas.append(f"WHEN {fold} THEN {intercept!r}D{terms}")
         return F.expr(f"CASE fold {' '.join(formulas)} END")
 
-    scored = rows.select(PERSON, "treat", predicted(1).alias("revenue_if_treated"), predicted(0).alias("revenue_if_control"))
-    scored = scored.withColumn("uplift_score", F.col("revenue_if_treated") - F.col("revenue_if_control"))
+    if_treated, if_control = predicted(1).alias("revenue_if_treated"), predicted(0).alias("revenue_if_control")
+    scored = rows.select(PERSON, "treat", if_treated, if_control, (if_treated - if_control).alias("uplift_score"))
     smaller_arm = products[:, :, 0, 0].sum(axis=1).min()
     return scored if smaller_arm >= MIN_ARM_SIZE else scored.limit(0)
 

@@ -15,7 +15,9 @@ from patronage.models import boosting
 from patronage.runtime import concurrently, local_table
 from patronage.settings import Boosting, SearchGrid
 
-_TRIAL_SCHEMA = "depth int, learning_rate double, trees int, train_date date, validation_date date, rmse double, mae double"
+_TRIAL_SCHEMA = (
+    "depth int, learning_rate double, trees int, train_date date, validation_date date, rmse double, mae double"
+)
 
 
 class Split(NamedTuple):
@@ -48,7 +50,8 @@ def search(labeled: DataFrame, splits: Sequence[Split], base: Boosting, grid: Se
     def run(trial: tuple[int, float, Split]) -> list[tuple]:
         depth, rate, split = trial
         model = boosting.fit(rows[split.train], replace(base, depth=depth, learning_rate=rate, trees=max(grid.trees)))
-        squared, absolute = (model.evaluateEachIteration(rows[split.validation], loss) for loss in ("squared", "absolute"))
+        squared = model.evaluateEachIteration(rows[split.validation], "squared")
+        absolute = model.evaluateEachIteration(rows[split.validation], "absolute")
         return [(depth, rate, trees, *split, squared[trees - 1] ** 0.5, absolute[trees - 1]) for trees in grid.trees]
 
     usable = [split for split in splits if split.train in rows and split.validation in rows]

@@ -16,31 +16,29 @@ from patronage.columns import ACCOUNT, ORDER, PERSON, PURCHASE_TIME
 from patronage.functions.money import to_cents
 from patronage.operators.transactions import gross_item_value, known_accounts, order_headers
 from patronage.runtime import materialize
+from patronage.shop import Sales
 
 CREDIT_CARD = "credit_card"
 BAD_REVIEW_SCORE = 2
 
-# How two partial values of each measure merge.
+# How two partial values of each measure merge. Every amount of money, named ``*_cents``, adds up too.
 _MERGE = {
-    "lines": F.sum,
-    "priced_lines": F.sum,
-    "price_cents": F.sum,
-    "gross_cents": F.sum,
-    "orders": F.sum,
-    "first_purchase": F.min,
-    "last_purchase": F.max,
-    "payments": F.sum,
-    "credit_payments": F.sum,
-    "installment_plans": F.sum,
-    "installments": F.sum,
-    "payment_type_bits": F.bit_or,
-    "reviews": F.sum,
-    "scored_reviews": F.sum,
-    "review_points": F.sum,
-    "bad_reviews": F.sum,
-    "last_bad_review": F.max,
-    "discounted_cents": F.sum,
-    "last_batch": F.max,
+    "lines": "sum",
+    "priced_lines": "sum",
+    "orders": "sum",
+    "first_purchase": "min",
+    "last_purchase": "max",
+    "payments": "sum",
+    "credit_payments": "sum",
+    "installment_plans": "sum",
+    "installments": "sum",
+    "payment_type_bits": "bit_or",
+    "reviews": "sum",
+    "scored_reviews": "sum",
+    "review_points": "sum",
+    "bad_reviews": "sum",
+    "last_bad_review": "max",
+    "last_batch": "max",
 }
 
 
@@ -95,7 +93,8 @@ def stack(*measures: DataFrame) -> DataFrame:
 
 def merge(measures: DataFrame, *keys: str) -> DataFrame:
     """Merge all the measures of a frame into one row per key."""
-    return measures.groupBy(*keys).agg(*[_MERGE[name](name).alias(name) for name in measures.columns if name in _MERGE])
+    rules = {name: "sum" if name.endswith("_cents") else _MERGE.get(name) for name in measures.columns}
+    return measures.groupBy(*keys).agg(*[F.expr(f"{rule}({name}) AS {name}") for name, rule in rules.items() if rule])
 
 
 def add_stored(totals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -127,11 +126,11 @@ def per_person(order_totals: DataFrame, customers: DataFrame, by: Sequence[str]
     return merge(per_account(order_totals, customers, by), PERSON, *by)
 
 
-def sold_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+def sold_orders(sales: Sales) -> DataFrame:
     """The item measures of every known order that has items."""
-    return per_order(item_measures(items), orders)
+    return per_order(item_measures(sales.items), sales.orders)
 
 
-def purchase_totals(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def purchase_totals(sales: Sales) -> DataFrame:
     """The item measures of every person who has bought something."""
-    return per_person(sold_orders(items, orders), customers)
+    return per_person(sold_orders(sales), sales.customers)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.columns import ARM, FEATURES, PERSON, SEGMENT, TIER
 from patronage.functions.draws import uniform_draw
+from patronage.operators.tiers import HIGH_TIER, TOP_TIER
 
 TREATED = "T"
 CONTROL = "C"
@@ -19,7 +20,7 @@ class Offer(NamedTuple):
 
 
 # The offer made to each tier and its cost per person.
-OFFERS = {"Top 5%": Offer("VIP_FREE_SHIP", 5.0), "Top 20%": Offer("STEP_DISCOUNT", 2.0)}
+OFFERS = {TOP_TIER: Offer("VIP_FREE_SHIP", 5.0), HIGH_TIER: Offer("STEP_DISCOUNT", 2.0)}
 STANDARD_OFFER = Offer("LIGHT_EDM", 0.2)
 
 

@@ -1,23 +1,25 @@
 """Per-person features: purchases, timing, payments and satisfaction."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import CUTOFF, FEATURES, PERSON, PURCHASE_TIME
-from patronage.functions.dates import date_array, elapsed_days, midnight
+from patronage.columns import CUTOFF, FEATURES, LABEL, PERSON, PURCHASE_TIME
+from patronage.functions.dates import date_array, elapsed_days, in_window, midnight
 from patronage.functions.money import from_cents
 from patronage.operators import activity
 from patronage.operators.joins import attach_summary
 from patronage.operators.transactions import order_headers
 from patronage.runtime import materialize
+from patronage.shop import Sales, Shop
 
 # What a person without reviews or payments is assumed to look like.
 GAP_FILLS = {"bad_review_rate": 0.0, "avg_installments": 0.0, "credit_share": 0.0, "payment_variety": 1}
 _TYPE_BITS = 64
 
+# Takes measures per source row and any extra grouping columns, and returns totals per person.
 type _RollUp = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -43,12 +45,6 @@ def rfm_columns(as_of: date | Column) -> list[Column]:
     ]
 
 
-def time_columns() -> list[Column]:
-    """Days from first to last purchase, and those days per order, from item measures."""
-    lifetime = elapsed_days("first_purchase", "last_purchase")
-    return [lifetime.alias("lifetime_days"), F.try_divide(lifetime, "orders").alias("avg_purchase_interval")]
-
-
 def review_columns() -> list[Column]:
     """Mean score and share of bad reviews from review measures; unscored reviews count as not bad."""
     return [
@@ -57,6 +53,11 @@ def review_columns() -> list[Column]:
     ]
 
 
+def _time_columns() -> list[Column]:
+    lifetime = elapsed_days("first_purchase", "last_purchase")
+    return [lifetime.alias("lifetime_days"), F.try_divide(lifetime, "orders").alias("avg_purchase_interval")]
+
+
 def _payment_columns() -> list[Column]:
     return [
         F.try_divide("installments", "installment_plans").alias("avg_installments"),
@@ -65,95 +66,135 @@ def _payment_columns() -> list[Column]:
     ]
 
 
-def customer_wide(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return purchase_summary(activity.purchase_totals(items, orders, customers))
+def customer_wide(sales: Sales) -> DataFrame:
+    """Each buyer's first and last purchase, orders, gross spend and mean item price."""
+    return purchase_summary(activity.purchase_totals(sales))
 
 
-def rfm(items: DataFrame, orders: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
-    return activity.purchase_totals(items, orders, customers).select(PERSON, *rfm_columns(as_of))
+def rfm(sales: Sales, as_of: date) -> DataFrame:
+    """Each buyer's days since the last purchase, number of orders and gross spend."""
+    return activity.purchase_totals(sales).select(PERSON, *rfm_columns(as_of))
 
 
-def purchase_timing(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return activity.purchase_totals(items, orders, customers).select(PERSON, *time_columns())
+def purchase_timing(sales: Sales) -> DataFrame:
+    """Each buyer's days from first to last purchase, and those days per order."""
+    return activity.purchase_totals(sales).select(PERSON, *_time_columns())
 
 
 def satisfaction(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The review features of everyone who has left a review."""
     totals = _all_history(orders, customers)(activity.review_measures(reviews), ())
     return totals.select(PERSON, *review_columns())
 
 
 def payment_habits(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The payment features of everyone who has made a payment."""
     totals = _totals_with_variety(_all_history(orders, customers), [PERSON], payments)
     return totals.select(PERSON, *_payment_columns())
 
 
-def customer_features(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame, as_of: date
-) -> DataFrame:
+def customer_features(shop: Shop, as_of: date) -> DataFrame:
     """The ten model features of every buyer over all history, with gaps filled."""
-    others = activity.item_measures(items), activity.review_measures(reviews)
-    totals = _totals_with_variety(_all_history(orders, customers), [PERSON], payments, *others)
-    return fill_review_scores(_buyer_features(totals, [PERSON], as_of))
-
-
-def features_known_at(
-    items: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    payments: DataFrame,
-    reviews: DataFrame,
-    cutoffs: Sequence[date],
-) -> DataFrame:
-    """The features of every buyer at each cutoff, from what was bought and answered by then.
+    return _features_over_all_history(shop, as_of, {})
+
 
-    All cutoffs come from one pass. Missing review scores stay null; see `fill_review_scores`.
+def labeled_features(shop: Shop, as_of: date, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+    """`customer_features` once per cutoff, with the spend in the horizon after it, from one pass.
+
+    The features cover the label's period too; `features_known_at` avoids that.
     """
-    answered_at = F.col("review_answer_timestamp")
-    answered = activity.review_measures(
-        reviews.where(answered_at <= midnight(max(cutoffs))), _first_cutoff(answered_at, cutoffs).alias("known_from")
-    )
+    features = _features_over_all_history(shop, as_of, _future_cents(cutoffs, horizon_days))
+    return _per_cutoff(features, cutoffs).select(CUTOFF, PERSON, *FEATURES, _label(cutoffs))
+
+
+def features_known_at(shop: Shop, cutoffs: Sequence[date], horizon_days: int = 0) -> DataFrame:
+    """Every buyer's features at each cutoff, from what was bought and answered by then, in one pass.
+
+    With a horizon, the spend that followed is added as the label. Missing review scores stay
+    null; see `fill_review_scores`.
+    """
+    known_from = _first_cutoff(F.col("review_answer_timestamp"), cutoffs).alias("known_from")
+    answered = activity.review_measures(shop.reviews, known_from).dropna(subset="known_from")
+    future = _future_cents(cutoffs, horizon_days) if horizon_days else {}
+    placed = order_headers(shop.orders).where(F.col(PURCHASE_TIME) <= midnight(max(cutoffs), horizon_days))
+
     keys = [CUTOFF, PERSON]
-    roll_up = _up_to_cutoffs(orders, customers, cutoffs)
-    totals = _totals_with_variety(roll_up, keys, payments, activity.item_measures(items), answered)
-    return _buyer_features(totals, keys, F.col(CUTOFF))
+    roll_up = _up_to_cutoffs(placed, shop.customers, cutoffs, future)
+    totals = _totals_with_variety(roll_up, keys, shop.payments, activity.item_measures(shop.items), answered)
+    return _buyer_features(totals, keys, F.col(CUTOFF), [_label(cutoffs)] if future else [])
 
 
 def fill_review_scores(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give people without a review score the mean of the other people's means."""
     # A decimal mean is the same on every run, and models would notice a change in the last digit.
-    mean = F.avg(F.col("avg_review_score").cast("decimal(34,16)")).cast("double")
+    mean = F.avg(F.col("avg_review_score").cast("decimal(35,16)")).cast("double")
     with_mean = attach_summary(features, features.groupBy(*by).agg(mean.alias("_mean")), by)
     return with_mean.withColumn("avg_review_score", F.coalesce("avg_review_score", "_mean")).drop("_mean")
 
 
-def _buyer_features(totals: DataFrame, keys: Sequence[str], as_of: date | Column) -> DataFrame:
-    columns = [*rfm_columns(as_of), *time_columns(), *review_columns(), *_payment_columns()]
-    buyers = totals.where(F.col("orders") > 0).select(*keys, *columns)
-    return materialize(buyers.fillna(GAP_FILLS).select(*keys, *FEATURES))
+def _features_over_all_history(shop: Shop, as_of: date, extra: Mapping[str, Column]) -> DataFrame:
+    others = activity.item_measures(shop.items), activity.review_measures(shop.reviews)
+    totals = _totals_with_variety(_all_history(shop.orders, shop.customers, **extra), [PERSON], shop.payments, *others)
+    return fill_review_scores(_buyer_features(totals, [PERSON], as_of, list(extra)))
+
+
+def _buyer_features(
+    totals: DataFrame, keys: Sequence[str], as_of: date | Column, extra: Sequence[Column | str]
+) -> DataFrame:
+    features = [*rfm_columns(as_of), *_time_columns(), *review_columns(), *_payment_columns()]
+    return materialize(totals.where(F.col("orders") > 0).select(*keys, *features, *extra).fillna(GAP_FILLS))
+
+
+def _per_cutoff(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    return rows.withColumn(CUTOFF, F.explode(date_array(cutoffs)))
+
+
+def _future_name(cutoff: date) -> str:
+    return f"after_{cutoff:%Y%m%d}_cents"
+
 
+def _future_cents(cutoffs: Sequence[date], horizon_days: int) -> dict[str, Column]:
+    """One more measure per cutoff: an order's gross if it falls in that cutoff's horizon."""
+    gross = F.col("gross_cents")
+    return {_future_name(day): F.when(in_window(PURCHASE_TIME, day, 0, horizon_days), gross) for day in cutoffs}
 
-def _all_history(orders: DataFrame, customers: DataFrame) -> _RollUp:
-    return lambda measures, by: activity.per_person(activity.per_order(measures, orders, by), customers, by)
+
+def _label(cutoffs: Sequence[date]) -> Column:
+    own_cutoff = [F.when(F.col(CUTOFF) == day, F.col(_future_name(day))) for day in cutoffs]
+    return from_cents(F.coalesce(*own_cutoff)).alias(LABEL)
 
 
 def _first_cutoff(instant: Column, cutoffs: Sequence[date]) -> Column:
     return F.coalesce(*[F.when(instant <= midnight(cutoff), F.lit(cutoff)) for cutoff in sorted(cutoffs)])
 
 
-def _up_to_cutoffs(orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date]) -> _RollUp:
-    """Roll measures up under the first cutoff that knows them, and copy them to later cutoffs last."""
-    bought_at = F.col(PURCHASE_TIME)
-    placed = order_headers(orders).where(bought_at <= midnight(max(cutoffs)))
+def _all_history(orders: DataFrame, customers: DataFrame, **order_measures: Column) -> _RollUp:
+    def roll_up(measures: DataFrame, by: Sequence[str]) -> DataFrame:
+        order_totals = activity.per_order(measures, orders, by).withColumns(order_measures)
+        return activity.per_person(order_totals, customers, by)
+
+    return roll_up
+
+
+def _up_to_cutoffs(
+    orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], future: Mapping[str, Column]
+) -> _RollUp:
+    """Roll measures up under the first cutoff that knows them, and copy them to the cutoffs last.
+
+    A cutoff sees only the measures known by then, and the ``future`` ones.
+    """
+    order_known_from = _first_cutoff(F.col(PURCHASE_TIME), cutoffs)
+    known_from = F.when(order_known_from.isNotNull(), F.greatest("known_from", order_known_from))
+    is_known = F.col("known_from") <= F.col(CUTOFF)
 
     def roll_up(measures: DataFrame, by: Sequence[str]) -> DataFrame:
         if "known_from" not in measures.columns:
             measures = measures.withColumn("known_from", F.lit(None).cast("date"))
         keys = ["known_from", *by]
-        known_from = F.greatest("known_from", _first_cutoff(bought_at, cutoffs))
-        order_totals = activity.per_order(measures, placed, keys).withColumn("known_from", known_from)
+        order_totals = activity.per_order(measures, orders, keys).withColumns({"known_from": known_from, **future})
         increments = activity.per_person(order_totals, customers, keys)
-        known = increments.withColumn(CUTOFF, F.explode(date_array(cutoffs))).where(F.col("known_from") <= F.col(CUTOFF))
-        return activity.merge(known, CUTOFF, PERSON, *by)
+        past = {name: F.when(is_known, F.col(name)) for name in increments.drop(PERSON, *keys, *future).columns}
+        return activity.merge(_per_cutoff(increments, cutoffs).withColumns(past), CUTOFF, PERSON, *by)
 
     return roll_up
 
@@ -175,6 +216,6 @@ def _totals_with_variety(roll_up: _RollUp, keys: Sequence[str], payments: DataFr
     variety = F.bit_count("payment_type_bits").cast("long")
     if kinds != common:
         rare = roll_up(activity.payment_measures(payments.where(~kind.isin(common)), kind), ["payment_type"])
-        totals = totals.join(rare.groupBy(*keys).agg(F.count("*").alias("rare_types")), list(keys), "left")
+        totals = totals.join(rare.groupBy(*keys).agg(F.count("payments").alias("rare_types")), list(keys), "left")
         variety += F.coalesce("rare_types", F.lit(0))
     return totals.withColumn("payment_variety", variety)

@@ -45,7 +45,9 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
     salts = 4 * facts.sparkSession.sparkContext.defaultParallelism
-    spread = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    # Both sides hash their keys as the facts' types, or equal keys could disagree on being hot.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    spread = F.when(key_hash.isin(hot), salts).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), spread))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -12,16 +12,18 @@ from patronage.functions.money import from_cents
 from patronage.operators import activity
 from patronage.operators.features import rfm_columns
 from patronage.operators.transactions import known_people
+from patronage.runtime import local_table
+from patronage.shop import Sales
 
 DAYS_PER_YEAR = 365
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
 
-def _within_span(order_totals: DataFrame, cutoffs: Sequence[date], start_days: int, end_days: int) -> DataFrame:
-    """Keep the orders between the first window's start and the last one's end; this reaches the scan."""
+def _sold_within(sales: Sales, cutoffs: Sequence[date], start_days: int, end_days: int) -> DataFrame:
+    """The sold orders from the first window's start to the last one's end; the bounds reach the scan."""
     span = (max(cutoffs) - min(cutoffs)).days
-    return order_totals.where(in_window(PURCHASE_TIME, min(cutoffs), start_days, span + end_days))
+    return activity.sold_orders(sales).where(in_window(PURCHASE_TIME, min(cutoffs), start_days, span + end_days))
 
 
 def _per_window(rows: DataFrame, cutoffs: Sequence[date], start_days: int, end_days: int) -> DataFrame:
@@ -30,49 +32,38 @@ def _per_window(rows: DataFrame, cutoffs: Sequence[date], start_days: int, end_d
     return repeated.where(in_window(PURCHASE_TIME, F.col(CUTOFF), start_days, end_days))
 
 
-def window_totals(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], start_days: int, end_days: int
-) -> DataFrame:
+def window_totals(sales: Sales, cutoffs: Sequence[date], start_days: int, end_days: int) -> DataFrame:
     """Item measures per person and cutoff, over the days after ``start_days`` up to ``end_days`` from it."""
-    sold = _within_span(activity.sold_orders(items, orders), cutoffs, start_days, end_days)
+    sold = _sold_within(sales, cutoffs, start_days, end_days)
     if len(cutoffs) == 1:
-        return activity.per_person(sold, customers).withColumn(CUTOFF, F.lit(cutoffs[0]))
-    return activity.per_person(_per_window(sold, cutoffs, start_days, end_days), customers, [CUTOFF])
+        return activity.per_person(sold, sales.customers).withColumn(CUTOFF, F.lit(cutoffs[0]))
+    return activity.per_person(_per_window(sold, cutoffs, start_days, end_days), sales.customers, [CUTOFF])
 
 
-def future_spend(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], horizon_days: int
-) -> DataFrame:
+def future_spend(sales: Sales, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
     """Spend and orders in the horizon after each cutoff, for the people who bought in it."""
-    totals = window_totals(items, orders, customers, cutoffs, 0, horizon_days)
+    totals = window_totals(sales, cutoffs, 0, horizon_days)
     return totals.select(CUTOFF, PERSON, from_cents("gross_cents").alias(LABEL), F.col("orders").alias("future_orders"))
 
 
-def with_label(people: DataFrame, spend: DataFrame) -> DataFrame:
-    """Add `future_spend` to rows keyed by cutoff and person, 0 for those who bought nothing."""
-    return people.join(spend.select(CUTOFF, PERSON, LABEL), [CUTOFF, PERSON], "left").fillna({LABEL: 0.0})
-
-
-def at_cutoffs(features: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Use the same features at each of a few cutoffs."""
-    return features.withColumn(CUTOFF, F.explode(date_array(cutoffs)))
-
-
-def spend_labels(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int
-) -> DataFrame:
+def spend_labels(sales: Sales, cutoff: date, horizon_days: int) -> DataFrame:
     """The labels of every known person at one cutoff, buyer or not."""
-    spend = future_spend(items, orders, customers, [cutoff], horizon_days).drop(CUTOFF)
-    labels = known_people(customers).join(spend, PERSON, "left").fillna(0, [LABEL, "future_orders"])
+    spend = future_spend(sales, [cutoff], horizon_days).drop(CUTOFF)
+    labels = known_people(sales.customers).join(spend, PERSON, "left").fillna(0, [LABEL, "future_orders"])
     return labels.withColumns({CUTOFF: F.lit(cutoff), "horizon_days": F.lit(horizon_days)})
 
 
-def label_rates(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], horizon_days: int
-) -> DataFrame:
+def with_outcomes(rows: DataFrame, sales: Sales, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+    """Keep the rows of known people, and add what each spent after the row's cutoff, one of ``cutoffs``."""
+    spend = future_spend(sales, cutoffs, horizon_days).select(CUTOFF, PERSON, LABEL)
+    known = rows.join(known_people(sales.customers), PERSON, "left_semi")
+    return known.join(spend, [CUTOFF, PERSON], "left").fillna({LABEL: 0.0})
+
+
+def label_rates(sales: Sales, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
     """Per cutoff, how many of the known people go on to spend, and how much."""
     spending = (
-        window_totals(items, orders, customers, cutoffs, 0, horizon_days)
+        window_totals(sales, cutoffs, 0, horizon_days)
         .groupBy(CUTOFF)
         .agg(
             F.count_if(F.col("gross_cents") > 0).alias("spenders"),
@@ -80,7 +71,7 @@ def label_rates(
             F.sum("orders").alias("total_future_orders"),
         )
     )
-    population = known_people(customers).agg(F.count("*").alias("people"))
+    population = known_people(sales.customers).agg(F.count("*").alias("people"))
     splits = population.select("people", F.posexplode(date_array(cutoffs)).alias("position", CUTOFF))
     return (
         splits.join(spending, CUTOFF, "left")
@@ -97,28 +88,19 @@ def label_rates(
     )
 
 
-def trailing_rfm(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], observation_days: int
-) -> DataFrame:
+def trailing_rfm(sales: Sales, cutoffs: Sequence[date], observation_days: int) -> DataFrame:
     """Recency, frequency and spend over the observation window that ends at each cutoff."""
-    totals = window_totals(items, orders, customers, cutoffs, -observation_days, 0)
-    return totals.select(CUTOFF, PERSON, *rfm_columns(F.col(CUTOFF)))
+    return window_totals(sales, cutoffs, -observation_days, 0).select(CUTOFF, PERSON, *rfm_columns(F.col(CUTOFF)))
 
 
 def discounted_margin(
-    items: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    cutoff: date,
-    horizon_days: int,
-    margin_rate: float,
-    annual_discount_rate: float,
+    sales: Sales, cutoff: date, horizon_days: int, margin_rate: float, annual_discount_rate: float
 ) -> DataFrame:
     """Every known person's margin in the horizon, as earned and as valued at the cutoff."""
     years = elapsed_days(midnight(cutoff), PURCHASE_TIME) / DAYS_PER_YEAR
-    sold = _within_span(activity.sold_orders(items, orders), [cutoff], 0, horizon_days)
+    sold = _sold_within(sales, [cutoff], 0, horizon_days)
     valued = sold.withColumn("discounted_cents", F.col("gross_cents") / F.pow(1 + annual_discount_rate, years))
-    totals = known_people(customers).join(activity.per_person(valued, customers), PERSON, "left")
+    totals = known_people(sales.customers).join(activity.per_person(valued, sales.customers), PERSON, "left")
     return totals.select(
         PERSON,
         (margin_rate * from_cents("gross_cents")).alias("future_margin"),
@@ -126,10 +108,10 @@ def discounted_margin(
     )
 
 
-def repeat_purchases(items: DataFrame, orders: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+def repeat_purchases(sales: Sales, as_of: date) -> DataFrame:
     """Each buyer's purchase days up to a date: how many repeats, over what span, at what mean value."""
-    sold = activity.sold_orders(items, orders).where(F.col(PURCHASE_TIME) <= midnight(as_of))
-    days = activity.per_person(sold.withColumn("day", utc_date(PURCHASE_TIME)), customers, ["day"])
+    sold = activity.sold_orders(sales).where(F.col(PURCHASE_TIME) <= midnight(as_of))
+    days = activity.per_person(sold.withColumn("day", utc_date(PURCHASE_TIME)), sales.customers, ["day"])
     cents = F.coalesce("gross_cents", F.lit(0.0))
     repeats = F.count("*") - 1
     return days.groupBy(PERSON).agg(
@@ -140,16 +122,14 @@ def repeat_purchases(items: DataFrame, orders: DataFrame, customers: DataFrame,
     )
 
 
-def buyers_per_window(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], horizon_days: int
-) -> DataFrame:
+def buyers_per_window(sales: Sales, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
     """Lines, orders and estimated distinct buyers in the horizon after each cutoff.
 
     Windows start and end at midnight, so orders are first merged per account and day. They are
     repeated per window only in the last map step, which feeds one small sketch per cutoff.
     """
-    sold = _within_span(activity.sold_orders(items, orders), cutoffs, 0, horizon_days)
-    daily = activity.per_account(sold.withColumn(PURCHASE_TIME, next_midnight(PURCHASE_TIME)), customers, [PURCHASE_TIME])
+    sold = _sold_within(sales, cutoffs, 0, horizon_days).withColumn(PURCHASE_TIME, next_midnight(PURCHASE_TIME))
+    daily = activity.per_account(sold, sales.customers, [PURCHASE_TIME])
     counts = (
         _per_window(daily, cutoffs, 0, horizon_days)
         .groupBy(CUTOFF)
@@ -159,5 +139,5 @@ def buyers_per_window(
             F.sum("orders").alias("order_count"),
         )
     )
-    windows = items.sparkSession.range(1).select(F.explode(date_array(cutoffs)).alias(CUTOFF))
+    windows = local_table(counts.sparkSession, [(cutoff,) for cutoff in cutoffs], f"{CUTOFF} date")
     return windows.join(counts, CUTOFF, "left").fillna(0)

@@ -26,7 +26,8 @@ def value_runs(rows: DataFrame, column: str, near: Iterable[float], by: Sequence
 
     A run covers the zero-based sorted positions ``start`` to ``stop - 1`` of a group of ``n``
     values, which add up to ``amount``. Its ``value`` is null if it holds different values.
-    Read the runs with the aggregates `value_at`, `quantile` and `top_sum`.
+    Read the runs with the aggregates `value_at`, `quantile` and `top_sum`. ``rows`` is read twice,
+    and rows with a null group are left out.
     """
     values = rows.select(*by, F.col(column).cast("double").alias("value")).dropna()
     value = F.col("value")

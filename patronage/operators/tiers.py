@@ -13,12 +13,12 @@ from patronage.operators.joins import attach_summary
 from patronage.operators.quantiles import approximate_quantiles, exact_quantiles
 from patronage.runtime import materialize
 
-# The tiers from the top, each with the name and the quantile of its lower cutoff.
-TIER_CUTOFFS = {"Top 5%": ("q95", 0.95), "Top 20%": ("q80", 0.80), "Mid 50%": ("q50", 0.50)}
-BOTTOM_TIER = "Bottom 50%"
+TOP_TIER, HIGH_TIER, MIDDLE_TIER, BOTTOM_TIER = "Top 5%", "Top 20%", "Mid 50%", "Bottom 50%"
 UNSCORED = "Unscored"
+# The tiers from the top, each with the name and the quantile of its lower cutoff.
+TIER_CUTOFFS = {TOP_TIER: ("q95", 0.95), HIGH_TIER: ("q80", 0.80), MIDDLE_TIER: ("q50", 0.50)}
 CUTOFF_QUANTILES = dict(TIER_CUTOFFS.values())
-PIVOT_COLUMNS = {"Top 5%": "top_5", "Top 20%": "top_20", "Mid 50%": "mid_50", BOTTOM_TIER: "bottom_50"}
+PIVOT_COLUMNS = {TOP_TIER: "top_5", HIGH_TIER: "top_20", MIDDLE_TIER: "mid_50", BOTTOM_TIER: "bottom_50"}
 
 # What marketing does for one-off buyers, dissatisfied customers and loyal customers.
 STRATEGIES = {0: "repurchase_incentive", 1: "service_recovery", 2: "membership_and_previews"}
@@ -71,36 +71,20 @@ def pivot_matrix(matrix: DataFrame) -> DataFrame:
 
 def tier_moves(people: DataFrame, snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Count the moves of ``people`` between tiers from each of the ascending ``dates`` to the next."""
-    scored = snapshots.dropna(subset=SCORE).join(people, PERSON, "left_semi").select(PERSON, SCORE_DATE, SCORE)
-    position = F.array_position(date_array(dates), F.col(SCORE_DATE)).cast("int") - 1
-    standing = F.struct(TIER, SCORE)
-
-    # A score ends the move that leads to its own date and starts the one that leads to the next.
-    ends = with_tiers(scored, [SCORE_DATE]).withColumn("move", F.explode(F.array(position, position + 1)))
-    moves = ends.groupBy(PERSON, "move").agg(
-        F.max(F.when(F.col("move") > position, standing)).alias("earlier"),
-        F.max(F.when(F.col("move") == position, standing)).alias("later"),
-    )
-    counted = moves.groupBy(
-        "move",
-        F.coalesce(f"earlier.{TIER}", F.lit(UNSCORED)).alias("from_tier"),
-        F.coalesce(f"later.{TIER}", F.lit(UNSCORED)).alias("to_tier"),
-    ).agg(F.count("*").alias("customers"), F.avg(F.col(f"later.{SCORE}") - F.col(f"earlier.{SCORE}")).alias("avg_change"))
-
-    # People with neither score have no row above: they are everyone, less the people counted.
-    everyone = people.agg(F.count("*").alias("everyone")).select(
-        "everyone",
-        F.explode(F.lit(list(range(len(dates)))).cast("array<int>")).alias("move"),
-        F.lit(UNSCORED).alias("from_tier"),
-        F.lit(UNSCORED).alias("to_tier"),
+    calendar = people.select(PERSON, F.explode(date_array(dates)).alias(SCORE_DATE))
+    scored = calendar.join(snapshots, [PERSON, SCORE_DATE], "left")
+    standings = with_tiers(scored, [SCORE_DATE]).withColumn(TIER, F.coalesce(TIER, F.lit(UNSCORED)))
+    history = Window.partitionBy(PERSON).orderBy(SCORE_DATE)
+    moves = standings.select(
+        SCORE_DATE,
+        F.lag(TIER).over(history).alias("from_tier"),
+        F.col(TIER).alias("to_tier"),
+        (F.col(SCORE) - F.lag(SCORE).over(history)).alias("change"),
     )
-    moved = F.coalesce(F.sum("customers").over(Window.partitionBy("move")), F.lit(0))
     return (
-        counted.unionByName(everyone, allowMissingColumns=True)
-        .where(F.col("move").between(1, len(dates) - 1))
-        .withColumn("customers", F.coalesce("customers", F.col("everyone") - moved))
-        .where(F.col("customers") > 0)
-        .select(F.get(date_array(dates), "move").alias(SCORE_DATE), "from_tier", "to_tier", "customers", "avg_change")
+        moves.dropna(subset="from_tier")
+        .groupBy(SCORE_DATE, "from_tier", "to_tier")
+        .agg(F.count("*").alias("customers"), F.avg("change").alias("avg_change"))
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON, SCORE, SEGMENT, TIER
+from patronage.columns import ARM, PERSON, SCORE, SEGMENT, TIER
 from patronage.functions.money import from_cents, to_cents
 from patronage.operators.experiments import is_treated
 from patronage.operators.joins import attach_summary
@@ -32,7 +32,7 @@ def _cents_if(condition: Column, amount: Column) -> Column:
 def qini_points(members: DataFrame) -> DataFrame:
     """Best score first, the treated revenue so far less the control revenue scaled to the same head count."""
     running = rank_by_score(
-        members,
+        members.select(PERSON, SCORE, ARM, "revenue"),
         treated=is_treated().cast("int"),
         treated_cents=_cents_if(is_treated(), revenue()),
         control_cents=_cents_if(~is_treated(), revenue()),
@@ -58,7 +58,10 @@ def qini_area(points: DataFrame) -> DataFrame:
 
 def targets(members: DataFrame, quantile: float) -> DataFrame:
     """The members at or above a quantile of the members' scores, with that ``threshold``."""
-    members = materialize(members)
+    return _at_or_above(materialize(members), quantile)
+
+
+def _at_or_above(members: DataFrame, quantile: float) -> DataFrame:
     threshold = exact_quantiles(members, SCORE, {"threshold": quantile})
     return attach_summary(members, threshold).where(F.col(SCORE) >= F.col("threshold"))
 
@@ -82,7 +85,10 @@ def evaluate(members: DataFrame, quantile: float, charge_control: bool = True) -
 
     The offer's cost is charged in both arms unless ``charge_control`` is off.
     """
-    points, targeted = run_together(members.sparkSession, lambda: qini_points(members), lambda: targets(members, quantile))
+    members = materialize(members)
+    points, targeted = run_together(
+        members.sparkSession, lambda: qini_points(members), lambda: _at_or_above(members, quantile)
+    )
     outcome = targeted.agg(F.max("threshold").alias("threshold"), *_campaign_outcome())
     cost = F.col("cost" if charge_control else "treated_cost")
     charged = outcome.withColumns({"cost": cost, "profit": F.col("incremental_revenue") - cost})

@@ -1,16 +1,22 @@
 """The probabilistic value baseline, as an auditable benchmark for the boosted model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON
+from patronage.columns import LABEL, PERSON, PREDICTION
 from patronage.jobs import job
+from patronage.models import boosting
 from patronage.models.repeat_buying import PurchaseModel, SpendModel, fit_purchases, fit_spend
-from patronage.plans.training_data import repeat_purchase_summary
+from patronage.models.tuning import leak_free_splits
+from patronage.operators.accuracy import accuracy
+from patronage.operators.labels import repeat_purchases
+from patronage.plans.training_data import leak_free_rows, repeat_purchase_summary
+from patronage.plans.value_model import rows_at
 from patronage.runtime import materialize, run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources import files
 from patronage.sources.output import Output
+from patronage.sources.tables import read_shop
 
 
 @job
@@ -28,7 +34,7 @@ def bgnbd_purchase_model(
         "repeat_days",
         model.p_alive().alias("p_alive"),
         model.expected_purchases(settings.horizon_days).alias("expected_purchases"),
-        *[F.lit(value).alias(name) for name, value in model._asdict().items()],
+        *_parameter_columns(model),
     )
 
 
@@ -50,8 +56,35 @@ def probabilistic_clv_baseline(
         purchases.expected_purchases(settings.horizon_days).alias("expected_purchases"),
         spend.expected_value().alias("expected_value"),
     )
-    value = settings.margin_rate * F.col("expected_purchases") * F.col("expected_value")
-    return expected.withColumns({"clv_baseline": value} | {name: F.lit(value) for name, value in spend._asdict().items()})
+    margin = settings.margin_rate * F.col("expected_purchases") * F.col("expected_value")
+    return expected.select("*", margin.alias("clv_baseline"), *_parameter_columns(spend))
+
+
+@job
+def clv_baseline_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare the boosted model with the probabilistic baseline on the spend after the reference date.
+
+    Both know only what happened up to that date, and both are measured on the same people.
+    """
+    shop = read_shop(spark, data_dir)
+    (split,) = leak_free_splits([settings.reference_date], settings.step_months, settings.horizon_days)
+    labeled = leak_free_rows(shop, split, settings.horizon_days)
+    summary = materialize(repeat_purchases(shop.sales, split.validation))
+    trees, purchases, spend = run_together(
+        spark,
+        lambda: boosting.train(rows_at(labeled, split.train), split.train, settings.refit_boosting),
+        lambda: fit_purchases(summary),
+        lambda: fit_spend(summary),
+    )
+    predictions = {"boosted_trees": F.col(PREDICTION)}
+    if spend is not None:
+        predictions["bgnbd_gamma_gamma"] = purchases.expected_purchases(settings.horizon_days) * spend.expected_value()
+    holdout = trees.predict(rows_at(labeled, split.validation)).join(summary, PERSON).withColumns(predictions)
+    return accuracy(holdout.unpivot(LABEL, list(predictions), "model", PREDICTION), ["model"])
+
+
+def _parameter_columns(model: PurchaseModel | SpendModel) -> list[Column]:
+    return [F.lit(value).alias(name) for name, value in model._asdict().items()]
 
 
 def _no_rows(summary: DataFrame, *figures: str) -> DataFrame:

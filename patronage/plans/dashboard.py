@@ -59,7 +59,8 @@ def dashboard_histogram(spark: SparkSession, data_dir: str, settings: Settings =
 @job
 def dashboard_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable random sample of customers for the scatter plot of frequency against spend."""
-    return dashboard.scatter_sample(dashboard_customer_view(spark, data_dir, settings), settings.sample_size, settings.seed)
+    view = dashboard_customer_view(spark, data_dir, settings)
+    return dashboard.scatter_sample(view, settings.sample_size, settings.seed)
 
 
 @job

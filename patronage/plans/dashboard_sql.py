@@ -30,7 +30,8 @@ FROM (SELECT *, row_number() OVER ({BEST_FIRST}) AS place, count(*) OVER () AS n
 """
 
 FIRST_CUSTOMER = f"""
-SELECT customer_unique_id, segment, clv_ml_pred, recency, frequency, monetary, avg_review_score, bad_review_rate, credit_share
+SELECT customer_unique_id, segment, clv_ml_pred,
+       recency, frequency, monetary, avg_review_score, bad_review_rate, credit_share
 FROM ({CUSTOMER_VIEW})
 WHERE customer_unique_id IN ((SELECT min(customer_unique_id) FROM crm_segments), 'no-such-customer')
 """

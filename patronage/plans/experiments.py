@@ -7,10 +7,10 @@ from patronage.jobs import job
 from patronage.models.treatment_effect import score_effects
 from patronage.operators import experiments, uplift
 from patronage.plans.tiers import labeled_customers
-from patronage.plans.training_data import point_in_time_features
+from patronage.plans.training_data import leak_free_rows
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
-from patronage.sources.tables import read_campaign, read_newest_scores, read_shop
+from patronage.sources.tables import ALLOCATION_TABLE, read_campaign, read_newest_scores, read_shop
 
 
 def _scored_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def _scored_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _members_at_start(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The members with their features as known at the reference date, when the campaign began."""
-    features = point_in_time_features(read_shop(spark, data_dir), [settings.reference_date])
+    features = leak_free_rows(read_shop(spark, data_dir), [settings.reference_date])
     return read_campaign(spark, data_dir).join(features, PERSON)
 
 
@@ -29,7 +29,7 @@ def experiment_allocation(
 ) -> DataFrame:
     """Assign the customers of every segment and tier at random to treatment or control."""
     allocation = experiments.allocate(labeled_customers(spark, data_dir), settings.treated_fraction, settings.seed)
-    return Output(spark, output_dir).write_table("allocation", allocation)
+    return Output(spark, output_dir).write_table(ALLOCATION_TABLE, allocation)
 
 
 @job

@@ -4,7 +4,9 @@ from patronage.columns import FEATURES
 from patronage.plans.scores_sql import BEST_FIRST, NEWEST_SCORES
 from patronage.plans.training_data_sql import FEATURE_NAMES, features_known_at
 
-_MEMBERS = "SELECT * REPLACE (coalesce(revenue, 0) AS revenue), CAST(assign = 'T' AS INT) AS treat FROM campaign_members"
+_MEMBERS = """
+SELECT * REPLACE (coalesce(revenue, 0) AS revenue), CAST(assign = 'T' AS INT) AS treat FROM campaign_members
+"""
 _SCORED_MEMBERS = f"SELECT * FROM ({_MEMBERS}) JOIN ({NEWEST_SCORES}) USING (customer_unique_id)"
 _INCREMENTAL_REVENUE = "sum(revenue * treat) - sum(revenue * (1 - treat)) * avg(treat) / (1 - avg(treat) + 1e-9)"
 
@@ -17,7 +19,8 @@ FROM campaign_members GROUP BY ALL
 """
 
 ARMS_BY_TIER = """
-SELECT clv_tier, assign, count(*) AS members, count(DISTINCT segment) AS segments, members / segments AS mean_per_segment
+SELECT clv_tier, assign, count(*) AS members, count(DISTINCT segment) AS segments,
+       members / segments AS mean_per_segment
 FROM campaign_members GROUP BY clv_tier, assign
 """
 
@@ -51,7 +54,8 @@ TARGETS = f"SELECT customer_unique_id, clv_ml_pred, threshold, treat, policy_cod
 EVALUATION = f"""
 WITH points AS ({QINI_POINTS})
 SELECT (SELECT count(*) FROM points) AS members,
-       (SELECT (sum(qini) - (arg_min(qini, score_rank) + arg_max(qini, score_rank)) / 2) / count(*) FROM points) AS qini_auc,
+       (SELECT (sum(qini) - (arg_min(qini, score_rank) + arg_max(qini, score_rank)) / 2) / count(*)
+        FROM points) AS qini_auc,
        max(threshold) AS threshold, count(*) AS targeted, {_INCREMENTAL_REVENUE} AS incremental_revenue,
        sum(expected_cost) AS cost, incremental_revenue - cost AS profit
 FROM ({_TARGETED})

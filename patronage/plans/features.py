@@ -1,7 +1,6 @@
 """From transactions to one row of features per person."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +10,21 @@ from patronage.jobs import job
 from patronage.operators import activity, features, transactions
 from patronage.operators.ordering import preview
 from patronage.operators.quality import table_shape
-from patronage.plans.ingest import LANDING_TABLE, read_source, store_source
+from patronage.plans.ingest import read_source, store_source
 from patronage.plans.stages import Stages
-from patronage.runtime import concurrently, run_together
+from patronage.runtime import concurrently
 from patronage.settings import DEFAULTS, Settings
+from patronage.shop import Sales
 from patronage.sources.output import Output
-from patronage.sources.tables import SHOP_TABLES, read_sales, read_shop, read_table, read_tables, table_path
+from patronage.sources.tables import (
+    LANDING_TABLE,
+    SHOP_TABLES,
+    read_sales,
+    read_shop,
+    read_table,
+    read_tables,
+    table_path,
+)
 from patronage.sources.upsert_table import UpsertTable
 
 # The sources whose records are versions of one entity, and the key of that entity.
@@ -25,7 +33,7 @@ _VERSIONED_SOURCES = {"shop_orders": ORDER, "shop_customers": ACCOUNT}
 
 def build_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The feature table of a data folder, for jobs that use it without storing it."""
-    return features.customer_features(*read_shop(spark, data_dir), settings.reference_date)
+    return features.customer_features(read_shop(spark, data_dir), settings.reference_date)
 
 
 @job
@@ -59,7 +67,7 @@ def line_items_build(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def customer_wide_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll all purchases up to one row per person, across the person's accounts."""
-    return Output(spark, output_dir).write_table("customer_wide", features.customer_wide(*read_sales(spark, data_dir)))
+    return Output(spark, output_dir).write_table("customer_wide", features.customer_wide(read_sales(spark, data_dir)))
 
 
 @job
@@ -67,14 +75,15 @@ def rfm_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store how recently, how often and how much each person has bought."""
-    table = features.rfm(*read_sales(spark, data_dir), settings.reference_date)
+    table = features.rfm(read_sales(spark, data_dir), settings.reference_date)
     return Output(spark, output_dir).write_table("rfm_features", table)
 
 
 @job
 def time_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each person's buying lifetime and days per order."""
-    return Output(spark, output_dir).write_table("time_features", features.purchase_timing(*read_sales(spark, data_dir)))
+    table = features.purchase_timing(read_sales(spark, data_dir))
+    return Output(spark, output_dir).write_table("time_features", table)
 
 
 @job
@@ -105,34 +114,32 @@ def stage_table_shapes(
 ) -> DataFrame:
     """Build the three stage tables, report their size and the money they carry, and store a preview of each."""
     output = Output(spark, output_dir)
-
-    def inspect(stage: str, table: DataFrame, keys: list[str], money: str) -> DataFrame:
+    stages = {
+        "line_items": (lambda: _store_line_items(spark, data_dir, output), "gross_item_value"),
+        "customer_wide": (lambda: customer_wide_build(spark, data_dir, output.folder), "total_gross"),
+        "customer_features": (lambda: customer_feature_store(spark, data_dir, output.folder, settings), "monetary"),
+    }
+
+    def inspect(stage: str) -> DataFrame:
+        build, money = stages[stage]
+        table = build()
+        keys = [PERSON] if PERSON in table.columns else [ORDER, "order_item_id"]
         output.subfolder("previews").write_table(stage, preview(table, keys))
         return table_shape(table, stage, money)
 
-    shapes = run_together(
-        spark,
-        lambda: inspect("line_items", _store_line_items(spark, data_dir, output), [ORDER, "order_item_id"], "gross_item_value"),
-        lambda: inspect("customer_wide", customer_wide_build(spark, data_dir, output.folder), [PERSON], "total_gross"),
-        lambda: inspect(
-            "customer_features", customer_feature_store(spark, data_dir, output.folder, settings), [PERSON], "monetary"
-        ),
-    )
-    return reduce(DataFrame.unionByName, shapes)
+    return activity.stack(*concurrently(spark, inspect, stages))
 
 
-def merge_purchases(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, batch: int, output_dir: str
-) -> DataFrame:
+def merge_purchases(new_sales: Sales, batch: int, output_dir: str) -> DataFrame:
     """Add a batch of new orders to the stored per-person purchase table, and return that table.
 
     Only the batch's people are written. A batch that has been applied before is left out, so a
     retry counts nothing twice. Each order must come in exactly one batch.
     """
-    table = UpsertTable(items.sparkSession, f"{output_dir}/customer_totals", [PERSON])
+    table = UpsertTable(new_sales.items.sparkSession, f"{output_dir}/customer_totals", [PERSON])
     applied = table.batches()
     if batch not in applied:
-        totals = activity.purchase_totals(items, orders, customers).withColumn("last_batch", F.lit(batch))
+        totals = activity.purchase_totals(new_sales).withColumn("last_batch", F.lit(batch))
         table.upsert(activity.add_stored(totals, table.read(), PERSON) if applied else totals, batch)
     return features.purchase_summary(table.read(), "last_batch")
 
@@ -140,7 +147,7 @@ def merge_purchases(
 @job
 def customer_wide_update(spark: SparkSession, data_dir: str, output_dir: str, batch: int) -> DataFrame:
     """Add the orders in ``data_dir``, as the numbered batch, to the stored per-person purchase table."""
-    return merge_purchases(*read_sales(spark, data_dir), batch, output_dir)
+    return merge_purchases(read_sales(spark, data_dir), batch, output_dir)
 
 
 @job
@@ -173,5 +180,5 @@ def csv_to_customer_features(
     shop = read_shop(spark, raw.folder)
     lines = stages.table("line_items", lambda: transactions.line_items(shop.items, shop.orders, shop.payments))
     shop = shop._replace(items=lines)
-    stages.table("customer_wide", lambda: features.customer_wide(*shop.sales))
-    return stages.table("customer_features", lambda: features.customer_features(*shop, settings.reference_date))
+    stages.table("customer_wide", lambda: features.customer_wide(shop.sales))
+    return stages.table("customer_features", lambda: features.customer_features(shop, settings.reference_date))

@@ -1,7 +1,6 @@
 """Loading delivered CSV data and checking what was loaded."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,9 @@ from patronage.sources import csv_files
 from patronage.sources.delivery import ParsedSource, check_file_columns, parse_source
 from patronage.sources.output import Output
 from patronage.sources.schemas import SOURCE_COLUMNS
-from patronage.sources.tables import read_shop, read_table
+from patronage.sources.tables import LANDING_TABLE, read_shop, read_table
 from patronage.sources.upsert_table import UpsertTable
 
-LANDING_TABLE = "csv_records"
 # The sources whose times the later stages depend on.
 _TIMED_SOURCES = ("shop_orders", "order_reviews")
 
@@ -56,7 +54,7 @@ def ingest_csv_files(spark: SparkSession, paths: Mapping[str, str], output_dir:
     def ingest(source: str) -> DataFrame:
         return _load_counts(source, store_source(output, source, read_source(spark, source, paths=paths)))
 
-    counts = reduce(DataFrame.unionByName, concurrently(spark, ingest, paths))
+    counts = stack(*concurrently(spark, ingest, paths))
     figures = counts.drop("source_name").columns
     return counts.groupBy("source_name").agg(*[F.sum(name).alias(name) for name in figures]).fillna(0)
 
@@ -64,10 +62,10 @@ def ingest_csv_files(spark: SparkSession, paths: Mapping[str, str], output_dir:
 def _load_counts(source: str, stored: ParsedSource) -> DataFrame:
     """What each file, loaded row and quarantined record adds to its source's report."""
     times = [name for name, kind in stored.rows.dtypes if kind == "timestamp" and source in _TIMED_SOURCES]
-    null_times = sum((F.col(name).isNull().cast("int") for name in times), F.lit(0))
+    null_times = " + ".join(f"int({name} IS NULL)" for name in times) or "0"
     return stack(
         stored.files.selectExpr("1 AS files", "int(NOT accepted) AS refused_files"),
-        stored.rows.select(F.lit(1).alias("loaded_rows"), F.lit(0).alias("quarantined_rows"), null_times.alias("null_timestamps")),
+        stored.rows.selectExpr("1 AS loaded_rows", "0 AS quarantined_rows", f"{null_times} AS null_timestamps"),
         stored.quarantine.selectExpr("1 AS quarantined_rows"),
     ).withColumn("source_name", F.lit(source))
 

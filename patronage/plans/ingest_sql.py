@@ -2,7 +2,7 @@
 
 from patronage.sources.schemas import SOURCE_COLUMNS
 
-_DECLARED = ", ".join(f"('{source}', '{','.join(columns)}', {len(columns)})" for source, columns in SOURCE_COLUMNS.items())
+_DECLARED = ", ".join(str((source, ",".join(columns), len(columns))) for source, columns in SOURCE_COLUMNS.items())
 
 _FILES = """
 SELECT source_name, file_name, count(*) FILTER (record_no <> 0) AS data_records,
@@ -73,10 +73,10 @@ WITH required(source_name, names) AS (VALUES
     ('order_reviews', ['order_id', 'review_score'])
 )
 SELECT source_name, file_name,
-       coalesce(array_to_string([name FOR name IN names IF NOT list_contains(string_split(header, ','), name)], ','), '')
+       coalesce(array_to_string([name FOR name IN names IF NOT list_contains(present, name)], ','), '')
            AS missing_columns,
        missing_columns = '' AS passed, data_records
-FROM ({_FILES}) LEFT JOIN required USING (source_name)
+FROM (SELECT *, string_split(header, ',') AS present FROM ({_FILES})) LEFT JOIN required USING (source_name)
 """
 
 

@@ -1,13 +1,13 @@
 """The figures behind the management report."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import ARM, SCORE, SCORE_DATE, SEGMENT, TIER
 from patronage.jobs import job
+from patronage.operators.activity import stack
 from patronage.operators.scores import histogram
 from patronage.operators.tiers import tier_matrix
 from patronage.plans.experiments import allocation_by_tier
@@ -41,7 +41,7 @@ def report_deck_tables(
     def store(section: str) -> DataFrame:
         return report.write_table(section, sections[section]()).select(F.lit(section).alias("section"), "*")
 
-    return reduce(DataFrame.unionByName, concurrently(spark, store, sections))
+    return stack(*concurrently(spark, store, sections))
 
 
 def _cells(table: DataFrame, row: str, column: str, value: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """Monitoring the stored scores: health, distribution, concentration, drift and accuracy."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import CUTOFF, PERSON, PREDICTION, SCORE, SCORE_DATE
 from patronage.jobs import job
 from patronage.operators import accuracy, drift, labels, scores
-from patronage.operators.transactions import known_people
+from patronage.operators.activity import stack
 from patronage.runtime import concurrently
 from patronage.settings import DEFAULTS, Settings
+from patronage.shop import Sales
 from patronage.sources.output import Output
-from patronage.sources.tables import Sales, read_newest_scores, read_sales, read_segments, read_snapshots
+from patronage.sources.tables import read_newest_scores, read_sales, read_segments, read_snapshots
 
 
 @job
@@ -30,7 +29,7 @@ def score_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> Data
     def histogram(variant: str) -> DataFrame:
         return scores.histogram(newest, variants[variant], bins).select(F.lit(variant).alias("variant"), "*")
 
-    return reduce(DataFrame.unionByName, concurrently(spark, histogram, variants))
+    return stack(*concurrently(spark, histogram, variants))
 
 
 @job
@@ -67,9 +66,8 @@ def score_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 def _outcomes(snapshots: DataFrame, sales: Sales, settings: Settings) -> DataFrame:
     """The scores of known people, each with the spend that followed its date."""
     cutoffs = scores.snapshot_dates(snapshots) or [settings.reference_date]
-    scored = snapshots.dropna(subset=SCORE).join(known_people(sales.customers), PERSON, "left_semi")
-    spend = labels.future_spend(*sales, cutoffs, settings.horizon_days)
-    return labels.with_label(scored.withColumn(CUTOFF, F.col(SCORE_DATE)), spend)
+    scored = snapshots.dropna(subset=SCORE).withColumn(CUTOFF, F.col(SCORE_DATE))
+    return labels.with_outcomes(scored, sales, cutoffs, settings.horizon_days)
 
 
 def snapshot_accuracy(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -40,16 +40,21 @@ UNION ALL
 SELECT 'clipped', * FROM ({histogram(f"SELECT greatest(clv_ml_pred, 0) FROM ({NEWEST_SCORES})", 100)})
 """
 
-UPPER_HALF_HISTOGRAM = histogram(f"SELECT clv_ml_pred FROM ({NEWEST_SCORES}) QUALIFY clv_ml_pred > median(clv_ml_pred) OVER ()", 50)
+UPPER_HALF_HISTOGRAM = histogram(
+    f"SELECT clv_ml_pred FROM ({NEWEST_SCORES}) QUALIFY clv_ml_pred > median(clv_ml_pred) OVER ()", 50
+)
 
-TOP_TEN = f"SELECT CAST(row_number() OVER ({BEST_FIRST}) AS INT) AS score_rank, * FROM ({NEWEST_SCORES}) QUALIFY score_rank <= 10"
+TOP_TEN = f"""
+SELECT CAST(row_number() OVER ({BEST_FIRST}) AS INT) AS score_rank, * FROM ({NEWEST_SCORES}) QUALIFY score_rank <= 10
+"""
 
 CONCENTRATION = f"""
 SELECT score_date, count(*) AS scored, avg(clv_ml_pred) FILTER (place <= n // 100) AS top1_mean,
        sum(clv_ml_pred) FILTER (place <= greatest(1, n // 10)) / nullif(sum(clv_ml_pred), 0) AS top10_share,
        sum(clv_ml_pred) FILTER (place <= greatest(1, n // 5)) / nullif(sum(clv_ml_pred), 0) AS top20_share
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY score_date {BEST_FIRST}) AS place, count(*) OVER (PARTITION BY score_date) AS n
+    SELECT *, row_number() OVER (PARTITION BY score_date {BEST_FIRST}) AS place,
+           count(*) OVER (PARTITION BY score_date) AS n
     FROM score_snapshots WHERE clv_ml_pred IS NOT NULL
 ) GROUP BY ALL
 """
@@ -75,7 +80,9 @@ SELECT score_date, customer_unique_id, clv_ml_pred, future_spend
 FROM score_snapshots JOIN ({labels_at("SELECT DISTINCT score_date FROM score_snapshots")}) USING (customer_unique_id)
 WHERE ref_date = score_date AND clv_ml_pred IS NOT NULL
 """
-_AVERAGE_RANK = "rank() OVER (PARTITION BY score_date ORDER BY {0}) + (count(*) OVER (PARTITION BY score_date, {0}) - 1) / 2"
+_AVERAGE_RANK = """
+rank() OVER (PARTITION BY score_date ORDER BY {0}) + (count(*) OVER (PARTITION BY score_date, {0}) - 1) / 2
+"""
 
 ACCURACY = f"""
 WITH ranked AS (

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON, SEGMENT
+from patronage.columns import DENSITY_SEGMENT, KMEANS_SEGMENT, PERSON, SEGMENT
 from patronage.jobs import job
 from patronage.models import kmeans
 from patronage.models.density import with_density_clusters
@@ -17,13 +17,10 @@ from patronage.plans.features import build_features
 from patronage.runtime import local_table, materialize, run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
-from patronage.sources.tables import read_segments
+from patronage.sources.tables import KMEANS_TABLE, read_segments
 
 logger = logging.getLogger(__name__)
 
-KMEANS_SEGMENT = "segment_kmeans"
-DENSITY_SEGMENT = "segment_hdbscan"
-
 
 @job
 def standardized_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,8 +39,8 @@ def _candidate_table(spark: SparkSession, candidates: Sequence[kmeans.Segmentati
         for fit in candidates
         for segment in range(fit.k)
     ]
-    means = ", ".join(f"{name} double" for name in Z_COLUMNS)
-    return local_table(spark, rows, f"k int, {KMEANS_SEGMENT} int, customers long, {means}, silhouette double, selected boolean")
+    figures = ", ".join(f"{name} double" for name in (*Z_COLUMNS, "silhouette"))
+    return local_table(spark, rows, f"k int, {KMEANS_SEGMENT} int, customers long, {figures}, selected boolean")
 
 
 @job
@@ -62,16 +59,15 @@ def kmeans_segmentation(
     points = standardize(features)
     candidates = _candidates(points, settings)
     if best := kmeans.best_segmentation(candidates):
-        segments = points.select(
-            PERSON, best.segment().alias(KMEANS_SEGMENT), F.lit(best.k).alias("k"), F.lit(best.silhouette).alias("silhouette")
-        )
+        fit = {KMEANS_SEGMENT: best.segment(), "k": F.lit(best.k), "silhouette": F.lit(best.silhouette)}
+        segments = points.withColumns(fit).select(PERSON, *fit)
     else:
         segments = local_table(spark, [], f"{PERSON} string, {KMEANS_SEGMENT} int, k int, silhouette double")
-    scores = local_table(spark, [(fit.k, fit.silhouette) for fit in candidates], "k int, silhouette double")
+    scores = local_table(spark, [(tried.k, tried.silhouette) for tried in candidates], "k int, silhouette double")
     run_together(
         spark,
         lambda: output.write_csv("silhouettes", scores, "k"),
-        lambda: output.write_table("kmeans_segments", features.join(segments.select(PERSON, KMEANS_SEGMENT), PERSON)),
+        lambda: output.write_table(KMEANS_TABLE, features.join(segments.select(PERSON, KMEANS_SEGMENT), PERSON)),
     )
     return segments
 
@@ -95,9 +91,8 @@ def density_segmentation(
     """Find dense customer groups of any shape by HDBSCAN, and mark everyone else as noise."""
     output = Output(spark, output_dir)
     features = build_features(spark, data_dir, settings)
-    clustered = materialize(
-        with_density_clusters(standardize(features), DENSITY_SEGMENT, settings.min_cluster_size, settings.core_neighbours)
-    )
+    limits = settings.min_cluster_size, settings.core_neighbours
+    clustered = materialize(with_density_clusters(standardize(features), DENSITY_SEGMENT, *limits))
     segments = clustered.select(PERSON, DENSITY_SEGMENT)
     summary, _, _ = run_together(
         spark,

@@ -3,7 +3,7 @@
 from patronage.columns import CLUSTER_FEATURES, PROFILE_FEATURES
 from patronage.plans.features_sql import CUSTOMER_FEATURES
 
-_Z_SCORE = "CASE WHEN stddev_pop({0}) OVER () > 1e-12 THEN ({0} - avg({0}) OVER ()) / stddev_pop({0}) OVER () ELSE 0 END"
+_Z_SCORE = "if(stddev_pop({0}) OVER () > 1e-12, ({0} - avg({0}) OVER ()) / stddev_pop({0}) OVER (), 0)"
 
 Z_SCORES = f"""
 SELECT customer_unique_id, {", ".join(f"{_Z_SCORE.format(name)} AS z_{name}" for name in CLUSTER_FEATURES)}

@@ -19,7 +19,10 @@ TRACKED_QUANTILES = {"p50": 0.50, "p80": 0.80, "p95": 0.95, "p99": 0.99}
 
 def labeled_customers(spark: SparkSession, data_dir: str, score_date: date | None = None) -> DataFrame:
     """Everyone on file with segment, score, tier, strategy and the tier cutoffs."""
-    return tiers.label_customers(read_segments(spark, data_dir), scores.scores_on(read_snapshots(spark, data_dir), score_date))
+    snapshot = scores.scores_on(read_snapshots(spark, data_dir), score_date)
+    if score_date and snapshot.isEmpty():
+        raise ValueError(f"There are no scores for {score_date}")
+    return tiers.label_customers(read_segments(spark, data_dir), snapshot)
 
 
 def export_matrix(labeled: DataFrame, output: Output) -> DataFrame:
@@ -79,7 +82,8 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def budget_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each scored person's share of the marketing budget, most of which goes to the high-value people."""
-    return tiers.split_budget(read_newest_scores(spark, data_dir), settings.high_value_quantile, settings.high_value_budget)
+    newest = read_newest_scores(spark, data_dir)
+    return tiers.split_budget(newest, settings.high_value_quantile, settings.high_value_budget)
 
 
 @job
@@ -92,6 +96,7 @@ def approx_customer_tiers(spark: SparkSession, data_dir: str, rank_error: float
 @job
 def approx_score_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
     """Sketched score percentiles of every segment in every snapshot, within ``rank_error`` of its people."""
-    segmented = read_snapshots(spark, data_dir).join(read_segments(spark, data_dir), PERSON).dropna(subset=[SEGMENT, SCORE])
+    scored = read_snapshots(spark, data_dir).dropna(subset=SCORE)
+    segmented = scored.join(read_segments(spark, data_dir).dropna(subset=SEGMENT), PERSON)
     sketched = approximate_quantiles(segmented, SCORE, TRACKED_QUANTILES, rank_error, [SCORE_DATE, SEGMENT])
     return sketched.withColumnRenamed("n", "scored")

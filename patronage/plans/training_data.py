@@ -8,37 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.columns import CUTOFF
 from patronage.functions.dates import month_end, rolling_cutoffs
 from patronage.jobs import job
-from patronage.operators import drift, features, labels
+from patronage.operators import drift, labels
+from patronage.operators.features import features_known_at, fill_review_scores, labeled_features
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.tables import Sales, Shop, read_sales, read_shop
+from patronage.shop import Shop
+from patronage.sources.tables import read_sales, read_shop
 
 
-def label_features(table: DataFrame, sales: Sales, cutoffs: Sequence[date], settings: Settings) -> DataFrame:
-    """A feature table repeated for each cutoff, with that cutoff's label."""
-    spend = labels.future_spend(*sales, cutoffs, settings.horizon_days)
-    return labels.with_label(labels.at_cutoffs(table, cutoffs), spend)
-
-
-def point_in_time_features(shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
-    return features.fill_review_scores(features.features_known_at(*shop, cutoffs), [CUTOFF])
-
-
-def leak_free_rows(shop: Shop, cutoffs: Sequence[date], settings: Settings) -> DataFrame:
-    """Per cutoff, features from what was known then and the label from what followed."""
-    spend = labels.future_spend(*shop.sales, cutoffs, settings.horizon_days)
-    return labels.with_label(point_in_time_features(shop, cutoffs), spend)
+def leak_free_rows(shop: Shop, cutoffs: Sequence[date], horizon_days: int = 0) -> DataFrame:
+    """Per cutoff, the filled features from what was known then and, given a horizon, the label."""
+    return fill_review_scores(features_known_at(shop, cutoffs, horizon_days), [CUTOFF])
 
 
 @job
 def future_spend_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What every known person spent, and in how many orders, in the horizon after the reference date."""
-    return labels.spend_labels(*read_sales(spark, data_dir), settings.reference_date, settings.horizon_days)
+    return labels.spend_labels(read_sales(spark, data_dir), settings.reference_date, settings.horizon_days)
 
 
 @job
 def rolling_label_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each backtest cutoff, how many people go on to spend and how much."""
-    return labels.label_rates(*read_sales(spark, data_dir), settings.cutoffs, settings.horizon_days)
+    return labels.label_rates(read_sales(spark, data_dir), settings.cutoffs, settings.horizon_days)
 
 
 @job
@@ -47,28 +38,27 @@ def clv_training_set(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     The features cover all history, the label's period included; `point_in_time_training_set` avoids that.
     """
-    shop = read_shop(spark, data_dir)
-    table = features.customer_features(*shop, settings.reference_date)
-    return label_features(table, shop.sales, [min(settings.cutoffs)], settings).drop(CUTOFF)
+    shop, oldest = read_shop(spark, data_dir), min(settings.cutoffs)
+    return labeled_features(shop, settings.reference_date, [oldest], settings.horizon_days).drop(CUTOFF)
 
 
 @job
 def point_in_time_training_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Leak-free training rows for every backtest cutoff."""
-    return leak_free_rows(read_shop(spark, data_dir), settings.cutoffs, settings)
+    return leak_free_rows(read_shop(spark, data_dir), settings.cutoffs, settings.horizon_days)
 
 
 @job
 def observation_window_rfm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recency, frequency and spend over the observation window that ends at each backtest cutoff."""
-    return labels.trailing_rfm(*read_sales(spark, data_dir), settings.cutoffs, settings.observation_days)
+    return labels.trailing_rfm(read_sales(spark, data_dir), settings.cutoffs, settings.observation_days)
 
 
 @job
 def discounted_future_margin(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every known person's realised margin in the horizon, also discounted to the reference date."""
     return labels.discounted_margin(
-        *read_sales(spark, data_dir),
+        read_sales(spark, data_dir),
         settings.reference_date,
         settings.horizon_days,
         settings.margin_rate,
@@ -79,7 +69,7 @@ def discounted_future_margin(spark: SparkSession, data_dir: str, settings: Setti
 @job
 def repeat_purchase_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each person's repeat buying up to the reference date, as the probabilistic baseline needs it."""
-    return labels.repeat_purchases(*read_sales(spark, data_dir), settings.reference_date)
+    return labels.repeat_purchases(read_sales(spark, data_dir), settings.reference_date)
 
 
 @job
@@ -88,7 +78,7 @@ def approx_rolling_buyers(
 ) -> DataFrame:
     """Estimate the buyers in the horizon after every recent month end, to see where labels are plentiful."""
     month_ends = [month_end(settings.reference_date, back) for back in range(months)]
-    return labels.buyers_per_window(*read_sales(spark, data_dir), month_ends, settings.horizon_days)
+    return labels.buyers_per_window(read_sales(spark, data_dir), month_ends, settings.horizon_days)
 
 
 @job
@@ -98,4 +88,4 @@ def feature_drift_psi(spark: SparkSession, data_dir: str, settings: Settings = D
     Missing review scores are left out rather than filled, since a moving fill value would feign drift.
     """
     current, base = rolling_cutoffs(settings.reference_date, 2, settings.step_months)
-    return drift.feature_drift(features.features_known_at(*read_shop(spark, data_dir), [base, current]), base, current)
+    return drift.feature_drift(features_known_at(read_shop(spark, data_dir), [base, current]), base, current)

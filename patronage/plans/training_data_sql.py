@@ -13,7 +13,9 @@ FEATURE_NAMES = f"SELECT unnest({list(FEATURES)}) AS feature"
 
 def lines_around(cutoffs: str, start: int, end: int) -> str:
     """Each line with every ``ref_date`` of ``cutoffs`` whose window of days holds it."""
-    return f"SELECT * FROM ({LINES}) JOIN ({cutoffs}) cutoffs(ref_date) ON {_DAYS_AFTER} > {start} AND {_DAYS_AFTER} <= {end}"
+    return f"""
+    SELECT * FROM ({LINES}) JOIN ({cutoffs}) cutoffs(ref_date) ON {_DAYS_AFTER} > {start} AND {_DAYS_AFTER} <= {end}
+    """
 
 
 def labels_at(cutoffs: str) -> str:
@@ -78,7 +80,8 @@ GROUP BY ALL
 
 REPEAT_PURCHASES = f"""
 WITH days AS (
-    SELECT customer_unique_id, CAST(make_timestamp(epoch_us(bought_at)) AS DATE) AS day, coalesce(sum(gross), 0) AS spent
+    SELECT customer_unique_id, CAST(make_timestamp(epoch_us(bought_at)) AS DATE) AS day,
+           coalesce(sum(gross), 0) AS spent
     FROM ({LINES}) WHERE bought_at <= {REFERENCE_TIME} GROUP BY ALL
 )
 SELECT customer_unique_id, count(*) - 1 AS repeat_days, max(day) - min(day) AS span_days,
@@ -101,7 +104,8 @@ def stability_index(key: str, keys: str, values: str) -> str:
     return f"""
     WITH observed AS ({values}),
     ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY value) AS place, count(*) OVER (PARTITION BY {key}) AS n
+        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY value) AS place,
+               count(*) OVER (PARTITION BY {key}) AS n
         FROM observed WHERE is_base
     ), deciles AS (
         SELECT {key}, list(DISTINCT value) AS edges FROM ranked

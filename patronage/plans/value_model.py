@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,11 @@ from patronage.jobs import job
 from patronage.models import attribution, boosting, tuning
 from patronage.models.boosting import ValueModel
 from patronage.operators.accuracy import accuracy, mark_best
-from patronage.operators.features import customer_features
+from patronage.operators.activity import stack
+from patronage.operators.features import labeled_features
+from patronage.operators.tiers import TOP_TIER
 from patronage.plans.features import build_features
-from patronage.plans.training_data import label_features, leak_free_rows
+from patronage.plans.training_data import leak_free_rows
 from patronage.runtime import concurrently, local_table, materialize
 from patronage.settings import DEFAULTS, PINNED_RUN, Boosting, Settings
 from patronage.sources.model_store import ModelStore
@@ -23,25 +24,25 @@ from patronage.sources.snapshots import SnapshotStore
 from patronage.sources.tables import read_campaign, read_shop
 
 
-def _training_tables(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[date], settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    """The feature table, and the same table with each cutoff's label."""
-    shop = read_shop(spark, data_dir)
-    features = customer_features(*shop, settings.reference_date)
-    return features, materialize(label_features(features, shop.sales, cutoffs, settings))
+def _labeled(spark: SparkSession, data_dir: str, cutoffs: Sequence[date], settings: Settings) -> DataFrame:
+    """The feature table once per cutoff, with that cutoff's label."""
+    return labeled_features(read_shop(spark, data_dir), settings.reference_date, cutoffs, settings.horizon_days)
 
 
-def _rows_at(labeled: DataFrame, cutoff: date) -> DataFrame:
+def rows_at(labeled: DataFrame, cutoff: date) -> DataFrame:
     return labeled.where(F.col(CUTOFF) == cutoff)
 
 
 def _train_each(labeled: DataFrame, cutoffs: Sequence[date], growth: Boosting) -> list[ValueModel]:
-    return concurrently(labeled.sparkSession, lambda cutoff: boosting.train(_rows_at(labeled, cutoff), cutoff, growth), cutoffs)
+    return concurrently(labeled.sparkSession, lambda day: boosting.train(rows_at(labeled, day), day, growth), cutoffs)
 
 
-def _refit_into(store: ModelStore, labeled: DataFrame, cutoffs: Sequence[date], settings: Settings) -> None:
-    concurrently(store.spark, store.save, _train_each(labeled, cutoffs, settings.refit_boosting))
+def _newest_model(labeled: DataFrame, cutoff: date, output_dir: str | None, settings: Settings) -> ValueModel:
+    """Load the newest stored model, after fitting and storing one for ``cutoff`` if there is none."""
+    store = ModelStore(labeled.sparkSession, Output(labeled.sparkSession, output_dir).folder)
+    if not store.catalog():
+        store.save(boosting.train(rows_at(labeled, cutoff), cutoff, settings.refit_boosting))
+    return store.load()
 
 
 @job
@@ -54,31 +55,32 @@ def clv_model_training(
     so they flatter the model. `clv_holdout_evaluation` gives honest ones.
     """
     output = Output(spark, output_dir)
-    features, labeled = _training_tables(spark, data_dir, settings.cutoffs, settings)
-    models = _train_each(labeled, settings.cutoffs, settings.boosting)
-    predictions = reduce(DataFrame.unionByName, [model.predict(_rows_at(labeled, model.cutoff)) for model in models])
-    metrics = mark_best(accuracy(predictions, [CUTOFF]).drop("mean_spend"), CUTOFF, "selected")
+    labeled = _labeled(spark, data_dir, settings.cutoffs, settings)
+    models = {model.cutoff: model for model in _train_each(labeled, settings.cutoffs, settings.boosting)}
+    scored = {day: model.score(rows_at(labeled, day), settings.margin_rate) for day, model in models.items()}
+    metrics = mark_best(accuracy(stack(*scored.values()), [CUTOFF]).drop("mean_spend"), CUTOFF, "selected")
     recorded = output.write_json("backtest_metrics", metrics.withColumn("evaluation", F.lit("in_sample")))
 
     best = recorded.where("selected").drop("selected").first()
-    model = next(model for model in models if model.cutoff == best[CUTOFF])
-    ModelStore(spark, output.folder).save(model, best.asDict())
-    output.write_table("customer_values", model.score(features, settings.margin_rate).select(PERSON, SCORE))
+    ModelStore(spark, output.folder).save(models[best[CUTOFF]], best.asDict())
+    output.write_table("customer_values", scored[best[CUTOFF]].select(PERSON, SCORE))
     return metrics
 
 
-def publish_scores(features: DataFrame, output: Output, settings: Settings) -> DataFrame:
-    """Score people with the newest model of an output folder, as the snapshot of the run date."""
-    model, day = ModelStore(output.spark, output.folder).load(), settings.score_date
+def publish_scores(model: ValueModel, features: DataFrame, output: Output, settings: Settings) -> DataFrame:
+    """Score people and publish the scores in an output folder, as the snapshot of the run date."""
+    day = settings.score_date
     scored = materialize(model.score(features, settings.margin_rate).select(PERSON, PREDICTION, SCORE))
     SnapshotStore(output.spark, output.folder).publish(scored, day)
-    return scored.select(PERSON, F.lit(day).alias(SCORE_DATE), F.lit(model.cutoff).alias("model_ref"), PREDICTION, SCORE)
+    dates = F.lit(day).alias(SCORE_DATE), F.lit(model.cutoff).alias("model_ref")
+    return scored.select(PERSON, *dates, PREDICTION, SCORE)
 
 
 @job
 def score_customers(spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score everyone with the newest model in ``output_dir`` and publish the run date's snapshot there."""
-    return publish_scores(build_features(spark, data_dir, settings), Output(spark, output_dir), settings)
+    """Score everyone with the newest model in the output folder, and publish the run date's snapshot there."""
+    model = ModelStore(spark, output_dir).load()
+    return publish_scores(model, build_features(spark, data_dir, settings), Output(spark, output_dir), settings)
 
 
 @job
@@ -87,53 +89,74 @@ def clv_batch_scoring(
 ) -> DataFrame:
     """Refit and store a model for each cutoff before the reference date, then score as `score_customers` does."""
     output, cutoffs = Output(spark, output_dir), settings.cutoffs[1:] or settings.cutoffs
-    features, labeled = _training_tables(spark, data_dir, cutoffs, settings)
-    _refit_into(ModelStore(spark, output.folder), labeled, cutoffs, settings)
-    return publish_scores(features, output, settings)
-
-
-def rescore(features: DataFrame, people: DataFrame, store: ModelStore) -> DataFrame:
-    """The newest stored model's predicted spend, without margin, for the listed people who have features."""
-    return store.load().predict(features.join(people, PERSON, "left_semi")).select(PERSON, "frequency", "monetary", PREDICTION)
+    store = ModelStore(spark, output.folder)
+    labeled = _labeled(spark, data_dir, cutoffs, settings)
+    concurrently(spark, store.save, _train_each(labeled, cutoffs, settings.refit_boosting))
+    return publish_scores(store.load(), rows_at(labeled, cutoffs[0]), output, settings)
 
 
 @job
 def clv_rescore_subset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, tier: str = "Top 5%"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    list_path: str | None = None,
 ) -> DataFrame:
-    """Rescore the campaign members of one tier with the newest stored model, fitting one first if there is none."""
-    store = ModelStore(spark, Output(spark, output_dir).folder)
-    if store.catalog():
-        features = build_features(spark, data_dir, settings)
+    """The newest stored model's predicted spend, without margin, for a list of customers.
+
+    The list is a Parquet table of people, by default the experiment's top tier. Keys without
+    features give no row. If no model is stored yet, one is fitted at the oldest cutoff.
+    """
+    if list_path:
+        listed = spark.read.parquet(list_path)
     else:
-        cutoffs = [min(settings.cutoffs)]
-        features, labeled = _training_tables(spark, data_dir, cutoffs, settings)
-        _refit_into(store, labeled, cutoffs, settings)
-    return rescore(features, read_campaign(spark, data_dir).where(F.col(TIER) == tier), store)
+        listed = read_campaign(spark, data_dir).where(F.col(TIER) == TOP_TIER)
+    oldest = min(settings.cutoffs)
+    labeled = _labeled(spark, data_dir, [oldest], settings)
+    model = _newest_model(labeled, oldest, output_dir, settings)
+    return model.predict(labeled.join(listed, PERSON, "left_semi")).select(PERSON, "frequency", "monetary", PREDICTION)
 
 
 @job
-def clv_model_evaluation(spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure the newest model in ``output_dir`` against the labels of every backtest cutoff."""
-    model = ModelStore(spark, output_dir).load()
-    _, labeled = _training_tables(spark, data_dir, settings.cutoffs, settings)
+def clv_model_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure the newest stored model against the labels of every backtest cutoff.
+
+    If no model is stored yet, one is fitted at the oldest cutoff.
+    """
+    labeled = _labeled(spark, data_dir, settings.cutoffs, settings)
+    model = _newest_model(labeled, min(settings.cutoffs), output_dir, settings)
     return accuracy(model.predict(labeled), [CUTOFF]).withColumn("model_ref", F.lit(model.cutoff))
 
 
+@job
+def clv_feature_attribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split everyone's predicted spend, by the newest stored model, into Shapley contributions.
+
+    If no model is stored yet, one is fitted at the reference date.
+    """
+    labeled = _labeled(spark, data_dir, [settings.reference_date], settings)
+    return attribution.explain(_newest_model(labeled, settings.reference_date, output_dir, settings), labeled)
+
+
 @job
 def clv_holdout_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train on leak-free rows of an earlier cutoff and test at the reference date, where no label overlaps."""
     (split,) = tuning.leak_free_splits([settings.reference_date], settings.step_months, settings.horizon_days)
-    labeled = materialize(leak_free_rows(read_shop(spark, data_dir), split, settings))
-    training = _rows_at(labeled, split.train)
+    labeled = leak_free_rows(read_shop(spark, data_dir), split, settings.horizon_days)
+    training = rows_at(labeled, split.train)
     usual_spend = training.agg(F.avg(LABEL)).first()[0]
     if usual_spend is None:
         predictions = labeled.withColumn(PREDICTION, F.lit(None).cast("double"))
     else:
         predictions = boosting.train(training, split.train, settings.refit_boosting).predict(labeled)
-    holdout = _rows_at(predictions, split.validation).select(PERSON, LABEL, PREDICTION)
+    holdout = rows_at(predictions, split.validation).select(PERSON, LABEL, PREDICTION)
     Output(spark, output_dir).write_table("holdout_predictions", holdout)
 
     metrics = accuracy(predictions, [CUTOFF], baseline=F.lit(usual_spend))
@@ -141,13 +164,6 @@ def clv_holdout_evaluation(
     return samples.join(metrics, CUTOFF, "left").select("sample_name", *metrics.columns).fillna({"people": 0})
 
 
-@job
-def clv_feature_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit a model at the reference date and split everyone's predicted spend into Shapley contributions."""
-    features, labeled = _training_tables(spark, data_dir, [settings.reference_date], settings)
-    return attribution.explain(boosting.train(labeled, settings.reference_date, settings.refit_boosting), features)
-
-
 @job
 def clv_hyperparameter_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -155,5 +171,6 @@ def clv_hyperparameter_search(
     """Try a grid of model settings, each validated at every backtest cutoff on leak-free rows."""
     splits = tuning.leak_free_splits(settings.cutoffs, settings.step_months, settings.horizon_days)
     cutoffs = sorted({day for split in splits for day in split})
-    labeled = materialize(leak_free_rows(read_shop(spark, data_dir), cutoffs, settings))
-    return Output(spark, output_dir).write_json("search_trials", tuning.search(labeled, splits, settings.boosting, settings.search))
+    labeled = leak_free_rows(read_shop(spark, data_dir), cutoffs, settings.horizon_days)
+    trials = tuning.search(labeled, splits, settings.boosting, settings.search)
+    return Output(spark, output_dir).write_json("search_trials", trials)

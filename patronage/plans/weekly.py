@@ -5,24 +5,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import ARM, PERSON, SCORE, SCORE_DATE, SEGMENT, TIER
+from patronage.columns import ARM, CUTOFF, KMEANS_SEGMENT, LABEL, PERSON, SCORE, SCORE_DATE, SEGMENT, TIER
 from patronage.jobs import job
 from patronage.models import boosting, kmeans
 from patronage.models.scaling import standardize
-from patronage.operators import tiers
 from patronage.operators.experiments import allocate
-from patronage.operators.features import customer_features
-from patronage.plans.segments import KMEANS_SEGMENT, export_profiles
+from patronage.operators.features import labeled_features
+from patronage.operators.tiers import CUTOFF_QUANTILES, label_customers
+from patronage.plans.segments import export_profiles
 from patronage.plans.stages import Stages
 from patronage.plans.tiers import export_matrix
-from patronage.plans.training_data import label_features
 from patronage.plans.value_model import publish_scores
-from patronage.runtime import materialize, run_together
+from patronage.runtime import run_together
 from patronage.settings import PINNED_RUN, Settings
 from patronage.sources.model_store import ModelStore
 from patronage.sources.output import Output
 from patronage.sources.snapshots import SnapshotStore
-from patronage.sources.tables import SHOP_TABLES, Sales, read_shop, table_path
+from patronage.sources.tables import ALLOCATION_TABLE, KMEANS_TABLE, SHOP_TABLES, read_shop, table_path
 
 
 @job
@@ -31,21 +30,25 @@ def weekly_customer_value_run(
 ) -> DataFrame:
     """Build features, refit the model, score, segment, assign tiers and allocate an experiment.
 
-    Every stage is stored in ``output_dir``. Run again with the same inputs and settings, the cycle
-    resumes after the last finished stage. Snapshots of other run dates are kept.
+    Every stage is stored in the output folder. Run again with the same inputs and settings, the
+    cycle resumes after the last finished stage. Snapshots of other run dates are kept.
     """
     settings = replace(settings, run_date=settings.score_date)
+    cutoff = settings.reference_date
     shop = read_shop(spark, data_dir)
     output = Output(spark, output_dir)
+    models = ModelStore(spark, output.folder)
     stages = Stages(output, "weekly", [table_path(data_dir, name) for name in SHOP_TABLES], settings)
 
-    features = stages.table("customer_features", lambda: customer_features(*shop, settings.reference_date))
-    stages.run("model", lambda: _refit_model(features, shop.sales, output, settings))
-    stages.run("scores", lambda: publish_scores(features, output, settings))
+    training = stages.table("training_set", lambda: labeled_features(shop, cutoff, [cutoff], settings.horizon_days))
+    features = stages.table("customer_features", lambda: training.drop(CUTOFF, LABEL))
+    stages.run("model", lambda: models.save(boosting.train(training, cutoff, settings.refit_boosting)))
+    stages.run("scores", lambda: publish_scores(models.load(cutoff), features, output, settings))
     scores = SnapshotStore(spark, output.folder).read(settings.run_date)
-    segments = stages.table("segments", lambda: _with_segments(features, settings))
-    labeled = stages.table("labeled_customers", lambda: tiers.label_customers(segments, scores).drop(*tiers.CUTOFF_QUANTILES))
-    allocation = stages.table("allocation", lambda: allocate(labeled, settings.treated_fraction, settings.seed))
+    segments = stages.table(KMEANS_TABLE, lambda: _with_segments(features, settings))
+    segments = segments.withColumnRenamed(KMEANS_SEGMENT, SEGMENT)
+    labeled = stages.table("labeled_customers", lambda: label_customers(segments, scores).drop(*CUTOFF_QUANTILES))
+    allocation = stages.table(ALLOCATION_TABLE, lambda: allocate(labeled, settings.treated_fraction, settings.seed))
     stages.run("reports", lambda: _export_reports(labeled, output))
 
     return labeled.join(allocation.drop(SEGMENT, TIER), PERSON, "left").select(
@@ -62,19 +65,13 @@ def weekly_customer_value_run(
     )
 
 
-def _refit_model(features: DataFrame, sales: Sales, output: Output, settings: Settings) -> None:
-    cutoff = settings.reference_date
-    labeled = materialize(label_features(features, sales, [cutoff], settings))
-    ModelStore(output.spark, output.folder).save(boosting.train(labeled, cutoff, settings.refit_boosting))
-
-
 def _with_segments(features: DataFrame, settings: Settings) -> DataFrame:
     """Add the marketing segment, numbered by rising spend; null for people who lack a clustering feature."""
     points = standardize(features)
     if points.isEmpty():
-        return features.withColumn(SEGMENT, F.lit(None).cast("int"))
+        return features.withColumn(KMEANS_SEGMENT, F.lit(None).cast("int"))
     (fit,) = kmeans.fit_segmentations(points, [settings.marketing_segments], settings.seed)
-    return features.join(points.select(PERSON, fit.segment().alias(SEGMENT)), PERSON, "left")
+    return features.join(points.select(PERSON, fit.segment().alias(KMEANS_SEGMENT)), PERSON, "left")
 
 
 def _export_reports(labeled: DataFrame, output: Output) -> None:

@@ -5,7 +5,7 @@ text of a record. Here files are read as splittable text. A line break ends a re
 number of quotes precedes it, and per-block counts tell each block how its file stands so far.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -29,9 +29,8 @@ def assemble_records(lines: DataFrame, source: str) -> DataFrame:
     unbalanced = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
     lines = materialize(lines.withColumns({"position": F.monotonically_increasing_id(), "unbalanced": unbalanced}))
 
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum(F.count("*")).over(earlier_blocks), F.lit(0))
-    starts_quoted = F.coalesce(F.sum(F.sum("unbalanced")).over(earlier_blocks), F.lit(0)) % 2
+    lines_before = F.coalesce(F.sum(F.count("*")).over(_earlier_blocks()), F.lit(0))
+    starts_quoted = F.coalesce(F.sum(F.sum("unbalanced")).over(_earlier_blocks()), F.lit(0)) % 2
     blocks = lines.groupBy("file_name", "block").agg(
         (lines_before - F.min("position")).alias("shift"),
         starts_quoted.alias("starts_quoted"),
@@ -52,16 +51,20 @@ def assemble_records(lines: DataFrame, source: str) -> DataFrame:
     )
 
 
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _join_continued_lines(numbered: DataFrame) -> DataFrame:
     """Join each line that starts inside quotes to the lines before it."""
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     quotes_before = F.col("starts_quoted") + F.sum("unbalanced").over(in_block) - F.col("unbalanced")
     starts = numbered.withColumn("start", F.when(quotes_before % 2 == 0, F.col("line_no")))
-    marked = materialize(starts.select("file_name", "block", "line_no", "line", F.max("start").over(in_block).alias("start")))
+    latest_start = F.max("start").over(in_block).alias("start")
+    marked = materialize(starts.select("file_name", "block", "line_no", "line", latest_start))
 
     # The first lines of a block may belong to a record that started in an earlier one.
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = marked.groupBy("file_name", "block").agg(F.max(F.max("start")).over(earlier_blocks).alias("carried"))
+    carried = marked.groupBy("file_name", "block").agg(F.max(F.max("start")).over(_earlier_blocks()).alias("carried"))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return (
         marked.join(broadcast_if_small(carried), ["file_name", "block"])

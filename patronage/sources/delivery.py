@@ -38,9 +38,9 @@ class ParsedSource(NamedTuple):
 
 def describe_files(records: DataFrame) -> DataFrame:
     """One row per delivered file, with its header and its number of data records."""
-    is_header = F.col("record_no") == 0
+    header = F.when(F.col("record_no") == 0, F.col("record_text")).alias("header")
     # Data records collapse to one count per file before any text is aggregated.
-    counted = records.groupBy("source_name", "file_name", F.when(is_header, F.col("record_text")).alias("header")).count()
+    counted = records.groupBy("source_name", "file_name", header).count()
     return counted.groupBy("source_name", "file_name").agg(
         F.regexp_replace(F.coalesce(F.max("header"), F.lit("")), "^\ufeff", "").alias("header"),
         F.sum(F.when(F.col("header").isNull(), F.col("count")).otherwise(0)).alias("data_records"),

@@ -9,7 +9,7 @@ from patronage.columns import PERSON, SCORE, SCORE_DATE
 from patronage.operators.scores import newest_date
 from patronage.sources import files
 from patronage.sources.schemas import SNAPSHOT_COLUMNS, ddl
-from patronage.sources.tables import table_path
+from patronage.sources.tables import SNAPSHOT_TABLE, table_path
 
 
 class SnapshotStore:
@@ -17,7 +17,7 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.path = table_path(folder, "score_snapshots")
+        self.path = table_path(folder, SNAPSHOT_TABLE)
 
     def publish(self, scores: DataFrame, day: date) -> None:
         """Make ``scores`` the whole snapshot of a date, even if there are none."""

@@ -1,38 +1,21 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patronage.columns import SCORE
+from patronage.columns import KMEANS_SEGMENT, PERSON, SCORE, SEGMENT
 from patronage.operators.scores import scores_on
 from patronage.operators.validation import check_tables
 from patronage.runtime import concurrently
+from patronage.shop import Sales, Shop
+from patronage.sources import files
 
 SALES_TABLES = ("order_items", "shop_orders", "shop_customers")
 SHOP_TABLES = (*SALES_TABLES, "order_payments", "order_reviews")
-
-
-class Sales(NamedTuple):
-    """What was sold, in which order, to whom."""
-
-    items: DataFrame
-    orders: DataFrame
-    customers: DataFrame
-
-
-class Shop(NamedTuple):
-    """The five tables that customer features are built from."""
-
-    items: DataFrame
-    orders: DataFrame
-    customers: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-
-    @property
-    def sales(self) -> Sales:
-        return Sales(self.items, self.orders, self.customers)
+LANDING_TABLE = "csv_records"
+SNAPSHOT_TABLE = "score_snapshots"
+KMEANS_TABLE = "kmeans_segments"
+ALLOCATION_TABLE = "allocation"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -58,19 +41,27 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
     return Shop(*read_tables(spark, folder, *SHOP_TABLES))
 
 
+def _read_first_present(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    for name in names:
+        if files.find(spark, table_path(folder, name)):
+            return read_table(spark, folder, name)
+    raise FileNotFoundError(f"{folder} has none of the tables {', '.join(names)}")
+
+
 def read_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """The segment that marketing has on file for each person."""
-    return read_table(spark, folder, "crm_segments")
+    """Each person's segment on file: from marketing's own table, or else from the k-means job."""
+    table = _read_first_present(spark, folder, "crm_segments", KMEANS_TABLE)
+    return table.select(PERSON, F.col(SEGMENT if SEGMENT in table.columns else KMEANS_SEGMENT).alias(SEGMENT))
 
 
 def read_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    """The people enrolled in an experiment, with their arm, offer and observed revenue."""
-    return read_table(spark, folder, "campaign_members")
+    """The people of an experiment: as enrolled, with their observed revenue, or else as last allocated."""
+    return _read_first_present(spark, folder, "campaign_members", ALLOCATION_TABLE)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """All stored scores. NaN becomes null, because Spark would rank it above every number."""
-    return read_table(spark, folder, "score_snapshots").replace(float("nan"), None, SCORE)
+    return read_table(spark, folder, SNAPSHOT_TABLE).replace(float("nan"), None, SCORE)
 
 
 def read_newest_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,8 +47,9 @@ def keep_customer_rfm(
 ) -> DataFrame:
     """Keep each person's recency, frequency and spend current as sold items arrive."""
     sold = _with_first_sightings(_item_stream(spark, source_dir, settings), [ORDER], "orders")
-    owned = sold.join(materialize_table(_owners(spark, data_dir)), ORDER).withColumnRenamed(PURCHASE_TIME, "last_purchase")
-    changes = activity.merge(owned, PERSON).select(PERSON, "last_purchase", *rfm_columns(settings.reference_date))
+    owners = materialize_table(_owners(spark, data_dir).withColumnRenamed(PURCHASE_TIME, "last_purchase"))
+    totals = activity.merge(sold.join(owners, ORDER), PERSON)
+    changes = totals.select(PERSON, "last_purchase", *rfm_columns(settings.reference_date))
     return keep_table(changes, [PERSON], output_dir, "customer_rfm", settings)
 
 
@@ -66,7 +67,9 @@ def keep_review_features(
 
 
 @job
-def keep_latest_scores(spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def keep_latest_scores(
+    spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep each person's newest non-null score in a serving table, in whatever order scoring runs arrive."""
     scores = parquet_stream(spark, source_dir, SNAPSHOT_COLUMNS, settings).dropna(subset=SCORE)
     changes = scores.groupBy(PERSON).agg(F.max(SCORE_DATE).alias(SCORE_DATE), F.max_by(SCORE, SCORE_DATE).alias(SCORE))
@@ -87,9 +90,10 @@ def monitor_campaign(
     )
     lines = _item_stream(spark, source_dir, settings).join(materialize_table(campaign_orders), ORDER)
     keys = ["week_start", ARM]
-    changes = (
-        _with_first_sightings(lines, [*keys, PERSON], "buyers")
-        .groupBy(*keys)
-        .agg(F.sum("lines").alias("line_count"), F.sum("buyers").alias("buyers"), from_cents(F.sum("gross_cents")).alias("gross"))
+    weeks = _with_first_sightings(lines, [*keys, PERSON], "buyers").groupBy(*keys)
+    changes = weeks.agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("buyers").alias("buyers"),
+        from_cents(F.sum("gross_cents")).alias("gross"),
     )
     return keep_table(changes, keys, output_dir, "campaign_weeks", settings)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import ACCOUNT, ORDER, PURCHASE_TIME
+from patronage.columns import ACCOUNT, ORDER
 from patronage.jobs import job
 from patronage.operators.activity import stack
 from patronage.operators.joins import lookup_join
@@ -23,7 +23,9 @@ _LINE = "order_id string, order_item_id bigint, customer_id string, purchase_ts
 
 
 @job
-def ingest_order_files(spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ingest_order_files(
+    spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Append each CSV file of orders that lands in a folder to a typed table, exactly once.
 
     Files must appear whole. Refused files and malformed records go to a quarantine table.
@@ -33,10 +35,8 @@ def ingest_order_files(spark: SparkSession, source_dir: str, output_dir: str, se
     quarantine = BatchTable(spark, table_path(f"{output_dir}/quarantine", source), _QUARANTINE)
 
     def load(lines: DataFrame, batch: int) -> None:
-        parsed = parse_source(csv_files.assemble_records(lines, source), source)
-        run_together(
-            spark, lambda: orders.write(parsed.rows.drop("record_id"), batch), lambda: quarantine.write(parsed.quarantine, batch)
-        )
+        rows, set_aside, _ = parse_source(csv_files.assemble_records(lines, source), source)
+        run_together(spark, lambda: orders.write(rows, batch), lambda: quarantine.write(set_aside, batch))
 
     run_batches(csv_files.read_lines(file_reader(spark, settings), source_dir), load, output_dir, source, settings)
     return orders.read()
@@ -59,11 +59,10 @@ def join_line_items(
     waiting = BatchTable(spark, f"{output_dir}/line_items_state/waiting", _ITEM)
 
     def match(arrivals: DataFrame, batch: int) -> None:
-        known.write(arrivals.where("is_order").select(*orders.columns), batch)
+        known.write(arrivals.where("is_order"), batch)
         open_items = arrivals.where("is_order IS NULL").select(*items.columns).unionByName(waiting.read(batch - 1))
         tried = materialize(lookup_join(open_items, known.read().withColumn("found", F.lit(True)), [ORDER], "left"))
-        joined = tried.dropna(subset=ACCOUNT).select(ORDER, "order_item_id", ACCOUNT, PURCHASE_TIME, "gross_item_value")
-        unmatched = tried.where("found IS NULL").select(*items.columns)
+        joined, unmatched = tried.dropna(subset=ACCOUNT), tried.where("found IS NULL")
         run_together(spark, lambda: lines.write(joined, batch), lambda: waiting.write(unmatched, batch))
 
     run_batches(stack(items, orders.withColumn("is_order", F.lit(True))), match, output_dir, "line_items", settings)

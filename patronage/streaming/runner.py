@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from patronage.settings import Settings
 from patronage.sources import files
@@ -59,10 +60,10 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        rows.write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows of one batch, by default of all; empty if none has been written."""

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 
@@ -61,7 +62,7 @@ def hdbscan(points: np.ndarray, min_size: int, neighbours: int) -> np.ndarray:
             inner = links[run.start + 1 : run.stop]
             density = 1 / inner.max()
             cuts = [run.start, *(run.start + 1 + np.flatnonzero(inner == inner.max())), run.stop]
-            large = [range(start, stop) for start, stop in zip(cuts, cuts[1:], strict=False) if stop - start >= min_size]
+            large = [range(start, stop) for start, stop in pairwise(cuts) if stop - start >= min_size]
             staying = len(large[0]) if len(large) == 1 else 0
             stability += (len(run) - staying) * (density - born)
         children = [best_clusters(child, density) for child in large]

@@ -94,60 +94,82 @@ def worked_example() -> dict[str, list[tuple]]:
     }
 
 
+class _Dice(random.Random):
+    """Draws values that are often missing, tied or on a boundary."""
+
+    def sometimes(self, value: object, missing: float = 0.12) -> object:
+        return None if self.random() < missing else value
+
+    def one_of(self, *values: object) -> object:
+        return self.sometimes(self.choice(values))
+
+    def time(self) -> datetime | None:
+        offset = timedelta(days=self.choice([-180, 0, 7, 180]), seconds=self.choice([-1, 0, 1]))
+        on_edge = at(self.choice(["2018-02-28", "2018-05-31", "2018-08-31"])) + offset
+        anywhere = at("2017-01-01") + timedelta(seconds=self.randrange(800 * 86_400))
+        return self.one_of(on_edge, anywhere, anywhere)
+
+    def money(self) -> float | None:
+        return self.one_of(0, -3.5, 19.9, self.randrange(50_000) / 100, self.randrange(50_000) / 100)
+
+    def some(self, rows: Iterable, share: float) -> list:
+        return [row for row in rows if self.random() < share]
+
+    def with_repeats(self, rows: list[tuple]) -> list[tuple]:
+        repeated = rows + self.choices(rows, k=len(rows) // 6)
+        return self.sample(repeated, k=len(repeated))
+
+
 def odd_shop(seed: int, size: int = 90) -> dict[str, list[tuple]]:
     """A shop full of nulls, repeats, orphans, ties, look-alike keys and times on the cutoffs."""
-    draw = random.Random(seed)
-    people = ["", "p1 ", "P1", "é", "\U0001f600", "Ａ", *(f"p{number}" for number in range(size))][:size]
-    cutoffs = [at("2018-02-28"), at("2018-05-31"), at("2018-08-31")]
+    dice = _Dice(seed)
+    people = ["", "p1 ", "P1", "é", "\U0001f600", "\uff21", *(f"p{number}" for number in range(size))][:size]
+    tables = _odd_transactions(people, dice) | _odd_marketing(people, dice)
+    return tables | {"csv_records": _odd_delivery(tables, dice)}
 
-    def sometimes(value: object, missing: float = 0.12) -> object:
-        return None if draw.random() < missing else value
 
-    def some_time() -> datetime | None:
-        on_edge = draw.choice(cutoffs) + timedelta(days=draw.choice([-180, 0, 7, 180]), seconds=draw.choice([-1, 0, 1]))
-        anywhere = at("2017-01-01") + timedelta(seconds=draw.randrange(800 * 86_400))
-        return sometimes(draw.choice([on_edge, anywhere, anywhere]))
+def _odd_transactions(people: list[str], dice: _Dice) -> dict[str, list[tuple]]:
+    accounts = [f"a{number}" for number in range(2 * len(people))]
+    order_ids = [f"o{number}" for number in range(5 * len(people))]
+    parts = [(order, part) for order in [*order_ids, "unknown"] for part in range(1, 4)]
+    kinds = ["credit_card", "credit_card", "Credit_Card", "credit_card ", "boleto", "cartão", ""]
 
-    def money() -> float | None:
-        return sometimes(draw.choice([0, -3.5, 19.9, draw.randrange(50_000) / 100, draw.randrange(50_000) / 100]))
+    def order(key: str) -> tuple:
+        return key, dice.one_of("busy", dice.choice([*accounts, "gone"]), dice.choice(accounts)), "new", dice.time()
 
-    def with_repeats(rows: list[tuple]) -> list[tuple]:
-        return draw.sample(rows + draw.choices(rows, k=len(rows) // 6), k=len(rows) + len(rows) // 6)
+    def payment(key: str, part: int) -> tuple:
+        return key, part, dice.one_of(*kinds), dice.one_of(0, 1, 2, 4), dice.money()
 
-    accounts = [f"a{number}" for number in range(2 * size)]
-    order_ids = [f"o{number}" for number in range(5 * size)]
-    kinds = ["credit_card", "credit_card", "Credit_Card", "credit_card ", "boleto", "cartão", "", None]
-    parts = [(order, part) for order in [*order_ids, "unknown"] for part in range(1, 4)]
-    tables = {
-        "shop_customers": with_repeats([("busy", people[-1]), *((key, sometimes(draw.choice(people))) for key in accounts)]),
-        "shop_orders": [
-            (key, sometimes(draw.choice(["busy", draw.choice([*accounts, "gone"]), draw.choice(accounts)])), "new", some_time())
-            for key in order_ids
-        ],
-        "order_items": with_repeats([item(key, money(), money(), part) for key, part in parts if draw.random() < 0.5]),
-        "order_payments": with_repeats(
-            [(*part, draw.choice(kinds), sometimes(draw.randrange(5)), money()) for part in parts if draw.random() < 0.35]
-        ),
-        "order_reviews": with_repeats(
-            [
-                (f"r{part}", key, sometimes(draw.randint(1, 5)), None, sometimes('a, "b"\r\n\\\n'), None, some_time())
-                for key, part in parts
-                if draw.random() < 0.25
-            ]
-        ),
-        "score_snapshots": [
-            (person, day, sometimes(draw.choice([0, 7.5, -2.25, 500, draw.random() * 600, draw.random()]), missing))
-            for day, missing in [(date(2018, 2, 28), 0.1), (date(2018, 4, 1), 1), (date(2018, 5, 31), 0.1), (date(2018, 8, 31), 0.1)]
-            for person in [*people, "stranger"]
-            if draw.random() < 0.9
-        ],
-        "crm_segments": [(person, sometimes(draw.choice([-1, 0, 0, 1, 2, 10]))) for person in [*people[: size * 9 // 10], "zed"]],
-        "campaign_members": [
-            (person, draw.choice([0, 1, 4]), draw.choice(["Top 5%", "top 5%", "Mid 50%"]), draw.choice("TTTCCCt"), "OFFER", draw.choice([0, 0.2, 5]), money())
-            for person in people
-        ],
+    def review(key: str, part: int) -> tuple:
+        return f"r{part}", key, dice.one_of(1, 2, 3, 4, 5), None, dice.sometimes('a, "b"\r\n\\\n'), None, dice.time()
+
+    owners = [("busy", people[-1]), *((key, dice.one_of(*people)) for key in accounts)]
+    items = [item(key, dice.money(), dice.money(), part) for key, part in dice.some(parts, 0.5)]
+    return {
+        "shop_customers": dice.with_repeats(owners),
+        "shop_orders": [order(key) for key in order_ids],
+        "order_items": dice.with_repeats(items),
+        "order_payments": dice.with_repeats([payment(*part) for part in dice.some(parts, 0.35)]),
+        "order_reviews": dice.with_repeats([review(*part) for part in dice.some(parts, 0.25)]),
+    }
+
+
+def _odd_marketing(people: list[str], dice: _Dice) -> dict[str, list[tuple]]:
+    def score(person: str, day: date) -> tuple:
+        return person, day, dice.one_of(0, 7.5, -2.25, 500, dice.random() * 600, dice.random())
+
+    def member(person: str) -> tuple:
+        stratum = dice.choice([0, 1, 4]), dice.choice(["Top 5%", "top 5%", "Mid 50%"])
+        return person, *stratum, dice.choice("TTTCCCt"), "OFFER", dice.choice([0, 0.2, 5]), dice.money()
+
+    days = [date(2018, 2, 28), date(2018, 5, 31), date(2018, 8, 31)]
+    scores = [score(person, day) for day in days for person in dice.some([*people, "stranger"], 0.9)]
+    failed_run = [(person, date(2018, 4, 1), None) for person in people]
+    return {
+        "score_snapshots": scores + failed_run,
+        "crm_segments": [(person, dice.one_of(-1, 0, 0, 1, 2, 10)) for person in [*dice.some(people, 0.9), "zed"]],
+        "campaign_members": [member(person) for person in people],
     }
-    return tables | {"csv_records": _odd_delivery(tables, draw)}
 
 
 def csv_record(values: Iterable[object], quoting: int = csv.QUOTE_MINIMAL) -> str:
@@ -157,20 +179,21 @@ def csv_record(values: Iterable[object], quoting: int = csv.QUOTE_MINIMAL) -> st
     return text.getvalue().removesuffix("\r\n")
 
 
-def _odd_delivery(tables: Mapping[str, list[tuple]], draw: random.Random) -> list[tuple]:
+def _odd_delivery(tables: Mapping[str, list[tuple]], dice: _Dice) -> list[tuple]:
     """The tables as deliberately damaged CSV records, in files whose records arrive interleaved."""
-    damage = ["NA", "N/A", "NULL", "NaN", "null", " 1", "1 x", "2018-02-30 10:00:00", "2018-01-01", "2018-01-01T10:00:00"]
+    damage = ["NA", "N/A", "NULL", "NaN", "null", " 1", "1 x", "2018-02-30 10:00:00", "2018-01-01T10:00:00"]
     records = []
     for source in SHOP_TABLES:
         header = ",".join(SOURCE_COLUMNS[source])
-        headers = {"plain": header, "marked": "﻿" + header, "renamed": header.upper(), "bare": header}
+        headers = {"plain": header, "marked": "\ufeff" + header, "renamed": header.upper(), "bare": header}
         records += [(source, f"{file}.csv", 0, text) for file, text in headers.items()]
         rows = arrow_table(source, tables[source] + tables[source][::4]).to_pylist()
         for number, row in enumerate(rows, start=1):
-            values = [draw.choice(damage) if draw.random() < 0.03 else value for value in row.values()]
-            values = draw.choices([values, values[:-1], [*values, None], []], weights=[90, 2, 2, 1])[0]
-            file = draw.choices(["plain", "marked", "renamed", "headless"], weights=[20, 20, 1, 1])[0]
-            records.append((source, f"{file}.csv", number, csv_record(values, draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))))
+            values = [dice.choice(damage) if dice.random() < 0.03 else value for value in row.values()]
+            (values,) = dice.choices([values, values[:-1], [*values, None], []], weights=[90, 2, 2, 1])
+            (file,) = dice.choices(["plain", "marked", "renamed", "headless"], weights=[20, 20, 1, 1])
+            quoting = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            records.append((source, f"{file}.csv", number, csv_record(values, quoting)))
     return [(record_id, *record) for record_id, record in enumerate(records)]
 
 

@@ -21,10 +21,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, with times in UTC."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _arrow(table).columns), strict=True))
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -65,9 +68,9 @@ def assert_scalable_plan(frame: DataFrame) -> None:
         assert operator not in plan
 
 
-def by_person(frame: DataFrame) -> pd.DataFrame:
+def by_person(table: DataFrame | pa.Table) -> pd.DataFrame:
     """A per-person result as pandas, indexed and sorted by the person, who must be unique."""
-    return frame.toArrow().to_pandas().set_index("customer_unique_id", verify_integrity=True).sort_index()
+    return _arrow(table).to_pandas().set_index("customer_unique_id", verify_integrity=True).sort_index()
 
 
 def files_in(folder: Path | str) -> set[tuple[Path, int]]:

@@ -18,9 +18,10 @@ log_gamma = np.vectorize(lgamma)
 
 def purchase_fit(summary, r, alpha, a, b):
     x, t, age = summary.repeat_days.values, summary.span_days.values, summary.age_days.values
-    shared = log_gamma(r + x) - lgamma(r) + r * log(alpha) + lgamma(a + b) + log_gamma(b + x) - lgamma(b) - log_gamma(a + b + x)
+    buying = log_gamma(r + x) - lgamma(r) + r * log(alpha)
+    staying = lgamma(a + b) + log_gamma(b + x) - lgamma(b) - log_gamma(a + b + x)
     left = np.where(x > 0, log(a) - np.log(b + np.maximum(x - 1, 0)) - (r + x) * np.log(alpha + t), -np.inf)
-    return np.mean(shared + np.logaddexp(-(r + x) * np.log(alpha + age), left))
+    return np.mean(buying + staying + np.logaddexp(-(r + x) * np.log(alpha + age), left))
 
 
 def spend_fit(summary, p, q_above_one, v):
@@ -71,28 +72,30 @@ def test_known_spend_parameters_are_recovered(spark):
     draw = np.random.default_rng(1)
     repeats = draw.integers(1, 9, 40_000)
     means = draw.gamma(6.0 * repeats, 1 / draw.gamma(4.0, 1 / 15.0, len(repeats))) / repeats
-    fitted = repeat_buying.fit_spend(spark.createDataFrame(pa.table({"repeat_days": repeats, "avg_repeat_value": means})))
-    assert tuple(fitted) == pytest.approx((6.0, 4.0, 15.0), rel=0.1)
+    summary = spark.createDataFrame(pa.table({"repeat_days": repeats, "avg_repeat_value": means}))
+    assert tuple(repeat_buying.fit_spend(summary)) == pytest.approx((6.0, 4.0, 15.0), rel=0.1)
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "small_dir", "odd_dir"])
 def test_the_baseline_maximises_both_likelihoods_and_applies_them(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
     found = by_person(baseline.probabilistic_clv_baseline(spark, data_dir, tmp_path))
-    summary = run_sql(data_dir, training_data_sql.REPEAT_PURCHASES).to_pandas().set_index("customer_unique_id").sort_index()
-    purchases, (p, q, v) = (json.loads((tmp_path / f"{name}_model.json").read_text()).values() for name in ("purchase", "spend"))
+    summary = by_person(run_sql(data_dir, training_data_sql.REPEAT_PURCHASES))
+    purchases = json.loads((tmp_path / "purchase_model.json").read_text()).values()
+    p, q, v = json.loads((tmp_path / "spend_model.json").read_text()).values()
     assert gain_from_searching(purchase_fit, summary, list(purchases)) < 1e-5
     assert gain_from_searching(spend_fit, summary, [p, q - 1, v]) < 1e-5
 
     x, m = summary.repeat_days, summary.avg_repeat_value
-    assert found.expected_value.values == pytest.approx(np.where(m > 0, p * (v + x * m) / (p * x + q - 1), p * v / (q - 1)))
+    value = np.where(m > 0, p * (v + x * m) / (p * x + q - 1), p * v / (q - 1))
+    assert found.expected_value.values == pytest.approx(value)
     assert found.clv_baseline.values == pytest.approx(0.35 * found.expected_purchases * found.expected_value)
     assert np.isfinite(found.clv_baseline).all() and (found.clv_baseline >= 0).all()
 
 
 def test_the_purchase_job_applies_the_parameters_that_it_returns(spark, tiny_dir):
     found = by_person(baseline.bgnbd_purchase_model(spark, tiny_dir))
-    summary = run_sql(tiny_dir, training_data_sql.REPEAT_PURCHASES).to_pandas().set_index("customer_unique_id")
+    summary = by_person(run_sql(tiny_dir, training_data_sql.REPEAT_PURCHASES))
     for person, (x, t, age, _) in summary.iterrows():
         _, alive, purchases, *parameters = found.loc[person]
         assert (alive, purchases) == pytest.approx(closed_form_purchases(x, t, age, *parameters))

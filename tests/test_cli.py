@@ -6,6 +6,8 @@ from patronage import Boosting, Settings, cli
 from patronage.jobs import all_jobs
 from tests.support import assert_rows
 
+CUTOFF = date(2018, 2, 28)
+
 
 def test_a_job_runs_with_settings_from_a_file_and_the_command_line(spark, worked_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
@@ -13,14 +15,14 @@ def test_a_job_runs_with_settings_from_a_file_and_the_command_line(spark, worked
     options = ["--settings", f"{tmp_path}/settings.toml", "--set", "horizon_days=365", "--result-dir", str(tmp_path)]
     cli.main(["future_spend_labels", "--data-dir", worked_dir, *options])
     labels = spark.read.parquet(f"{tmp_path}/future_spend_labels.parquet").where("future_orders > 0")
-    assert_rows(labels, [("U1", 33.0, 1, date(2018, 2, 28), 365), ("U3", 0.0, 1, date(2018, 2, 28), 365)])
+    assert_rows(labels, [("U1", 33.0, 1, CUTOFF, 365), ("U3", 0.0, 1, CUTOFF, 365)])
 
 
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
-        ("ingest_csv_files --output-dir out --paths sellers=a=b.csv products=c", {"paths": {"sellers": "a=b.csv", "products": "c"}}),
-        ("customer_tier_labeling --data-dir in --output-dir out --score-date 2018-06-01", {"score_date": date(2018, 6, 1)}),
+        ("ingest_csv_files --output-dir o --paths x=a=b.csv y=c", {"paths": {"x": "a=b.csv", "y": "c"}}),
+        ("customer_tier_labeling --data-dir i --output-dir o --score-date 2018-02-28", {"score_date": CUTOFF}),
         ("customer_lookup --data-dir in --keys a b", {"keys": ["a", "b"]}),
         ("uplift_evaluation --data-dir in --no-charge-control", {"charge_control": False}),
         ("top_scores --data-dir in --count 3", {"count": 3}),

@@ -21,7 +21,7 @@ AWKWARD_TEXTS = [
     '""\n""',
     " padded ",
     "back\\slash\\",
-    "\U0001f600 \x00 ﻿",
+    "\U0001f600 \x00 \ufeff",
     "# no comment",
     "null",
     f"first\n{REVIEW_HEADER}\nlast",
@@ -38,9 +38,9 @@ def write_file(path: Path, records: list[str], line_end: str = "\n") -> str:
 @pytest.mark.parametrize(("line_end", "block_bytes"), [("\n", 2**20), ("\n", 257), ("\r\n", 400)])
 def test_text_survives_wherever_blocks_cut_the_file(scattered, tmp_path, line_end, block_bytes):
     scattered.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-    rows = [(f"r{number}", "o", 5, text, text, None, shops.at("2018-11-04 00:30")) for number, text in enumerate(AWKWARD_TEXTS)]
+    rows = [("r", "o", 5, text, text, None, shops.at("2018-11-04 00:30")) for text in AWKWARD_TEXTS]
     rows += [("plain", "o", 1, None, None, None, None)] * 40
-    path = write_file(tmp_path / "reviews.csv", ["﻿" + REVIEW_HEADER, *map(shops.csv_record, rows)], line_end)
+    path = write_file(tmp_path / "reviews.csv", ["\ufeff" + REVIEW_HEADER, *map(shops.csv_record, rows)], line_end)
     assert_rows(ingest.load_csv_files(scattered, "order_reviews", path), rows)
 
 

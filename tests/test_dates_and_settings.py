@@ -41,8 +41,8 @@ def test_the_default_holdout_is_trained_two_steps_back():
 )
 def test_time_is_measured_in_utc(spark, instant, days_before, day, closing, inside):
     rows = spark.range(1).select(F.lit(at(instant)).alias("t"))
-    found = rows.select(elapsed_days("t", midnight(DAY)), utc_date("t"), next_midnight("t"), in_window("t", DAY, 0, 180))
-    assert_rows(found, [(days_before, day, at(closing), inside)])
+    measures = elapsed_days("t", midnight(DAY)), utc_date("t"), next_midnight("t"), in_window("t", DAY, 0, 180)
+    assert_rows(rows.select(*measures), [(days_before, day, at(closing), inside)])
 
 
 def test_scores_are_published_under_today_unless_a_run_date_is_set():

@@ -8,6 +8,7 @@ from patronage.operators import features, labels, transactions
 from patronage.operators.validation import MissingColumnsError
 from patronage.plans import features as jobs
 from patronage.plans import features_sql, training_data, training_data_sql
+from patronage.shop import Sales, Shop
 from patronage.sources.tables import read_sales, read_shop
 from tests import shops
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
@@ -41,8 +42,9 @@ def test_a_job_replaces_its_earlier_output(spark, tiny_dir, worked_dir, tmp_path
 
 def test_one_error_names_every_missing_column(spark, worked_dir):
     shop = read_shop(spark, worked_dir)
+    items, payments = shop.items.drop("price"), shop.payments.drop("payment_type", "payment_value")
     with pytest.raises(MissingColumnsError) as error:
-        transactions.line_items(shop.items.drop("price"), shop.orders, shop.payments.drop("payment_type", "payment_value"))
+        transactions.line_items(items, shop.orders, payments)
     assert error.value.missing == {"order_items": ["price"], "order_payments": ["payment_type", "payment_value"]}
 
 
@@ -54,7 +56,7 @@ def test_items_without_a_freight_column_ship_for_free(spark, worked_dir):
 
 def test_purchase_time_prefers_the_short_name_and_needs_one_of_them(spark):
     first, second = shops.at("2018-01-01"), shops.at("2018-01-02")
-    orders = spark.createDataFrame([(first, second), (None, second)], "purchase_ts timestamp, order_purchase_timestamp timestamp")
+    orders = spark.createDataFrame([(first, second), (None, second)], ["purchase_ts", "order_purchase_timestamp"])
     assert_rows(transactions.unify_purchase_time(orders), [(first,), (second,)])
     with pytest.raises(MissingColumnsError, match="purchase_ts or order_purchase_timestamp"):
         transactions.unify_purchase_time(spark.range(1))
@@ -64,22 +66,23 @@ def test_numeric_keys_and_decimal_money_give_the_same_totals(spark, worked_dir):
     items, orders, customers = read_sales(spark, worked_dir)
     number = F.substring("order_id", 2, 9).cast("long")
     items = items.withColumns({"order_id": number, "price": F.col("price").cast("decimal(18,2)")})
-    found = features.customer_wide(items, orders.withColumn("order_id", number), customers)
+    found = features.customer_wide(Sales(items, orders.withColumn("order_id", number), customers))
     assert_matches_sql(found, worked_dir, features_sql.CUSTOMER_WIDE)
 
 
 def test_payment_variety_is_exact_with_more_types_than_bits(spark, tmp_path):
     tables = shops.worked_example()
-    tables["order_payments"] += [(f"o{1 + number % 3}", 9 + number, f"kind {number % 100}", 1, 1.0) for number in range(250)]
+    tables["order_payments"] += [(f"o{1 + part % 3}", part, f"kind {part % 100}") for part in range(9, 259)]
     data_dir = shops.write_shop(tmp_path, tables)
     assert_matches_sql(jobs.customer_feature_store(spark, data_dir), data_dir, features_sql.CUSTOMER_FEATURES)
-    assert_matches_sql(training_data.point_in_time_training_set(spark, data_dir), data_dir, training_data_sql.LEAK_FREE_TRAINING_SET)
+    leak_free = training_data.point_in_time_training_set(spark, data_dir)
+    assert_matches_sql(leak_free, data_dir, training_data_sql.LEAK_FREE_TRAINING_SET)
 
 
 def test_features_are_identical_under_any_partitioning(spark, scattered, odd_dir):
-    shuffled = [table.repartition(7) for table in read_shop(scattered, odd_dir)]
-    expected = features.customer_features(*read_shop(spark, odd_dir), CUTOFF)
-    assert set(rows_of(features.customer_features(*shuffled, CUTOFF))) == set(rows_of(expected))
+    shuffled = Shop(*(table.repartition(7) for table in read_shop(scattered, odd_dir)))
+    expected = features.customer_features(read_shop(spark, odd_dir), CUTOFF)
+    assert set(rows_of(features.customer_features(shuffled, CUTOFF))) == set(rows_of(expected))
 
 
 def test_nothing_after_a_cutoff_changes_its_features(spark, odd_dir):
@@ -89,19 +92,33 @@ def test_nothing_after_a_cutoff_changes_its_features(spark, odd_dir):
         orders=shop.orders.where(F.col("order_purchase_timestamp") <= instant),
         reviews=shop.reviews.where(F.col("review_answer_timestamp") <= instant),
     )
-    found = training_data.point_in_time_features(shop, [CUTOFF, date(2019, 1, 1)]).where(F.col("ref_date") == CUTOFF)
-    assert_rows(found, rows_of(training_data.point_in_time_features(past, [CUTOFF])))
+    found = training_data.leak_free_rows(shop, [CUTOFF, date(2019, 1, 1)]).where(F.col("ref_date") == CUTOFF)
+    assert_rows(found, rows_of(training_data.leak_free_rows(past, [CUTOFF])))
 
 
 def test_merged_batches_equal_a_full_build_despite_retries(spark, odd_dir, tmp_path):
     items, orders, customers = read_sales(spark, odd_dir)
     for batch in (2, 0, 2, 1, 0):
-        table = jobs.merge_purchases(items, orders.where(F.pmod(F.hash("order_id"), 3) == batch), customers, batch, tmp_path)
+        new_orders = orders.where(F.pmod(F.hash("order_id"), 3) == batch)
+        table = jobs.merge_purchases(Sales(items, new_orders, customers), batch, tmp_path)
     assert_matches_sql(table.drop("last_batch"), odd_dir, features_sql.CUSTOMER_WIDE)
 
 
+def test_a_folder_of_new_orders_updates_the_stored_table(spark, worked_dir, tmp_path):
+    jobs.customer_wide_update(spark, worked_dir, tmp_path / "out", batch=0)
+    new_sale = {
+        "shop_customers": [("c6", "U2")],
+        "shop_orders": [("o6", "c6", "delivered", shops.at("2018-01-05"))],
+        "order_items": [shops.item("o6", 100, 1)],
+    }
+    table = jobs.customer_wide_update(spark, shops.write_shop(tmp_path / "new", new_sale), tmp_path / "out", batch=1)
+    updated = ("U2", shops.at("2018-01-05"), shops.at("2018-02-28"), 2, 321.0, 150.0, 1)
+    assert_rows(table.where("last_batch = 1"), [updated])
+    assert table.count() == 3
+
+
 def test_the_label_window_and_the_column_choice_reach_the_scans(spark, tiny_dir):
-    plan = plan_of(labels.future_spend(*read_sales(spark, tiny_dir), [CUTOFF, date(2018, 5, 31)], 180))
+    plan = plan_of(labels.future_spend(read_sales(spark, tiny_dir), [CUTOFF, date(2018, 5, 31)], 180))
     assert "GreaterThan(order_purchase_timestamp" in plan and "LessThanOrEqual(order_purchase_timestamp" in plan
     assert "seller_id" not in plan and "customer_city" not in plan
 

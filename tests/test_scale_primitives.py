@@ -44,7 +44,8 @@ def test_quantiles_are_exact_for_every_shape(scattered, samples):
 def test_top_sums_take_exactly_that_many_values_and_sort_few(scattered, samples):
     runs = quantiles.value_runs(as_frame(scattered, samples), "value", [0.9], ["name"])
     found = runs.groupBy("name").agg(quantiles.top_sum(F.expr("greatest(1, n div 10)")))
-    assert_rows(found, [(name, np.sort(values)[-max(1, len(values) // 10) :].sum()) for name, values in samples.items()])
+    top_tenths = {name: np.sort(values)[-max(1, len(values) // 10) :].sum() for name, values in samples.items()}
+    assert_rows(found, top_tenths.items())
     assert runs.where("name = 'long tail'").count() < 0.01 * len(samples["long tail"])
 
 
@@ -57,10 +58,10 @@ def test_a_rank_outside_the_brackets_is_an_error_and_never_a_guess(spark):
 @pytest.mark.parametrize("by", [[], ["shop"]])
 def test_running_totals_equal_a_plain_cumulative_sum(scattered, by):
     draw = np.random.default_rng(5)
-    rows = pd.DataFrame(
-        {"key": range(3_000), "shop": draw.choice(["a", "a", "b", None], 3_000), "score": draw.choice([0, 0, 0, 1, 9], 3_000)}
-    )
-    found = running_totals(scattered.createDataFrame(pa.table(rows)), [F.desc("score"), "key"], {"sum": F.col("key")}, by)
+    shops, scores = draw.choice(["a", "a", "b", None], 3_000), draw.choice([0, 0, 0, 1, 9], 3_000)
+    rows = pd.DataFrame({"key": range(3_000), "shop": shops, "score": scores})
+    frame = scattered.createDataFrame(pa.table(rows))
+    found = running_totals(frame, [F.desc("score"), "key"], {"sum": F.col("key")}, by)
     rows = rows.sort_values(["score", "key"], ascending=[False, True])
     keys = rows.groupby(by or np.zeros(len(rows)), dropna=False).key
     assert_rows(found, rows.assign(sum=keys.cumsum(), total=keys.transform("sum")).values.tolist())
@@ -70,7 +71,7 @@ def test_running_totals_equal_a_plain_cumulative_sum(scattered, by):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_keys_are_spread_without_changing_the_join(scattered, how):
     facts = scattered.range(30_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 3 > 0 THEN id END AS key")
-    lookup = scattered.range(20_000).selectExpr("id AS key", "-id AS detail")
+    lookup = scattered.range(20_000).selectExpr("int(id) AS key", "-id AS detail")
     joined = joins.lookup_join(facts, lookup, ["key"], how, hot_rows=1_000)
     assert set(rows_of(joined)) == set(rows_of(facts.join(lookup, "key", how)))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -86,8 +87,8 @@ def test_only_a_side_of_checked_size_is_broadcast(scattered):
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    folders = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: next(iter(folders), None), setCheckpointDir=folders.append)
+    folders = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

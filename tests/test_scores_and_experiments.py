@@ -38,10 +38,8 @@ def population(spark, size):
 
 def test_tiers_of_the_scores_one_to_ten(spark):
     found = tiers.tier_shares(tiers.with_tiers(scored(spark, [*range(1, 11), None])))
-    assert_rows(
-        found,
-        [("Top 5%", 9.55, 1, 1 / 11), ("Top 20%", 8.2, 1, 1 / 11), ("Mid 50%", 5.5, 3, 3 / 11), ("Bottom 50%", None, 5, 5 / 11)],
-    )
+    sizes = [("Top 5%", 9.55, 1), ("Top 20%", 8.2, 1), ("Mid 50%", 5.5, 3), ("Bottom 50%", None, 5)]
+    assert_rows(found, [(tier, cutoff, size, size / 11) for tier, cutoff, size in sizes])
 
 
 def test_equal_scores_are_all_top_tier_and_share_the_whole_budget(spark):
@@ -65,16 +63,21 @@ def test_rank_correlation_with_ties_and_with_a_constant_side(spark):
     days = [date(2018, month, 1) for month in (1, 2, 3)]
     rows = [(days[0], 5, guess) for guess in (1, 2, 8, 9)]
     rows += [(day, *pair) for day in days[1:] for pair in [(0, 1), (0, 2), (10, 8), (30, 8)]]
-    metrics = accuracy.accuracy(local_table(spark, rows, "day date, future_spend double, predicted_spend double"), ["day"])
+    predictions = local_table(spark, rows, "day date, future_spend double, predicted_spend double")
     assert_rows(
-        accuracy.mark_best(metrics, "day", "best"),
-        [(days[0], 4, 5.0, 0.0, 3.5, None, False), (days[1], 4, 10.0, 10.0, 6.75, 8 / 9, True), (days[2], 4, 10.0, 10.0, 6.75, 8 / 9, False)],
+        accuracy.mark_best(accuracy.accuracy(predictions, ["day"]), "day", "best"),
+        [
+            (days[0], 4, 5.0, 0.0, 3.5, None, False),
+            (days[1], 4, 10.0, 10.0, 6.75, 8 / 9, True),
+            (days[2], 4, 10.0, 10.0, 6.75, 8 / 9, False),
+        ],
     )
 
 
 def test_qini_area_and_profit_of_a_worked_experiment(spark):
     rows = zip("abcdef", [6, 5, 4, 3, 2, 1], "TCTCTC", [10, 4, 8, 2, 1, 3], [5, 2, 0.2, 0.2, 0.2, 0.2], strict=True)
-    members = local_table(spark, rows, "customer_unique_id string, clv_ml_pred double, assign string, revenue double, expected_cost double")
+    schema = "customer_unique_id string, clv_ml_pred double, assign string, revenue double, expected_cost double"
+    members = local_table(spark, rows, schema)
     assert by_person(uplift.qini_points(members)).qini.tolist() == [10, 6, 10, 12, 10, 10]
     assert tuple(uplift.evaluate(members, 0.8).first()) == pytest.approx((6, 8, 5, 2, 6, 7, -1))
     assert uplift.evaluate(members, 0.8, charge_control=False).first().profit == pytest.approx(1)
@@ -107,7 +110,8 @@ def test_the_sample_is_repeatable_and_unrelated_to_keys_and_arms(spark):
     people = population(spark, 20_000)
     sample = by_person(dashboard.scatter_sample(people, 2_500, seed=42))
     arms = by_person(experiments.allocate(people, 0.5, seed=42))
-    assert len(sample) == 2_500 and sample.equals(by_person(dashboard.scatter_sample(people.repartition(3), 2_500, seed=42)))
+    assert len(sample) == 2_500
+    assert sample.equals(by_person(dashboard.scatter_sample(people.repartition(3), 2_500, seed=42)))
     assert (arms["assign"][sample.index] == "T").mean() == pytest.approx(0.5, abs=0.05)
     assert (sample.segment == 0).mean() == pytest.approx(3 / 7, abs=0.05)
     assert sample.frequency.mean() == pytest.approx(10_000, rel=0.05)
@@ -134,7 +138,8 @@ def assert_rank_error(estimate, values, q, error):
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
 def test_sketched_quantiles_keep_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = run_sql(data_dir, "FROM score_snapshots JOIN crm_segments USING (customer_unique_id) WHERE clv_ml_pred IS NOT NULL").to_pandas()
+    joined = run_sql(data_dir, "FROM score_snapshots JOIN crm_segments USING (customer_unique_id)")
+    exact = joined.to_pandas().dropna(subset="clv_ml_pred")
 
     tiered = by_person(tier_jobs.approx_customer_tiers(spark, data_dir))
     newest = exact[exact.score_date == exact.score_date.max()].clv_ml_pred
@@ -146,8 +151,9 @@ def test_sketched_quantiles_keep_their_rank_error(spark, request, folder):
 
     groups = dict(iter(exact.groupby(["score_date", "segment"]).clv_ml_pred))
     sketched = tier_jobs.approx_score_percentiles(spark, data_dir).collect()
-    assert {(row.score_date, row.segment): row.scored for row in sketched} == {key: len(values) for key, values in groups.items()}
+    assert sorted((row.score_date, row.segment) for row in sketched) == sorted(groups)
     for row in sketched:
+        assert row.scored == len(groups[row.score_date, row.segment])
         for name, q in tier_jobs.TRACKED_QUANTILES.items():
             assert_rank_error(row[name], groups[row.score_date, row.segment], q, 0.005)
 
@@ -155,11 +161,12 @@ def test_sketched_quantiles_keep_their_rank_error(spark, request, folder):
 def planted_experiment(spark, size):
     """The offer adds 40 for people who pay by credit card, and nothing for the others."""
     draw = np.random.default_rng(11)
-    features = {name: draw.exponential(size=size) for name in FEATURES} | {"credit_share": draw.integers(0, 2, size) * 1.0}
+    features = {name: draw.exponential(size=size) for name in FEATURES}
+    features["credit_share"] = draw.choice([0.0, 1.0], size)
     treated = np.arange(size) % 2 == 0
     revenue = 10 * features["monetary"] + 40 * treated * features["credit_share"] + draw.normal(0, 5, size)
-    people = {"customer_unique_id": np.arange(size).astype(str), "assign": np.where(treated, "T", "C"), "revenue": revenue}
-    return spark.createDataFrame(pa.table(people | features))
+    people = {"customer_unique_id": np.arange(size).astype(str), "assign": np.where(treated, "T", "C")}
+    return spark.createDataFrame(pa.table(people | features | {"revenue": revenue}))
 
 
 def test_the_effect_model_finds_a_planted_effect_without_seeing_own_revenue(spark):
@@ -176,7 +183,8 @@ def test_the_effect_model_finds_a_planted_effect_without_seeing_own_revenue(spar
 
 def test_the_effect_model_needs_two_people_in_each_arm(spark):
     assert score_effects(planted_experiment(spark, 3), seed=42).isEmpty()
-    gaps = planted_experiment(spark, 4).withColumns({name: F.lit(None).cast("double") for name in ("revenue", "avg_review_score")})
+    missing = F.lit(None).cast("double")
+    gaps = planted_experiment(spark, 4).withColumns({"revenue": missing, "avg_review_score": missing})
     assert by_person(score_effects(gaps, seed=42)).uplift_score.tolist() == [0.0] * 4
 
 

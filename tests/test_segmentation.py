@@ -4,7 +4,7 @@ import pytest
 
 from patronage import Settings
 from patronage.models import kmeans, silhouette
-from patronage.models.density import cells, with_density_clusters
+from patronage.models.density import cells, spanning, with_density_clusters
 from patronage.models.scaling import Z_COLUMNS, standardize
 from patronage.plans import segments, segments_sql
 from patronage.runtime import concurrently
@@ -15,20 +15,22 @@ from tests.support import by_person, run_sql
 def as_points(spark, points, **labels):
     padded = np.pad(np.asarray(points, dtype=float), [(0, 0), (0, len(Z_COLUMNS) - np.shape(points)[1])])
     people = [f"p{number:05}" for number in range(len(points))]
-    return spark.createDataFrame(pa.table({"customer_unique_id": people, **dict(zip(Z_COLUMNS, padded.T.copy(), strict=True)), **labels}))
+    coordinates = dict(zip(Z_COLUMNS, padded.T.copy(), strict=True))
+    return spark.createDataFrame(pa.table({"customer_unique_id": people, **coordinates, **labels}))
 
 
 def exact_points(data_dir):
-    return run_sql(data_dir, segments_sql.Z_SCORES).to_pandas().set_index("customer_unique_id").sort_index()
+    return by_person(run_sql(data_dir, segments_sql.Z_SCORES))
 
 
 def segments_on_file(data_dir, people):
-    return run_sql(data_dir, "FROM crm_segments").to_pandas().set_index("customer_unique_id").segment.reindex(people)
+    return by_person(run_sql(data_dir, "FROM crm_segments")).segment.reindex(people)
 
 
 def blobs(seed, sizes, spreads):
     draw = np.random.default_rng(seed)
-    return np.vstack([draw.normal(draw.normal(0, 4, 6), spread, (size, 6)) for size, spread in zip(sizes, spreads, strict=True)])
+    shapes = zip(sizes, spreads, strict=True)
+    return np.vstack([draw.normal(draw.normal(0, 4, 6), spread, (size, 6)) for size, spread in shapes])
 
 
 def test_a_constant_feature_standardizes_to_zero(spark):
@@ -76,7 +78,8 @@ def test_refinement_stops_at_the_iteration_limit_and_breaks_ties_by_id(spark):
     points, start = as_points(spark, values), values[[0, 2]]
     for limit in (1, 2, 300):
         segment = kmeans.nearest_centre(kmeans.refine(points, dict(enumerate(start)), limit))
-        assert by_person(points.withColumn("segment", segment)).segment.tolist() == brute_force.lloyd(values, start, limit).tolist()
+        found = by_person(points.withColumn("segment", segment)).segment
+        assert found.tolist() == brute_force.lloyd(values, start, limit).tolist()
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -116,7 +119,8 @@ def test_the_chosen_segmentation_is_stored_with_the_features(spark, odd_dir, emp
     found = by_person(segments.kmeans_segmentation(spark, odd_dir, tmp_path, Settings(max_segments=5)))
     means = points.groupby(found.segment_kmeans).mean().values
     assert (brute_force.nearest_centres(points.values, means) == found.segment_kmeans).all()
-    assert found.silhouette.iloc[0] == pytest.approx(brute_force.silhouette(points.values, found.segment_kmeans), abs=0.01)
+    exact = brute_force.silhouette(points.values, found.segment_kmeans)
+    assert found.silhouette.iloc[0] == pytest.approx(exact, abs=0.01)
     stored = by_person(spark.read.parquet(f"{tmp_path}/kmeans_segments.parquet"))
     assert stored.shape[1] == 11 and stored.segment_kmeans.equals(found.segment_kmeans)
     assert spark.read.csv(f"{tmp_path}/silhouettes.csv", header=True).count() == 3
@@ -126,9 +130,10 @@ def test_the_chosen_segmentation_is_stored_with_the_features(spark, odd_dir, emp
 def density_cases():
     draw = np.random.default_rng(7)
     angles = draw.uniform(0, 2 * np.pi, 700)
-    rings = np.column_stack([np.cos(angles), np.sin(angles)]) * draw.choice([1, 3], (700, 1)) + draw.normal(0, 0.08, (700, 2))
+    rings = draw.normal(np.column_stack([np.cos(angles), np.sin(angles)]) * draw.choice([1, 3], (700, 1)), 0.08)
+    mixed = np.vstack([blobs(4, [300, 250, 90, 40], [0.1, 1, 0.5, 30]), np.ones((300, 6))])
     return {
-        "blobs, outliers and a heap of copies": (np.vstack([blobs(4, [300, 250, 90, 40], [0.1, 1, 0.5, 30]), np.ones((300, 6))]), 40, 10),
+        "blobs, outliers and a heap of copies": (mixed, 40, 10),
         "a lattice full of ties": (draw.geometric(0.15, (900, 2)) + 40 * draw.integers(0, 2, (900, 2)), 12, 4),
         "two rings": (rings, 60, 5),
         "tiny clusters": (draw.random((300, 3)), 2, 1),
@@ -138,10 +143,12 @@ def density_cases():
 def test_density_clusters_equal_those_of_the_direct_method(spark, monkeypatch):
     # Small cells and crowded hosts make most searches cross a border and most hosts split.
     monkeypatch.setattr(cells, "MAX_VISITORS", 100)
+    monkeypatch.setattr(spanning, "WIDE_FRAGMENT_CELLS", 1)
 
     def check(case):
         name, (points, min_size, neighbours) = case
-        found = by_person(with_density_clusters(as_points(spark, points), "label", min_size, neighbours, min_cell_sites=40)).label
+        clustered = with_density_clusters(as_points(spark, points), "label", min_size, neighbours, min_cell_sites=40)
+        found = by_person(clustered).label
         exact = brute_force.hdbscan(points.astype(float), min_size, neighbours)
         assert set(found) == set(exact) and len(set(exact)) > 1, name
         assert ((found == -1) == (exact == -1)).all() and brute_force.adjusted_rand_index(found, exact) == 1, name

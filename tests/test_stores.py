@@ -103,7 +103,8 @@ def test_the_feature_chain_resumes_after_a_stop(spark, odd_dir, tmp_path, monkey
     (tmp_path / "customer_features.parquet").mkdir()
     (tmp_path / "customer_features.parquet/part-0.parquet").write_text("made up: half of a file")
 
-    assert_matches_sql(features.csv_to_customer_features(spark, odd_dir, tmp_path), odd_dir, features_sql.DELIVERED_FEATURES)
+    resumed = features.csv_to_customer_features(spark, odd_dir, tmp_path)
+    assert_matches_sql(resumed, odd_dir, features_sql.DELIVERED_FEATURES)
     assert finished <= files_in(tmp_path)
 
 

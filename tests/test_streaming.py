@@ -26,19 +26,26 @@ def deal_into_files(data_dir: str, name: str, folder: Path) -> str:
     return str(folder / name)
 
 
-def run_with_a_crash(monkeypatch, sink: type, method: str, run):
-    """Kill the stream when its second batch is written but not yet recorded as done, then start it again."""
-    write = getattr(sink, method)
+@pytest.fixture
+def run_with_a_crash(spark, tmp_path, monkeypatch):
+    """Kills a stream when its second batch is written but not yet recorded as done, then starts it again."""
 
-    def write_and_stop(table, rows, batch):
-        write(table, rows, batch)
-        if batch == 1 and "_state" not in table.path:
-            raise Stop
+    def stopping_after(write):
+        def write_and_stop(table, rows, batch):
+            write(table, rows, batch)
+            if batch == 1 and "line_items_state" not in table.path:
+                raise Stop
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        patch.setattr(sink, method, write_and_stop)
-        run()
-    return run()
+        return write_and_stop
+
+    def run(job, *folders):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+            patch.setattr(UpsertTable, "upsert", stopping_after(UpsertTable.upsert))
+            patch.setattr(BatchTable, "write", stopping_after(BatchTable.write))
+            job(spark, *folders, tmp_path / "out", FILE_BY_FILE)
+        return job(spark, *folders, tmp_path / "out", FILE_BY_FILE)
+
+    return run
 
 
 @pytest.mark.parametrize(
@@ -50,37 +57,28 @@ def run_with_a_crash(monkeypatch, sink: type, method: str, run):
     ],
     ids=["rfm", "reviews", "campaign"],
 )
-def test_streamed_totals(spark, odd_dir, tmp_path, monkeypatch, job, source, sql):
-    arrivals = deal_into_files(odd_dir, source, tmp_path)
-    found = run_with_a_crash(monkeypatch, UpsertTable, "upsert", lambda: job(spark, arrivals, odd_dir, tmp_path / "out", FILE_BY_FILE))
-    assert_matches_sql(found, odd_dir, sql)
+def test_streamed_totals(odd_dir, tmp_path, run_with_a_crash, job, source, sql):
+    assert_matches_sql(run_with_a_crash(job, deal_into_files(odd_dir, source, tmp_path), odd_dir), odd_dir, sql)
 
 
-def test_an_older_score_never_replaces_a_newer_one(spark, odd_dir, tmp_path, monkeypatch):
-    arrivals, options = deal_into_files(odd_dir, "score_snapshots", tmp_path), spark.conf.getAll
-    found = run_with_a_crash(
-        monkeypatch, UpsertTable, "upsert", lambda: customers.keep_latest_scores(spark, arrivals, tmp_path / "out", FILE_BY_FILE)
-    )
+def test_an_older_score_never_replaces_a_newer_one(spark, odd_dir, tmp_path, run_with_a_crash):
+    options = spark.conf.getAll
+    found = run_with_a_crash(customers.keep_latest_scores, deal_into_files(odd_dir, "score_snapshots", tmp_path))
     assert_matches_sql(found, odd_dir, customers_sql.LATEST_SCORES)
     assert spark.conf.getAll == options
 
 
-def test_items_meet_their_orders_whichever_comes_first(spark, odd_dir, tmp_path, monkeypatch):
+def test_items_meet_their_orders_whichever_comes_first(odd_dir, tmp_path, run_with_a_crash):
     arrivals = [deal_into_files(odd_dir, name, tmp_path) for name in ("order_items", "shop_orders")]
-    found = run_with_a_crash(
-        monkeypatch, BatchTable, "write", lambda: orders.join_line_items(spark, *arrivals, tmp_path / "out", FILE_BY_FILE)
-    )
-    assert_matches_sql(found, odd_dir, orders_sql.JOINED_LINES)
+    assert_matches_sql(run_with_a_crash(orders.join_line_items, *arrivals), odd_dir, orders_sql.JOINED_LINES)
 
 
-def test_each_order_file_is_loaded_once(spark, small_dir, tmp_path, monkeypatch):
-    arrivals = shops.write_delivery(small_dir, tmp_path)["shop_orders"]
-    found = run_with_a_crash(
-        monkeypatch, BatchTable, "write", lambda: orders.ingest_order_files(spark, arrivals, tmp_path / "out", FILE_BY_FILE)
-    )
+def test_each_order_file_is_loaded_once(spark, small_dir, tmp_path, run_with_a_crash):
+    found = run_with_a_crash(orders.ingest_order_files, shops.write_delivery(small_dir, tmp_path)["shop_orders"])
     assert_matches_sql(found, small_dir, ingest_sql.LOADED_ORDERS)
     delivered = run_sql(small_dir, "FROM csv_records WHERE source_name = 'shop_orders' AND record_no > 0")
-    assert found.count() + spark.read.parquet(f"{tmp_path}/out/quarantine/shop_orders.parquet").count() == len(delivered)
+    set_aside = spark.read.parquet(f"{tmp_path}/out/quarantine/shop_orders.parquet")
+    assert found.count() + set_aside.count() == len(delivered)
 
 
 def test_a_stream_without_files_has_an_empty_table(spark, tmp_path):

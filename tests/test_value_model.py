@@ -1,4 +1,3 @@
-import math
 from dataclasses import replace
 from datetime import date
 from itertools import permutations
@@ -11,12 +10,12 @@ from patronage import Boosting, SearchGrid, Settings
 from patronage.columns import FEATURES
 from patronage.models import attribution, boosting, kmeans
 from patronage.operators.validation import MissingColumnsError
-from patronage.plans import training_data_sql, value_model
+from patronage.plans import baseline, experiments, training_data_sql, value_model
 from patronage.plans.weekly import weekly_customer_value_run
 from patronage.sources.model_store import ModelStore
 from patronage.sources.snapshots import SnapshotStore
 from tests import shops
-from tests.support import Stop, assert_rows, by_person, files_in, run_sql, stop
+from tests.support import Stop, assert_rows, by_person, run_sql, stop
 
 RUN_DATE = date(2019, 3, 16)
 SHORT = Settings(run_date=RUN_DATE, boosting=Boosting(trees=4), refit_trees=3)
@@ -29,8 +28,8 @@ def planted(spark):
     draw = np.random.default_rng(0)
     a, b, c = draw.random((3, 4_000))
     spend = 100 * (a > 0.5) * (b > 0.3) + 20 * (a > 0.8) + 50 * (c < 0.2) + draw.normal(0, 1, 4_000)
-    columns = {"customer_unique_id": np.arange(4_000), "a": a, "b": b, "c": pa.array(c, mask=c < 0.2), "unused": np.ones(4_000)}
-    return spark.createDataFrame(pa.table(columns | {"future_spend": spend}))
+    features = {"a": a, "b": b, "c": pa.array(c, mask=c < 0.2), "unused": np.ones(4_000)}
+    return spark.createDataFrame(pa.table({"customer_unique_id": np.arange(4_000), **features, "future_spend": spend}))
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +59,8 @@ def test_the_store_returns_the_newest_model_unchanged(spark, planted, model, tmp
     store.save(model, {"mae": 1.5})
     store.save(replace(model, cutoff=date(2018, 2, 28), features=PLANTED_FEATURES[::-1]))
     loaded = store.load()
-    assert (loaded.cutoff, loaded.features, store.catalog()[-1]["metrics"]) == (model.cutoff, PLANTED_FEATURES, {"mae": 1.5})
+    assert (loaded.cutoff, loaded.features) == (model.cutoff, PLANTED_FEATURES)
+    assert store.catalog()[-1]["metrics"] == {"mae": 1.5}
     assert by_person(loaded.predict(planted)).equals(by_person(model.predict(planted)))
     with pytest.raises(MissingColumnsError, match="a, c"):
         loaded.predict(planted.drop("a", "c"))
@@ -85,7 +85,7 @@ def test_contributions_equal_shapley_values_by_their_definition(spark, planted,
     for person, values in by_person(people)[list(PLANTED_FEATURES)].fillna(boosting.MISSING).iterrows():
         shapley = np.zeros(4)
         for order in permutations(range(4)):
-            shapley[list(order)] += np.diff([worth(values.values, order[:count]) for count in range(5)]) / math.factorial(4)
+            shapley[list(order)] += np.diff([worth(values.values, order[:count]) for count in range(5)]) / 24
         assert explained.filter(like="shap_").loc[person].values == pytest.approx(shapley, abs=1e-9)
 
 
@@ -101,13 +101,14 @@ def test_training_stores_the_best_model_its_metrics_and_its_scores(spark, odd_di
     assert set(metrics.index) == set(SHORT.cutoffs) and best == metrics.spearman.idxmax()
     assert (metrics.mae < metrics.baseline_mae).all()
     (stored,) = ModelStore(spark, tmp_path).catalog()
-    assert (stored["cutoff"], stored["features"], stored["metrics"]["evaluation"]) == (str(best), list(FEATURES), "in_sample")
+    assert (stored["cutoff"], stored["features"]) == (str(best), list(FEATURES))
+    assert stored["metrics"]["evaluation"] == "in_sample"
 
     predicted = by_person(spark.read.parquet(f"{tmp_path}/customer_values.parquet")).clv_ml_pred / 0.35
-    labels = run_sql(odd_dir, training_data_sql.labels_at(f"VALUES (DATE '{best}')")).to_pandas()
-    spend = labels.set_index("customer_unique_id").future_spend[predicted.index]
-    expected = [len(spend), (spend - spend.mean()).abs().mean(), (spend - predicted).abs().mean(), spend.rank().corr(predicted.rank())]
-    assert metrics.loc[best].tolist()[:4] == pytest.approx(expected)
+    labels = by_person(run_sql(odd_dir, training_data_sql.labels_at(f"VALUES (DATE '{best}')")))
+    spend = labels.future_spend[predicted.index]
+    errors = [(spend - guess).abs().mean() for guess in (spend.mean(), predicted)]
+    assert metrics.loc[best].tolist()[:4] == pytest.approx([len(spend), *errors, spend.rank().corr(predicted.rank())])
 
     evaluation = value_model.clv_model_evaluation(spark, odd_dir, tmp_path, SHORT).toPandas().set_index("ref_date")
     assert len(evaluation) == 3 and evaluation.mae[best] == pytest.approx(metrics.mae[best])
@@ -116,13 +117,14 @@ def test_training_stores_the_best_model_its_metrics_and_its_scores(spark, odd_di
 def test_batch_scoring_and_rescoring_use_the_newest_model(spark, odd_dir, tmp_path):
     scored = by_person(value_model.clv_batch_scoring(spark, odd_dir, tmp_path, SHORT))
     assert set(zip(scored.score_date, scored.model_ref, strict=True)) == {(RUN_DATE, date(2018, 5, 31))}
-    assert len(scored) == len(run_sql(odd_dir, training_data_sql.TRAINING_SET)) and np.isfinite(scored.predicted_spend).all()
+    assert len(scored) == len(run_sql(odd_dir, training_data_sql.TRAINING_SET))
+    assert np.isfinite(scored.predicted_spend).all()
 
     assert by_person(value_model.score_customers(spark, odd_dir, tmp_path, SHORT)).equals(scored)
     assert by_person(SnapshotStore(spark, tmp_path).read()).clv_ml_pred.equals(0.35 * scored.predicted_spend)
 
     rescored = by_person(value_model.clv_rescore_subset(spark, odd_dir, tmp_path, SHORT))
-    listed = run_sql(odd_dir, "SELECT customer_unique_id FROM campaign_members WHERE clv_tier = 'Top 5%'")[0].to_pylist()
+    listed = by_person(run_sql(odd_dir, "FROM campaign_members WHERE clv_tier = 'Top 5%'")).index
     assert rescored.predicted_spend.equals(scored.predicted_spend[scored.index.isin(listed)])
 
 
@@ -140,7 +142,10 @@ def test_a_holdout_without_training_rows_has_no_errors_to_report(spark, worked_d
     found = value_model.clv_holdout_evaluation(spark, worked_dir, settings=Settings(reference_date=date(2018, 2, 28)))
     assert_rows(
         found,
-        [("train", date(2017, 8, 28), 0, None, None, None, None), ("holdout", date(2018, 2, 28), 2, 16.5, None, None, None)],
+        [
+            ("train", date(2017, 8, 28), 0, None, None, None, None),
+            ("holdout", date(2018, 2, 28), 2, 16.5, None, None, None),
+        ],
     )
 
 
@@ -149,13 +154,15 @@ def test_the_search_reports_every_trial_and_selects_the_lowest_error(spark, tiny
     trials = value_model.clv_hyperparameter_search(spark, tiny_dir, tmp_path, settings).toPandas()
     assert len(trials) == 8 and trials.selected.sum() == 2
     assert trials[trials.selected].rmse.mean() == pytest.approx(trials.groupby(["depth", "trees"]).rmse.mean().min())
-    holdout = value_model.clv_holdout_evaluation(spark, tiny_dir, settings=SHORT).where("sample_name = 'holdout'").first()
+    samples = value_model.clv_holdout_evaluation(spark, tiny_dir, settings=SHORT)
+    holdout = samples.where("sample_name = 'holdout'").first()
     same_model = trials[(trials.depth == 4) & (trials.trees == 3) & (trials.validation_date == holdout.ref_date)]
     assert same_model.mae.item() == pytest.approx(holdout.mae)
 
 
 def test_the_weekly_run_resumes_to_the_same_rows_and_keeps_older_snapshots(spark, odd_dir, tmp_path, monkeypatch):
-    last_week = by_person(weekly_customer_value_run(spark, odd_dir, tmp_path, replace(SHORT, run_date=date(2019, 3, 9))))
+    a_week_earlier = replace(SHORT, run_date=date(2019, 3, 9))
+    last_week = by_person(weekly_customer_value_run(spark, odd_dir, tmp_path, a_week_earlier))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(kmeans, "fit_segmentations", stop)
         weekly_customer_value_run(spark, odd_dir, tmp_path, SHORT)
@@ -170,7 +177,19 @@ def test_the_weekly_run_resumes_to_the_same_rows_and_keeps_older_snapshots(spark
     assert list(spend.index) == [0, 1, 2] and spend.is_monotonic_increasing
     for name in ("segment_strategy", "assign", "policy_code", "expected_cost"):
         assert found[name].isna().equals(found.segment_kmeans.isna())
-    assert {"segment_profiles.csv", "segment_tier_matrix.csv", "allocation.parquet"} <= {path.name for path in tmp_path.iterdir()}
+    assert {path.name for path in tmp_path.glob("*.csv")} == {"segment_profiles.csv", "segment_tier_matrix.csv"}
+
+    # The run's folder serves the marketing jobs as their data folder.
+    assert by_person(experiments.experiment_allocation(spark, tmp_path))["assign"].equals(found["assign"].dropna())
+    assert experiments.allocation_counts(spark, tmp_path).toPandas().members.sum() == found["assign"].count()
+
+
+def test_both_models_are_compared_on_the_same_holdout(spark, tiny_dir):
+    compared = baseline.clv_baseline_comparison(spark, tiny_dir, SHORT).toPandas().set_index("model")
+    predicted = by_person(baseline.probabilistic_clv_baseline(spark, tiny_dir)).clv_baseline / 0.35
+    spend = by_person(run_sql(tiny_dir, training_data_sql.SPEND_LABELS)).future_spend[predicted.index]
+    assert compared.people.to_dict() == {"boosted_trees": len(spend), "bgnbd_gamma_gamma": len(spend)}
+    assert compared.mae["bgnbd_gamma_gamma"] == pytest.approx((spend - predicted).abs().mean())
 
 
 def test_the_weekly_run_checks_columns_before_it_writes(spark, tmp_path, monkeypatch):
