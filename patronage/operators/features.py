@@ -188,8 +188,6 @@ def _up_to_cutoffs(
     is_known = F.col("known_from") <= F.col(CUTOFF)
 
     def roll_up(measures: DataFrame, by: Sequence[str]) -> DataFrame:
-        if "known_from" not in measures.columns:
-            measures = measures.withColumn("known_from", F.lit(None).cast("date"))
         keys = ["known_from", *by]
         order_totals = activity.per_order(measures, orders, keys).withColumns({"known_from": known_from, **future})
         increments = activity.per_person(order_totals, customers, keys)
@@ -211,11 +209,11 @@ def _totals_with_variety(roll_up: _RollUp, keys: Sequence[str], payments: DataFr
     common = kinds[:_TYPE_BITS]
     position = F.array_position(F.lit(common).cast("array<string>"), kind).cast("int")
     bit = F.when(position > 0, F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)).otherwise(0)
-    measures = activity.stack(activity.payment_measures(payments, bit.alias("payment_type_bits")), *others)
+    measures = activity.stack(activity.payment_measures(payments, kind, bit.alias("payment_type_bits")), *others)
     totals = roll_up(measures, ())
     variety = F.bit_count("payment_type_bits").cast("long")
     if kinds != common:
-        rare = roll_up(activity.payment_measures(payments.where(~kind.isin(common)), kind), ["payment_type"])
+        rare = roll_up(measures.where(~kind.isin(common)), ["payment_type"])
         totals = totals.join(rare.groupBy(*keys).agg(F.count("payments").alias("rare_types")), list(keys), "left")
         variety += F.coalesce("rare_types", F.lit(0))
     return totals.withColumn("payment_variety", variety)

@@ -1,5 +1,7 @@
 """The folder that a job writes its results to."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from patronage.runtime import scratch_folder
@@ -15,7 +17,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = str(folder) if folder else scratch_folder(spark)
+        self.folder = os.fspath(folder) if folder else scratch_folder(spark)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -74,9 +74,13 @@ def test_payment_variety_is_exact_with_more_types_than_bits(spark, tmp_path):
     tables = shops.worked_example()
     tables["order_payments"] += [(f"o{1 + part % 3}", part, f"kind {part % 100}") for part in range(9, 259)]
     data_dir = shops.write_shop(tmp_path, tables)
-    assert_matches_sql(jobs.customer_feature_store(spark, data_dir), data_dir, features_sql.CUSTOMER_FEATURES)
-    leak_free = training_data.point_in_time_training_set(spark, data_dir)
-    assert_matches_sql(leak_free, data_dir, training_data_sql.LEAK_FREE_TRAINING_SET)
+    for job, sql in [
+        (jobs.payment_features, features_sql.PAYMENT_HABITS),
+        (jobs.customer_feature_store, features_sql.CUSTOMER_FEATURES),
+        (training_data.clv_training_set, training_data_sql.TRAINING_SET),
+        (training_data.point_in_time_training_set, training_data_sql.LEAK_FREE_TRAINING_SET),
+    ]:
+        assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
 def test_features_are_identical_under_any_partitioning(spark, scattered, odd_dir):

@@ -90,7 +90,7 @@ def test_contributions_equal_shapley_values_by_their_definition(spark, planted,
 
 
 def test_contributions_add_up_to_everyones_prediction(spark, odd_dir):
-    explained = by_person(value_model.clv_feature_attribution(spark, odd_dir, SHORT))
+    explained = by_person(value_model.clv_feature_attribution(spark, odd_dir, settings=SHORT))
     parts = explained.base_value + explained[[f"shap_{name}" for name in FEATURES]].sum(axis=1)
     assert parts.values == pytest.approx(explained.predicted_spend.values)
 
