@@ -6,14 +6,15 @@ map side and never forms a hot partition. Because all measures can be merged aga
 roll-up serves full builds, incremental updates and streams.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import ACCOUNT, ORDER, PERSON, PURCHASE_TIME
 from patronage.functions.money import to_cents
+from patronage.operators.joins import stack
 from patronage.operators.transactions import gross_item_value, known_accounts, order_headers
 from patronage.runtime import materialize
 from patronage.shop import Sales
@@ -86,15 +87,30 @@ def review_measures(reviews: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def stack(*measures: DataFrame) -> DataFrame:
-    """Put rows with different measures into one frame, so that they share a shuffle."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), measures)
+def _merge_rules(measures: DataFrame) -> dict[str, str]:
+    rules = {name: "sum" if name.endswith("_cents") else _MERGE.get(name) for name in measures.columns}
+    return {name: rule for name, rule in rules.items() if rule}
 
 
 def merge(measures: DataFrame, *keys: str) -> DataFrame:
-    """Merge all the measures of a frame into one row per key."""
-    rules = {name: "sum" if name.endswith("_cents") else _MERGE.get(name) for name in measures.columns}
-    return measures.groupBy(*keys).agg(*[F.expr(f"{rule}({name}) AS {name}") for name, rule in rules.items() if rule])
+    """Merge all the measures of a frame into one row per key. Other columns are dropped."""
+    merged = [F.expr(f"{rule}({name}) AS {name}") for name, rule in _merge_rules(measures).items()]
+    return measures.groupBy(*keys).agg(*merged)
+
+
+def merge_locally(measures: DataFrame, key: str) -> DataFrame:
+    """Merge measures within each batch of rows, without a shuffle.
+
+    A stream may aggregate only once, so this is how a hot key shrinks ahead of a stream's join.
+    """
+    rules = _merge_rules(measures)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(key, use_threads=False).aggregate(list(rules.items()))
+            yield from merged.rename_columns([key, *rules]).to_batches()
+
+    return measures.select(key, *rules).mapInArrow(combine, merge(measures, key).schema)
 
 
 def add_stored(totals: DataFrame, stored: DataFrame, key: str) -> DataFrame:

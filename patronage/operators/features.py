@@ -10,7 +10,7 @@ from patronage.columns import CUTOFF, FEATURES, LABEL, PERSON, PURCHASE_TIME
 from patronage.functions.dates import date_array, elapsed_days, in_window, midnight
 from patronage.functions.money import from_cents
 from patronage.operators import activity
-from patronage.operators.joins import attach_summary
+from patronage.operators.joins import attach_summary, stack
 from patronage.operators.transactions import order_headers
 from patronage.runtime import materialize
 from patronage.shop import Sales, Shop
@@ -209,7 +209,7 @@ def _totals_with_variety(roll_up: _RollUp, keys: Sequence[str], payments: DataFr
     common = kinds[:_TYPE_BITS]
     position = F.array_position(F.lit(common).cast("array<string>"), kind).cast("int")
     bit = F.when(position > 0, F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)).otherwise(0)
-    measures = activity.stack(activity.payment_measures(payments, kind, bit.alias("payment_type_bits")), *others)
+    measures = stack(activity.payment_measures(payments, kind, bit.alias("payment_type_bits")), *others)
     totals = roll_up(measures, ())
     variety = F.bit_count("payment_type_bits").cast("long")
     if kinds != common:

@@ -1,6 +1,7 @@
-"""Joins that stay safe when one side is small or one key is hot."""
+"""Ways to combine tables that stay safe when one side is small or one key is hot."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ MAX_HOT_KEYS = 1_000
 _HOT_KEY_SIGHTINGS = 50
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All the rows of several frames, matched by column name; columns that a frame lacks are null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a join side and mark it for broadcast if it has at most ``max_rows`` rows.
 
@@ -48,7 +54,8 @@ def lookup_join(
     # Both sides hash their keys as the facts' types, or equal keys could disagree on being hot.
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     spread = F.when(key_hash.isin(hot), salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), spread))
+    # The partition spreads even exact copies of a row and, unlike a random number, is the same on a retry.
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), spread))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.columns import ACCOUNT, ORDER, PERSON, PURCHASE_TIME
 from patronage.functions.money import from_cents, to_cents
-from patronage.operators.activity import stack
+from patronage.operators.joins import stack
 from patronage.operators.transactions import gross_item_value, order_headers
 
 # Each check's checked rows and failed rows, over the per-key counts made below.

@@ -32,7 +32,8 @@ def gross_item_value(items: DataFrame) -> Column:
 
 
 def accounts(customers: DataFrame) -> DataFrame:
-    return customers.select(ACCOUNT, PERSON).distinct()
+    """One row per account with its person. Grouping by the account alone lets the next join reuse the shuffle."""
+    return customers.groupBy(ACCOUNT).agg(F.max(PERSON).alias(PERSON))
 
 
 def known_accounts(customers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.columns import ORDER
 from patronage.jobs import job
 from patronage.operators import quality
-from patronage.operators.activity import stack
+from patronage.operators.joins import stack
 from patronage.operators.transactions import changed_rows, latest_versions
 from patronage.runtime import concurrently, run_together
 from patronage.sources import csv_files

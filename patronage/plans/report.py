@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.columns import ARM, SCORE, SCORE_DATE, SEGMENT, TIER
 from patronage.jobs import job
-from patronage.operators.activity import stack
+from patronage.operators.joins import stack
 from patronage.operators.scores import histogram
 from patronage.operators.tiers import tier_matrix
 from patronage.plans.experiments import allocation_by_tier

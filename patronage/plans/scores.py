@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patronage.columns import CUTOFF, PERSON, PREDICTION, SCORE, SCORE_DATE
 from patronage.jobs import job
 from patronage.operators import accuracy, drift, labels, scores
-from patronage.operators.activity import stack
+from patronage.operators.joins import stack
 from patronage.runtime import concurrently
 from patronage.settings import DEFAULTS, Settings
 from patronage.shop import Sales

@@ -11,8 +11,8 @@ from patronage.jobs import job
 from patronage.models import attribution, boosting, tuning
 from patronage.models.boosting import ValueModel
 from patronage.operators.accuracy import accuracy, mark_best
-from patronage.operators.activity import stack
 from patronage.operators.features import labeled_features
+from patronage.operators.joins import stack
 from patronage.operators.tiers import TOP_TIER
 from patronage.plans.features import build_features
 from patronage.plans.training_data import leak_free_rows

@@ -13,7 +13,7 @@ from patronage.functions.money import from_cents
 from patronage.jobs import job
 from patronage.operators import activity
 from patronage.operators.features import review_columns, rfm_columns
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import lookup_join, stack
 from patronage.operators.transactions import known_accounts, order_owners
 from patronage.runtime import materialize_table
 from patronage.settings import DEFAULTS, Settings
@@ -33,12 +33,12 @@ def _owners(spark: SparkSession, data_dir: str, people: DataFrame | None = None)
 
 def _item_stream(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
     items = parquet_stream(spark, source_dir, SOURCE_COLUMNS["order_items"], settings)
-    return activity.item_measures(items).select(ORDER, "lines", "gross_cents")
+    return activity.merge_locally(activity.item_measures(items).select(ORDER, "lines", "gross_cents"), ORDER)
 
 
 def _with_first_sightings(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
     """Add one row with ``count`` = 1 when a key first appears; its sum is an exact distinct count across batches."""
-    return activity.stack(rows, rows.select(*keys).dropDuplicates().withColumn(count, F.lit(1)))
+    return stack(rows, rows.select(*keys).dropDuplicates().withColumn(count, F.lit(1)))
 
 
 @job
@@ -61,7 +61,8 @@ def keep_review_features(
     reviews = parquet_stream(spark, source_dir, SOURCE_COLUMNS["order_reviews"], settings)
     complained_at = F.when(activity.is_bad_review(), F.col("review_answer_timestamp")).alias("last_bad_review")
     owners = materialize_table(_owners(spark, data_dir).select(ORDER, PERSON))
-    totals = activity.merge(activity.review_measures(reviews, complained_at).join(owners, ORDER), PERSON)
+    reviewed = activity.merge_locally(activity.review_measures(reviews, complained_at), ORDER)
+    totals = activity.merge(reviewed.join(owners, ORDER), PERSON)
     changes = totals.select(PERSON, "reviews", *review_columns(), "last_bad_review")
     return keep_table(changes, [PERSON], output_dir, "review_features", settings)
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.columns import ACCOUNT, ORDER
 from patronage.jobs import job
-from patronage.operators.activity import stack
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import lookup_join, stack
 from patronage.operators.transactions import gross_item_value, order_headers
 from patronage.runtime import materialize, run_together
 from patronage.settings import DEFAULTS, Settings

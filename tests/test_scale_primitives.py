@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import runtime
-from patronage.operators import joins, quantiles
+from patronage.operators import activity, joins, quantiles
 from patronage.operators.ordering import running_totals
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -78,6 +78,20 @@ def test_hot_keys_are_spread_without_changing_the_join(scattered, how):
     assert sum(sizes) == facts.join(lookup, "key", how).count() and max(sizes) < 0.25 * sum(sizes)
 
 
+def test_exact_copies_of_a_row_are_spread_too(scattered):
+    copies = scattered.range(0, 32_000, numPartitions=32).selectExpr("id div 99999 AS key")
+    joined = joins.lookup_join(copies, scattered.range(9).toDF("key"), ["key"], hot_rows=1_000)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 32_000 and max(sizes) < 0.4 * sum(sizes)
+
+
+def test_a_bulk_order_shrinks_before_any_shuffle(spark):
+    lines = spark.range(50_000).selectExpr("least(id, 9) AS order_id", "1 AS lines", "nullif(id, 0D) AS gross_cents")
+    shrunk = activity.merge_locally(lines, "order_id")
+    assert shrunk.count() < 100 and "Exchange" not in plan_of(shrunk)
+    assert_rows(activity.merge(shrunk, "order_id"), rows_of(activity.merge(lines, "order_id")))
+
+
 def test_only_a_side_of_checked_size_is_broadcast(scattered):
     rows = scattered.range(100)
     for limit, broadcast in ((10, True), (9, False)):
