@@ -62,15 +62,20 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def override[T](settings: T, values: Mapping[str, object]) -> T:
     """Settings with some values replaced; a nested mapping changes the nested settings of that name."""
-    if unknown := sorted(values.keys() - {field.name for field in fields(settings)}):
+    kinds = {field.name: field.type for field in fields(settings)}
+    if unknown := sorted(values.keys() - kinds.keys()):
         raise ValueError(f"Unknown settings: {', '.join(unknown)}")
     changes = {}
     for name, value in values.items():
-        current = getattr(settings, name)
-        if is_dataclass(current):
-            changes[name] = override(current, value)
+        kind = kinds[name]
+        if is_dataclass(kind) and isinstance(value, Mapping):
+            changes[name] = override(getattr(settings, name), value)
+        elif get_origin(kind) is tuple:
+            changes[name] = tuple(value) if isinstance(value, list) else (value,)
+        elif isinstance(value, int | float if kind is float else kind):
+            changes[name] = value
         else:
-            changes[name] = tuple(value) if isinstance(value, list) else value
+            raise ValueError(f"The setting {name} cannot be {value!r}")
     return replace(settings, **changes)
 
 

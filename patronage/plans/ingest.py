@@ -76,10 +76,20 @@ def load_csv_files(spark: SparkSession, source: str, path: str, output_dir: str
     return store_source(Output(spark, output_dir), source, read_source(spark, source, paths={source: path})).rows
 
 
+@job
+def convert_csv_files(spark: SparkSession, name: str, path: str, output_dir: str | None = None) -> DataFrame:
+    """Store CSV files that have no declared layout as a table, with inferred types and without checks."""
+    return Output(spark, output_dir).write_table(name, csv_files.read_inferred(spark, path))
+
+
 @job
 def orders_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the landing table's order records as typed rows; unreadable times become null."""
-    return store_source(Output(spark, output_dir), "shop_orders", read_source(spark, "shop_orders", data_dir)).rows
+    """Load the landing table's order records as typed rows; unreadable times become null.
+
+    They are stored under ``delivered``, apart from the shop's own order table.
+    """
+    delivered = Output(spark, output_dir).subfolder("delivered")
+    return store_source(delivered, "shop_orders", read_source(spark, "shop_orders", data_dir)).rows
 
 
 @job

@@ -1,5 +1,7 @@
 """Monitoring the stored scores: health, distribution, concentration, drift and accuracy."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,16 @@ from patronage.runtime import concurrently
 from patronage.settings import DEFAULTS, Settings
 from patronage.shop import Sales
 from patronage.sources.output import Output
+from patronage.sources.snapshots import SnapshotStore
 from patronage.sources.tables import read_newest_scores, read_sales, read_segments, read_snapshots
 
 
+@job
+def score_snapshot(spark: SparkSession, data_dir: str, score_date: date | None = None) -> DataFrame:
+    """The stored scores of a run date, by default the newest; it is an error if there are none."""
+    return SnapshotStore(spark, data_dir).read(score_date)
+
+
 @job
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every snapshot: moments, exact percentiles, and missing, zero and negative scores."""

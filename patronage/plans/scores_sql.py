@@ -2,10 +2,8 @@
 
 from patronage.plans.training_data_sql import labels_at, stability_index
 
-NEWEST_SCORES = """
-SELECT customer_unique_id, clv_ml_pred FROM score_snapshots
-WHERE score_date = (SELECT max(score_date) FROM score_snapshots) AND clv_ml_pred IS NOT NULL
-"""
+NEWEST_SNAPSHOT = "SELECT * FROM score_snapshots WHERE score_date = (SELECT max(score_date) FROM score_snapshots)"
+NEWEST_SCORES = f"SELECT customer_unique_id, clv_ml_pred FROM ({NEWEST_SNAPSHOT}) WHERE clv_ml_pred IS NOT NULL"
 BEST_FIRST = "ORDER BY clv_ml_pred DESC, customer_unique_id"
 
 SUMMARY = """

@@ -5,13 +5,28 @@ text of a record. Here files are read as splittable text. A line break ends a re
 number of quotes precedes it, and per-block counts tell each block how its file stands so far.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.operators.joins import broadcast_if_small
 from patronage.runtime import materialize
+from patronage.sources.delivery import typed
+from patronage.sources.schemas import TIME_COLUMNS
+
+
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files of any layout with inferred types, each file in one task.
+
+    Columns that the shop knows as times are read as UTC, with null where they cannot be read.
+    """
+    reader = spark.read.options(header=True, multiLine=True, escape='"', nullValue="NA", timeZone="UTC")
+    inferred = reader.csv(path, inferSchema=True).schema
+    times = [name for name in inferred.names if name in TIME_COLUMNS]
+    fields = [StructField(field.name, StringType()) if field.name in times else field for field in inferred]
+    return reader.csv(path, schema=StructType(fields)).withColumns({name: typed(name, "timestamp") for name in times})
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

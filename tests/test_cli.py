@@ -33,11 +33,13 @@ def test_options_follow_the_arguments_of_the_job(command, expected):
     assert {name: parsed[name] for name in expected} == expected
 
 
-def test_nested_settings_are_overridden_and_unknown_ones_refused():
+def test_nested_settings_are_overridden_and_wrong_ones_refused():
     changed = cli.override(Settings(), {"boosting": {"trees": 50}, "shown_segments": [1]})
     assert changed == Settings(boosting=Boosting(trees=50), shown_segments=(1,))
     with pytest.raises(ValueError, match="Unknown settings: margin"):
         cli.override(Settings(), {"margin": 0.4})
+    with pytest.raises(ValueError, match="reference_date cannot be '2018-02-28'"):
+        cli.override(Settings(), {"reference_date": "2018-02-28"})
 
 
 def test_help_lists_every_job():

@@ -92,6 +92,13 @@ def test_features_from_files_equal_those_from_the_landing_table(spark, tiny_dir,
     assert_matches_sql(found, tiny_dir, features_sql.DELIVERED_FEATURES)
 
 
+def test_files_without_a_declared_layout_get_inferred_types(spark, tmp_path):
+    records = ["\ufeffkey,weight,order_approved_at", '"a\n""b""",1.5,2018-01-01 10:00:00', "c,NA,2018-01-02"]
+    table = ingest.convert_csv_files(spark, "extra", write_file(tmp_path / "extra.csv", records))
+    assert table.columns == ["key", "weight", "order_approved_at"]
+    assert_rows(table, [('a\n"b"', 1.5, shops.at("2018-01-01 10:00")), ("c", None, None)])
+
+
 def test_an_unknown_source_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown source 'refunds'"):
         ingest.ingest_csv_files(spark, {"refunds": str(tmp_path)})

@@ -13,7 +13,7 @@ from patronage.columns import FEATURES
 from patronage.models.treatment_effect import score_effects
 from patronage.operators import accuracy, dashboard, experiments, scores, tiers, uplift
 from patronage.plans import dashboard as dashboard_jobs
-from patronage.plans import dashboard_sql, tiers_sql
+from patronage.plans import dashboard_sql, tiers_sql, training_data_sql
 from patronage.plans import experiments as experiment_jobs
 from patronage.plans import tiers as tier_jobs
 from patronage.runtime import local_table
@@ -188,6 +188,13 @@ def test_the_effect_model_needs_two_people_in_each_arm(spark):
     assert by_person(score_effects(gaps, seed=42)).uplift_score.tolist() == [0.0] * 4
 
 
+def test_every_member_with_features_gets_a_finite_effect(spark, odd_dir):
+    effects = by_person(experiment_jobs.uplift_model_scores(spark, odd_dir))
+    known = training_data_sql.features_known_at("2018-08-31")
+    members = by_person(run_sql(odd_dir, f"FROM campaign_members SEMI JOIN ({known}) USING (customer_unique_id)"))
+    assert (effects.treat == (members["assign"] == "T")).all() and np.isfinite(effects.values).all()
+
+
 def test_the_effect_model_ranks_the_stored_campaign(spark, large_dir):
     effects = by_person(experiment_jobs.uplift_model_scores(spark, large_dir))
     revenue = by_person(spark.read.parquet(f"{large_dir}/campaign_members.parquet")).revenue.fillna(0)[effects.index]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import features as feature_operators
-from patronage.plans import features, features_sql, ingest, ingest_sql
+from patronage.plans import features, features_sql, ingest, ingest_sql, scores_sql
+from patronage.plans.scores import score_snapshot
 from patronage.plans.stages import Stages
 from patronage.runtime import local_table
 from patronage.sources.output import Output
@@ -34,6 +35,10 @@ def test_a_rerun_replaces_its_own_snapshot_only(spark, tmp_path):
     assert_rows(store.inventory(), [(MONDAY, 2, 1, 1.0, True)])
 
 
+def test_the_newest_snapshot_of_a_data_folder_is_read_whole(spark, odd_dir):
+    assert_matches_sql(score_snapshot(spark, odd_dir), odd_dir, scores_sql.NEWEST_SNAPSHOT)
+
+
 def test_a_missing_snapshot_is_an_error(spark, tmp_path):
     store = SnapshotStore(spark, tmp_path)
     with pytest.raises(FileNotFoundError):

@@ -149,12 +149,12 @@ def test_a_holdout_without_training_rows_has_no_errors_to_report(spark, worked_d
     )
 
 
-def test_the_search_reports_every_trial_and_selects_the_lowest_error(spark, tiny_dir, tmp_path):
+def test_the_search_reports_every_trial_and_selects_the_lowest_error(spark, odd_dir, tmp_path):
     settings = replace(SHORT, splits=2, search=SearchGrid(depths=(1, 4), learning_rates=(0.03,), trees=(1, 3)))
-    trials = value_model.clv_hyperparameter_search(spark, tiny_dir, tmp_path, settings).toPandas()
+    trials = value_model.clv_hyperparameter_search(spark, odd_dir, tmp_path, settings).toPandas()
     assert len(trials) == 8 and trials.selected.sum() == 2
     assert trials[trials.selected].rmse.mean() == pytest.approx(trials.groupby(["depth", "trees"]).rmse.mean().min())
-    samples = value_model.clv_holdout_evaluation(spark, tiny_dir, settings=SHORT)
+    samples = value_model.clv_holdout_evaluation(spark, odd_dir, settings=SHORT)
     holdout = samples.where("sample_name = 'holdout'").first()
     same_model = trials[(trials.depth == 4) & (trials.trees == 3) & (trials.validation_date == holdout.ref_date)]
     assert same_model.mae.item() == pytest.approx(holdout.mae)
@@ -184,10 +184,10 @@ def test_the_weekly_run_resumes_to_the_same_rows_and_keeps_older_snapshots(spark
     assert experiments.allocation_counts(spark, tmp_path).toPandas().members.sum() == found["assign"].count()
 
 
-def test_both_models_are_compared_on_the_same_holdout(spark, tiny_dir):
-    compared = baseline.clv_baseline_comparison(spark, tiny_dir, SHORT).toPandas().set_index("model")
-    predicted = by_person(baseline.probabilistic_clv_baseline(spark, tiny_dir)).clv_baseline / 0.35
-    spend = by_person(run_sql(tiny_dir, training_data_sql.SPEND_LABELS)).future_spend[predicted.index]
+def test_both_models_are_compared_on_the_same_holdout(spark, odd_dir):
+    compared = baseline.clv_baseline_comparison(spark, odd_dir, SHORT).toPandas().set_index("model")
+    predicted = by_person(baseline.probabilistic_clv_baseline(spark, odd_dir)).clv_baseline / 0.35
+    spend = by_person(run_sql(odd_dir, training_data_sql.SPEND_LABELS)).future_spend[predicted.index]
     assert compared.people.to_dict() == {"boosted_trees": len(spend), "bgnbd_gamma_gamma": len(spend)}
     assert compared.mae["bgnbd_gamma_gamma"] == pytest.approx((spend - predicted).abs().mean())
 
