@@ -39,8 +39,9 @@ def leak_free_splits(cutoffs: Sequence[date], step_months: int, horizon_days: in
 def search(labeled: DataFrame, splits: Sequence[Split], base: Boosting, grid: SearchGrid) -> DataFrame:
     """One row per setting and split, with its validation errors and the setting's mean over the splits.
 
-    ``selected`` marks the setting with the lowest mean RMSE, the simplest on a tie. One fit serves
-    all tree counts, since a shorter model is the start of a longer one. Empty splits are skipped.
+    ``selected`` marks the lowest mean absolute error, which one huge customer sways far less than
+    the squared error; the simplest setting wins a tie. One fit serves all tree counts, since
+    a shorter model is the start of a longer one. Empty splits are skipped.
     """
     spark = labeled.sparkSession
     days = sorted({day for split in splits for day in split})
@@ -59,6 +60,6 @@ def search(labeled: DataFrame, splits: Sequence[Split], base: Boosting, grid: Se
     trials = local_table(spark, [trial for result in results for trial in result], _TRIAL_SCHEMA)
 
     setting = F.struct("trees", "depth", "learning_rate")
-    averaged = trials.withColumn("mean_rmse", F.avg("rmse").over(Window.partitionBy(setting)))
-    best = averaged.orderBy("mean_rmse", setting).select(setting).limit(1)
+    averaged = trials.withColumn("mean_mae", F.avg("mae").over(Window.partitionBy(setting)))
+    best = averaged.orderBy("mean_mae", setting).select(setting).limit(1)
     return averaged.withColumn("selected", setting == best.scalar())

@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import CUTOFF, FEATURES, SCORE, SCORE_DATE
-from patronage.operators.joins import attach_summary
+from patronage.operators.joins import attach_summary, stack
 from patronage.operators.quantiles import value_at, value_runs
-from patronage.runtime import materialize
+from patronage.runtime import local_table, materialize
 
 BINS = 10
 # Shares are raised to this floor, so that an empty bin does not make the index infinite.
 MIN_SHARE = 0.0001
-FEATURE_DECIMALS = 6
 
 
 def score_drift(snapshots: DataFrame) -> DataFrame:
@@ -31,20 +30,16 @@ def score_drift(snapshots: DataFrame) -> DataFrame:
     return attach_summary(counts.where(~is_base), base).select(SCORE_DATE, *_index_columns())
 
 
-def feature_drift(
-    features: DataFrame, base: date, current: date, names: Sequence[str] = FEATURES
-) -> DataFrame:
+def feature_drift(features: DataFrame, base: date, current: date, names: Sequence[str] = FEATURES) -> DataFrame:
     """The drift of every feature from the rows of one cutoff to those of another."""
-    rounded = features.select(CUTOFF, *[F.round(name, FEATURE_DECIMALS).cast("double").alias(name) for name in names])
-    values = rounded.unpivot(CUTOFF, list(names), "feature", "value")
+    # Values are compared in millionths, so that floating-point noise cannot carry one over an edge.
+    millionths = F.signum("value") * F.floor(F.abs("value") * 1e6 + 0.5)
+    values = features.unpivot(CUTOFF, list(names), "feature", "value").withColumn("value", millionths)
     is_base = F.col(CUTOFF) == F.lit(base)
     binned = _with_bins(values, values.where(is_base), ["feature"])
-    every_feature = features.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("feature"))
-    counts = (
-        binned.unionByName(every_feature, allowMissingColumns=True)
-        .groupBy("feature")
-        .agg(_bin_counts(is_base).alias("base"), _bin_counts(F.col(CUTOFF) == F.lit(current)).alias("current"))
-    )
+    every_feature = local_table(features.sparkSession, [(name,) for name in names], "feature string")
+    sides = _bin_counts(is_base).alias("base"), _bin_counts(F.col(CUTOFF) == F.lit(current)).alias("current")
+    counts = stack(binned, every_feature).groupBy("feature").agg(*sides)
     return counts.select("feature", *_index_columns())
 
 

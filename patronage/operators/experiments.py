@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from patronage.columns import ARM, FEATURES, PERSON, SEGMENT, TIER
 from patronage.functions.draws import uniform_draw
+from patronage.operators.joins import stack
 from patronage.operators.tiers import HIGH_TIER, TOP_TIER
+from patronage.runtime import local_table
 
 TREATED = "T"
 CONTROL = "C"
@@ -74,18 +76,21 @@ def arms_by_tier(allocation: DataFrame) -> DataFrame:
 
 def feature_balance(members: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature, both arms' means and their difference in pooled standard deviations."""
-
-    def compare(name: str) -> Column:
-        treated, control = F.when(is_treated(), F.col(name)), F.when(~is_treated(), F.col(name))
-        varies = (F.min(treated) < F.max(treated)) | (F.min(control) < F.max(control))
-        pooled = F.sqrt((F.var_samp(treated) + F.var_samp(control)) / 2)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count(treated).alias("treated"),
-            F.count(control).alias("control"),
-            F.avg(treated).alias("mean_treated"),
-            F.avg(control).alias("mean_control"),
-            F.when(varies, F.try_divide(F.avg(treated) - F.avg(control), pooled)).alias("std_difference"),
-        )
-
-    return members.agg(F.array(*map(compare, names)).alias("features")).select(F.inline("features"))
+    values = members.unpivot(ARM, list(names), "feature", "value")
+    every_feature = local_table(members.sparkSession, [(name,) for name in names], "feature string")
+    treated, control = F.when(is_treated(), F.col("value")), F.when(~is_treated(), F.col("value"))
+    varies = (F.min(treated) < F.max(treated)) | (F.min(control) < F.max(control))
+    pooled = F.sqrt((F.var_samp(treated) + F.var_samp(control)) / 2)
+    difference = F.when(varies, F.try_divide(F.avg(treated) - F.avg(control), pooled))
+    by_feature = stack(values, every_feature).groupBy("feature")
+    return by_feature.agg(*arm_means(treated, control), difference.alias("std_difference"))
+
+
+def arm_means(treated: Column, control: Column) -> list[Column]:
+    """Aggregates: the number and the mean of each arm's non-null values."""
+    return [
+        F.count(treated).alias("treated"),
+        F.count(control).alias("control"),
+        F.avg(treated).alias("mean_treated"),
+        F.avg(control).alias("mean_control"),
+    ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.columns import ARM, PERSON, SCORE, SEGMENT, TIER
 from patronage.functions.money import from_cents, to_cents
-from patronage.operators.experiments import is_treated
+from patronage.operators.experiments import arm_means, is_treated
 from patronage.operators.joins import attach_summary
 from patronage.operators.ordering import rank_by_score
 from patronage.operators.quantiles import exact_quantiles, value_at, value_runs
@@ -125,10 +125,7 @@ def stratum_effects(members: DataFrame) -> DataFrame:
     uplift = F.avg(treated) - F.avg(control)
     variances = [F.try_divide(F.var_samp(arm), F.count(arm)) for arm in (treated, control)]
     return members.groupBy(SEGMENT, TIER).agg(
-        F.count(treated).alias("treated"),
-        F.count(control).alias("control"),
-        F.avg(treated).alias("mean_treated"),
-        F.avg(control).alias("mean_control"),
+        *arm_means(treated, control),
         uplift.alias("uplift"),
         F.sqrt(variances[0] + variances[1]).alias("std_error"),
         (uplift - F.avg(F.when(is_treated(), F.col("expected_cost")))).alias("net_uplift"),

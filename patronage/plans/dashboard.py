@@ -9,7 +9,7 @@ from patronage.columns import PERSON, SCORE
 from patronage.jobs import job
 from patronage.operators import dashboard
 from patronage.operators.scores import histogram
-from patronage.plans.features import build_features
+from patronage.plans.features import feature_table
 from patronage.runtime import materialize, run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.tables import read_newest_scores, read_segments
@@ -26,7 +26,7 @@ def dashboard_customer_view(spark: SparkSession, data_dir: str, settings: Settin
     tables = run_together(
         spark,
         lambda: read_segments(spark, data_dir),
-        lambda: build_features(spark, data_dir, settings),
+        lambda: feature_table(spark, data_dir, settings),
         lambda: read_newest_scores(spark, data_dir),
     )
     return dashboard.customer_view(*tables)

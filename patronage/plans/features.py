@@ -17,8 +17,10 @@ from patronage.settings import DEFAULTS, Settings
 from patronage.shop import Sales
 from patronage.sources.output import Output
 from patronage.sources.tables import (
+    FEATURE_TABLE,
     LANDING_TABLE,
     SHOP_TABLES,
+    has_table,
     read_sales,
     read_shop,
     read_table,
@@ -31,8 +33,10 @@ from patronage.sources.upsert_table import UpsertTable
 _VERSIONED_SOURCES = {"shop_orders": ORDER, "shop_customers": ACCOUNT}
 
 
-def build_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The feature table of a data folder, for jobs that use it without storing it."""
+def feature_table(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """A data folder's features: built from its transactions or, if it has none, as stored there."""
+    if not has_table(spark, data_dir, "order_items") and has_table(spark, data_dir, FEATURE_TABLE):
+        return read_table(spark, data_dir, FEATURE_TABLE)
     return features.customer_features(read_shop(spark, data_dir), settings.reference_date)
 
 
@@ -105,7 +109,8 @@ def customer_feature_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the ten model features of every buyer, with gaps filled."""
-    return Output(spark, output_dir).write_table("customer_features", build_features(spark, data_dir, settings))
+    table = features.customer_features(read_shop(spark, data_dir), settings.reference_date)
+    return Output(spark, output_dir).write_table(FEATURE_TABLE, table)
 
 
 @job
@@ -117,7 +122,7 @@ def stage_table_shapes(
     stages = {
         "line_items": (lambda: _store_line_items(spark, data_dir, output), "gross_item_value"),
         "customer_wide": (lambda: customer_wide_build(spark, data_dir, output.folder), "total_gross"),
-        "customer_features": (lambda: customer_feature_store(spark, data_dir, output.folder, settings), "monetary"),
+        FEATURE_TABLE: (lambda: customer_feature_store(spark, data_dir, output.folder, settings), "monetary"),
     }
 
     def inspect(stage: str) -> DataFrame:
@@ -181,4 +186,4 @@ def csv_to_customer_features(
     lines = stages.table("line_items", lambda: transactions.line_items(shop.items, shop.orders, shop.payments))
     shop = shop._replace(items=lines)
     stages.table("customer_wide", lambda: features.customer_wide(shop.sales))
-    return stages.table("customer_features", lambda: features.customer_features(shop, settings.reference_date))
+    return stages.table(FEATURE_TABLE, lambda: features.customer_features(shop, settings.reference_date))

@@ -13,7 +13,7 @@ from patronage.models.density import with_density_clusters
 from patronage.models.scaling import Z_COLUMNS, standardize, with_principal_components
 from patronage.models.silhouette import silhouettes
 from patronage.operators import profiles
-from patronage.plans.features import build_features
+from patronage.plans.features import feature_table
 from patronage.runtime import local_table, materialize, run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 @job
 def standardized_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The six clustering features as z-scores, for the people who have all of them."""
-    return standardize(build_features(spark, data_dir, settings))
+    return standardize(feature_table(spark, data_dir, settings))
 
 
 def _candidates(points: DataFrame, settings: Settings) -> list[kmeans.Segmentation]:
@@ -55,7 +55,7 @@ def kmeans_segmentation(
 ) -> DataFrame:
     """Segment customers by k-means, choosing the number of segments by silhouette."""
     output = Output(spark, output_dir)
-    features = build_features(spark, data_dir, settings)
+    features = feature_table(spark, data_dir, settings)
     points = standardize(features)
     candidates = _candidates(points, settings)
     if best := kmeans.best_segmentation(candidates):
@@ -90,7 +90,7 @@ def density_segmentation(
 ) -> DataFrame:
     """Find dense customer groups of any shape by HDBSCAN, and mark everyone else as noise."""
     output = Output(spark, output_dir)
-    features = build_features(spark, data_dir, settings)
+    features = feature_table(spark, data_dir, settings)
     limits = settings.min_cluster_size, settings.core_neighbours
     clustered = materialize(with_density_clusters(standardize(features), DENSITY_SEGMENT, *limits))
     segments = clustered.select(PERSON, DENSITY_SEGMENT)
@@ -125,7 +125,7 @@ def segment_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export each segment's mean behaviour, size and share, highest spend first."""
-    segmented = build_features(spark, data_dir, settings).join(read_segments(spark, data_dir), PERSON)
+    segmented = feature_table(spark, data_dir, settings).join(read_segments(spark, data_dir), PERSON)
     return export_profiles(segmented, Output(spark, output_dir))
 
 

@@ -14,7 +14,7 @@ from patronage.operators.accuracy import accuracy, mark_best
 from patronage.operators.features import labeled_features
 from patronage.operators.joins import stack
 from patronage.operators.tiers import TOP_TIER
-from patronage.plans.features import build_features
+from patronage.plans.features import feature_table
 from patronage.plans.training_data import leak_free_rows
 from patronage.runtime import concurrently, local_table, materialize
 from patronage.settings import DEFAULTS, PINNED_RUN, Boosting, Settings
@@ -80,7 +80,7 @@ def publish_scores(model: ValueModel, features: DataFrame, output: Output, setti
 def score_customers(spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score everyone with the newest model in the output folder, and publish the run date's snapshot there."""
     model = ModelStore(spark, output_dir).load()
-    return publish_scores(model, build_features(spark, data_dir, settings), Output(spark, output_dir), settings)
+    return publish_scores(model, feature_table(spark, data_dir, settings), Output(spark, output_dir), settings)
 
 
 @job

@@ -21,7 +21,7 @@ from patronage.settings import PINNED_RUN, Settings
 from patronage.sources.model_store import ModelStore
 from patronage.sources.output import Output
 from patronage.sources.snapshots import SnapshotStore
-from patronage.sources.tables import ALLOCATION_TABLE, KMEANS_TABLE, SHOP_TABLES, read_shop, table_path
+from patronage.sources.tables import ALLOCATION_TABLE, FEATURE_TABLE, KMEANS_TABLE, SHOP_TABLES, read_shop, table_path
 
 
 @job
@@ -41,7 +41,7 @@ def weekly_customer_value_run(
     stages = Stages(output, "weekly", [table_path(data_dir, name) for name in SHOP_TABLES], settings)
 
     training = stages.table("training_set", lambda: labeled_features(shop, cutoff, [cutoff], settings.horizon_days))
-    features = stages.table("customer_features", lambda: training.drop(CUTOFF, LABEL))
+    features = stages.table(FEATURE_TABLE, lambda: training.drop(CUTOFF, LABEL))
     stages.run("model", lambda: models.save(boosting.train(training, cutoff, settings.refit_boosting)))
     stages.run("scores", lambda: publish_scores(models.load(cutoff), features, output, settings))
     scores = SnapshotStore(spark, output.folder).read(settings.run_date)

@@ -5,6 +5,7 @@ header), ``record_text``, and a ``record_id`` that sorts in order of arrival. It
 landing table or from files, through `patronage.sources.csv_files`.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ NULL_TEXTS = ("", "NA", "N/A", "NULL", "NaN")
 # What a field must look like to be read as each type. Spark's own casts would accept more.
 TYPE_PATTERNS = {
     "bigint": r"[+-]?\d+",
-    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
     "timestamp": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
 
@@ -85,8 +86,11 @@ def typed(name: str, kind: str) -> Column:
     text = F.col(name)
     if kind == "string":
         return F.when(~text.isin(*NULL_TEXTS), text).alias(name)
-    readable = F.concat(text, F.lit("Z")) if kind == "timestamp" else text
-    return F.when(text.rlike(rf"\A{TYPE_PATTERNS[kind]}\z"), readable.try_cast(kind)).alias(name)
+    value = (F.concat(text, F.lit("Z")) if kind == "timestamp" else text).try_cast(kind)
+    fits = text.rlike(rf"\A{TYPE_PATTERNS[kind]}\z")
+    if kind == "double":
+        fits &= F.abs(value) < math.inf
+    return F.when(fits, value).alias(name)
 
 
 def check_file_columns(records: DataFrame, strict: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from patronage.sources import files
 SALES_TABLES = ("order_items", "shop_orders", "shop_customers")
 SHOP_TABLES = (*SALES_TABLES, "order_payments", "order_reviews")
 LANDING_TABLE = "csv_records"
+FEATURE_TABLE = "customer_features"
 SNAPSHOT_TABLE = "score_snapshots"
 KMEANS_TABLE = "kmeans_segments"
 ALLOCATION_TABLE = "allocation"
@@ -22,6 +23,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return bool(files.find(spark, table_path(folder, name)))
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Open tables side by side, failing with one error that lists every missing required column."""
     tables = concurrently(spark, lambda name: spark.read.parquet(table_path(folder, name)), names)
@@ -43,7 +48,7 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
 
 def _read_first_present(spark: SparkSession, folder: str, *names: str) -> DataFrame:
     for name in names:
-        if files.find(spark, table_path(folder, name)):
+        if has_table(spark, folder, name):
             return read_table(spark, folder, name)
     raise FileNotFoundError(f"{folder} has none of the tables {', '.join(names)}")
 

@@ -7,15 +7,15 @@ from itertools import pairwise
 import numpy as np
 
 
-def distances_from(points: np.ndarray, row: int) -> np.ndarray:
-    return np.sqrt(sum((column - column[row]) ** 2 for column in points.T))
+def squared_distances(points: np.ndarray, row: int) -> np.ndarray:
+    return sum((column - column[row]) ** 2 for column in points.T)
 
 
 def silhouette(points: np.ndarray, labels: np.ndarray) -> float:
     _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     values = []
     for row, own in enumerate(labels):
-        sums = np.bincount(labels, weights=distances_from(points, row))
+        sums = np.bincount(labels, weights=np.sqrt(squared_distances(points, row)))
         inside, outside = sums[own] / max(sizes[own] - 1, 1), np.delete(sums / sizes, own).min()
         values.append(0.0 if sizes[own] == 1 or inside == outside else (outside - inside) / max(inside, outside))
     return float(np.mean(values))
@@ -37,18 +37,18 @@ def lloyd(points: np.ndarray, centres: np.ndarray, iterations: int = 300) -> np.
 
 
 def reachability_tree(points: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
-    """Prim's order of the points and the link that adds each one; components are runs in that order."""
+    """Prim's order of the points and the squared link that adds each one; components are runs in that order."""
     count = len(points)
-    core = np.array([np.partition(distances_from(points, row), neighbours)[neighbours] for row in range(count)])
+    core = np.array([np.partition(squared_distances(points, row), neighbours)[neighbours] for row in range(count)])
     order, links, best, waiting = [0], [np.inf], np.full(count, np.inf), np.ones(count, dtype=bool)
     for _ in range(count - 1):
         row = order[-1]
         waiting[row] = False
-        reach = np.maximum(distances_from(points, row), np.maximum(core, core[row]))
+        reach = np.maximum(squared_distances(points, row), np.maximum(core, core[row]))
         best = np.where(waiting, np.minimum(best, reach), np.inf)
         order.append(int(best.argmin()))
         links.append(best.min())
-    return np.array(order), np.maximum(links, 1e-12)
+    return np.array(order), np.maximum(links, 1e-24)
 
 
 def hdbscan(points: np.ndarray, min_size: int, neighbours: int) -> np.ndarray:
@@ -60,7 +60,7 @@ def hdbscan(points: np.ndarray, min_size: int, neighbours: int) -> np.ndarray:
         while len(large) == 1:
             (run,) = large
             inner = links[run.start + 1 : run.stop]
-            density = 1 / inner.max()
+            density = 1 / math.sqrt(inner.max())
             cuts = [run.start, *(run.start + 1 + np.flatnonzero(inner == inner.max())), run.stop]
             large = [range(start, stop) for start, stop in pairwise(cuts) if stop - start >= min_size]
             staying = len(large[0]) if len(large) == 1 else 0

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -121,6 +122,13 @@ def test_a_folder_of_new_orders_updates_the_stored_table(spark, worked_dir, tmp_
     assert table.count() == 3
 
 
+def test_the_roll_up_shuffles_each_table_once_and_each_level_once(scattered, tiny_dir):
+    plan = plan_of(features.customer_wide(read_sales(scattered, tiny_dir)))
+    keys = re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan)
+    assert sorted(keys) == ["customer_id", "customer_id", "customer_unique_id", "order_id", "order_id"]
+    assert plan.count("hashpartitioning") == len(keys)
+
+
 def test_the_label_window_and_the_column_choice_reach_the_scans(spark, tiny_dir):
     plan = plan_of(labels.future_spend(read_sales(spark, tiny_dir), [CUTOFF, date(2018, 5, 31)], 180))
     assert "GreaterThan(order_purchase_timestamp" in plan and "LessThanOrEqual(order_purchase_timestamp" in plan

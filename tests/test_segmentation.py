@@ -135,6 +135,7 @@ def density_cases():
     return {
         "blobs, outliers and a heap of copies": (mixed, 40, 10),
         "a lattice full of ties": (draw.geometric(0.15, (900, 2)) + 40 * draw.integers(0, 2, (900, 2)), 12, 4),
+        "ties in the last bit": (np.round(blobs(6, [400, 300], [0.5, 0.3])[:, :2], 1), 3, 25),
         "two rings": (rings, 60, 5),
         "tiny clusters": (draw.random((300, 3)), 2, 1),
     }

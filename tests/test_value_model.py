@@ -10,7 +10,7 @@ from patronage import Boosting, SearchGrid, Settings
 from patronage.columns import FEATURES
 from patronage.models import attribution, boosting, kmeans
 from patronage.operators.validation import MissingColumnsError
-from patronage.plans import baseline, experiments, training_data_sql, value_model
+from patronage.plans import baseline, dashboard, experiments, training_data_sql, value_model
 from patronage.plans.weekly import weekly_customer_value_run
 from patronage.sources.model_store import ModelStore
 from patronage.sources.snapshots import SnapshotStore
@@ -153,7 +153,7 @@ def test_the_search_reports_every_trial_and_selects_the_lowest_error(spark, odd_
     settings = replace(SHORT, splits=2, search=SearchGrid(depths=(1, 4), learning_rates=(0.03,), trees=(1, 3)))
     trials = value_model.clv_hyperparameter_search(spark, odd_dir, tmp_path, settings).toPandas()
     assert len(trials) == 8 and trials.selected.sum() == 2
-    assert trials[trials.selected].rmse.mean() == pytest.approx(trials.groupby(["depth", "trees"]).rmse.mean().min())
+    assert trials[trials.selected].mae.mean() == pytest.approx(trials.groupby(["depth", "trees"]).mae.mean().min())
     samples = value_model.clv_holdout_evaluation(spark, odd_dir, settings=SHORT)
     holdout = samples.where("sample_name = 'holdout'").first()
     same_model = trials[(trials.depth == 4) & (trials.trees == 3) & (trials.validation_date == holdout.ref_date)]
@@ -182,6 +182,8 @@ def test_the_weekly_run_resumes_to_the_same_rows_and_keeps_older_snapshots(spark
     # The run's folder serves the marketing jobs as their data folder.
     assert by_person(experiments.experiment_allocation(spark, tmp_path))["assign"].equals(found["assign"].dropna())
     assert experiments.allocation_counts(spark, tmp_path).toPandas().members.sum() == found["assign"].count()
+    shown = ["monetary", "clv_ml_pred"]
+    assert by_person(dashboard.dashboard_customer_view(spark, tmp_path))[shown].equals(found[shown])
 
 
 def test_both_models_are_compared_on_the_same_holdout(spark, odd_dir):
