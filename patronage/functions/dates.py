@@ -21,7 +21,13 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_DAY)
 
 
+def utc_instant(clock_time: Column) -> Column:
+    """The instant that a ``timestamp_ntz`` names on a UTC clock, to the second."""
+    return F.timestamp_seconds((clock_time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long"))
+
+
 def utc_date(instant: Column | str) -> Column:
+    """The calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / MICROS_PER_DAY).cast("int"))
 
 
@@ -40,6 +46,7 @@ def date_array(days: Iterable[date]) -> Column:
 
 
 def month_end(day: date, months_back: int = 0) -> date:
+    """The last day of the month that lies ``months_back`` months before a date's own."""
     year, month = divmod(day.year * 12 + day.month - 1 - months_back, 12)
     return date(year, month + 1, calendar.monthrange(year, month + 1)[1])
 

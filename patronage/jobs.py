@@ -17,6 +17,7 @@ def job[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the library, by name."""
     for package in map(importlib.import_module, _JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)

@@ -37,6 +37,7 @@ class ValueModel:
 
 
 def model_input(feature: str) -> Column:
+    """A feature as the trees see it: a double that is never null."""
     return F.coalesce(F.col(feature).cast("double"), F.lit(MISSING))
 
 

@@ -52,6 +52,7 @@ def cut(points: np.ndarray, leaf_points: int) -> tuple[Cuts, list[np.ndarray]]:
 
 
 def leaf_of(cuts: Cuts, points: np.ndarray) -> np.ndarray:
+    """The number of the leaf that each point falls into."""
     if isinstance(cuts, int) or not len(points):
         return np.full(len(points), cuts if len(points) else 0, dtype=np.int64)
     dimension, threshold, below, above = cuts

@@ -115,7 +115,11 @@ def _node_sums(rows: DataFrame, amount: Column, tree: _Tree) -> np.ndarray:
 
 
 def _select(tree: _Tree, sizes: np.ndarray, mass: np.ndarray, min_cluster_size: int) -> np.ndarray:
-    """Each node's cluster: a cluster is kept if it is at least as stable as the best ones inside it."""
+    """Each node's cluster: a cluster is kept if it is at least as stable as the best ones inside it.
+
+    ``mass`` sums, over a node's own points, the density (one over distance) at which each joined
+    a cluster. A cluster's stability is its mass less what its points have when it merges away.
+    """
     root = len(tree.parents) - 1
     large = sizes >= min_cluster_size
     inherited = np.bincount(tree.parents[:root], weights=sizes[:root], minlength=root + 1)
@@ -134,6 +138,7 @@ def _select(tree: _Tree, sizes: np.ndarray, mass: np.ndarray, min_cluster_size:
             best_inside[parent] += max(stability, best_inside[node])
             mass[parent] += mass_on_merging
         elif inherited[parent] >= min_cluster_size:
+            # Too small to be a cluster itself, it joins one as a whole.
             mass[parent] += mass_on_merging
 
     clusters = np.full(root + 1, NOISE, dtype=np.int32)

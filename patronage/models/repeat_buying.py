@@ -89,6 +89,7 @@ def fit_spend(summary: DataFrame) -> SpendModel | None:
 
 
 def purchase_likelihood(repeats: np.ndarray, span: np.ndarray, age: np.ndarray) -> Callable[..., np.ndarray]:
+    """The BG/NBD log-likelihood of each purchase history, as a function of the parameters."""
     counts = repeats.astype(int)
     steps = np.arange(counts.max())
 
@@ -104,6 +105,7 @@ def purchase_likelihood(repeats: np.ndarray, span: np.ndarray, age: np.ndarray)
 
 
 def spend_likelihood(repeats: np.ndarray, mean_value: np.ndarray) -> Callable[..., np.ndarray]:
+    """The Gamma-Gamma log-likelihood of each mean repeat value, as a function of the parameters."""
     counts, count_of = np.unique(repeats, return_inverse=True)
     total, log_mean = repeats * mean_value, np.log(mean_value)
 

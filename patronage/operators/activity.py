@@ -47,7 +47,8 @@ def _one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def item_measures(items: DataFrame, *extra: Column | str) -> DataFrame:
+def item_measures(items: DataFrame) -> DataFrame:
+    """One row of measures per sold unit."""
     price = F.col("price")
     return items.select(
         ORDER,
@@ -55,11 +56,11 @@ def item_measures(items: DataFrame, *extra: Column | str) -> DataFrame:
         _one_if(price.isNotNull()).alias("priced_lines"),
         to_cents(price).alias("price_cents"),
         to_cents(gross_item_value(items)).alias("gross_cents"),
-        *extra,
     )
 
 
 def payment_measures(payments: DataFrame, *extra: Column | str) -> DataFrame:
+    """One row of measures per payment, with any ``extra`` columns."""
     installments = F.col("payment_installments")
     return payments.select(
         ORDER,
@@ -76,6 +77,7 @@ def is_bad_review() -> Column:
 
 
 def review_measures(reviews: DataFrame, *extra: Column | str) -> DataFrame:
+    """One row of measures per review, with any ``extra`` columns."""
     score = F.col("review_score")
     return reviews.select(
         ORDER,

@@ -27,6 +27,7 @@ STANDARD_OFFER = Offer("LIGHT_EDM", 0.2)
 
 
 def is_treated() -> Column:
+    """Whether a member is in the treated arm; any other value counts as control."""
     return F.col(ARM).eqNullSafe(TREATED)
 
 
@@ -52,6 +53,7 @@ def allocate(
 
 
 def arm_counts(allocation: DataFrame) -> DataFrame:
+    """The head count of every segment, tier and arm that occurs."""
     return allocation.groupBy(SEGMENT, TIER, ARM).agg(F.count("*").alias("members"))
 
 

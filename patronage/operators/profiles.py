@@ -10,6 +10,7 @@ NOISE = -1
 
 
 def sizes(segments: DataFrame, label: str = SEGMENT) -> DataFrame:
+    """The head count of every non-null segment, noise included."""
     return segments.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("customers"))
 
 

@@ -22,6 +22,7 @@ def snapshot_dates(snapshots: DataFrame) -> list[date]:
 
 
 def newest_date(snapshots: DataFrame) -> date | None:
+    """The latest date that has rows, or None for an empty table."""
     return snapshots.agg(F.max(SCORE_DATE)).first()[0]
 
 
@@ -61,6 +62,7 @@ def clipped_score() -> Column:
 
 
 def above_median(scores: DataFrame) -> DataFrame:
+    """The rows whose score is strictly above the exact median."""
     median = exact_quantiles(scores, SCORE, {"_median": 0.5})
     return attach_summary(scores, median).where(F.col(SCORE) > F.col("_median")).drop("_median")
 

@@ -42,6 +42,7 @@ def known_accounts(customers: DataFrame) -> DataFrame:
 
 
 def known_people(customers: DataFrame) -> DataFrame:
+    """One row per person who owns an account, buyer or not."""
     return customers.select(PERSON).where(F.col(PERSON).isNotNull()).distinct()
 
 

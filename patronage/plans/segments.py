@@ -130,6 +130,7 @@ def segment_profiles(
 
 
 def export_profiles(segmented: DataFrame, output: Output) -> DataFrame:
+    """Write the segment profiles as CSV, highest spend first, and return them as read back."""
     return output.write_csv("segment_profiles", profiles.profile(segmented), F.desc("monetary"), SEGMENT)
 
 

@@ -26,6 +26,7 @@ def labeled_customers(spark: SparkSession, data_dir: str, score_date: date | Non
 
 
 def export_matrix(labeled: DataFrame, output: Output) -> DataFrame:
+    """Write the segment and tier matrix as CSV, and return it as read back."""
     return output.write_csv("segment_tier_matrix", tiers.tier_matrix(labeled), SEGMENT, F.desc("avg_clv"))
 
 

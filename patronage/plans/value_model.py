@@ -30,6 +30,7 @@ def _labeled(spark: SparkSession, data_dir: str, cutoffs: Sequence[date], settin
 
 
 def rows_at(labeled: DataFrame, cutoff: date) -> DataFrame:
+    """The rows of one cutoff."""
     return labeled.where(F.col(CUTOFF) == cutoff)
 
 

@@ -51,12 +51,12 @@ def assemble_records(lines: DataFrame, source: str) -> DataFrame:
         starts_quoted.alias("starts_quoted"),
         (starts_quoted + F.sum("unbalanced") == 0).alias("plain"),
     )
-    numbered = lines.join(broadcast_if_small(blocks), ["file_name", "block"]).withColumn(
-        "line_no", F.col("position") + F.col("shift")
-    )
+    blocks = broadcast_if_small(blocks)
+    numbered = lines.join(blocks, ["file_name", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
 
-    plain = numbered.where("plain").select("file_name", F.col("line_no").alias("record_no"), "line")
-    records = plain.unionByName(materialize(_join_continued_lines(numbered.where("NOT plain"))))
+    records = numbered.where("plain").select("file_name", F.col("line_no").alias("record_no"), "line")
+    if not blocks.where("NOT plain").isEmpty():
+        records = records.unionByName(materialize(_join_continued_lines(numbered.where("NOT plain"))))
     return records.select(
         F.struct("file_name", "record_no").alias("record_id"),
         F.lit(source).alias("source_name"),

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import utc_instant
 from patronage.operators.joins import broadcast_if_small
 from patronage.operators.validation import REQUIRED_COLUMNS, MissingColumnsError
 from patronage.sources.schemas import SOURCE_COLUMNS, ddl
@@ -86,7 +87,7 @@ def typed(name: str, kind: str) -> Column:
     text = F.col(name)
     if kind == "string":
         return F.when(~text.isin(*NULL_TEXTS), text).alias(name)
-    value = (F.concat(text, F.lit("Z")) if kind == "timestamp" else text).try_cast(kind)
+    value = utc_instant(text.try_cast("timestamp_ntz")) if kind == "timestamp" else text.try_cast(kind)
     fits = text.rlike(rf"\A{TYPE_PATTERNS[kind]}\z")
     if kind == "double":
         fits &= F.abs(value) < math.inf

@@ -22,6 +22,7 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, content: object) -> None:
+    """Write one JSON file, replacing any earlier one; dates become text."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:

@@ -70,4 +70,5 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_newest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-null scores of the newest snapshot."""
     return scores_on(read_snapshots(spark, folder))

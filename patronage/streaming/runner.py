@@ -25,6 +25,7 @@ def file_reader(spark: SparkSession, settings: Settings) -> DataStreamReader:
 
 
 def parquet_stream(spark: SparkSession, folder: str, columns: Mapping[str, str], settings: Settings) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the declared columns."""
     return file_reader(spark, settings).schema(ddl(columns)).parquet(folder)
 
 

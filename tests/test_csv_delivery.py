@@ -70,7 +70,7 @@ def test_unreadable_records_are_set_aside_with_their_place_and_reason(spark, tmp
         ("double", {"1": 1.0, "-.5": -0.5, "2e3": 2000.0}, ["1,5", "1.5 ", "1d", "Infinity", "nan", "1e999"]),
         (
             "timestamp",
-            {"2016-02-29 23:59:59": shops.at("2016-02-29 23:59:59")},
+            {text: shops.at(text) for text in ("2016-02-29 23:59:59", "0001-01-01 00:00:00", "9999-12-31 23:59:59")},
             ["2018-02-30 10:00:00", "2018-01-01", "2018-01-01T10:00:00", "2018-1-1 10:00:00", "2018-01-01 24:00:00"],
         ),
     ],
