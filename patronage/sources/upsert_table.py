@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.runtime import materialize
 from patronage.sources import files
 
 
@@ -45,7 +46,7 @@ class UpsertTable:
         live = self._live_commits()
         number = live[-1].number + 1 if live else 0
         compact = len(live) > self.max_change_sets
-        rows = self._overlay(self._combine(live), changes) if compact else changes
+        rows = self._overlay(self._combine(live), materialize(changes)) if compact else changes
         kind = "full" if compact or not live else "changes"
         writer = rows.withColumn("_commit", F.lit(number)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(

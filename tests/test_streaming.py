@@ -1,5 +1,6 @@
 """Each stream must reach the batch result although its rows arrive shuffled and it is killed on the way."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from patronage import Settings
 from patronage.plans import ingest_sql
 from patronage.sources.upsert_table import UpsertTable
-from patronage.streaming import customers, customers_sql, orders, orders_sql
+from patronage.streaming import customers, customers_sql, orders, orders_sql, runner
 from patronage.streaming.runner import BatchTable
 from tests import shops
 from tests.support import Stop, assert_matches_sql, run_sql
@@ -61,7 +62,9 @@ def test_streamed_totals(odd_dir, tmp_path, run_with_a_crash, job, source, sql):
     assert_matches_sql(run_with_a_crash(job, deal_into_files(odd_dir, source, tmp_path), odd_dir), odd_dir, sql)
 
 
-def test_an_older_score_never_replaces_a_newer_one(spark, odd_dir, tmp_path, run_with_a_crash):
+@pytest.mark.parametrize("max_change_sets", [0, 16], ids=["always compacting", "never compacting"])
+def test_the_newest_score_wins(spark, odd_dir, tmp_path, run_with_a_crash, monkeypatch, max_change_sets):
+    monkeypatch.setattr(runner, "UpsertTable", partial(UpsertTable, max_change_sets=max_change_sets))
     options = spark.conf.getAll
     found = run_with_a_crash(customers.keep_latest_scores, deal_into_files(odd_dir, "score_snapshots", tmp_path))
     assert_matches_sql(found, odd_dir, customers_sql.LATEST_SCORES)
