@@ -1,4 +1,4 @@
-"""Moving columns between Arrow batches and NumPy inside tasks."""
+"""Small NumPy helpers for the Arrow batches that tasks receive."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,16 @@ def matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray
     return np.column_stack([np.asarray(batch[name], dtype=np.float64) for name in names])
 
 
+def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The squared distance between every row of ``first`` and every row of ``second``, symmetric to the last bit."""
+    total = np.zeros((len(first), len(second)))
+    for left, right in zip(first.T, np.ascontiguousarray(second.T), strict=True):
+        gap = left[:, None] - right
+        gap *= gap
+        total += gap
+    return total
+
+
 def list_column(rows: np.ndarray) -> pa.ListArray:
     """Each row of a two-dimensional array as one Spark array value."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]

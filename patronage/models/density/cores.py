@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.arrays import list_column, matrix
+from patronage.models.arrays import list_column, matrix, squared_distances
 from patronage.models.density import cells, geometry
 
 
@@ -26,7 +26,7 @@ def with_core_distances(sites: DataFrame, columns: Sequence[str], neighbours: in
             return np.minimum(found[rows, -1], reach[rows])
 
         for rows, block in geometry.blocks_in_reach(points, others, remaining_reach):
-            candidates = np.hstack([found[rows], geometry.distances(points[rows], others[block])])
+            candidates = np.hstack([found[rows], squared_distances(points[rows], others[block])])
             found[rows] = np.partition(candidates, neighbours, axis=1)[:, : neighbours + 1]
         return found
 

@@ -4,29 +4,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-BLOCK_POINTS = 128
+BLOCK_POINTS = 256
 
 # A tree of cuts: either a leaf's number, or a dimension, a threshold and the two sides.
 Cuts = int | tuple[int, float, "Cuts", "Cuts"]
 
 
-def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The distance between every row of ``first`` and every row of ``second``.
+def box_gaps(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
+    """The distance between boxes given by their corners. A point is a box whose corners are equal.
 
-    This and `box_gaps` add dimensions in the same order, so ties and bounds hold to the last bit.
+    Dimensions are added in the same order as in `squared_distances`, so the bound holds to the last bit.
     """
-    total = np.zeros((len(first), len(second)))
-    for left, right in zip(first.T, np.ascontiguousarray(second.T), strict=True):
-        gap = left[:, None] - right
-        gap *= gap
-        total += gap
-    return total
-
-
-def box_gaps(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
-    """The distance between boxes given by their corners. A point is a box whose corners are equal."""
     gaps = np.maximum(np.maximum(low - other_high, other_low - high), 0.0)
-    return np.cumsum(gaps * gaps, axis=-1)[..., -1]
+    return sum(np.moveaxis(gaps * gaps, -1, 0))
 
 
 def cut(points: np.ndarray, leaf_points: int) -> tuple[Cuts, list[np.ndarray]]:

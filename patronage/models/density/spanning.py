@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.arrays import matrix
-from patronage.models.density import cells, geometry
+from patronage.models.arrays import matrix, squared_distances
+from patronage.models.density import cells, chains, geometry
 from patronage.operators.joins import MAX_BROADCAST_ROWS, lookup_join
-from patronage.runtime import materialize, materialize_table
+from patronage.runtime import materialize_table
 
 # A fragment with landmarks in more cells than this agrees on one search radius before it visits.
 WIDE_FRAGMENT_CELLS = 16
@@ -31,14 +31,15 @@ def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tup
     sites = materialize_table(sites.withColumns(start))
     large, absorbed = F.col("size") >= min_cluster_size, F.col("root") != F.col("fragment")
     moving = absorbed & F.col("anchor").isNull()
-    trunk = []
+    trunk, count = [], sites.count()
     while True:
         searching = sites.select("site", "cell", "core", "fragment", *columns)
         outline = cells.outline(searching, columns, "min(fragment) AS lowest", "max(fragment) AS highest")
         if np.min(outline["lowest"]) == np.max(outline["highest"]):
             return sites.withColumn("anchor", F.coalesce("anchor", "fragment")), reduce(DataFrame.union, trunk)
 
-        merges, count = _with_roots(_shortest_links(sites, _candidate_links(searching, columns, outline)))
+        links = _shortest_links(sites, _candidate_links(searching, columns, outline))
+        merges, count = chains.with_roots(links, count, len(outline))
         trunk.append(merges.where(large & absorbed).select("fragment", "root", "length"))
         if count <= MAX_BROADCAST_ROWS:
             merged = sites.join(F.broadcast(merges), "fragment")
@@ -114,7 +115,7 @@ def _links(seekers: pa.Table, targets: pa.Table, columns: Sequence[str], reach:
 
     for rows, block in geometry.blocks_in_reach(points, others, remaining_reach, (own, foreign)):
         by_fragment = block[np.argsort(foreign[block])]
-        lengths = np.maximum(geometry.distances(points[rows], others[by_fragment]), other_cores[by_fragment])
+        lengths = np.maximum(squared_distances(points[rows], others[by_fragment]), other_cores[by_fragment])
         np.maximum(lengths, cores[rows, None], out=lengths)
         lengths[own[rows, None] == foreign[by_fragment]] = np.inf
         found, found_target = lengths.min(axis=1), foreign[by_fragment[lengths.argmin(axis=1)]]
@@ -132,22 +133,3 @@ def _shortest_links(sites: DataFrame, candidates: DataFrame) -> DataFrame:
     sizes = sites.groupBy("fragment").agg(F.sum("weight").alias("size"))
     shortest = candidates.groupBy("fragment").agg(F.min(F.struct("length", "target")).alias("link"))
     return sizes.join(shortest, "fragment").select("fragment", "size", "link.*")
-
-
-def _with_roots(links: DataFrame) -> tuple[DataFrame, int]:
-    """Replace each link's target by the ``root`` that its chain of links ends in; also count the links.
-
-    Every chain ends in two fragments that chose each other. Pointers double their stride until
-    they circle there. Each carries the lower of its last two stops, which both sides agree on.
-    """
-    kept = ["fragment", "size", "length"]
-    pointers = materialize(links.selectExpr(*kept, "target", "least(fragment, target) AS root", "false AS settled"))
-    while True:
-        ahead = pointers.selectExpr("fragment AS target", "struct(target, root, settled) AS ahead")
-        doubled = pointers.join(ahead, "target").selectExpr(
-            *kept, "ahead.target", "ahead.root", "ahead.settled OR ahead.target = fragment AS settled"
-        )
-        pointers = materialize(doubled)
-        settled, count = pointers.agg(F.every("settled"), F.count("*")).first()
-        if settled:
-            return pointers.select(*kept, "root"), count

@@ -1,15 +1,17 @@
 """K-means segments: fitted from scratch, compared across k, or refreshed from known segments."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
+from patronage.models.arrays import squared_distances
 from patronage.models.scaling import Z_COLUMNS
 from patronage.models.silhouette import silhouettes
 from patronage.runtime import arrange_by_key, concurrently, materialize
@@ -40,20 +42,24 @@ class Segmentation:
         return nearest_centre(self.centres)
 
 
-def _distances(centres: Centres) -> str:
-    """SQL for the array of squared distances to the centres, in order of their ids."""
+def nearest_centre(centres: Centres) -> Column:
+    """The id of the centre nearest to each point, the smaller id on a tie."""
+    codes = np.array(sorted(centres), dtype=np.int32)
+    return _from_distances(centres, lambda distances: codes[distances.argmin(axis=1)], "int")
+
 
-    def squared_distance(centre: Sequence[float]) -> str:
-        gaps = [f"({name} - {float(value)!r}D)" for name, value in zip(Z_COLUMNS, centre, strict=True)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+def _from_distances(centres: Centres, summarise: Callable[[np.ndarray], np.ndarray], kind: str) -> Column:
+    """A figure per point from its squared distances to the centres, in order of their ids.
 
-    return f"array({', '.join(squared_distance(centres[code]) for code in sorted(centres))})"
+    This is several times faster than built-in expressions, which compile anew whenever a centre moves.
+    """
+    positions = np.array([centres[code] for code in sorted(centres)])
 
+    @F.arrow_udf(kind)
+    def per_point(*coordinates: pa.Array) -> pa.Array:
+        return pa.array(summarise(squared_distances(np.column_stack(coordinates), positions)))
 
-def nearest_centre(centres: Centres) -> Column:
-    """The id of the centre nearest to each point, the smaller id on a tie."""
-    distances, codes = _distances(centres), ", ".join(map(str, sorted(centres)))
-    return F.expr(f"element_at(array({codes}), int(array_position({distances}, array_min({distances}))))")
+    return per_point(*Z_COLUMNS)
 
 
 def _mean_point() -> Column:
@@ -105,8 +111,9 @@ def settle(points: DataFrame, centres: Centres, k: int) -> Segmentation:
 
 
 def _farthest_point(points: DataFrame, centres: Centres) -> Sequence[float] | None:
-    gap = F.expr(f"array_min({_distances(centres)})")
-    return points.where(gap > np.finfo(float).eps).orderBy(gap.desc(), *Z_COLUMNS).select(*Z_COLUMNS).first()
+    gaps = points.withColumn("gap", _from_distances(centres, lambda distances: distances.min(axis=1), "double"))
+    farthest = gaps.orderBy(F.desc("gap"), *Z_COLUMNS).first()
+    return [farthest[name] for name in Z_COLUMNS] if farthest.gap > np.finfo(float).eps else None
 
 
 def compare_segmentations(points: DataFrame, ks: Sequence[int], seed: int) -> list[Segmentation]:

@@ -4,7 +4,7 @@ import pytest
 
 from patronage import Settings
 from patronage.models import kmeans, silhouette
-from patronage.models.density import cells, spanning, with_density_clusters
+from patronage.models.density import cells, chains, spanning, with_density_clusters
 from patronage.models.scaling import Z_COLUMNS, standardize
 from patronage.plans import segments, segments_sql
 from patronage.runtime import concurrently
@@ -142,9 +142,11 @@ def density_cases():
 
 
 def test_density_clusters_equal_those_of_the_direct_method(spark, monkeypatch):
-    # Small cells and crowded hosts make most searches cross a border and most hosts split.
+    # Low limits give these few points the borders, crowded hosts and shuffle joins of large data.
     monkeypatch.setattr(cells, "MAX_VISITORS", 100)
     monkeypatch.setattr(spanning, "WIDE_FRAGMENT_CELLS", 1)
+    monkeypatch.setattr(spanning, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(chains, "LINKS_PER_TASK", 30)
 
     def check(case):
         name, (points, min_size, neighbours) = case
