@@ -11,7 +11,7 @@ from pathlib import Path
 from types import UnionType
 from typing import get_args, get_origin
 
-from patronage.jobs import all_jobs
+from patronage.jobs import JOB_PACKAGES, all_jobs
 from patronage.runtime import build_session
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
@@ -32,10 +32,10 @@ _OPTION_STYLES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patronage", description="Customer value analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -84,8 +84,8 @@ def _read_settings(path: Path | None, assignments: Sequence[str]) -> Settings:
     return override(settings, tomllib.loads("\n".join(assignments)))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_PACKAGES) -> None:
+    parser = build_parser(modules)
     arguments = vars(parser.parse_args(argv))
     name, master, result_dir = (arguments.pop(key) for key in ("job", "master", "result_dir"))
     if "settings" in arguments:
@@ -97,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
     spark = build_session(master)
-    result = all_jobs()[name](spark, **arguments)
+    result = all_jobs(modules)[name](spark, **arguments)
     if result_dir:
         Output(spark, result_dir).write_table(name, result)
     else:

@@ -2,11 +2,11 @@
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-_JOB_PACKAGES = ("patronage.plans", "patronage.streaming")
+JOB_PACKAGES = ("patronage.plans", "patronage.streaming")
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -16,9 +16,9 @@ def job[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return function
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job of the library, by name."""
-    for package in map(importlib.import_module, _JOB_PACKAGES):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+def all_jobs(modules: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job in the given modules or packages, by name."""
+    for parent in map(importlib.import_module, modules):
+        for module in pkgutil.iter_modules(getattr(parent, "__path__", ()), f"{parent.__name__}."):
             importlib.import_module(module.name)
-    return dict(sorted(_JOBS.items()))
+    return {name: _JOBS[name] for name in sorted(_JOBS) if _JOBS[name].__module__.startswith(tuple(modules))}
