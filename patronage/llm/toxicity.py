@@ -56,7 +56,7 @@ def learn_examples(
     return Examples(vocabulary, vectors.append_column("label", originals["label"]))
 
 
-def score_toxicity(docs: DataFrame, examples: Examples, neighbours: int = 15, evidence: int = 3) -> DataFrame:
+def score_toxicity(docs: DataFrame, examples: Examples, neighbours: int = 30, evidence: int = 3) -> DataFrame:
     """``doc_id``, ``score``, the ``terms`` found and the nearest examples as ``evidence``, for every row.
 
     The nearest examples vote with the inverse of their cosine distance. A logistic curve, fitted to the votes that
@@ -159,7 +159,7 @@ class _Voters:
         self._ids, self._labels = np.asarray(table["doc_id"]), np.asarray(table["label"])
         vectors = self._unit_vectors(table["terms"].combine_chunks(), table["counts"].combine_chunks())
         self._index = BlockMaxIndex(vectors, len(idf))
-        self._slope, self._intercept = self._calibrate(vectors) if len(table) else (0.0, -np.inf)
+        self._curve = self._calibrate(vectors) if len(table) else np.array([0.0, 0.0, -np.inf])
 
     def score(self, evidence: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +171,7 @@ class _Voters:
             )
             scores = {
                 "doc_id": batch["doc_id"],
-                "score": sigmoid(self._slope * self._lead(rows, cosines) + self._intercept),
+                "score": sigmoid((self._tally(rows, cosines) * self._curve).sum(axis=1)),
                 "terms": lists(self._vocabulary.take(vectors.terms), vectors.offsets),
                 "evidence": lists(witnesses, offsets_of(shown.sum(axis=1))),
             }
@@ -182,23 +182,23 @@ class _Voters:
         weights, row = (1 + np.log(np.asarray(counts.flatten()))) * self._idf[numbers], owners(offsets)
         return SparseRows(offsets, numbers, weights / np.sqrt(np.bincount(row, weights**2))[row])
 
-    def _lead(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The log ratio of toxic to clean votes, each side starting from one vote."""
-        votes = (rows >= 0) / (1 - cosines + self._LEAST_DISTANCE)
-        toxic = (votes * np.append(self._labels, 0)[rows]).sum(axis=1)
-        return np.log1p(toxic) - np.log1p(votes.sum(axis=1) - toxic)
+    def _tally(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """The curve's inputs: the toxic and the clean votes on a logarithmic scale, and a constant."""
+        votes, is_toxic = (rows >= 0) / (1 - cosines + self._LEAST_DISTANCE), np.append(self._labels, 0)[rows] == 1
+        sides = [np.log1p((votes * side).sum(axis=1)) for side in (is_toxic, ~is_toxic)]
+        return np.column_stack([*sides, np.ones(len(rows))])
 
     def _calibrate(self, vectors: SparseRows) -> np.ndarray:
-        """Slope and intercept by Platt's method, from votes in which no example takes part for itself."""
+        """Two slopes and an intercept by Platt's method, from votes in which no example takes part for itself."""
         rows, cosines = self._index.search(vectors, self._neighbours + 1)
         others = np.argsort(rows == np.arange(len(rows))[:, None], axis=1, kind="stable")[:, :-1]
-        lead = self._lead(np.take_along_axis(rows, others, 1), np.take_along_axis(cosines, others, 1))
-        inputs, toxic = np.column_stack([lead, np.ones(len(lead))]), self._labels.sum()
-        aims = np.where(self._labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(lead) - toxic + 2))
+        inputs = self._tally(np.take_along_axis(rows, others, 1), np.take_along_axis(cosines, others, 1))
+        toxic, penalties = self._labels.sum(), np.array([0.1, 0.1, 0.0])
+        aims = np.where(self._labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(rows) - toxic + 2))
 
         def loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
             log_odds = inputs @ curve
-            value = np.logaddexp(0, log_odds).sum() - aims @ log_odds + curve[0] ** 2 / 2
-            return value, inputs.T @ (sigmoid(log_odds) - aims) + [curve[0], 0]
+            value = np.logaddexp(0, log_odds).sum() - aims @ log_odds + penalties @ curve**2 / 2
+            return value, inputs.T @ (sigmoid(log_odds) - aims) + penalties * curve
 
-        return minimize(loss, np.zeros(2))
+        return minimize(loss, np.zeros(3))
