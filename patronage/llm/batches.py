@@ -73,9 +73,9 @@ def value_codes(values: pa.Array) -> np.ndarray:
     return np.asarray(values.dictionary_encode().indices)
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of every word that is the same in every task."""
-    coded = words.cast(pa.large_binary()).dictionary_encode()
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every string that is the same in every task."""
+    coded = strings.cast(pa.large_binary()).dictionary_encode()
     distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     return distinct[np.asarray(coded.indices)]
 

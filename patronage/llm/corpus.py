@@ -26,11 +26,19 @@ def total_bytes(docs: DataFrame, row_overhead: int = 0) -> int:
     return docs.agg(F.sum(byte_size() + row_overhead)).first()[0] or 0
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`texts_of` in which a row without an id is named by the hash of its text, as `without_documents` expects."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose id is not among the rejected, with their columns as they were."""
-    return docs.alias("kept").join(
-        rejected.select("doc_id").alias("gone"), F.col("kept.doc_id") == F.col("gone.doc_id"), "left_anti"
-    )
+    gone = rejected.select("doc_id").alias("gone")
+    return docs.alias("kept").join(gone, _row_key("kept.") == F.col("gone.doc_id"), "left_anti")
+
+
+def _row_key(table: str = "") -> Column:
+    return F.coalesce(F.col(f"{table}doc_id").cast("long"), F.xxhash64(f"{table}text"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.batches import by_text_size
-from patronage.llm.corpus import texts_of, total_bytes, without_documents
+from patronage.llm.corpus import keyed_texts, texts_of, total_bytes, without_documents
 from patronage.llm.myers import WORD_BITS, best_match, least_distances
 from patronage.llm.ragged import offsets_of, ranges, slices_within
 from patronage.operators.joins import stack
@@ -74,8 +74,11 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, error_rate: floa
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
-    """The rows in whose document `find_items` finds nothing, with all their columns. Rows without an id stay."""
-    return without_documents(docs, find_items(docs, benchmark, error_rate))
+    """The rows in whose document `find_items` finds nothing, with all their columns.
+
+    Rows that share an id go together, and a row without one is judged by itself.
+    """
+    return without_documents(docs, find_items(keyed_texts(docs), benchmark, error_rate))
 
 
 def _search(

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import by_text_size, byte_lengths, flat_bytes, lists
+from patronage.llm.batches import by_text_size, byte_lengths, flat_bytes, lists, string_hashes
 from patronage.llm.best_fit import best_fit_decreasing
 from patronage.llm.corpus import texts_of, total_bytes
 from patronage.llm.ragged import offsets_of, owners, ranges, run_offsets, slices_within
@@ -53,7 +53,7 @@ def write_packed_shards(
     folder = new_folder(docs.sparkSession, folder)
     shards = max(math.ceil(total_bytes(docs, _SEGMENT_OVERHEAD) / shard_bytes), 1)
     segments = texts_of(docs).mapInArrow(partial(_cut_segments, tokenizer, sequence_length), _SEGMENT_SCHEMA)
-    draw = F.xxhash64("doc_id", "repeat", "doc_offset")
+    draw = F.xxhash64("doc_id", "repeat", "doc_offset", "ids")
     dealt = segments.withColumns({"draw": draw, "shard": F.pmod(draw, shards).cast("int")})
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -64,13 +64,14 @@ def write_packed_shards(
 
 def _cut_segments(tokenizer: Tokenizer, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode = tokenizer.new_encoder()
-    # Numbering the repeats of a row sends them to different shards.
-    seen: Counter[int | None] = Counter()
+    # Numbering the repeats of a row sends them to different shards. Only equal rows share
+    # a count, so a repeated task sends the same segments whatever order its rows come in.
+    seen: Counter[tuple[int | None, int]] = Counter()
     for batch in by_text_size(batches):
         repeats = []
-        for doc_id in batch["doc_id"].to_pylist():
-            repeats.append(seen[doc_id])
-            seen[doc_id] += 1
+        for row in zip(batch["doc_id"].to_pylist(), string_hashes(batch["text"].fill_null("")).tolist(), strict=True):
+            repeats.append(seen[row])
+            seen[row] += 1
         ids, offsets = encode(batch["text"])
         ids = np.insert(ids.astype(tokenizer.id_type), offsets[1:], tokenizer.end_id)
         offsets = offsets + np.arange(len(offsets))

@@ -7,9 +7,10 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.runtime import scratch_folder
+from patronage.runtime import local_table, scratch_folder
 from patronage.sources import files
 
 
@@ -25,10 +26,13 @@ def new_folder(spark: SparkSession, folder: str | None) -> str:
 
 
 def file_tasks(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path`` of every file that matches a glob pattern, with a partition for each."""
-    paths = files.find(spark, pattern)
-    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listing.repartitionByRange(max(len(paths), 1), "path")
+    """The ``path`` of every file that matches a glob pattern, if any, in partitions of similar total size."""
+    try:
+        return spark.read.format("binaryFile").load(pattern).select("path")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return local_table(spark, [], "path string")
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:

@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import by_text_size, gram_hashes, lists, split_words, value_codes, word_hashes
+from patronage.llm.batches import by_text_size, gram_hashes, lists, split_words, string_hashes, value_codes
 from patronage.llm.corpus import texts_of, total_bytes
 from patronage.llm.ragged import offsets_of, owners, ranges, run_offsets
 
@@ -123,7 +123,7 @@ class _Router:
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _BATCH_BYTES):
             words, offsets = split_words(batch["text"])
-            row, first, counts, buckets = self._runs(word_hashes(words), offsets)
+            row, first, counts, buckets = self._runs(string_hashes(words), offsets)
             if not len(row):
                 continue
             doc_ids, starts = np.asarray(batch["doc_id"])[row], first - offsets[row]

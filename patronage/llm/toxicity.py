@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import by_text_size, cut_strings, flat_bytes, gram_hashes, lists, split_words, word_hashes
+from patronage.llm.batches import by_text_size, cut_strings, flat_bytes, gram_hashes, lists, split_words, string_hashes
 from patronage.llm.block_max import BlockMaxIndex, SparseRows
 from patronage.llm.corpus import labelled_sample, texts_of
 from patronage.llm.fitting import minimize, sigmoid
@@ -101,7 +101,7 @@ def _originals(sample: DataFrame) -> pa.Table:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             terms, offsets = _split_terms(batch["text"])
-            texts = np.split(word_hashes(terms), offsets[1:-1])
+            texts = np.split(string_hashes(terms), offsets[1:-1])
             shingles = (gram_hashes(text, min(len(text), _SKETCH_WORDS)).view(np.int64) for text in texts)
             sketches = pa.array([np.sort(hashes)[:_SKETCH_SIZE] for hashes in shingles])
             yield batch.select(["doc_id", "label"]).append_column("sketch", sketches)
