@@ -1,21 +1,26 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the one before it kept. The data folder supplies ``labels`` with the
-``documents`` that they belong to, and the ``benchmark``.
+``documents`` that they belong to, and the ``benchmark``. All stages but the last pass every column on as it
+is. Nulls, blank texts and repeated rows fare as each operator states, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import decontamination, jobs, mixing, simhash
-from patronage.llm.corpus import without_documents
+from patronage.llm.corpus import keyed_texts, without_documents
 from patronage.runtime import materialize_table
 from patronage.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that are more likely toxic than not."""
-    return without_documents(docs, materialize_table(jobs.judge_toxicity(docs, sf_dir).where(F.col("predicted") == 1)))
+    """Remove the documents that are more likely toxic than not.
+
+    Rows that share an id go together, and a row without one is judged by itself.
+    """
+    toxic = jobs.judge_toxicity(keyed_texts(docs), sf_dir).where(F.col("predicted") == 1)
+    return without_documents(docs, materialize_table(toxic.select("doc_id")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
