@@ -4,10 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
-from patronage.settings import Boosting, SearchGrid, Settings
+from patronage.settings import Boosting, Offer, SearchGrid, Selection, Settings
 
-__all__ = ["Boosting", "SearchGrid", "Settings"]
+__all__ = ["Boosting", "Offer", "SearchGrid", "Selection", "Settings"]
 
-# The few NumPy helpers that run inside tasks travel with the task, so executors
+# The NumPy helpers that run inside tasks travel with the task, so executors
 # do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,6 +28,7 @@ _OPTION_STYLES = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     Sequence: {"nargs": "+"},
+    Sequence[date]: {"nargs": "+", "type": date.fromisoformat},
     Mapping: {"nargs": "+", "action": _StorePairs, "metavar": "NAME=VALUE"},
 }
 
@@ -52,33 +53,41 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--settings", type=Path, help="a TOML file of settings")
         command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one setting, as TOML")
     elif parameter.name != "spark":
-        kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+        kind = _without_none(kind)
         # Scratch folders are fine for a library call, but a command's results should be easy to find.
         required = parameter.default is parameter.empty or parameter.name == "output_dir"
-        style = _OPTION_STYLES.get(get_origin(kind) or kind, {"type": kind})
+        style = _OPTION_STYLES.get(kind) or _OPTION_STYLES.get(get_origin(kind), {"type": kind})
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, required=required, default=parameter.default, **style)
 
 
+def _without_none(kind: type) -> type:
+    return get_args(kind)[0] if isinstance(kind, UnionType) else kind
+
+
 def override[T](settings: T, values: Mapping[str, object]) -> T:
-    """Settings with some values replaced; a nested mapping changes the nested settings of that name."""
-    kinds = {field.name: field.type for field in fields(settings)}
+    """Settings with some values replaced. A nested table changes nested settings, but replaces a mapping whole."""
+    kinds = {field.name: _without_none(field.type) for field in fields(settings)}
     if unknown := sorted(values.keys() - kinds.keys()):
         raise ValueError(f"Unknown settings: {', '.join(unknown)}")
-    changes = {}
-    for name, value in values.items():
-        kind = kinds[name]
-        if is_dataclass(kind) and isinstance(value, Mapping):
-            changes[name] = override(getattr(settings, name), value)
-        elif get_origin(kind) is tuple:
-            changes[name] = tuple(value) if isinstance(value, list) else (value,)
-        elif isinstance(value, int | float if kind is float else kind):
-            changes[name] = value
-        else:
-            raise ValueError(f"The setting {name} cannot be {value!r}")
+    changes = {name: _convert(name, value, kinds[name], getattr(settings, name)) for name, value in values.items()}
     return replace(settings, **changes)
 
 
+def _convert(name: str, value: object, kind: type, current: object = None) -> object:
+    """A TOML value as the type of its setting."""
+    if is_dataclass(kind) and isinstance(value, Mapping):
+        return override(current or kind(), value)
+    if get_origin(kind) is Mapping and isinstance(value, Mapping):
+        key_kind, item_kind = get_args(kind)
+        return {key_kind(key): _convert(name, item, item_kind) for key, item in value.items()}
+    if get_origin(kind) is tuple:
+        return tuple(value) if isinstance(value, list) else (value,)
+    if not get_origin(kind) and isinstance(value, int | float if kind is float else kind):
+        return value
+    raise ValueError(f"The setting {name} cannot be {value!r}")
+
+
 def _read_settings(path: Path | None, assignments: Sequence[str]) -> Settings:
     settings = override(DEFAULTS, tomllib.loads(path.read_text())) if path else DEFAULTS
     return override(settings, tomllib.loads("\n".join(assignments)))

@@ -1,4 +1,4 @@
-"""Column names that several layers agree on."""
+"""Column and tier names that several layers agree on."""
 
 ORDER = "order_id"
 ACCOUNT = "customer_id"
@@ -15,6 +15,8 @@ DENSITY_SEGMENT = "segment_hdbscan"
 TIER = "clv_tier"
 ARM = "assign"
 
+TOP_TIER, HIGH_TIER, MIDDLE_TIER, BOTTOM_TIER = "Top 5%", "Top 20%", "Mid 50%", "Bottom 50%"
+
 # The inputs of the value model, in the order that the model stores them.
 FEATURES = (
     "recency",

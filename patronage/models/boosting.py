@@ -21,11 +21,12 @@ _VECTOR = "_features"
 
 @dataclass(frozen=True)
 class ValueModel:
-    """Fitted trees, the order of their features, and the cutoff whose labels they learned."""
+    """Fitted trees, the order of their features, the cutoff whose labels they learned, and how they were grown."""
 
     trees: GBTRegressionModel
     features: tuple[str, ...]
     cutoff: date
+    boosting: Boosting
 
     def predict(self, people: DataFrame) -> DataFrame:
         """Add each person's predicted spend."""
@@ -47,12 +48,13 @@ def _with_vector(people: DataFrame, features: Sequence[str]) -> DataFrame:
     return assembler.transform(require_columns(people, features, "the feature table").withColumns(inputs)).drop(*inputs)
 
 
-def training_rows(labeled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame | None:
+def training_rows(labeled: DataFrame, boosting: Boosting, features: Sequence[str]) -> DataFrame | None:
     """Feature vectors and labels ready for `fit`, or None if there are no people."""
     people = labeled.count()
     if not people:
         return None
-    return materialize(_with_vector(arrange_by_key(labeled, PERSON, people), features).select(_VECTOR, LABEL))
+    arranged = arrange_by_key(labeled, PERSON, people, boosting.partition_rows)
+    return materialize(_with_vector(arranged, features).select(_VECTOR, LABEL))
 
 
 def fit(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
@@ -75,7 +77,7 @@ def fit(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
 
 def train(labeled: DataFrame, cutoff: date, boosting: Boosting, features: Sequence[str] = FEATURES) -> ValueModel:
     """Fit a model to people with features and the labels of ``cutoff``."""
-    rows = training_rows(labeled, features)
+    rows = training_rows(labeled, boosting, features)
     if rows is None:
         raise ValueError(f"There is nobody to train on at {cutoff}")
-    return ValueModel(fit(rows, boosting), tuple(features), cutoff)
+    return ValueModel(fit(rows, boosting), tuple(features), cutoff, boosting)

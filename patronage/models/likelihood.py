@@ -5,7 +5,6 @@ candidate steps, each with the neighbours that give its slope and curvature. A d
 method on the logarithms of the parameters then needs only about a dozen passes over the data.
 """
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations, product
 
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 from patronage.models.arrays import matrix
 from patronage.runtime import materialize, task_count
 
-logger = logging.getLogger(__name__)
-
 MAX_PASSES = 100
 # The search ends when a pass gains less than this in mean log-likelihood.
 TOLERANCE = 1e-7
@@ -46,12 +43,10 @@ def maximize(histories: DataFrame, likelihood: Likelihood, grid: Sequence[Sequen
         if gain > 0:
             best, best_value = candidates[winner], values[winner, 0]
         if gain < TOLERANCE:
-            break
+            return np.exp(best).tolist()
         steps = _newton_steps(*_slope_and_curvature(values[winner], len(grid)))
         candidates = np.clip(best + steps, -_LOG_LIMIT, _LOG_LIMIT)
-    else:
-        logger.warning("The likelihood was still improving after %d passes", MAX_PASSES)
-    return np.exp(best).tolist()
+    raise ArithmeticError(f"The likelihood was still improving after {MAX_PASSES} passes")
 
 
 def _mean_log_likelihood(histories: DataFrame, likelihood: Likelihood) -> Callable[[np.ndarray], np.ndarray]:

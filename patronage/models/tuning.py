@@ -36,7 +36,9 @@ def leak_free_splits(cutoffs: Sequence[date], step_months: int, horizon_days: in
     return splits
 
 
-def search(labeled: DataFrame, splits: Sequence[Split], base: Boosting, grid: SearchGrid) -> DataFrame:
+def search(
+    labeled: DataFrame, splits: Sequence[Split], base: Boosting, grid: SearchGrid, features: Sequence[str]
+) -> DataFrame:
     """One row per setting and split, with its validation errors and the setting's mean over the splits.
 
     ``selected`` marks the lowest mean absolute error, which one huge customer sways far less than
@@ -45,7 +47,8 @@ def search(labeled: DataFrame, splits: Sequence[Split], base: Boosting, grid: Se
     """
     spark = labeled.sparkSession
     days = sorted({day for split in splits for day in split})
-    prepared = concurrently(spark, lambda day: boosting.training_rows(labeled.where(F.col(CUTOFF) == day)), days)
+    people = [labeled.where(F.col(CUTOFF) == day) for day in days]
+    prepared = concurrently(spark, lambda known: boosting.training_rows(known, base, features), people)
     rows = {day: frame for day, frame in zip(days, prepared, strict=True) if frame is not None}
 
     def run(trial: tuple[int, float, Split]) -> list[tuple]:

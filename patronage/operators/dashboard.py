@@ -9,6 +9,7 @@ from patronage.columns import PERSON, PROFILE_FEATURES, SCORE, SEGMENT
 from patronage.functions.draws import uniform_draw
 from patronage.operators.scores import clipped_score, concentration
 from patronage.runtime import materialize
+from patronage.settings import Selection
 
 
 def customer_view(segments: DataFrame, *details: DataFrame) -> DataFrame:
@@ -28,16 +29,22 @@ def filter_domain(view: DataFrame) -> DataFrame:
     )
 
 
-def select_customers(view: DataFrame, segments: Sequence[int], scores: tuple[float, float]) -> DataFrame:
-    """The people of the chosen segments whose score lies in a range, both ends included."""
-    return view.where(F.col(SEGMENT).isin(*segments) & F.col(SCORE).between(*scores))
+def select_customers(view: DataFrame, selection: Selection) -> DataFrame:
+    """The people with a segment and a score that the selection admits; its range includes both ends."""
+    selected = view.dropna(subset=[SEGMENT, SCORE])
+    if selection.segments is not None:
+        selected = selected.where(F.col(SEGMENT).isin(*selection.segments))
+    if selection.scores is not None:
+        selected = selected.where(F.col(SCORE).between(*selection.scores))
+    return selected
 
 
-def headline_figures(view: DataFrame, segments: Sequence[int], scores: tuple[float, float]) -> DataFrame:
+def headline_figures(view: DataFrame, selection: Selection) -> DataFrame:
     """For a selection: its size, its mean score, the share of its top tenth and the segments chosen."""
-    selected = materialize(select_customers(view, segments, scores).select(SCORE))
+    selected = materialize(select_customers(view, selection).select(SCORE))
+    shown = view.select(SEGMENT).dropna().distinct().count() if selection.segments is None else len(selection.segments)
     return concentration(selected).select(
-        F.col("scored").alias("customers"), "avg_clv", "top10_share", F.lit(len(segments)).alias("segments_shown")
+        F.col("scored").alias("customers"), "avg_clv", "top10_share", F.lit(shown).alias("segments_shown")
     )
 
 

@@ -1,7 +1,6 @@
 """Designing a marketing experiment and checking that its arms are alike."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,26 +8,26 @@ from pyspark.sql import functions as F
 from patronage.columns import ARM, FEATURES, PERSON, SEGMENT, TIER
 from patronage.functions.draws import uniform_draw
 from patronage.operators.joins import stack
-from patronage.operators.tiers import HIGH_TIER, TOP_TIER
 from patronage.runtime import local_table
+from patronage.settings import OFFERS, Offer
 
 TREATED = "T"
 CONTROL = "C"
 
 
-class Offer(NamedTuple):
-    policy_code: str
-    expected_cost: float
+def is_treated() -> Column:
+    """Whether a member is in the treated arm; any other value counts as control."""
+    return F.col(ARM).eqNullSafe(TREATED)
 
 
-# The offer made to each tier and its cost per person.
-OFFERS = {TOP_TIER: Offer("VIP_FREE_SHIP", 5.0), HIGH_TIER: Offer("STEP_DISCOUNT", 2.0)}
-STANDARD_OFFER = Offer("LIGHT_EDM", 0.2)
+def offer_columns(offers: Mapping[str, Offer], standard_offer: Offer) -> list[Column]:
+    """The ``policy_code`` and ``expected_cost`` of each row's tier."""
 
+    def offered(field: str, kind: str) -> Column:
+        special = [F.when(F.col(TIER) == tier, getattr(offer, field)) for tier, offer in offers.items()]
+        return F.coalesce(*special, F.lit(getattr(standard_offer, field))).cast(kind).alias(field)
 
-def is_treated() -> Column:
-    """Whether a member is in the treated arm; any other value counts as control."""
-    return F.col(ARM).eqNullSafe(TREATED)
+    return [offered("policy_code", "string"), offered("expected_cost", "double")]
 
 
 def allocate(
@@ -36,20 +35,15 @@ def allocate(
     treated_fraction: float,
     seed: int,
     offers: Mapping[str, Offer] = OFFERS,
-    standard_offer: Offer = STANDARD_OFFER,
+    standard_offer: Offer = Offer(),
 ) -> DataFrame:
     """Draw an arm for everyone with a segment and a tier, and note the tier's offer in both arms.
 
     Each person's draw comes from their key, so all strata are allocated together without a shuffle.
     """
-
-    def offered(field: str) -> Column:
-        special = [F.when(F.col(TIER) == tier, getattr(offer, field)) for tier, offer in offers.items()]
-        return F.coalesce(*special, F.lit(getattr(standard_offer, field))).alias(field)
-
     arm = F.when(uniform_draw(PERSON, seed, "arm") < treated_fraction, TREATED).otherwise(CONTROL)
     enrolled = labeled.dropna(subset=[SEGMENT, TIER])
-    return enrolled.select(PERSON, SEGMENT, TIER, arm.alias(ARM), *map(offered, Offer._fields))
+    return enrolled.select(PERSON, SEGMENT, TIER, arm.alias(ARM), *offer_columns(offers, standard_offer))
 
 
 def arm_counts(allocation: DataFrame) -> DataFrame:

@@ -2,27 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import chain
+from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON, SCORE, SCORE_DATE, SEGMENT, TIER
-from patronage.functions.dates import date_array
-from patronage.operators.joins import attach_summary
+from patronage.columns import BOTTOM_TIER, HIGH_TIER, MIDDLE_TIER, PERSON, SCORE, SCORE_DATE, SEGMENT, TIER, TOP_TIER
+from patronage.operators.joins import attach_summary, stack
 from patronage.operators.quantiles import approximate_quantiles, exact_quantiles
-from patronage.runtime import materialize
+from patronage.runtime import local_table, materialize
+from patronage.settings import STRATEGIES
 
-TOP_TIER, HIGH_TIER, MIDDLE_TIER, BOTTOM_TIER = "Top 5%", "Top 20%", "Mid 50%", "Bottom 50%"
 UNSCORED = "Unscored"
 # The tiers from the top, each with the name and the quantile of its lower cutoff.
 TIER_CUTOFFS = {TOP_TIER: ("q95", 0.95), HIGH_TIER: ("q80", 0.80), MIDDLE_TIER: ("q50", 0.50)}
 CUTOFF_QUANTILES = dict(TIER_CUTOFFS.values())
 PIVOT_COLUMNS = {TOP_TIER: "top_5", HIGH_TIER: "top_20", MIDDLE_TIER: "mid_50", BOTTOM_TIER: "bottom_50"}
 
-# What marketing does for one-off buyers, dissatisfied customers and loyal customers.
-STRATEGIES = {0: "repurchase_incentive", 1: "service_recovery", 2: "membership_and_previews"}
-
 
 def _tier() -> Column:
     score = F.col(SCORE)
@@ -70,22 +66,35 @@ def pivot_matrix(matrix: DataFrame) -> DataFrame:
 
 
 def tier_moves(people: DataFrame, snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Count the moves of ``people`` between tiers from each of the ascending ``dates`` to the next."""
-    calendar = people.select(PERSON, F.explode(date_array(dates)).alias(SCORE_DATE))
-    scored = calendar.join(snapshots, [PERSON, SCORE_DATE], "left")
-    standings = with_tiers(scored, [SCORE_DATE]).withColumn(TIER, F.coalesce(TIER, F.lit(UNSCORED)))
-    history = Window.partitionBy(PERSON).orderBy(SCORE_DATE)
-    moves = standings.select(
-        SCORE_DATE,
-        F.lag(TIER).over(history).alias("from_tier"),
-        F.col(TIER).alias("to_tier"),
-        (F.col(SCORE) - F.lag(SCORE).over(history)).alias("change"),
-    )
-    return (
-        moves.dropna(subset="from_tier")
+    """Count the moves of ``people`` between tiers from each of the ascending ``dates`` to the next.
+
+    Only scored rows are paired. Those unscored on both dates are whoever is left over.
+    """
+    standings = with_tiers(snapshots.dropna(subset=SCORE).join(people, PERSON, "left_semi"), [SCORE_DATE])
+    steps = F.broadcast(local_table(people.sparkSession, pairwise(dates), f"from_date date, {SCORE_DATE} date"))
+    before = standings.select(PERSON, SCORE_DATE, TIER, SCORE).toDF(PERSON, "from_date", "from_tier", "from_score")
+    after = standings.select(PERSON, SCORE_DATE, F.col(TIER).alias("to_tier"), SCORE).join(steps, SCORE_DATE, "semi")
+    moves = materialize(
+        after.join(before.join(steps, "from_date"), [PERSON, SCORE_DATE], "full")
         .groupBy(SCORE_DATE, "from_tier", "to_tier")
-        .agg(F.count("*").alias("customers"), F.avg("change").alias("avg_change"))
+        .agg(F.count("*").alias("customers"), F.avg(F.col(SCORE) - F.col("from_score")).alias("avg_change"))
     )
+    left_over = people.groupBy().count().scalar() - F.coalesce("moved", F.lit(0))
+    moved = stack(moves, steps).groupBy(SCORE_DATE).agg(F.sum("customers").alias("moved"))
+    unscored = moved.select(SCORE_DATE, left_over.alias("customers")).where(F.col("customers") > 0)
+    return stack(moves, unscored).fillna(UNSCORED, ["from_tier", "to_tier"])
+
+
+def audience_changes(previous: DataFrame, current: DataFrame, day: date) -> DataFrame:
+    """The inserts, updates and deletes that turn one audience of tiered people into the next.
+
+    Only another tier is an update. A delete has null in all of the audience's columns but the person.
+    """
+    both = previous.select(PERSON, F.col(TIER).alias("previous_tier")).join(current, PERSON, "full")
+    was, now = F.col("previous_tier"), F.col(TIER)
+    kind = F.when(was.isNull(), "insert").when(now.isNull(), "delete").otherwise("update").alias("change_type")
+    changed = both.where(~was.eqNullSafe(now))
+    return changed.select(F.lit(day).alias(SCORE_DATE), PERSON, kind, was, *current.drop(PERSON).columns)
 
 
 def split_budget(scores: DataFrame, quantile: float, high_value_budget: float) -> DataFrame:

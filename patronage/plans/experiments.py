@@ -23,12 +23,18 @@ def _members_at_start(spark: SparkSession, data_dir: str, settings: Settings) ->
     return read_campaign(spark, data_dir).join(features, PERSON)
 
 
+def allocate_offers(labeled: DataFrame, settings: Settings) -> DataFrame:
+    """Draw the arms and note the offers that the settings describe."""
+    offers = settings.offers, settings.standard_offer
+    return experiments.allocate(labeled, settings.treated_fraction, settings.seed, *offers)
+
+
 @job
 def experiment_allocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Assign the customers of every segment and tier at random to treatment or control."""
-    allocation = experiments.allocate(labeled_customers(spark, data_dir), settings.treated_fraction, settings.seed)
+    allocation = allocate_offers(labeled_customers(spark, data_dir), settings)
     return Output(spark, output_dir).write_table(ALLOCATION_TABLE, allocation)
 
 

@@ -17,12 +17,14 @@ from patronage.sources.tables import read_newest_scores, read_segments, read_sna
 TRACKED_QUANTILES = {"p50": 0.50, "p80": 0.80, "p95": 0.95, "p99": 0.99}
 
 
-def labeled_customers(spark: SparkSession, data_dir: str, score_date: date | None = None) -> DataFrame:
+def labeled_customers(
+    spark: SparkSession, data_dir: str, score_date: date | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Everyone on file with segment, score, tier, strategy and the tier cutoffs."""
     snapshot = scores.scores_on(read_snapshots(spark, data_dir), score_date)
     if score_date and snapshot.isEmpty():
         raise ValueError(f"There are no scores for {score_date}")
-    return tiers.label_customers(read_segments(spark, data_dir), snapshot)
+    return tiers.label_customers(read_segments(spark, data_dir), snapshot, settings.strategies)
 
 
 def export_matrix(labeled: DataFrame, output: Output) -> DataFrame:
@@ -32,14 +34,18 @@ def export_matrix(labeled: DataFrame, output: Output) -> DataFrame:
 
 @job
 def customer_tier_labeling(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, score_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    score_date: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Give everyone on file a value tier and a marketing strategy, from the newest scores or those of a date.
 
     The segment and tier matrix and a report of the cutoffs and tier shares are stored with it.
     """
     output = Output(spark, output_dir)
-    labeled = labeled_customers(spark, data_dir, score_date)
+    labeled = labeled_customers(spark, data_dir, score_date, settings)
     stored, _, _ = run_together(
         spark,
         lambda: output.write_table("labeled_customers", labeled.drop(*tiers.CUTOFF_QUANTILES)),

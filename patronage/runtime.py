@@ -81,12 +81,12 @@ def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int = 2_
     return max(1, worthwhile, math.ceil(rows / max_rows))
 
 
-def arrange_by_key(frame: DataFrame, key: str, rows: int, min_task_rows: int = 20_000) -> DataFrame:
+def arrange_by_key(frame: DataFrame, key: str, rows: int, partition_rows: int) -> DataFrame:
     """Partition and sort by a unique key, because MLlib draws its random numbers by partition and position.
 
-    Iterative fits run many short jobs, so smaller tasks would cost more to schedule than to run.
+    The layout follows from the rows and ``partition_rows`` alone, so a fit is the same on any cluster.
     """
-    return frame.repartition(task_count(frame.sparkSession, rows, min_task_rows), key).sortWithinPartitions(key)
+    return frame.repartition(max(1, math.ceil(rows / partition_rows)), key).sortWithinPartitions(key)
 
 
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

@@ -1,10 +1,15 @@
 """The parameters shared by all jobs, with their defaults."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
+from patronage.columns import CLUSTER_FEATURES, FEATURES, HIGH_TIER, TOP_TIER
 from patronage.functions.dates import rolling_cutoffs
 
+# MLlib draws its random numbers per partition, so the rows of a partition are a parameter of a fit, like its seed.
+PARTITION_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -17,15 +22,43 @@ class Boosting:
     column_fraction: float = 0.8
     bins: int = 256
     seed: int = 42
+    partition_rows: int = PARTITION_ROWS
 
 
 @dataclass(frozen=True)
 class SearchGrid:
-    """The settings that the search for a better boosted model tries."""
+    """The settings that the search for a better boosted model tries, those of `Boosting` among them."""
 
     depths: tuple[int, ...] = (2, 4)
     learning_rates: tuple[float, ...] = (0.03, 0.2)
-    trees: tuple[int, ...] = (5, 15, 30)
+    trees: tuple[int, ...] = (30, 150, 600)
+
+
+@dataclass(frozen=True)
+class Offer:
+    """What a customer is offered, and its cost per person."""
+
+    policy_code: str = "LIGHT_EDM"
+    expected_cost: float = 0.2
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The customers that a dashboard shows: by default every segment and the whole range of scores."""
+
+    segments: tuple[int, ...] | None = None
+    scores: tuple[float, float] | None = None
+
+
+# What marketing does for one-off buyers, dissatisfied customers and loyal customers.
+STRATEGIES = {0: "repurchase_incentive", 1: "service_recovery", 2: "membership_and_previews"}
+# The tiers that get more than the standard offer.
+OFFERS = {TOP_TIER: Offer("VIP_FREE_SHIP", 5.0), HIGH_TIER: Offer("STEP_DISCOUNT", 2.0)}
+# What people buy, and how they pay and rate.
+FEATURE_SETS = {
+    "rfm": ("recency", "frequency", "monetary"),
+    "habits": ("payment_variety", "credit_share", "avg_installments", "bad_review_rate", "avg_review_score"),
+}
 
 
 @dataclass(frozen=True)
@@ -39,28 +72,41 @@ class Settings:
     step_months: int = 3
     # The date that scores are published under; today in UTC when left out.
     run_date: date | None = None
+    # The cutoff whose labels a single model learns. When left out, the weekly run takes the reference date,
+    # and jobs that test at the reference date take the latest step whose labels are complete by then.
+    training_cutoff: date | None = None
+    # The day up to which all orders have been delivered; the day of the last order when left out.
+    complete_until: date | None = None
+    # A stored feature table that jobs read instead of the data folder's.
+    features_path: str | None = None
 
     margin_rate: float = 0.35
     annual_discount_rate: float = 0.10
 
     boosting: Boosting = Boosting()
-    # Trees of the models that a job refits every time it runs, such as the weekly cycle's.
-    refit_trees: int = 20
     search: SearchGrid = SearchGrid()
+    model_features: tuple[str, ...] = FEATURES
+    feature_sets: Mapping[str, tuple[str, ...]] = field(default_factory=FEATURE_SETS.copy)
 
+    segment_features: tuple[str, ...] = CLUSTER_FEATURES
+    segment_partition_rows: int = PARTITION_ROWS
     min_segments: int = 3
     max_segments: int = 10
     marketing_segments: int = 3
     min_cluster_size: int = 200
     core_neighbours: int = 10
 
+    strategies: Mapping[int, str] = field(default_factory=STRATEGIES.copy)
+    offers: Mapping[str, Offer] = field(default_factory=OFFERS.copy)
+    standard_offer: Offer = Offer()
     treated_fraction: float = 0.5
     target_quantile: float = 0.80
     high_value_quantile: float = 0.75
     high_value_budget: float = 0.70
 
-    shown_segments: tuple[int, ...] = (0, 2, 7)
-    shown_scores: tuple[float, float] = (0.0, 500.0)
+    selection: Selection = Selection()
+    # Further selections that the dashboard page serves, by name.
+    saved_selections: Mapping[str, Selection] = field(default_factory=dict)
     sample_size: int = 5000
 
     # Streams work off the files that have arrived and stop, unless an interval such as "1 minute" is set.
@@ -78,6 +124,10 @@ class Settings:
         for name in ("treated_fraction", "target_quantile", "high_value_quantile", "high_value_budget"):
             if not 0 <= getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie between 0 and 1")
+        lists = {"model_features": self.model_features, "segment_features": self.segment_features, **self.feature_sets}
+        for name, features in lists.items():
+            if not features or len(set(features)) < len(features):
+                raise ValueError(f"{name} must name at least one feature, and none twice")
 
     @property
     def cutoffs(self) -> list[date]:
@@ -88,12 +138,5 @@ class Settings:
     def score_date(self) -> date:
         return self.run_date or datetime.now(UTC).date()
 
-    @property
-    def refit_boosting(self) -> Boosting:
-        return replace(self.boosting, trees=self.refit_trees)
-
 
 DEFAULTS = Settings()
-
-# The defaults with a fixed run date, for jobs whose result should be the same whenever they are called.
-PINNED_RUN = Settings(run_date=date(2019, 3, 16))

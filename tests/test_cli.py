@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from patronage import Boosting, Settings, cli
+from patronage import Boosting, Offer, Selection, Settings, cli
 from patronage.jobs import all_jobs
 from tests.support import assert_rows
 
@@ -25,6 +25,7 @@ def test_a_job_runs_with_settings_from_a_file_and_the_command_line(spark, worked
         ("customer_tier_labeling --data-dir i --output-dir o --score-date 2018-02-28", {"score_date": CUTOFF}),
         ("customer_lookup --data-dir in --keys a b", {"keys": ["a", "b"]}),
         ("uplift_evaluation --data-dir in --no-charge-control", {"charge_control": False}),
+        ("clv_score_backfill --data-dir i --output-dir o --dates 2018-02-28", {"dates": [CUTOFF]}),
         ("top_scores --data-dir in --count 3", {"count": 3}),
     ],
 )
@@ -34,8 +35,10 @@ def test_options_follow_the_arguments_of_the_job(command, expected):
 
 
 def test_nested_settings_are_overridden_and_wrong_ones_refused():
-    changed = cli.override(Settings(), {"boosting": {"trees": 50}, "shown_segments": [1]})
-    assert changed == Settings(boosting=Boosting(trees=50), shown_segments=(1,))
+    changed = cli.override(Settings(), {"boosting": {"trees": 50}, "selection": {"segments": [1]}})
+    assert changed == Settings(boosting=Boosting(trees=50), selection=Selection(segments=(1,)))
+    marketing = {"strategies": {"3": "call"}, "offers": {"Top 5%": {"policy_code": "GIFT", "expected_cost": 9}}}
+    assert cli.override(Settings(), marketing) == Settings(strategies={3: "call"}, offers={"Top 5%": Offer("GIFT", 9)})
     with pytest.raises(ValueError, match="Unknown settings: margin"):
         cli.override(Settings(), {"margin": 0.4})
     with pytest.raises(ValueError, match="reference_date cannot be '2018-02-28'"):
