@@ -4,6 +4,7 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Iterable
+from json import JSONDecodeError
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,10 @@ class Stages:
 
     def run(self, stage: str, action: Callable[[], object]) -> None:
         spark, path = self.output.spark, self.output.path(f"_stages/{self.chain}/{stage}.json")
-        marker = files.read_json(spark, path) or {}
+        try:
+            marker = files.read_json(spark, path) or {}
+        except JSONDecodeError:
+            marker = {}
         if marker.get("after") == self._previous:
             logger.info("Reusing the finished stage %s", stage)
         else:

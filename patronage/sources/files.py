@@ -1,6 +1,7 @@
 """Small control files, on whichever file system Spark is configured to reach."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,24 +29,28 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, content: object) -> None:
-    """Write one JSON file, replacing any earlier one; dates become text."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    """Write one JSON file; dates become text. It takes the place of an earlier one only once it is whole."""
+    folder, _, name = path.rpartition("/")
+    file_system, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=2, default=str).encode())
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(draft), file_system.makeQualified(hadoop.Path(path)), replacing)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
-    """The content of a file from `write_json`, or None if it is absent or its write was cut short."""
+    """The content of a file from `write_json`, or None if it is absent. A damaged file is an error."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return None
     finally:
         stream.close()

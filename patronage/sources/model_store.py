@@ -2,17 +2,19 @@
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from patronage.models.boosting import ValueModel
+from patronage.settings import Boosting
 from patronage.sources import files
 
 
 class ModelStore:
-    """The ``models`` of a folder, each with a JSON file that holds its cutoff, metrics and feature order."""
+    """The ``models`` of a folder, each with a JSON file that holds its cutoff, metrics, features and settings."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -26,13 +28,23 @@ class ModelStore:
         """
         trees = f"trees-{uuid.uuid4().hex}"
         model.trees.save(f"{self.path}/{model.cutoff}/{trees}")
-        metadata = {"cutoff": model.cutoff, "features": model.features, "metrics": metrics or {}, "trees": trees}
+        metadata = {
+            "cutoff": model.cutoff,
+            "features": model.features,
+            "boosting": asdict(model.boosting),
+            "metrics": metrics or {},
+            "trees": trees,
+        }
         files.write_json(self.spark, f"{self.path}/{model.cutoff}/metadata.json", metadata)
 
     def catalog(self) -> list[dict]:
         """The metadata of the stored models, oldest cutoff first."""
         found = (files.read_json(self.spark, path) for path in files.find(self.spark, f"{self.path}/*/metadata.json"))
-        return sorted(filter(None, found), key=lambda metadata: metadata["cutoff"])
+        return sorted(found, key=lambda metadata: metadata["cutoff"])
+
+    def cutoffs(self) -> list[date]:
+        """The cutoffs that have a model, oldest first."""
+        return [date.fromisoformat(metadata["cutoff"]) for metadata in self.catalog()]
 
     def load(self, cutoff: date | None = None) -> ValueModel:
         """The model of a cutoff, by default of the newest one."""
@@ -41,4 +53,5 @@ class ModelStore:
             raise FileNotFoundError(f"{self.path} has no model for {cutoff or 'any cutoff'}")
         metadata = matching[-1]
         trees = GBTRegressionModel.load(f"{self.path}/{metadata['cutoff']}/{metadata['trees']}")
-        return ValueModel(trees, tuple(metadata["features"]), date.fromisoformat(metadata["cutoff"]))
+        growth = Boosting(**metadata.get("boosting", {"trees": trees.getNumTrees}))
+        return ValueModel(trees, tuple(metadata["features"]), date.fromisoformat(metadata["cutoff"]), growth)

@@ -13,7 +13,11 @@ from patronage.sources.tables import SNAPSHOT_TABLE, table_path
 
 
 class SnapshotStore:
-    """The ``score_snapshots`` table of a folder. Publishing a date replaces that date and no other."""
+    """The ``score_snapshots`` table of a folder. Publishing a date replaces that date and no other.
+
+    New rows are written aside and swapped in once all of them are there, so a run that fails
+    on the way leaves the earlier snapshots as they were.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -21,7 +25,10 @@ class SnapshotStore:
 
     def publish(self, scores: DataFrame, day: date) -> None:
         """Make ``scores`` the whole snapshot of a date, even if there are none."""
-        scores.select(PERSON, SCORE).write.parquet(f"{self.path}/{SCORE_DATE}={day}", mode="overwrite")
+        if scores.isEmpty():
+            scores.select(PERSON, SCORE).limit(0).write.parquet(f"{self.path}/{SCORE_DATE}={day}", mode="overwrite")
+        else:
+            self.publish_dates(scores.withColumn(SCORE_DATE, F.lit(day)))
 
     def publish_dates(self, snapshots: DataFrame) -> None:
         """Publish every date that occurs in ``snapshots``, in one pass."""

@@ -14,8 +14,10 @@ SALES_TABLES = ("order_items", "shop_orders", "shop_customers")
 SHOP_TABLES = (*SALES_TABLES, "order_payments", "order_reviews")
 LANDING_TABLE = "csv_records"
 FEATURE_TABLE = "customer_features"
+FEATURE_HISTORY = "feature_history"
 SNAPSHOT_TABLE = "score_snapshots"
 KMEANS_TABLE = "kmeans_segments"
+DENSITY_TABLE = "density_segments"
 ALLOCATION_TABLE = "allocation"
 
 

@@ -10,6 +10,7 @@ from patronage.plans import features, features_sql, ingest, ingest_sql, scores_s
 from patronage.plans.scores import score_snapshot
 from patronage.plans.stages import Stages
 from patronage.runtime import local_table
+from patronage.sources import files
 from patronage.sources.output import Output
 from patronage.sources.snapshots import SnapshotStore
 from patronage.sources.upsert_table import UpsertTable
@@ -35,6 +36,24 @@ def test_a_rerun_replaces_its_own_snapshot_only(spark, tmp_path):
     assert_rows(store.inventory(), [(MONDAY, 2, 1, 1.0, True)])
 
 
+def test_a_rerun_that_fails_while_writing_leaves_the_published_snapshot(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path)
+    store.publish(scores(spark, ("a", 1.0)), MONDAY)
+    failing = spark.range(9, numPartitions=3).selectExpr("string(id)", "if(id < 8, 2D, raise_error('broken'))")
+    with pytest.raises(Exception, match="broken"):
+        store.publish(failing.toDF("customer_unique_id", "clv_ml_pred"), MONDAY)
+    assert_rows(store.read(), [("a", MONDAY, 1.0)])
+
+
+def test_a_control_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    path = f"{tmp_path}/metadata.json"
+    for version in (1, 2):
+        files.write_json(spark, path, {"version": version})
+    with pytest.raises(TypeError):
+        files.write_json(spark, path, {MONDAY: "JSON has no such keys"})
+    assert files.read_json(spark, path) == {"version": 2}
+
+
 def test_the_newest_snapshot_of_a_data_folder_is_read_whole(spark, odd_dir):
     assert_matches_sql(score_snapshot(spark, odd_dir), odd_dir, scores_sql.NEWEST_SNAPSHOT)
 
