@@ -6,9 +6,8 @@ map side and never forms a hot partition. Because all measures can be merged aga
 roll-up serves full builds, incremental updates and streams.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,30 +15,33 @@ from patronage.columns import ACCOUNT, ORDER, PERSON, PURCHASE_TIME
 from patronage.functions.money import to_cents
 from patronage.operators.joins import stack
 from patronage.operators.transactions import gross_item_value, known_accounts, order_headers
-from patronage.runtime import materialize
 from patronage.shop import Sales
 
 CREDIT_CARD = "credit_card"
 BAD_REVIEW_SCORE = 2
 
-# How two partial values of each measure merge. Every amount of money, named ``*_cents``, adds up too.
+_SUM, _MIN, _MAX = "sum({})", "min({})", "max({})"
+# Sorted sets that are equal collapse, so even a hot key holds only a few.
+_UNION = "sort_array(array_distinct(flatten(collect_set({}))))"
+# How partial values of each measure merge. Every amount of money, named ``*_cents``, adds up too.
 _MERGE = {
-    "lines": "sum",
-    "priced_lines": "sum",
-    "orders": "sum",
-    "first_purchase": "min",
-    "last_purchase": "max",
-    "payments": "sum",
-    "credit_payments": "sum",
-    "installment_plans": "sum",
-    "installments": "sum",
-    "payment_type_bits": "bit_or",
-    "reviews": "sum",
-    "scored_reviews": "sum",
-    "review_points": "sum",
-    "bad_reviews": "sum",
-    "last_bad_review": "max",
-    "last_batch": "max",
+    "lines": _SUM,
+    "priced_lines": _SUM,
+    "orders": _SUM,
+    "buyers": _SUM,
+    "first_purchase": _MIN,
+    "last_purchase": _MAX,
+    "payments": _SUM,
+    "credit_payments": _SUM,
+    "installment_plans": _SUM,
+    "installments": _SUM,
+    "payment_types": _UNION,
+    "reviews": _SUM,
+    "scored_reviews": _SUM,
+    "review_points": _SUM,
+    "bad_reviews": _SUM,
+    "last_bad_review": _MAX,
+    "last_batch": _MAX,
 }
 
 
@@ -59,8 +61,8 @@ def item_measures(items: DataFrame) -> DataFrame:
     )
 
 
-def payment_measures(payments: DataFrame, *extra: Column | str) -> DataFrame:
-    """One row of measures per payment, with any ``extra`` columns."""
+def payment_measures(payments: DataFrame) -> DataFrame:
+    """One row of measures per payment."""
     installments = F.col("payment_installments")
     return payments.select(
         ORDER,
@@ -68,7 +70,7 @@ def payment_measures(payments: DataFrame, *extra: Column | str) -> DataFrame:
         _one_if(F.col("payment_type") == CREDIT_CARD).alias("credit_payments"),
         _one_if(installments.isNotNull()).alias("installment_plans"),
         installments.cast("double").alias("installments"),
-        *extra,
+        F.array_compact(F.array("payment_type")).alias("payment_types"),
     )
 
 
@@ -89,36 +91,15 @@ def review_measures(reviews: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def _merge_rules(measures: DataFrame) -> dict[str, str]:
-    rules = {name: "sum" if name.endswith("_cents") else _MERGE.get(name) for name in measures.columns}
-    return {name: rule for name, rule in rules.items() if rule}
-
-
 def merge(measures: DataFrame, *keys: str) -> DataFrame:
     """Merge all the measures of a frame into one row per key. Other columns are dropped."""
-    merged = [F.expr(f"{rule}({name}) AS {name}") for name, rule in _merge_rules(measures).items()]
-    return measures.groupBy(*keys).agg(*merged)
-
-
-def merge_locally(measures: DataFrame, key: str) -> DataFrame:
-    """Merge measures within each batch of rows, without a shuffle.
-
-    A stream may aggregate only once, so this is how a hot key shrinks ahead of a stream's join.
-    """
-    rules = _merge_rules(measures)
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = pa.table(batch).group_by(key, use_threads=False).aggregate(list(rules.items()))
-            yield from merged.rename_columns([key, *rules]).to_batches()
-
-    return measures.select(key, *rules).mapInArrow(combine, merge(measures, key).schema)
+    rules = {name: _SUM if name.endswith("_cents") else _MERGE.get(name) for name in measures.columns}
+    return measures.groupBy(*keys).agg(*[F.expr(f"{rule.format(name)} {name}") for name, rule in rules.items() if rule])
 
 
-def add_stored(totals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Merge into new totals what is already stored for the same keys."""
-    totals = materialize(totals)
-    return merge(stack(totals, stored.join(totals, key, "left_semi")), key)
+def add_stored(totals: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """Merge into new, already computed totals what is stored for the same keys."""
+    return merge(stack(totals, stored.join(totals, list(keys), "left_semi")), *keys)
 
 
 def per_order(measures: DataFrame, orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:

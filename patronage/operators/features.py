@@ -1,6 +1,6 @@
 """Per-person features: purchases, timing, payments and satisfaction."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +17,6 @@ from patronage.shop import Sales, Shop
 
 # What a person without reviews or payments is assumed to look like.
 GAP_FILLS = {"bad_review_rate": 0.0, "avg_installments": 0.0, "credit_share": 0.0, "payment_variety": 1}
-_TYPE_BITS = 64
-
-# Takes measures per source row and any extra grouping columns, and returns totals per person.
-type _RollUp = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def purchase_summary(totals: DataFrame, *keep: str) -> DataFrame:
@@ -62,7 +58,7 @@ def _payment_columns() -> list[Column]:
     return [
         F.try_divide("installments", "installment_plans").alias("avg_installments"),
         F.try_divide("credit_payments", "payments").alias("credit_share"),
-        F.col("payment_variety"),
+        F.when(F.col("payments") > 0, F.size("payment_types")).cast("long").alias("payment_variety"),
     ]
 
 
@@ -83,13 +79,13 @@ def purchase_timing(sales: Sales) -> DataFrame:
 
 def satisfaction(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The review features of everyone who has left a review."""
-    totals = _all_history(orders, customers)(activity.review_measures(reviews), ())
+    totals = _over_all_history(activity.review_measures(reviews), orders, customers)
     return totals.select(PERSON, *review_columns())
 
 
 def payment_habits(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The payment features of everyone who has made a payment."""
-    totals = _totals_with_variety(_all_history(orders, customers), [PERSON], payments)
+    totals = _over_all_history(activity.payment_measures(payments), orders, customers)
     return totals.select(PERSON, *_payment_columns())
 
 
@@ -118,10 +114,9 @@ def features_known_at(shop: Shop, cutoffs: Sequence[date], horizon_days: int = 0
     future = _future_cents(cutoffs, horizon_days) if horizon_days else {}
     placed = order_headers(shop.orders).where(F.col(PURCHASE_TIME) <= midnight(max(cutoffs), horizon_days))
 
-    keys = [CUTOFF, PERSON]
-    roll_up = _up_to_cutoffs(placed, shop.customers, cutoffs, future)
-    totals = _totals_with_variety(roll_up, keys, shop.payments, activity.item_measures(shop.items), answered)
-    return _buyer_features(totals, keys, F.col(CUTOFF), [_label(cutoffs)] if future else [])
+    measures = stack(activity.payment_measures(shop.payments), activity.item_measures(shop.items), answered)
+    totals = _up_to_cutoffs(measures, placed, shop.customers, cutoffs, future)
+    return _buyer_features(totals, [CUTOFF, PERSON], F.col(CUTOFF), [_label(cutoffs)] if future else [])
 
 
 def fill_review_scores(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -133,8 +128,12 @@ def fill_review_scores(features: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def _features_over_all_history(shop: Shop, as_of: date, extra: Mapping[str, Column]) -> DataFrame:
-    others = activity.item_measures(shop.items), activity.review_measures(shop.reviews)
-    totals = _totals_with_variety(_all_history(shop.orders, shop.customers, **extra), [PERSON], shop.payments, *others)
+    measures = stack(
+        activity.payment_measures(shop.payments),
+        activity.item_measures(shop.items),
+        activity.review_measures(shop.reviews),
+    )
+    totals = _over_all_history(measures, shop.orders, shop.customers, **extra)
     return fill_review_scores(_buyer_features(totals, [PERSON], as_of, list(extra)))
 
 
@@ -168,52 +167,22 @@ def _first_cutoff(instant: Column, cutoffs: Sequence[date]) -> Column:
     return F.coalesce(*[F.when(instant <= midnight(cutoff), F.lit(cutoff)) for cutoff in sorted(cutoffs)])
 
 
-def _all_history(orders: DataFrame, customers: DataFrame, **order_measures: Column) -> _RollUp:
-    def roll_up(measures: DataFrame, by: Sequence[str]) -> DataFrame:
-        order_totals = activity.per_order(measures, orders, by).withColumns(order_measures)
-        return activity.per_person(order_totals, customers, by)
-
-    return roll_up
+def _over_all_history(measures: DataFrame, orders: DataFrame, customers: DataFrame, **per_order: Column) -> DataFrame:
+    return activity.per_person(activity.per_order(measures, orders).withColumns(per_order), customers)
 
 
 def _up_to_cutoffs(
-    orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], future: Mapping[str, Column]
-) -> _RollUp:
+    measures: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], future: Mapping[str, Column]
+) -> DataFrame:
     """Roll measures up under the first cutoff that knows them, and copy them to the cutoffs last.
 
     A cutoff sees only the measures known by then, and the ``future`` ones.
     """
     order_known_from = _first_cutoff(F.col(PURCHASE_TIME), cutoffs)
     known_from = F.when(order_known_from.isNotNull(), F.greatest("known_from", order_known_from))
+    by = ["known_from"]
+    order_totals = activity.per_order(measures, orders, by).withColumns({"known_from": known_from, **future})
+    increments = activity.per_person(order_totals, customers, by)
     is_known = F.col("known_from") <= F.col(CUTOFF)
-
-    def roll_up(measures: DataFrame, by: Sequence[str]) -> DataFrame:
-        keys = ["known_from", *by]
-        order_totals = activity.per_order(measures, orders, keys).withColumns({"known_from": known_from, **future})
-        increments = activity.per_person(order_totals, customers, keys)
-        past = {name: F.when(is_known, F.col(name)) for name in increments.drop(PERSON, *keys, *future).columns}
-        return activity.merge(_per_cutoff(increments, cutoffs).withColumns(past), CUTOFF, PERSON, *by)
-
-    return roll_up
-
-
-def _totals_with_variety(roll_up: _RollUp, keys: Sequence[str], payments: DataFrame, *others: DataFrame) -> DataFrame:
-    """Roll up payments with other measures, and count each person's distinct payment types exactly.
-
-    The 64 most common types travel as bits of one integer. Any further types are counted in a
-    second roll-up that groups by type.
-    """
-    kind = F.col("payment_type")
-    usage = payments.where(kind.isNotNull()).groupBy(kind).count().orderBy(F.desc("count"), kind)
-    kinds = [row.payment_type for row in usage.take(_TYPE_BITS + 1)]
-    common = kinds[:_TYPE_BITS]
-    position = F.array_position(F.lit(common).cast("array<string>"), kind).cast("int")
-    bit = F.when(position > 0, F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)).otherwise(0)
-    measures = stack(activity.payment_measures(payments, kind, bit.alias("payment_type_bits")), *others)
-    totals = roll_up(measures, ())
-    variety = F.bit_count("payment_type_bits").cast("long")
-    if kinds != common:
-        rare = roll_up(measures.where(~kind.isin(common)), ["payment_type"])
-        totals = totals.join(rare.groupBy(*keys).agg(F.count("payments").alias("rare_types")), list(keys), "left")
-        variety += F.coalesce("rare_types", F.lit(0))
-    return totals.withColumn("payment_variety", variety)
+    past = {name: F.when(is_known, F.col(name)) for name in increments.drop(PERSON, *by, *future).columns}
+    return activity.merge(_per_cutoff(increments, cutoffs).withColumns(past), CUTOFF, PERSON)

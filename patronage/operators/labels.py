@@ -28,8 +28,8 @@ def _sold_within(sales: Sales, cutoffs: Sequence[date], start_days: int, end_day
 
 def _per_window(rows: DataFrame, cutoffs: Sequence[date], start_days: int, end_days: int) -> DataFrame:
     """Repeat each row for every cutoff whose window holds its purchase time."""
-    repeated = rows.withColumn(CUTOFF, F.explode(date_array(cutoffs)))
-    return repeated.where(in_window(PURCHASE_TIME, F.col(CUTOFF), start_days, end_days))
+    holding = F.filter(date_array(cutoffs), lambda cutoff: in_window(PURCHASE_TIME, cutoff, start_days, end_days))
+    return rows.withColumn(CUTOFF, F.explode(holding))
 
 
 def window_totals(sales: Sales, cutoffs: Sequence[date], start_days: int, end_days: int) -> DataFrame:

@@ -1,9 +1,12 @@
 """Order-level tables: line items, payment totals, the account map and order corrections."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import ACCOUNT, ORDER, PERSON, PURCHASE_TIME
+from patronage.functions.dates import utc_date
 from patronage.functions.money import from_cents, to_cents
 from patronage.operators.joins import lookup_join
 from patronage.operators.validation import MissingColumnsError, check_tables
@@ -53,9 +56,9 @@ def account_map(customers: DataFrame) -> DataFrame:
     return lookup_join(pairs, owned, [PERSON], "left").select(ACCOUNT, PERSON, "person_accounts")
 
 
-def order_owners(orders: DataFrame, owned_accounts: DataFrame) -> DataFrame:
-    """Each order's purchase time and what is known of its account; a busy account is spread over many tasks."""
-    return lookup_join(order_headers(orders), owned_accounts, [ACCOUNT]).drop(ACCOUNT)
+def last_purchase_date(orders: DataFrame) -> date | None:
+    """The day of the latest order, or None if no order has a time."""
+    return order_headers(orders).agg(utc_date(F.max(PURCHASE_TIME))).first()[0]
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

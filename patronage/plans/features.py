@@ -12,7 +12,7 @@ from patronage.operators.ordering import preview
 from patronage.operators.quality import table_shape
 from patronage.plans.ingest import read_source, store_source
 from patronage.plans.stages import Stages
-from patronage.runtime import concurrently
+from patronage.runtime import concurrently, materialize
 from patronage.settings import DEFAULTS, Settings
 from patronage.shop import Sales
 from patronage.sources.output import Output
@@ -33,10 +33,15 @@ from patronage.sources.upsert_table import UpsertTable
 _VERSIONED_SOURCES = {"shop_orders": ORDER, "shop_customers": ACCOUNT}
 
 
+def stored_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The feature table at the settings' ``features_path``, or else the one stored in the data folder."""
+    return spark.read.parquet(settings.features_path or table_path(data_dir, FEATURE_TABLE))
+
+
 def feature_table(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """A data folder's features: built from its transactions or, if it has none, as stored there."""
-    if not has_table(spark, data_dir, "order_items") and has_table(spark, data_dir, FEATURE_TABLE):
-        return read_table(spark, data_dir, FEATURE_TABLE)
+    """The `stored_features` as they are. Only where there are none are features built from the transactions."""
+    if settings.features_path or has_table(spark, data_dir, FEATURE_TABLE):
+        return stored_features(spark, data_dir, settings)
     return features.customer_features(read_shop(spark, data_dir), settings.reference_date)
 
 
@@ -145,7 +150,7 @@ def merge_purchases(new_sales: Sales, batch: int, output_dir: str) -> DataFrame:
     applied = table.batches()
     if batch not in applied:
         totals = activity.purchase_totals(new_sales).withColumn("last_batch", F.lit(batch))
-        table.upsert(activity.add_stored(totals, table.read(), PERSON) if applied else totals, batch)
+        table.upsert(activity.add_stored(materialize(totals), table.read(), PERSON) if applied else totals, batch)
     return features.purchase_summary(table.read(), "last_batch")
 
 

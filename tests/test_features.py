@@ -71,7 +71,7 @@ def test_numeric_keys_and_decimal_money_give_the_same_totals(spark, worked_dir):
     assert_matches_sql(found, worked_dir, features_sql.CUSTOMER_WIDE)
 
 
-def test_payment_variety_is_exact_with_more_types_than_bits(spark, tmp_path):
+def test_payment_variety_is_exact_with_very_many_types(spark, tmp_path):
     tables = shops.worked_example()
     tables["order_payments"] += [(f"o{1 + part % 3}", part, f"kind {part % 100}") for part in range(9, 259)]
     data_dir = shops.write_shop(tmp_path, tables)
