@@ -1,6 +1,7 @@
 """Ways to combine tables that stay safe when one side is small or one key is hot."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from patronage.runtime import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_HASHES = 5_000_000
 HOT_KEY_ROWS = 250_000
+# Any further key holds less than one row in this many, and is left to adaptive execution.
 MAX_HOT_KEYS = 1_000
 # A hot key shows up about this often in the sample that looks for it.
 _HOT_KEY_SIGHTINGS = 50
@@ -60,6 +63,29 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class BatchJoins:
+    """Joins between a batch of at most ``rows`` rows and stored tables that may be far larger."""
+
+    rows: int
+
+    def narrow(self, stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop, as it is scanned, nearly all of a table that cannot match the batch, so that it is not shuffled.
+
+        Only the hashes of the batch's keys are broadcast. For a batch too large for that, the table stays whole.
+        """
+        if self.rows > MAX_BROADCAST_HASHES:
+            return stored
+        key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+        return stored.join(F.broadcast(batch.select(key_hash.alias("_key"))), key_hash == F.col("_key"), "left_semi")
+
+    def attach(self, batch: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A left `lookup_join` that does not look for hot keys in a batch too small to have one."""
+        if self.rows < HOT_KEY_ROWS:
+            return batch.join(lookup, list(keys), "left")
+        return lookup_join(batch, lookup, keys, "left")
+
+
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], hot_rows: int) -> list[int]:
     fraction = min(1.0, _HOT_KEY_SIGHTINGS / hot_rows)
     sightings = facts.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()

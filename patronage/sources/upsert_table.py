@@ -1,6 +1,6 @@
 """Upserts into plain Parquet, at a cost that follows the change and not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,6 +41,11 @@ class UpsertTable:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return self._combine(live)
 
+    def read_where(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of some keys. ``choose`` must select by key, and sees the rows before any shuffle."""
+        versions = self.spark.read.parquet(*[commit.path for commit in self._live_commits()])
+        return self._newest(choose(versions)).drop("_commit")
+
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace rows, one per key, and record the batch in the same commit."""
         live = self._live_commits()
@@ -71,8 +76,11 @@ class UpsertTable:
         if len(live) == 1:
             return full.drop("_commit")
         changes = self.spark.read.schema(full.schema).parquet(*[commit.path for commit in live[1:]])
+        return self._overlay(full, self._newest(changes)).drop("_commit")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-        return self._overlay(full, changes.withColumn("_age", age).where("_age = 1").drop("_age")).drop("_commit")
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         return table.join(changes, self.keys, "left_anti").unionByName(changes).select(*table.columns)

@@ -1,44 +1,94 @@
 """Per-customer and per-campaign tables that follow streams of items, reviews and scores.
 
-Orders, accounts and campaign members are stored tables, read from ``data_dir`` when a job starts.
-A row whose order they do not hold by then does not count.
+Orders, accounts and campaign members are stored tables in ``data_dir``, read anew for every batch.
+A row whose order or account they do not hold yet waits, and counts in full once they do.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import ARM, ORDER, PERSON, PURCHASE_TIME, SCORE, SCORE_DATE
+from patronage.columns import ACCOUNT, ARM, ORDER, PERSON, PURCHASE_TIME, SCORE, SCORE_DATE
 from patronage.functions.dates import elapsed_days, in_window, midnight
 from patronage.functions.money import from_cents
 from patronage.jobs import job
 from patronage.operators import activity
 from patronage.operators.features import review_columns, rfm_columns
-from patronage.operators.joins import lookup_join, stack
-from patronage.operators.transactions import known_accounts, order_owners
-from patronage.runtime import materialize_table
+from patronage.operators.joins import BatchJoins, stack
+from patronage.operators.transactions import known_accounts, order_headers
+from patronage.runtime import materialize, run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.schemas import SNAPSHOT_COLUMNS, SOURCE_COLUMNS
 from patronage.sources.tables import read_campaign, read_tables
-from patronage.streaming.runner import keep_table, parquet_stream
+from patronage.sources.upsert_table import UpsertTable
+from patronage.streaming.runner import BatchTable, keep_table, parquet_stream, run_batches, with_start_signal
 
 DAYS_PER_WEEK = 7
 
 
-def _owners(spark: SparkSession, data_dir: str, people: DataFrame | None = None) -> DataFrame:
-    """The person and purchase time of every order, or of the orders of ``people`` along with their columns."""
-    orders, customers = read_tables(spark, data_dir, "shop_orders", "shop_customers")
-    accounts = known_accounts(customers)
-    return order_owners(orders, accounts if people is None else lookup_join(accounts, people, [PERSON]))
+@dataclass(frozen=True)
+class _Totals:
+    """A stored table of merged measures per key, and the columns derived from them.
+
+    ``prepare`` gets measures with their order's person and purchase time. If ``distinct`` is given, its first
+    name becomes a measure that counts the distinct values of its second per key, across all batches.
+    """
+
+    name: str
+    keys: Sequence[str]
+    derived: Sequence[Column]
+    prepare: Callable[[DataFrame, BatchJoins], DataFrame] = lambda rows, _: rows
+    distinct: tuple[str, str] | None = None
+
+    def follow(self, measures: DataFrame, data_dir: str, output_dir: str, settings: Settings) -> DataFrame:
+        """Add a stream of measures per order to the table, and return the table."""
+        spark, state = measures.sparkSession, f"{output_dir}/{self.name}_state"
+        table = UpsertTable(spark, f"{output_dir}/{self.name}", self.keys)
+        waiting = BatchTable(spark, f"{state}/waiting", activity.merge(measures, ORDER).schema)
+
+        def add(arrivals: DataFrame, batch: int) -> None:
+            # The upsert comes last and commits the batch; what precedes it is simply redone after a stop.
+            if batch in table.batches():
+                return
+            due = materialize(activity.merge(stack(waiting.read(batch - 1), arrivals.dropna(subset=ORDER)), ORDER))
+            joins = BatchJoins(due.count())
+            owned = _with_owners(due, joins, data_dir)
+            _, totals = run_together(
+                spark,
+                lambda: waiting.write(owned.where(F.col(PERSON).isNull()), batch),
+                lambda: self._merge(self.prepare(owned.dropna(subset=PERSON), joins), joins, state, batch),
+            )
+            if table.batches():
+                stored = table.read_where(lambda rows: joins.narrow(rows, totals, self.keys))
+                totals = activity.add_stored(totals, stored, *self.keys)
+            table.upsert(totals.select("*", *self.derived), batch)
+
+        run_batches(with_start_signal(measures, f"{state}/starts", settings), add, output_dir, self.name, settings)
+        return table.read()
+
+    def _merge(self, rows: DataFrame, joins: BatchJoins, state: str, batch: int) -> DataFrame:
+        if self.distinct:
+            measure, counted = self.distinct
+            sightings = rows.select(*self.keys, counted)
+            seen = BatchTable(rows.sparkSession, f"{state}/seen", sightings.schema)
+            earlier = joins.narrow(seen.read_before(batch), sightings, sightings.columns)
+            seen.write(sightings.distinct().join(earlier, sightings.columns, "left_anti"), batch)
+            rows = stack(rows, seen.read(batch).withColumn(measure, F.lit(1)))
+        return materialize(activity.merge(rows, *self.keys))
+
+
+def _with_owners(due: DataFrame, joins: BatchJoins, data_dir: str) -> DataFrame:
+    """Add each order's purchase time and person, which is null where the stored tables cannot tell yet."""
+    orders, customers = read_tables(due.sparkSession, data_dir, "shop_orders", "shop_customers")
+    placed = materialize(due.join(joins.narrow(order_headers(orders), due, [ORDER]), ORDER, "left"))
+    return materialize(joins.attach(placed, known_accounts(joins.narrow(customers, placed, [ACCOUNT])), [ACCOUNT]))
 
 
 def _item_stream(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
     items = parquet_stream(spark, source_dir, SOURCE_COLUMNS["order_items"], settings)
-    return activity.merge_locally(activity.item_measures(items).select(ORDER, "lines", "gross_cents"), ORDER)
-
-
-def _with_first_sightings(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
-    """Add one row with ``count`` = 1 when a key first appears; its sum is an exact distinct count across batches."""
-    return stack(rows, rows.select(*keys).dropDuplicates().withColumn(count, F.lit(1)))
+    return activity.item_measures(items).select(ORDER, "lines", "gross_cents")
 
 
 @job
@@ -46,11 +96,13 @@ def keep_customer_rfm(
     spark: SparkSession, source_dir: str, data_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each person's recency, frequency and spend current as sold items arrive."""
-    sold = _with_first_sightings(_item_stream(spark, source_dir, settings), [ORDER], "orders")
-    owners = materialize_table(_owners(spark, data_dir).withColumnRenamed(PURCHASE_TIME, "last_purchase"))
-    totals = activity.merge(sold.join(owners, ORDER), PERSON)
-    changes = totals.select(PERSON, "last_purchase", *rfm_columns(settings.reference_date))
-    return keep_table(changes, [PERSON], output_dir, "customer_rfm", settings)
+
+    def as_purchases(sold: DataFrame, _: BatchJoins) -> DataFrame:
+        return sold.withColumnRenamed(PURCHASE_TIME, "last_purchase")
+
+    totals = _Totals("customer_rfm", [PERSON], rfm_columns(settings.reference_date), as_purchases, ("orders", ORDER))
+    table = totals.follow(_item_stream(spark, source_dir, settings), data_dir, output_dir, settings)
+    return table.select(PERSON, "last_purchase", "recency", "frequency", "monetary")
 
 
 @job
@@ -60,11 +112,9 @@ def keep_review_features(
     """Keep each person's satisfaction current as reviews arrive, so that service recovery can start early."""
     reviews = parquet_stream(spark, source_dir, SOURCE_COLUMNS["order_reviews"], settings)
     complained_at = F.when(activity.is_bad_review(), F.col("review_answer_timestamp")).alias("last_bad_review")
-    owners = materialize_table(_owners(spark, data_dir).select(ORDER, PERSON))
-    reviewed = activity.merge_locally(activity.review_measures(reviews, complained_at), ORDER)
-    totals = activity.merge(reviewed.join(owners, ORDER), PERSON)
-    changes = totals.select(PERSON, "reviews", *review_columns(), "last_bad_review")
-    return keep_table(changes, [PERSON], output_dir, "review_features", settings)
+    totals = _Totals("review_features", [PERSON], review_columns())
+    table = totals.follow(activity.review_measures(reviews, complained_at), data_dir, output_dir, settings)
+    return table.select(PERSON, "reviews", "avg_review_score", "bad_review_rate", "last_bad_review")
 
 
 @job
@@ -84,17 +134,14 @@ def monitor_campaign(
     """Keep the weekly lines, buyers and spend of each arm current, for a campaign that began at the reference date."""
     start = settings.reference_date
     day = elapsed_days(midnight(start), PURCHASE_TIME).cast("int")
-    campaign_orders = (
-        _owners(spark, data_dir, read_campaign(spark, data_dir))
-        .where(in_window(PURCHASE_TIME, start, 0, settings.horizon_days))
-        .select(ORDER, PERSON, ARM, F.date_add(F.lit(start), day - day % DAYS_PER_WEEK).alias("week_start"))
-    )
-    lines = _item_stream(spark, source_dir, settings).join(materialize_table(campaign_orders), ORDER)
-    keys = ["week_start", ARM]
-    weeks = _with_first_sightings(lines, [*keys, PERSON], "buyers").groupBy(*keys)
-    changes = weeks.agg(
-        F.sum("lines").alias("line_count"),
-        F.sum("buyers").alias("buyers"),
-        from_cents(F.sum("gross_cents")).alias("gross"),
-    )
-    return keep_table(changes, keys, output_dir, "campaign_weeks", settings)
+
+    def in_campaign(sold: DataFrame, joins: BatchJoins) -> DataFrame:
+        sold = sold.where(in_window(PURCHASE_TIME, start, 0, settings.horizon_days))
+        members = joins.narrow(read_campaign(spark, data_dir).select(PERSON, ARM), sold, [PERSON])
+        enrolled = joins.attach(sold, members, [PERSON]).dropna(subset=ARM)
+        return materialize(enrolled.withColumn("week_start", F.date_add(F.lit(start), day - day % DAYS_PER_WEEK)))
+
+    keys, figures = ["week_start", ARM], [F.col("lines").alias("line_count"), from_cents("gross_cents").alias("gross")]
+    totals = _Totals("campaign_weeks", keys, figures, in_campaign, ("buyers", PERSON))
+    table = totals.follow(_item_stream(spark, source_dir, settings), data_dir, output_dir, settings)
+    return table.select(*keys, "line_count", "buyers", "gross")

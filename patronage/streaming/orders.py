@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from patronage.columns import ACCOUNT, ORDER
 from patronage.jobs import job
-from patronage.operators.joins import lookup_join, stack
+from patronage.operators.joins import BatchJoins, stack
 from patronage.operators.transactions import gross_item_value, order_headers
 from patronage.runtime import materialize, run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources import csv_files
-from patronage.sources.delivery import parse_source
 from patronage.sources.schemas import SOURCE_COLUMNS, ddl
 from patronage.sources.tables import table_path
 from patronage.streaming.runner import BatchTable, file_reader, parquet_stream, run_batches
@@ -34,8 +33,9 @@ def ingest_order_files(
     quarantine = BatchTable(spark, table_path(f"{output_dir}/quarantine", source), _QUARANTINE)
 
     def load(lines: DataFrame, batch: int) -> None:
-        rows, set_aside, _ = parse_source(csv_files.assemble_records(lines, source), source)
-        run_together(spark, lambda: orders.write(rows, batch), lambda: quarantine.write(set_aside, batch))
+        with csv_files.parse_files(lines, source).parsed_once() as parsed:
+            orders.write(parsed.rows, batch)
+            quarantine.write(parsed.quarantine, batch)
 
     run_batches(csv_files.read_lines(file_reader(spark, settings), source_dir), load, output_dir, source, settings)
     return orders.read()
@@ -48,7 +48,8 @@ def join_line_items(
     """Append each item to the line-item table as soon as both it and its order have arrived.
 
     Either may come arbitrarily late, so a stream-to-stream join would hold every item for ever.
-    This job keeps only the orders' headers and the items that still wait for theirs, as tables.
+    This job keeps only the orders' headers and the items that came before theirs, in tables
+    that are only appended to. A batch looks its own keys up in them and shuffles nothing else.
     """
     items = parquet_stream(spark, items_dir, SOURCE_COLUMNS["order_items"], settings)
     items = items.select(ORDER, "order_item_id", gross_item_value(items).alias("gross_item_value"))
@@ -59,8 +60,13 @@ def join_line_items(
 
     def match(arrivals: DataFrame, batch: int) -> None:
         known.write(arrivals.where("is_order"), batch)
-        open_items = arrivals.where("is_order IS NULL").select(*items.columns).unionByName(waiting.read(batch - 1))
-        tried = materialize(lookup_join(open_items, known.read().withColumn("found", F.lit(True)), [ORDER], "left"))
+        new_orders = known.read(batch)
+        early = BatchJoins(new_orders.count()).narrow(waiting.read_before(batch), new_orders, [ORDER])
+        new_items = arrivals.where("is_order IS NULL").select(*items.columns)
+        due = materialize(stack(early.join(new_orders, ORDER, "left_semi"), new_items))
+        joins = BatchJoins(due.count())
+        headers = joins.narrow(known.read(), due, [ORDER]).withColumn("found", F.lit(True))
+        tried = materialize(joins.attach(due, headers, [ORDER]))
         joined, unmatched = tried.dropna(subset=ACCOUNT), tried.where("found IS NULL")
         run_together(spark, lambda: lines.write(joined, batch), lambda: waiting.write(unmatched, batch))
 

@@ -1,9 +1,11 @@
 """Reading folders as streams and running them into stored tables."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -18,10 +20,13 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark silently skips a file that is a week older than the newest, as a moved or restored one may be.
+_ANY_AGE = "3650000d"
 
 
 def file_reader(spark: SparkSession, settings: Settings) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", settings.files_per_batch)
+    """A reader that takes every new file, however old its modification time."""
+    return spark.readStream.options(maxFilesPerTrigger=settings.files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def parquet_stream(spark: SparkSession, folder: str, columns: Mapping[str, str], settings: Settings) -> DataFrame:
@@ -29,6 +34,12 @@ def parquet_stream(spark: SparkSession, folder: str, columns: Mapping[str, str],
     return file_reader(spark, settings).schema(ddl(columns)).parquet(folder)
 
 
+def with_start_signal(stream: DataFrame, folder: str, settings: Settings) -> DataFrame:
+    """The stream with one row of nulls for this start, so that a batch runs even if no file has arrived."""
+    files.write_json(stream.sparkSession, f"{folder}/{uuid.uuid4().hex}.json", {})
+    return stream.union(file_reader(stream.sparkSession, settings).schema(stream.schema).json(folder))
+
+
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, name: str, settings: Settings
 ) -> None:
@@ -58,10 +69,10 @@ def keep_table(changes: DataFrame, keys: Sequence[str], output_dir: str, name: s
 class BatchTable:
     """A Parquet table with one partition per stream batch. A repeated batch replaces its own partition."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def write(self, rows: DataFrame, batch: int) -> None:
         rows.select(*self.schema.names).write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
@@ -71,6 +82,11 @@ class BatchTable:
         path = self.path if batch is None else f"{self.path}/batch={batch}"
         return self.spark.read.schema(self.schema).parquet(*files.find(self.spark, path)).drop("batch")
 
+    def read_before(self, batch: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        numbered = self.spark.read.schema(StructType([*self.schema]).add("batch", "long"))
+        return numbered.parquet(*files.find(self.spark, self.path)).where(F.col("batch") < batch).drop("batch")
+
 
 @contextmanager
 def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage import runtime
-from patronage.operators import activity, joins, quantiles
+from patronage.operators import joins, quantiles
 from patronage.operators.ordering import running_totals
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -85,11 +85,11 @@ def test_exact_copies_of_a_row_are_spread_too(scattered):
     assert sum(sizes) == 32_000 and max(sizes) < 0.4 * sum(sizes)
 
 
-def test_a_bulk_order_shrinks_before_any_shuffle(spark):
-    lines = spark.range(50_000).selectExpr("least(id, 9) AS order_id", "1 AS lines", "nullif(id, 0D) AS gross_cents")
-    shrunk = activity.merge_locally(lines, "order_id")
-    assert shrunk.count() < 100 and "Exchange" not in plan_of(shrunk)
-    assert_rows(activity.merge(shrunk, "order_id"), rows_of(activity.merge(lines, "order_id")))
+@pytest.mark.parametrize(("batch_rows", "left"), [(3, 3), (joins.MAX_BROADCAST_HASHES + 1, 1000)])
+def test_a_stored_table_is_narrowed_to_a_small_batch_without_a_shuffle(scattered, batch_rows, left):
+    batch = scattered.range(3).selectExpr("int(id) AS id")
+    narrowed = joins.BatchJoins(batch_rows).narrow(scattered.range(1000), batch, ["id"])
+    assert narrowed.count() == left and "hashpartitioning" not in plan_of(narrowed)
 
 
 def test_only_a_side_of_checked_size_is_broadcast(scattered):

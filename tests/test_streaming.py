@@ -1,5 +1,7 @@
-"""Each stream must reach the batch result although its rows arrive shuffled and it is killed on the way."""
+"""Each stream must reach the batch result although rows arrive shuffled or very late and it is killed on the way."""
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -14,37 +16,51 @@ from patronage.sources.upsert_table import UpsertTable
 from patronage.streaming import customers, customers_sql, orders, orders_sql, runner
 from patronage.streaming.runner import BatchTable
 from tests import shops
-from tests.support import Stop, assert_matches_sql, run_sql
+from tests.support import Stop, assert_matches_sql, assert_rows, run_sql
 
 FILE_BY_FILE = Settings(files_per_batch=1, state_partitions=2)
+A_YEAR = 365 * 86_400
 
 
-def deal_into_files(data_dir: str, name: str, folder: Path) -> str:
+def deal_into_files(data_dir: str, name: str, folder: Path) -> Path:
     table = pq.read_table(f"{data_dir}/{name}.parquet")
     (folder / name).mkdir()
     for number, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(len(table)), 3)):
         pq.write_table(table.take(rows), folder / name / f"{number}.parquet")
-    return str(folder / name)
+    return folder / name
+
+
+def deliver(folder: Path, table: str, *rows: tuple) -> str:
+    folder.mkdir(exist_ok=True)
+    pq.write_table(shops.arrow_table(table, rows), folder / f"{len(os.listdir(folder))}.parquet")
+    return str(folder)
 
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path, monkeypatch):
-    """Kills a stream when its second batch is written but not yet recorded as done, then starts it again."""
+    """Kills a stream when its second batch is written but not yet recorded as done, then starts it again.
+
+    One file of each source arrives only in between, with a modification time of a year ago.
+    """
 
     def stopping_after(write):
         def write_and_stop(table, rows, batch):
             write(table, rows, batch)
-            if batch == 1 and "line_items_state" not in table.path:
+            if batch == 1 and "_state/" not in table.path:
                 raise Stop
 
         return write_and_stop
 
     def run(job, *folders):
+        late = [max(folder.iterdir()) for folder in folders if isinstance(folder, Path)]
+        held_back = {file: file.rename(file.with_name(f".{file.name}")) for file in late}
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
             patch.setattr(UpsertTable, "upsert", stopping_after(UpsertTable.upsert))
             patch.setattr(BatchTable, "write", stopping_after(BatchTable.write))
-            job(spark, *folders, tmp_path / "out", FILE_BY_FILE)
-        return job(spark, *folders, tmp_path / "out", FILE_BY_FILE)
+            job(spark, *map(str, folders), tmp_path / "out", FILE_BY_FILE)
+        for file, hidden in held_back.items():
+            os.utime(hidden.rename(file), (time.time() - A_YEAR,) * 2)
+        return job(spark, *map(str, folders), tmp_path / "out", FILE_BY_FILE)
 
     return run
 
@@ -77,13 +93,46 @@ def test_items_meet_their_orders_whichever_comes_first(odd_dir, tmp_path, run_wi
 
 
 def test_each_order_file_is_loaded_once(spark, small_dir, tmp_path, run_with_a_crash):
-    found = run_with_a_crash(orders.ingest_order_files, shops.write_delivery(small_dir, tmp_path)["shop_orders"])
+    found = run_with_a_crash(orders.ingest_order_files, Path(shops.write_delivery(small_dir, tmp_path)["shop_orders"]))
     assert_matches_sql(found, small_dir, ingest_sql.LOADED_ORDERS)
     delivered = run_sql(small_dir, "FROM csv_records WHERE source_name = 'shop_orders' AND record_no > 0")
     set_aside = spark.read.parquet(f"{tmp_path}/out/quarantine/shop_orders.parquet")
     assert found.count() + set_aside.count() == len(delivered)
 
 
+def test_items_count_in_full_once_their_order_and_account_are_stored(spark, tmp_path):
+    def run(**tables):
+        data_dir = shops.write_shop(tmp_path / "shop", tables)
+        return customers.keep_customer_rfm(spark, f"{tmp_path}/in", data_dir, tmp_path / "out").drop("last_purchase")
+
+    placed = [(order, account, "delivered", shops.at("2018-08-30")) for order, account in (("o1", "c1"), ("o2", "c2"))]
+    deliver(tmp_path / "in", "order_items", shops.item("o1", 100, 0), shops.item("o2", 7, 0))
+    assert run(shop_customers=[("c1", "U1")]).isEmpty()
+    deliver(tmp_path / "in", "order_items", shops.item("o1", 5, 0))
+    assert_rows(run(shop_orders=placed, shop_customers=[("c1", "U1")]), [("U1", 1, 1, 105.0)])
+    assert_rows(run(shop_orders=placed, shop_customers=[("c1", "U1"), ("c2", "U1")]), [("U1", 1, 2, 112.0)])
+
+
+def test_a_small_batch_does_not_shuffle_the_order_history(scattered, large_dir, tmp_path):
+    def shuffle_files():
+        folders = scattered._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    history = pq.read_table(f"{large_dir}/shop_orders.parquet")
+    orders_dir, items_dir = deliver(tmp_path / "orders", "shop_orders"), deliver(tmp_path / "items", "order_items")
+    pq.write_table(history, f"{orders_dir}/history.parquet")
+    orders.join_line_items(scattered, items_dir, orders_dir, tmp_path / "out")
+    owned = run_sql(large_dir, "FROM shop_orders JOIN shop_customers USING (customer_id) ORDER BY customer_unique_id")
+    deliver(tmp_path / "items", "order_items", shops.item(owned["order_id"][0].as_py(), 5, 0))
+
+    before = shuffle_files()
+    lines = orders.join_line_items(scattered, items_dir, orders_dir, tmp_path / "out")
+    people = customers.keep_customer_rfm(scattered, items_dir, large_dir, tmp_path / "out")
+    shuffled = sum(os.path.getsize(file) for file in shuffle_files() - before if file.exists())
+    assert lines.count() == people.count() == 1
+    assert shuffled < history["order_id"].nbytes / 100
+
+
 def test_a_stream_without_files_has_an_empty_table(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert customers.keep_latest_scores(spark, f"{tmp_path}/in", tmp_path / "out").isEmpty()
