@@ -1,6 +1,9 @@
 """Loading delivered CSV data and checking what was loaded."""
 
+import hashlib
 from collections.abc import Mapping
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +13,10 @@ from patronage.jobs import job
 from patronage.operators import quality
 from patronage.operators.joins import stack
 from patronage.operators.transactions import changed_rows, latest_versions
-from patronage.runtime import concurrently, run_together
+from patronage.runtime import concurrently, local_table, run_together
 from patronage.sources import csv_files
 from patronage.sources.delivery import ParsedSource, check_file_columns, parse_source
+from patronage.sources.inference import InferredTable, infer_tables
 from patronage.sources.output import Output
 from patronage.sources.schemas import SOURCE_COLUMNS
 from patronage.sources.tables import LANDING_TABLE, read_shop, read_table
@@ -20,27 +24,30 @@ from patronage.sources.upsert_table import UpsertTable
 
 # The sources whose times the later stages depend on.
 _TIMED_SOURCES = ("shop_orders", "order_reviews")
+_COLUMN_REPORT = """source_name string, header string, column_no int, column_name string, column_type string,
+    loaded_rows bigint, quarantined_rows bigint, null_values bigint, total double"""
+
+
+def _time_columns(source: str) -> list[str]:
+    declared = SOURCE_COLUMNS[source] if source in _TIMED_SOURCES else {}
+    return [name for name, kind in declared.items() if kind == "timestamp"]
 
 
 def read_source(
     spark: SparkSession, source: str, data_dir: str | None = None, paths: Mapping[str, str] | None = None
 ) -> ParsedSource:
     """Parse a source from its CSV files if ``paths`` are given, else from the landing table in ``data_dir``."""
-    if source not in SOURCE_COLUMNS:
-        raise ValueError(f"Unknown source {source!r}; the sources are {', '.join(SOURCE_COLUMNS)}")
     if paths is None:
         return parse_source(read_table(spark, data_dir, LANDING_TABLE), source)
-    return parse_source(csv_files.assemble_records(csv_files.read_lines(spark.read, paths[source]), source), source)
+    return csv_files.parse_files(csv_files.read_lines(spark.read, paths[source]), source)
 
 
 def store_source(output: Output, source: str, parsed: ParsedSource) -> ParsedSource:
     """Write a source's table and its quarantined records, and return them as stored."""
-    rows, quarantine = run_together(
-        output.spark,
-        lambda: output.write_table(source, parsed.rows.drop("record_id")),
-        lambda: output.subfolder("quarantine").write_table(source, parsed.quarantine),
-    )
-    return ParsedSource(rows, quarantine, parsed.files)
+    with parsed.parsed_once():
+        rows = output.write_table(source, parsed.rows.drop("record_id"))
+        quarantine = output.subfolder("quarantine").write_table(source, parsed.quarantine)
+    return parsed._replace(rows=rows, quarantine=quarantine)
 
 
 @job
@@ -61,8 +68,7 @@ def ingest_csv_files(spark: SparkSession, paths: Mapping[str, str], output_dir:
 
 def _load_counts(source: str, stored: ParsedSource) -> DataFrame:
     """What each file, loaded row and quarantined record adds to its source's report."""
-    times = [name for name, kind in stored.rows.dtypes if kind == "timestamp" and source in _TIMED_SOURCES]
-    null_times = " + ".join(f"int({name} IS NULL)" for name in times) or "0"
+    null_times = " + ".join(f"int({name} IS NULL)" for name in _time_columns(source)) or "0"
     return stack(
         stored.files.selectExpr("1 AS files", "int(NOT accepted) AS refused_files"),
         stored.rows.selectExpr("1 AS loaded_rows", "0 AS quarantined_rows", f"{null_times} AS null_timestamps"),
@@ -77,9 +83,35 @@ def load_csv_files(spark: SparkSession, source: str, path: str, output_dir: str
 
 
 @job
-def convert_csv_files(spark: SparkSession, name: str, path: str, output_dir: str | None = None) -> DataFrame:
-    """Store CSV files that have no declared layout as a table, with inferred types and without checks."""
-    return Output(spark, output_dir).write_table(name, csv_files.read_inferred(spark, path))
+def inferred_csv_ingest(spark: SparkSession, paths: Mapping[str, str], output_dir: str | None = None) -> DataFrame:
+    """Load CSV files that have no declared layout, inferring each column's type, and describe every column.
+
+    ``paths`` maps any source names to files, folders or glob patterns. The files of a source that share a
+    header become the table ``<source>-<digest of the header>``.
+    """
+    output = Output(spark, output_dir)
+
+    def ingest(source: str) -> list[tuple]:
+        records, _ = csv_files.assemble_records(csv_files.read_lines(spark.read, paths[source]), source)
+        tables, quarantine = infer_tables(records, _time_columns(source))
+        output.subfolder("quarantine").write_table(source, quarantine)
+        return [*chain.from_iterable(concurrently(spark, partial(_store_inferred, output, source), tables))]
+
+    return local_table(spark, chain.from_iterable(concurrently(spark, ingest, paths)), _COLUMN_REPORT)
+
+
+def _store_inferred(output: Output, source: str, table: InferredTable) -> list[tuple]:
+    """Write a table and return a row of the report for each of its columns, measured on what was written."""
+    stored = output.write_table(f"{source}-{hashlib.sha256(table.header.encode()).hexdigest()[:12]}", table.rows)
+    kinds = [kind for _, kind in stored.dtypes]
+    # Whole numbers are added as decimals, which cannot overflow.
+    sums = {"bigint": "double(sum(cast(c{} AS decimal(38))))", "double": "sum(c{})"}
+    figures = [f"struct(count(c{place}), {sums.get(kind, 'NULL').format(place)})" for place, kind in enumerate(kinds)]
+    rows, *columns = stored.toDF(*[f"c{place}" for place in range(len(kinds))]).selectExpr("count(*)", *figures).first()
+    return [
+        (source, table.header, number, name, kind, rows, table.quarantined, rows - known, total)
+        for number, (name, kind, (known, total)) in enumerate(zip(table.names, kinds, columns, strict=True), 1)
+    ]
 
 
 @job

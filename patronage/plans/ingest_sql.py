@@ -10,12 +10,11 @@ SELECT source_name, file_name, count(*) FILTER (record_no <> 0) AS data_records,
 FROM csv_records GROUP BY ALL
 """
 
+_FIELDS = """[CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
+    FOR field IN regexp_extract_all({0} || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]"""
+
 _SPLIT_RECORDS = f"""
-WITH split AS (
-    SELECT *, [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-               FOR field IN regexp_extract_all(record_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
-    FROM csv_records WHERE record_no <> 0
-)
+WITH split AS (SELECT *, {_FIELDS.format("record_text")} AS fields FROM csv_records WHERE record_no <> 0)
 SELECT record_id, source_name, fields, header = declared_header AND len(fields) = width AS loads
 FROM split
 JOIN ({_FILES}) USING (source_name, file_name)
@@ -118,3 +117,31 @@ UNION ALL SELECT 'review_without_score', count(*), count(*) - count(review_score
 UNION ALL SELECT 'review_repeated', count(*), count(*) - count(DISTINCT order_reviews) FROM order_reviews
 UNION ALL SELECT 'customer_repeated', count(*), count(*) - count(DISTINCT shop_customers) FROM shop_customers
 """
+
+_TIMES = ", ".join(
+    f"'{source}.{name}'"
+    for source in ("shop_orders", "order_reviews")
+    for name, kind in SOURCE_COLUMNS[source].items()
+    if kind == "timestamp"
+)
+_READINGS = ", ".join(f"{reader.format('value')} AS as_{kind}" for kind, reader in _READERS.items())
+
+INFERRED_COLUMNS = f"""
+WITH headed AS (
+    SELECT *, {_FIELDS.format("header")} AS names FROM ({_FILES})
+    SEMI JOIN (FROM csv_records WHERE record_no = 0) USING (source_name, file_name)
+), cells AS (
+    SELECT source_name, header, len(fields) = len(names) AS loads, fields,
+           unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS column_no
+    FROM headed LEFT JOIN (SELECT *, {_FIELDS.format("record_text")} AS fields FROM csv_records WHERE record_no <> 0)
+    USING (source_name, file_name)
+), readings AS (SELECT *, {_READINGS} FROM (SELECT *, CASE WHEN loads THEN fields[column_no] END AS value FROM cells))
+SELECT source_name, header, column_no, column_name,
+       CASE WHEN source_name || '.' || column_name IN ({_TIMES}) THEN 'timestamp'
+            WHEN count(as_string) = 0 THEN 'string' WHEN count(as_bigint) = count(as_string) THEN 'bigint'
+            WHEN count(as_double) = count(as_string) THEN 'double' ELSE 'string' END AS column_type,
+       count(*) FILTER (loads) AS loaded_rows, count(*) FILTER (NOT loads) AS quarantined_rows,
+       loaded_rows - if(column_type = 'timestamp', count(as_timestamp), count(as_string)) AS null_values,
+       CASE WHEN column_type IN ('bigint', 'double') THEN sum(as_double) END AS total
+FROM readings GROUP BY source_name, header, column_no, column_name
+"""

@@ -1,32 +1,26 @@
 """Splitting CSV files into numbered records, in parallel even where quoted text spans lines.
 
-Spark's multi-line CSV mode reads each file in a single task and drops the position and the raw
-text of a record. Here files are read as splittable text. A line break ends a record if an even
-number of quotes precedes it, and per-block counts tell each block how its file stands so far.
+Spark's multi-line CSV mode reads each file in a single task and drops the position and the raw text of a record.
+Here files are read twice as splittable text, and never copied. The first pass keeps a few figures per block, which
+tell each block how many lines precede it and whether it starts inside a quoted field. The second yields the records.
+
+A quote opens a field only at the field's start. Lines are joined only if they make a well-formed record, so a
+quote that is never closed costs its own line and not the rest of the file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.operators.joins import broadcast_if_small
-from patronage.runtime import materialize
-from patronage.sources.delivery import typed
-from patronage.sources.schemas import TIME_COLUMNS
-
+from patronage.sources import csv_syntax
+from patronage.sources.delivery import ParsedSource, declared_header, parse_source
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files of any layout with inferred types, each file in one task.
-
-    Columns that the shop knows as times are read as UTC, with null where they cannot be read.
-    """
-    reader = spark.read.options(header=True, multiLine=True, escape='"', nullValue="NA", timeZone="UTC")
-    inferred = reader.csv(path, inferSchema=True).schema
-    times = [name for name in inferred.names if name in TIME_COLUMNS]
-    fields = [StructField(field.name, StringType()) if field.name in times else field for field in inferred]
-    return reader.csv(path, schema=StructType(fields)).withColumns({name: typed(name, "timestamp") for name in times})
+# A quoted field that is still open after so many lines is taken to have a stray quote.
+MAX_RECORD_LINES = 100_000
+_BLOCK = ["file_name", "block"]
+_SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -35,54 +29,112 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line")
 
 
-def assemble_records(lines: DataFrame, source: str) -> DataFrame:
-    """Turn `read_lines` of whole files into the records of a delivery.
+def parse_files(lines: DataFrame, source: str) -> ParsedSource:
+    """`parse_source` for the `read_lines` of whole files."""
+    records, files = assemble_records(lines, source, declared_header(source))
+    return parse_source(records, source, files)
+
+
+def assemble_records(lines: DataFrame, source: str, header: str = "") -> tuple[DataFrame, DataFrame]:
+    """Turn `read_lines` of whole files into the records of a delivery, and tell which files start with ``header``.
 
     ``record_no`` is the line on which a record starts, counted from 0. Files count as delivered
     in the order of their paths. Only blocks with a line break inside quotes are shuffled.
     """
-    unbalanced = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
-    lines = materialize(lines.withColumns({"position": F.monotonically_increasing_id(), "unbalanced": unbalanced}))
-
-    lines_before = F.coalesce(F.sum(F.count("*")).over(_earlier_blocks()), F.lit(0))
-    starts_quoted = F.coalesce(F.sum(F.sum("unbalanced")).over(_earlier_blocks()), F.lit(0)) % 2
-    blocks = lines.groupBy("file_name", "block").agg(
-        (lines_before - F.min("position")).alias("shift"),
-        starts_quoted.alias("starts_quoted"),
-        (starts_quoted + F.sum("unbalanced") == 0).alias("plain"),
+    _fix_splits(lines.sparkSession)
+    line = F.col("line")
+    lines = lines.withColumns(
+        {
+            "position": F.monotonically_increasing_id(),
+            "opens": csv_syntax.ends_inside_quotes(line, starts_inside=False).cast("int"),
+            "stays": csv_syntax.ends_inside_quotes(line, starts_inside=True).cast("int"),
+        }
     )
-    blocks = broadcast_if_small(blocks)
-    numbered = lines.join(blocks, ["file_name", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
-
-    records = numbered.where("plain").select("file_name", F.col("line_no").alias("record_no"), "line")
-    if not blocks.where("NOT plain").isEmpty():
-        records = records.unionByName(materialize(_join_continued_lines(numbered.where("NOT plain"))))
-    return records.select(
-        F.struct("file_name", "record_no").alias("record_id"),
+    blocks = broadcast_if_small(_describe_blocks(lines, header))
+    place = F.col("position") - F.col("first")
+    line_no = F.when(place.between(0, F.col("lines") - 1), F.col("lines_before") + place)
+    changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being read")))
+    numbered = lines.join(blocks, _BLOCK, "left").withColumn("line_no", line_no.otherwise(changed))
+
+    spans_lines = F.coalesce("spans_lines", F.lit(False))
+    records = numbered.where(~spans_lines).select("file_name", "line_no", "line")
+    if not blocks.where(spans_lines).isEmpty():
+        records = records.union(_join_continued_lines(numbered.where(spans_lines)))
+    records = records.select(
+        F.struct("file_name", F.col("line_no").alias("record_no")).alias("record_id"),
         F.lit(source).alias("source_name"),
         "file_name",
-        "record_no",
-        F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)").alias("record_text"),
+        F.col("line_no").alias("record_no"),
+        _without_return(line).alias("record_text"),
     )
+    return records, blocks.where(F.col("block") == 0).select("file_name", "accepted")
 
 
-def _earlier_blocks() -> WindowSpec:
-    return Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+def _fix_splits(spark: SparkSession) -> None:
+    """Spark sizes blocks by the cores it has at the time, but both passes must see the same blocks."""
+    if spark.conf.get(_SPLIT_COUNT, None) is None:
+        spark.conf.set(_SPLIT_COUNT, spark.sparkContext.defaultParallelism)
 
 
-def _join_continued_lines(numbered: DataFrame) -> DataFrame:
-    """Join each line that starts inside quotes to the lines before it."""
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    quotes_before = F.col("starts_quoted") + F.sum("unbalanced").over(in_block) - F.col("unbalanced")
-    starts = numbered.withColumn("start", F.when(quotes_before % 2 == 0, F.col("line_no")))
-    latest_start = F.max("start").over(in_block).alias("start")
-    marked = materialize(starts.select("file_name", "block", "line_no", "line", latest_start))
-
-    # The first lines of a block may belong to a record that started in an earlier one.
-    carried = marked.groupBy("file_name", "block").agg(F.max(F.max("start")).over(_earlier_blocks()).alias("carried"))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return (
-        marked.join(broadcast_if_small(carried), ["file_name", "block"])
-        .groupBy("file_name", F.coalesce("start", "carried").alias("record_no"))
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _with_quote_state(rows: DataFrame, order: WindowSpec, at_start: Column) -> DataFrame:
+    """Add ``inside``, 1 if a quoted field is open before a line.
+
+    ``opens`` and ``stays`` give the state after a line that starts outside and inside quotes. Where they agree,
+    the line decides the state whatever came before. After it, only the lines that reverse the state matter.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays = F.col("opens"), F.col("stays")
+    counted = rows.withColumn("reversals", F.count(F.when(opens > stays, 1)).over(earlier))
+    decided = F.last(F.when(opens == stays, opens + F.col("reversals")), ignorenulls=True).over(earlier)
+    return counted.withColumn("inside", (F.coalesce(decided, at_start) + F.col("reversals")) % 2)
+
+
+def _describe_blocks(lines: DataFrame, header: str) -> DataFrame:
+    """Per block: its lines, those before it, its starting state and the first line of the record open there."""
+    # Only a line that opens a field stays a row. Of the others, just the last that closes one affects later blocks.
+    opening = F.when(F.col("opens") == 1, F.col("position")).alias("opening")
+    is_header = _without_return(F.col("line")).isin(header, csv_syntax.BYTE_ORDER_MARK + header)
+    marks = lines.groupBy(*_BLOCK, "opens", "stays", opening).agg(
+        F.count("*").alias("lines"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.min(F.when(is_header, F.col("position"))).alias("header"),
+    )
+    in_file = Window.partitionBy("file_name")
+    in_order = in_file.orderBy("block", "last")
+    earlier_blocks = in_file.orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    marks = _with_quote_state(marks, in_order, F.lit(0)).withColumns(
+        {
+            "lines_before": F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)),
+            "first": F.min("first").over(Window.partitionBy(*_BLOCK)),
+        }
     )
+    start = F.when(F.col("inside") == 0, F.col("lines_before") + F.col("opening") - F.col("first"))
+    marks = marks.withColumn("carried", F.max(start).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    return marks.groupBy(*_BLOCK, "first", "lines_before").agg(
+        F.sum("lines").alias("lines"),
+        F.min_by("inside", "last").alias("starts_inside"),
+        F.min_by("carried", "last").alias("carried"),
+        (F.min_by("inside", "last") + F.max("opens") > 0).alias("spans_lines"),
+        F.min("header").eqNullSafe(F.col("first")).alias("accepted"),
+    )
+
+
+def _join_continued_lines(numbered: DataFrame) -> DataFrame:
+    """Join each line that starts inside quotes to the lines before it, if that gives a well-formed record."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    latest_start = F.max(F.when(F.col("inside") == 0, F.col("line_no"))).over(in_block)
+    marked = _with_quote_state(numbered, in_block, F.col("starts_inside"))
+    marked = marked.withColumn("start", F.coalesce(latest_start, "carried"))
+
+    overrun = F.floor((F.col("line_no") - F.col("start")) / MAX_RECORD_LINES).alias("overrun")
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("pieces")
+    text = F.array_join("pieces.line", "\n")
+    belong_together = (F.size("pieces") > 1) & (F.col("overrun") == 0) & csv_syntax.is_record(_without_return(text))
+    whole = F.array(F.struct(F.col("start").alias("line_no"), text.alias("line")))
+    grouped = marked.groupBy("file_name", "start", overrun).agg(pieces)
+    return grouped.select("file_name", F.inline(F.when(belong_together, whole).otherwise(F.col("pieces"))))

@@ -6,6 +6,8 @@ landing table or from files, through `patronage.sources.csv_files`.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import utc_instant
 from patronage.operators.joins import broadcast_if_small
 from patronage.operators.validation import REQUIRED_COLUMNS, MissingColumnsError
-from patronage.sources.schemas import SOURCE_COLUMNS, ddl
+from patronage.sources.csv_syntax import BYTE_ORDER_MARK, is_record, split_fields, unquoted
+from patronage.sources.schemas import SOURCE_COLUMNS
 
 # The texts that stand for a missing value, quoted or not.
 NULL_TEXTS = ("", "NA", "N/A", "NULL", "NaN")
@@ -27,7 +30,9 @@ TYPE_PATTERNS = {
 }
 
 REFUSED_HEADER = "refused_header"
+BROKEN_QUOTES = "broken_quotes"
 WRONG_FIELD_COUNT = "wrong_field_count"
+QUARANTINE_COLUMNS = ("file_name", "record_no", "reason", "record_text")
 
 
 class ParsedSource(NamedTuple):
@@ -36,6 +41,24 @@ class ParsedSource(NamedTuple):
     rows: DataFrame
     quarantine: DataFrame
     files: DataFrame
+    # What both the rows and the quarantine are selected from.
+    outcomes: DataFrame
+
+    @contextmanager
+    def parsed_once(self) -> Iterator["ParsedSource"]:
+        """Within the block, reading both the rows and the quarantine parses each record only once."""
+        self.outcomes.persist()
+        try:
+            yield self
+        finally:
+            self.outcomes.unpersist()
+
+
+def declared_header(source: str) -> str:
+    """The header that the files of a known source must have."""
+    if source not in SOURCE_COLUMNS:
+        raise ValueError(f"Unknown source {source!r}; the sources are {', '.join(SOURCE_COLUMNS)}")
+    return ",".join(SOURCE_COLUMNS[source])
 
 
 def describe_files(records: DataFrame) -> DataFrame:
@@ -44,41 +67,42 @@ def describe_files(records: DataFrame) -> DataFrame:
     # Data records collapse to one count per file before any text is aggregated.
     counted = records.groupBy("source_name", "file_name", header).count()
     return counted.groupBy("source_name", "file_name").agg(
-        F.regexp_replace(F.coalesce(F.max("header"), F.lit("")), "^\ufeff", "").alias("header"),
+        F.regexp_replace(F.coalesce(F.max("header"), F.lit("")), f"^{BYTE_ORDER_MARK}", "").alias("header"),
         F.sum(F.when(F.col("header").isNull(), F.col("count")).otherwise(0)).alias("data_records"),
     )
 
 
-def parse_source(records: DataFrame, source: str) -> ParsedSource:
+def with_fields(records: DataFrame, width: Column | int, accepted: Column | None = None) -> DataFrame:
+    """Add each data record's ``fields`` and the ``reason`` to set it aside, and keep its text only if it has one."""
+    text = F.col("record_text")
+    reason = F.when(~is_record(text), BROKEN_QUOTES).when(F.size("fields") != width, WRONG_FIELD_COUNT)
+    if accepted is not None:
+        reason = F.when(accepted, reason).otherwise(REFUSED_HEADER)
+    # As a generator the split runs once per record; a plain column would be copied into later filters.
+    checked = records.withColumn("fields", F.explode(F.array(split_fields(text)))).withColumn("reason", reason)
+    return checked.withColumn("record_text", F.when(F.col("reason").isNotNull(), text))
+
+
+def parse_source(records: DataFrame, source: str, files: DataFrame | None = None) -> ParsedSource:
     """Read one source's records with its declared columns; ``rows`` keeps their ``record_id``.
 
-    A file whose header differs from the declared one is refused whole, and a record with too few
-    or too many fields is set aside. A field that does not fit its type becomes null.
+    A file whose header differs from the declared one is refused whole; ``files`` may say already which are
+    ``accepted``. A record with an unclosed quote, or with too few or too many fields, is set aside.
+    A field that does not fit its type becomes null.
     """
-    columns = SOURCE_COLUMNS[source]
+    header, columns = declared_header(source), SOURCE_COLUMNS[source]
     records = records.where(F.col("source_name") == source)
-    accepted = (F.col("header") == ",".join(columns)).alias("accepted")
-    files = broadcast_if_small(describe_files(records).select("file_name", accepted))
-
-    # Guard fields at both ends make the parser count the fields of an empty or cut-off record too.
-    text_schema = ddl(dict.fromkeys(["_first", *columns, "_last", "_malformed"], "string"))
-    fields = F.from_csv(
-        F.concat(F.lit("_,"), "record_text", F.lit(",_")),
-        text_schema,
-        {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"},
-    )
-    reason = F.when(~F.col("accepted"), REFUSED_HEADER).when(F.col("_malformed").isNotNull(), WRONG_FIELD_COUNT)
-    # As a generator the parser runs once per record; a plain column would be copied into the filter.
-    checked = (
-        records.where(F.col("record_no") != 0)
-        .join(files, "file_name")
-        .select("*", F.inline(F.array(fields)))
-        .withColumn("reason", reason)
-    )
+    if files is None:
+        accepted = (F.col("header") == header).alias("accepted")
+        files = broadcast_if_small(describe_files(records).select("file_name", accepted))
+    checked = with_fields(records.where("record_no != 0").join(files, "file_name"), len(columns), F.col("accepted"))
+    texts = checked.withColumns({name: unquoted(F.get("fields", place)) for place, name in enumerate(columns)})
+    outcomes = texts.select("record_id", *QUARANTINE_COLUMNS, *[typed(*column) for column in columns.items()])
     return ParsedSource(
-        rows=checked.where("reason IS NULL").select("record_id", *[typed(*column) for column in columns.items()]),
-        quarantine=checked.where("reason IS NOT NULL").select("file_name", "record_no", "reason", "record_text"),
+        rows=outcomes.where("reason IS NULL").select("record_id", *columns),
+        quarantine=outcomes.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS),
         files=files,
+        outcomes=outcomes,
     )
 
 

@@ -70,7 +70,6 @@ SOURCE_COLUMNS = {
     },
 }
 
-TIME_COLUMNS = {name for columns in SOURCE_COLUMNS.values() for name, kind in columns.items() if kind == "timestamp"}
 SNAPSHOT_COLUMNS = {"customer_unique_id": "string", "score_date": "date", "clv_ml_pred": "double"}
 
 

@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from patronage import runtime
 from patronage.operators.validation import MissingColumnsError
 from patronage.plans import features, features_sql, ingest, ingest_sql
+from patronage.sources import csv_files
 from patronage.sources.delivery import typed
 from patronage.sources.schemas import SOURCE_COLUMNS
 from tests import shops
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of, stop
 
 REVIEW_HEADER = ",".join(SOURCE_COLUMNS["order_reviews"])
 AWKWARD_TEXTS = [
@@ -23,6 +25,9 @@ AWKWARD_TEXTS = [
     "back\\slash\\",
     "\U0001f600 \x00 \ufeff",
     "# no comment",
+    "\uffff alone",
+    "quoted, \uffff too",
+    'a,\n",\n,"\n',
     "null",
     f"first\n{REVIEW_HEADER}\nlast",
     "a line of a very long text\n" * 60,
@@ -92,11 +97,53 @@ def test_features_from_files_equal_those_from_the_landing_table(spark, tiny_dir,
     assert_matches_sql(found, tiny_dir, features_sql.DELIVERED_FEATURES)
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 3000])
+def test_a_stray_quote_costs_at_most_its_own_line(scattered, tmp_path, monkeypatch, block_bytes):
+    scattered.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 300)
+    plain = ["r,o,5,,,,"] * 1000
+    write_file(tmp_path / "in/inside.csv", [REVIEW_HEADER, 'r,o,4,a 5" screen,,,', *plain, 'r,o,3,"two\nlines",,,'])
+    write_file(tmp_path / "in/unclosed.csv", [REVIEW_HEADER, 'r,o,2,"5 screen,,,', *plain, 'r,o,1,"a, b",,,', *plain])
+    rows = ingest.load_csv_files(scattered, "order_reviews", f"{tmp_path}/in", tmp_path / "out")
+    titles = [('a 5" screen', 1), ("two\nlines", 1), ("a, b", 1), (None, 3000)]
+    assert_rows(rows.groupBy("review_comment_title").count(), titles)
+    quarantine = scattered.read.parquet(f"{tmp_path}/out/quarantine/order_reviews.parquet").drop("file_name")
+    assert_rows(quarantine, [(1, "broken_quotes", 'r,o,2,"5 screen,,,')])
+
+
+def test_loading_files_makes_no_copy_of_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", stop)
+    monkeypatch.setattr(runtime, "scratch_folder", stop)
+    path = write_file(tmp_path / "reviews.csv", [REVIEW_HEADER, 'r,o,4,"two\nlines",,,', "short"])
+    assert ingest.load_csv_files(spark, "order_reviews", path, tmp_path / "out").count() == 1
+
+
 def test_files_without_a_declared_layout_get_inferred_types(spark, tmp_path):
-    records = ["\ufeffkey,weight,order_approved_at", '"a\n""b""",1.5,2018-01-01 10:00:00', "c,NA,2018-01-02"]
-    table = ingest.convert_csv_files(spark, "extra", write_file(tmp_path / "extra.csv", records))
-    assert table.columns == ["key", "weight", "order_approved_at"]
-    assert_rows(table, [('a\n"b"', 1.5, shops.at("2018-01-01 10:00")), ("c", None, None)])
+    header = 'n,N,"a, b",,order_approved_at'
+    records = [f"{null},{null},{null},{null},{null}" for null in ("", "NA", '"N/A"', "NULL", "NaN")]
+    write_file(tmp_path / "in/1.csv", [f"\ufeff{header}", *records, "007,1,2,,2018-01-01 10:00:00", "too,few"])
+    write_file(tmp_path / "in/2.csv", [header, f'"{2**63 - 1}",{2**63},"2\n",,2018-01-02'])
+    write_file(tmp_path / "in/3.csv", ["alone"])
+    report = ingest.inferred_csv_ingest(spark, {"shop_orders": f"{tmp_path}/in"}, tmp_path / "out")
+    assert_rows(
+        report.drop("source_name"),
+        [
+            (header, 1, "n", "bigint", 7, 1, 5, 2.0**63),
+            (header, 2, "N", "double", 7, 1, 5, 2.0**63),
+            (header, 3, "a, b", "string", 7, 1, 5, None),
+            (header, 4, "", "string", 7, 1, 7, None),
+            (header, 5, "order_approved_at", "timestamp", 7, 1, 6, None),
+            ("alone", 1, "alone", "string", 0, 0, 0, None),
+        ],
+    )
+    stored = sorted(spark.read.parquet(str(path)).columns for path in (tmp_path / "out").glob("shop_orders-*"))
+    assert stored == [["alone"], ["n", "N_2", "a, b", "_4", "order_approved_at"]]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/shop_orders.parquet").first().record_text == "too,few"
+
+
+def test_inferred_columns_of_a_whole_delivery_match_sql(spark, tiny_dir, tmp_path):
+    found = ingest.inferred_csv_ingest(spark, shops.write_delivery(tiny_dir, tmp_path))
+    assert_matches_sql(found, tiny_dir, ingest_sql.INFERRED_COLUMNS)
 
 
 def test_an_unknown_source_is_refused(spark, tmp_path):
