@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
@@ -25,3 +26,8 @@ def list_column(rows: np.ndarray) -> pa.ListArray:
     """Each row of a two-dimensional array as one Spark array value."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
     return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
+def list_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The reverse of `list_column`, for at least one value."""
+    return np.asarray(pc.list_flatten(column)).reshape(len(column), -1)

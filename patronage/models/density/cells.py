@@ -15,7 +15,6 @@ from patronage.operators.joins import broadcast_if_small
 from patronage.runtime import materialize, materialize_table, task_count
 
 MIN_CELL_SITES = 2_048
-MAX_PLANNED_CELLS = 16_384
 MAX_VISITORS = 50_000
 _SAMPLE_SITES_PER_CELL = 32
 
@@ -23,9 +22,10 @@ _SAMPLE_SITES_PER_CELL = 32
 def place(sites: DataFrame, columns: Sequence[str], site_count: int, min_cell_sites: int) -> DataFrame:
     """Add each site's ``cell`` and a unique number, ``site``.
 
-    The cuts come from a sample of bounded size. They decide how work is shared, never the result.
+    The number of cells and their size both grow with the square root of the sites. The cuts come
+    from a few sampled sites per cell, and decide how work is shared, never the result.
     """
-    planned_cells = min(site_count / min_cell_sites, math.sqrt(site_count) / 4, MAX_PLANNED_CELLS)
+    planned_cells = min(site_count / min_cell_sites, math.sqrt(site_count) / 4)
     sample_size = math.ceil(planned_cells) * _SAMPLE_SITES_PER_CELL
     sample = sites.sample(min(1.0, sample_size / site_count), seed=0).limit(2 * sample_size).toArrow()
     cuts, _ = geometry.cut(matrix(sample, columns), 3 * _SAMPLE_SITES_PER_CELL // 2)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.joins import lookup_join
 from patronage.runtime import materialize
 
 LINKS_PER_TASK = 100_000
@@ -29,7 +30,9 @@ def with_roots(links: DataFrame, most_links: int, cell_count: int) -> tuple[Data
             return pointers.select(*_KEPT, "root"), count
         ahead = pointers.selectExpr("fragment AS target", "struct(target, root, settled) AS ahead")
         arrived = "ahead.settled OR ahead.target = fragment AS settled"
-        pointers = materialize(pointers.join(ahead, "target").selectExpr(*_KEPT, "ahead.target", "ahead.root", arrived))
+        # Long chains converge, so many pointers may share a target.
+        paired = lookup_join(pointers, ahead, ["target"])
+        pointers = materialize(paired.selectExpr(*_KEPT, "ahead.target", "ahead.root", arrived))
 
 
 def _follow_within_run(links: pa.Table) -> pa.Table:

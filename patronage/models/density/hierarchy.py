@@ -1,7 +1,9 @@
 """Selecting clusters by excess of mass from the spanning tree.
 
-The trunk's merges form a tree of components, which is the model and small enough to hold in one
-place. Spark attaches the sites to its nodes and sums their weight and density there.
+The trunk's merges form a tree of components. It is worked through in bands of a bounded number of links, shortest
+first, so it is never held whole. Within a band the merges form a forest; Spark attaches the sites to its nodes and
+sums their weight and density there. Each of its trees then goes on to the next band as a single component, with
+three figures that say all that later selection needs to know of it.
 """
 
 import math
@@ -13,55 +15,72 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.joins import lookup_join
 from patronage.operators.ordering import running_totals
 from patronage.operators.profiles import NOISE
-from patronage.runtime import materialize
+from patronage.runtime import materialize, materialize_table
 
-MAX_TRUNK_LINKS = 20_000_000
+# A band has so many links, and any further ones exactly as long as its last.
+BAND_LINKS = 500_000
 # Equal points are at distance 0; this floor on the squared distance keeps their density finite.
 _MIN_LEVEL = 1e-24
 
 
-class _Tree(NamedTuple):
-    """Nodes come after their children. The first ones stand for the anchors, and the last is the root."""
+class _Forest(NamedTuple):
+    """Nodes come after their children, the first ones stand for the anchors, and a root is its own parent."""
 
     anchors: np.ndarray
     parents: np.ndarray
     formed_at: np.ndarray
+    # The anchor that names each node's tree in later bands.
+    successors: np.ndarray
 
+    @property
+    def is_root(self) -> np.ndarray:
+        return self.parents == np.arange(len(self.parents))
 
-def with_clusters(sites: DataFrame, trunk: DataFrame, min_cluster_size: int) -> DataFrame:
-    """Add each site's ``cluster``, given the sites and the trunk from `spanning.span`."""
-    links = trunk.limit(MAX_TRUNK_LINKS + 1).toArrow()
-    if len(links) > MAX_TRUNK_LINKS:
-        raise ValueError("The hierarchy has too many clusters to select from; raise min_cluster_size")
-    if not len(links):
-        return sites.withColumn("cluster", F.lit(NOISE))
-    tree = _merge_tree(links)
-    sites = materialize(sites.withColumn("node", _node_at(tree, "anchor", "level")))
-
-    own_weights = _node_sums(sites, F.col("weight"), tree)
-    sizes = own_weights.copy()
-    for node, parent in enumerate(tree.parents[:-1]):
-        sizes[parent] += sizes[node]
 
-    # Points count as a cluster's from the level at which their component is large enough to be one.
-    steps = sites.groupBy("node", "level").agg(F.sum("weight").alias("weight"))
-    grown = running_totals(steps, ["level"], {"joined": F.col("weight")}, ["node"])
-    size = _node_value(sizes - own_weights, "double") + F.col("joined")
-    admitted = F.when(size - F.col("weight") >= min_cluster_size, F.col("weight")).when(size >= min_cluster_size, size)
-    mass = _node_sums(grown, admitted / F.sqrt(F.greatest("level", F.lit(_MIN_LEVEL))), tree)
+class _Inheritance(NamedTuple):
+    """What each node gets from the nodes below it: points, their mass, and the best stability among them."""
 
-    return sites.withColumn("cluster", _node_value(_select(tree, sizes, mass, min_cluster_size), "int"))
+    size: np.ndarray
+    mass: np.ndarray
+    best_inside: np.ndarray
 
 
-def _merge_tree(links: pa.Table) -> _Tree:
+def with_clusters(sites: DataFrame, trunk: DataFrame, min_cluster_size: int) -> DataFrame:
+    """Add each site's ``cluster``, given the sites and the trunk from `spanning.span`."""
+    sites = sites.withColumn("cluster", F.lit(None).cast("long"))
+    components, numbered = None, 0
+    while len(links := trunk.orderBy("length").limit(BAND_LINKS).toArrow()):
+        in_band = F.col("length") <= links["length"][-1].as_py()
+        is_last = len(links) < BAND_LINKS
+        forest = _merge_forest(links if is_last else trunk.where(in_band).toArrow())
+        sites = materialize(sites.withColumn("node", _node_at(forest, "anchor", F.col("level"))))
+        inherited = _inheritance(forest, components)
+        sizes, mass = _measure(sites, forest, inherited, min_cluster_size)
+        clusters = _number(forest, _select(forest, inherited, sizes, mass, min_cluster_size))
+        # A cluster chosen in this band takes the place of those chosen inside it earlier.
+        chosen = _value_at(pa.array(clusters + numbered, mask=clusters == NOISE), F.col("node"))
+        sites = sites.withColumn("cluster", F.coalesce(chosen, "cluster"))
+        numbered += clusters.max() + 1
+        if is_last:
+            break
+        sites, trunk, components = _contract(forest, inherited, sites, trunk.where(~in_band), components)
+
+    if components is not None:
+        ranks = running_totals(sites.select("cluster").dropna().distinct(), ["cluster"], {"rank": F.lit(1)})
+        sites = lookup_join(sites, ranks, ["cluster"], "left").withColumn("cluster", F.col("rank") - 1)
+    return sites.withColumn("cluster", F.coalesce("cluster", F.lit(NOISE)).cast("int"))
+
+
+def _merge_forest(links: pa.Table) -> _Forest:
     """Merge the anchors along the links, shortest first; links of equal length merge at once."""
     links = links.sort_by("length")
     anchors, ends = np.unique(np.concatenate([links["fragment"], links["root"]]), return_inverse=True)
     parents = list(range(len(anchors)))
     formed_at = [0.0] * len(anchors)
-    leaders, tops = parents.copy(), parents.copy()
+    leaders, tops, members = parents.copy(), parents.copy(), parents.copy()
 
     def leader(anchor: int) -> int:
         while leaders[anchor] != anchor:
@@ -73,79 +92,132 @@ def _merge_tree(links: pa.Table) -> _Tree:
     for length, tied in groupby(rows, key=lambda link: link[0]):
         pairs = [(leader(first), leader(second)) for _, first, second in tied]
         children = {end: tops[end] for pair in pairs for end in pair}
-        for first, second in pairs:
-            leaders[leader(first)] = leader(second)
+        for pair in pairs:
+            lower, higher = sorted(map(leader, pair))
+            leaders[higher] = lower
         for merged in sorted({leader(end) for end in children}):
             tops[merged] = len(parents)
             parents.append(len(parents))
             formed_at.append(length)
+            members.append(merged)
         for end, child in children.items():
             parents[child] = tops[leader(end)]
-    return _Tree(anchors, np.array(parents), np.array(formed_at))
+    return _Forest(anchors, np.array(parents), np.array(formed_at), anchors[[*map(leader, members)]])
 
 
-def _node_at(tree: _Tree, anchor: str, level: str) -> Column:
-    """The node that holds an anchor at a level: its highest ancestor formed by then."""
-    anchors, parents, formed_at = tree
+def _node_at(forest: _Forest, anchor: str, level: Column | None = None) -> Column:
+    """An anchor's own node, or its highest ancestor formed by a level; null if the forest lacks the anchor."""
+    anchors, parents, formed_at, _ = forest
 
     @F.arrow_udf("long")
     def climb(starts: pa.Array, levels: pa.Array) -> pa.Array:
-        nodes, levels = np.searchsorted(anchors, starts), np.asarray(levels)
-        rising = np.arange(len(nodes))
+        nodes, levels = np.searchsorted(anchors, starts) % len(anchors), np.asarray(levels)
+        absent = anchors[nodes] != np.asarray(starts)
+        rising = np.flatnonzero(~absent)
         while len(rising):
             above = parents[nodes[rising]]
             rising = rising[(above != nodes[rising]) & (formed_at[above] <= levels[rising])]
             nodes[rising] = parents[nodes[rising]]
-        return pa.array(nodes)
+        return pa.array(nodes, mask=absent)
 
-    return climb(anchor, level)
+    return climb(anchor, F.lit(-1.0) if level is None else level)
 
 
-def _node_value(values: np.ndarray, kind: str) -> Column:
-    @F.arrow_udf(kind)
+def _value_at(values: pa.Array, node: Column) -> Column:
+    @F.arrow_udf("long")
     def look_up(nodes: pa.Array) -> pa.Array:
-        return pa.array(values[np.asarray(nodes)])
+        return values.take(nodes)
+
+    return look_up(node)
 
-    return look_up("node")
 
+def _inheritance(forest: _Forest, components: DataFrame | None) -> _Inheritance:
+    """The figures that the forest's anchors bring along from earlier bands; zero for all other nodes."""
+    inherited = _Inheritance(*np.zeros((3, len(forest.parents))))
+    if components is not None:
+        known = components.withColumn("node", _node_at(forest, "anchor")).dropna().toArrow()
+        for name, figures in inherited._asdict().items():
+            figures[np.asarray(known["node"])] = known[name]
+    return inherited
 
-def _node_sums(rows: DataFrame, amount: Column, tree: _Tree) -> np.ndarray:
-    sums = rows.groupBy("node").agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("total")).toArrow()
-    return np.bincount(sums["node"], weights=sums["total"], minlength=len(tree.parents))
 
+def _measure(
+    sites: DataFrame, forest: _Forest, inherited: _Inheritance, min_cluster_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's size and the mass of its own sites; completes ``inherited.size``. A root's sites come later."""
 
-def _select(tree: _Tree, sizes: np.ndarray, mass: np.ndarray, min_cluster_size: int) -> np.ndarray:
-    """Each node's cluster: a cluster is kept if it is at least as stable as the best ones inside it.
+    def node_sums(rows: DataFrame, amount: Column) -> np.ndarray:
+        sums = rows.groupBy("node").agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("total")).toArrow()
+        return np.bincount(sums["node"], weights=sums["total"], minlength=len(forest.parents)) * ~forest.is_root
 
-    ``mass`` sums, over a node's own points, the density (one over distance) at which each joined
-    a cluster. A cluster's stability is its mass less what its points have when it merges away.
+    own = sites.where(F.col("node").isNotNull() & (F.col("weight") > 0))
+    own_weights = node_sums(own, F.col("weight"))
+    for node in np.flatnonzero(~forest.is_root):
+        inherited.size[forest.parents[node]] += inherited.size[node] + own_weights[node]
+
+    # Points count as a cluster's from the level at which their component is large enough to be one.
+    steps = own.groupBy("node", "level").agg(F.sum("weight").alias("weight"))
+    grown = running_totals(steps, ["level"], {"joined": F.col("weight")}, ["node"])
+    size = _value_at(pa.array(inherited.size.astype(np.int64)), F.col("node")) + F.col("joined")
+    admitted = F.when(size - F.col("weight") >= min_cluster_size, F.col("weight")).when(size >= min_cluster_size, size)
+    return inherited.size + own_weights, node_sums(grown, admitted / F.sqrt(F.greatest("level", F.lit(_MIN_LEVEL))))
+
+
+def _select(
+    forest: _Forest, inherited: _Inheritance, sizes: np.ndarray, own_mass: np.ndarray, min_cluster_size: int
+) -> np.ndarray:
+    """Whether each node is a cluster at least as stable as the best ones inside it; completes ``inherited``.
+
+    Mass sums, over points, the density (one over distance) at which each joined a cluster.
+    A cluster's stability is its mass less what its points have when it merges away.
     """
-    root = len(tree.parents) - 1
+    merging = np.flatnonzero(~forest.is_root)
     large = sizes >= min_cluster_size
-    inherited = np.bincount(tree.parents[:root], weights=sizes[:root], minlength=root + 1)
-    large_children = np.bincount(tree.parents[:root], weights=large[:root], minlength=root + 1)
-    mass, best_inside = mass.copy(), np.zeros(root + 1)
-    kept = np.zeros(root + 1, dtype=bool)
-    for node, parent in enumerate(tree.parents[:root]):
-        mass_on_merging = sizes[node] / math.sqrt(max(tree.formed_at[parent], _MIN_LEVEL))
+    large_children = np.bincount(forest.parents[merging], weights=large[merging], minlength=len(sizes))
+    kept = np.zeros(len(sizes), dtype=bool)
+    for node, parent in zip(merging, forest.parents[merging], strict=True):
+        mass, best_inside = inherited.mass[node] + own_mass[node], inherited.best_inside[node]
+        mass_on_merging = sizes[node] / math.sqrt(max(forest.formed_at[parent], _MIN_LEVEL))
         if large[node] and large_children[parent] == 1:
             # The parent is the same cluster, grown.
-            mass[parent] += mass[node]
-            best_inside[parent] += best_inside[node]
+            inherited.mass[parent] += mass
+            inherited.best_inside[parent] += best_inside
         elif large[node]:
-            stability = mass[node] - mass_on_merging
-            kept[node] = stability >= best_inside[node]
-            best_inside[parent] += max(stability, best_inside[node])
-            mass[parent] += mass_on_merging
-        elif inherited[parent] >= min_cluster_size:
+            stability = mass - mass_on_merging
+            kept[node] = stability >= best_inside
+            inherited.best_inside[parent] += max(stability, best_inside)
+            inherited.mass[parent] += mass_on_merging
+        elif inherited.size[parent] >= min_cluster_size:
             # Too small to be a cluster itself, it joins one as a whole.
-            mass[parent] += mass_on_merging
+            inherited.mass[parent] += mass_on_merging
+    return kept
 
-    clusters = np.full(root + 1, NOISE, dtype=np.int32)
-    count = 0
-    for node in reversed(range(root)):
-        clusters[node] = clusters[tree.parents[node]]
+
+def _number(forest: _Forest, kept: np.ndarray) -> np.ndarray:
+    """For each node, the number from 0 of the highest kept node above or at it, or noise."""
+    clusters, count = np.full(len(kept), NOISE), 0
+    for node in reversed(range(len(kept))):
+        clusters[node] = clusters[forest.parents[node]]
         if kept[node] and clusters[node] == NOISE:
             clusters[node] = count
             count += 1
     return clusters
+
+
+def _contract(
+    forest: _Forest, inherited: _Inheritance, sites: DataFrame, trunk: DataFrame, components: DataFrame | None
+) -> list[DataFrame]:
+    """Replace each tree of a band by one anchor in the sites, the remaining trunk and the components' figures."""
+
+    def successor(anchor: str) -> Column:
+        return F.coalesce(_value_at(pa.array(forest.successors), _node_at(forest, anchor)), anchor)
+
+    # A site that has been counted only follows its component from now on.
+    counted = _value_at(pa.array(forest.is_root.astype(np.int64)), F.col("node")) == 0
+    spent = {name: F.when(counted, value).otherwise(F.col(name)) for name, value in (("weight", 0), ("level", -1.0))}
+    roots = pa.table({"anchor": forest.successors, **inherited._asdict()}).filter(forest.is_root)
+    figures = sites.sparkSession.createDataFrame(roots)
+    if components is not None:
+        figures = figures.union(components.where(_node_at(forest, "anchor").isNull()))
+    renamed = trunk.withColumns({end: successor(end) for end in ("fragment", "root")})
+    return [*map(materialize_table, (sites.withColumns({**spent, "anchor": successor("anchor")}), renamed, figures))]

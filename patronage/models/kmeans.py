@@ -1,24 +1,23 @@
 """K-means segments: fitted from scratch, compared across k, or refreshed from known segments."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
-from patronage.models.arrays import squared_distances
-from patronage.models.scaling import Z_COLUMNS
+from patronage.models.scaling import Z_COLUMNS, coordinates
 from patronage.models.silhouette import silhouettes
 from patronage.runtime import arrange_by_key, concurrently, materialize
+from patronage.settings import PARTITION_ROWS
 
 MAX_ITERATIONS = 300
-# Segments are numbered by this coordinate of their mean, so that ids mean the same in every run.
-_NUMBERED_BY = Z_COLUMNS.index("z_monetary")
+# Segments are numbered by this coordinate of their mean, or else the first, so that ids mean the same in every run.
+_NUMBERED_BY = "z_monetary"
 # Means of the same points differ by less than this, in whatever order they are added up.
 _UNMOVED = 1e-12
 
@@ -27,8 +26,9 @@ type Centres = Mapping[int, Sequence[float]]
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The centres that define segments 0 to k-1, and the size and mean point of each."""
+    """The centres that define segments 0 to k-1 in some columns, and the size and mean point of each."""
 
+    columns: Sequence[str]
     centres: Centres
     sizes: Sequence[int]
     means: Sequence[Sequence[float]]
@@ -39,36 +39,39 @@ class Segmentation:
         return len(self.centres)
 
     def segment(self) -> Column:
-        return nearest_centre(self.centres)
+        return nearest_centre(self.centres, self.columns)
 
 
-def nearest_centre(centres: Centres) -> Column:
+def nearest_centre(centres: Centres, columns: Sequence[str] = Z_COLUMNS) -> Column:
     """The id of the centre nearest to each point, the smaller id on a tie."""
-    codes = np.array(sorted(centres), dtype=np.int32)
-    return _from_distances(centres, lambda distances: codes[distances.argmin(axis=1)], "int")
+    return _nearest(centres, columns)["code"]
 
 
-def _from_distances(centres: Centres, summarise: Callable[[np.ndarray], np.ndarray], kind: str) -> Column:
-    """A figure per point from its squared distances to the centres, in order of their ids.
+def _nearest(centres: Centres, columns: Sequence[str]) -> Column:
+    """The squared ``gap`` to the nearest centre, and its ``code``.
 
-    This is several times faster than built-in expressions, which compile anew whenever a centre moves.
+    The centres are one constant array, which generated code takes as data, so moving them compiles nothing anew.
     """
-    positions = np.array([centres[code] for code in sorted(centres)])
+    places = {code: ", ".join(f"{float(value)!r}D" for value in centre) for code, centre in centres.items()}
+    table = ", ".join(f"struct({code} AS code, array({place}) AS place)" for code, place in places.items())
+    steps = [f"(`{name}` - centre.place[{axis}])" for axis, name in enumerate(columns)]
+    gap = " + ".join(f"{step} * {step}" for step in steps)
+    return F.expr(f"array_min(transform(array({table}), centre -> named_struct('gap', {gap}, 'code', centre.code)))")
 
-    @F.arrow_udf(kind)
-    def per_point(*coordinates: pa.Array) -> pa.Array:
-        return pa.array(summarise(squared_distances(np.column_stack(coordinates), positions)))
 
-    return per_point(*Z_COLUMNS)
+def _mean_point(points: DataFrame) -> Column:
+    return F.expr(f"array({', '.join(f'avg(`{name}`)' for name in coordinates(points))})").alias("mean")
 
 
-def _mean_point() -> Column:
-    return F.expr(f"array({', '.join(f'avg({name})' for name in Z_COLUMNS)})").alias("mean")
+def _groups(points: DataFrame, centres: Centres) -> DataFrame:
+    """The ``mean`` and ``size`` of the points nearest to each ``centre`` that has any."""
+    nearest = nearest_centre(centres, coordinates(points)).alias("centre")
+    return points.groupBy(nearest).agg(_mean_point(points), F.count("*").alias("size"))
 
 
 def segment_means(points: DataFrame, segment: str, codes: Sequence[int]) -> Centres:
     """The mean point of each of the given segments that has people."""
-    return dict(points.where(F.col(segment).isin(*codes)).groupBy(segment).agg(_mean_point()).collect())
+    return dict(points.where(F.col(segment).isin(*codes)).groupBy(segment).agg(_mean_point(points)).collect())
 
 
 def refine(points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS) -> Centres:
@@ -78,17 +81,19 @@ def refine(points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERAT
     ``max_iterations``. A centre without points stays where it is.
     """
     for _ in range(max_iterations - 1):
-        means = dict(points.groupBy(nearest_centre(centres).alias("centre")).agg(_mean_point()).collect())
+        means = dict(_groups(points, centres).drop("size").collect())
         if all(np.allclose(mean, centres[code], rtol=_UNMOVED, atol=_UNMOVED) for code, mean in means.items()):
             break
         centres = {**centres, **means}
     return centres
 
 
-def fit_segmentations(points: DataFrame, ks: Iterable[int], seed: int) -> list[Segmentation]:
+def fit_segmentations(
+    points: DataFrame, ks: Iterable[int], seed: int, partition_rows: int = PARTITION_ROWS
+) -> list[Segmentation]:
     """Fit k-means for every k, side by side. A fit has fewer segments only if there are fewer distinct points."""
-    arranged = arrange_by_key(points, PERSON, points.count())
-    vectors = materialize(arranged.select(array_to_vector(F.array(*Z_COLUMNS)).alias("features")))
+    arranged = arrange_by_key(points, PERSON, points.count(), partition_rows)
+    vectors = materialize(arranged.select(array_to_vector(F.array(*coordinates(points))).alias("features")))
 
     def fit(k: int) -> Segmentation:
         # The default block solver fails when fewer than k starting centres are found.
@@ -100,31 +105,35 @@ def fit_segmentations(points: DataFrame, ks: Iterable[int], seed: int) -> list[S
 
 def settle(points: DataFrame, centres: Centres, k: int) -> Segmentation:
     """Number the segments of some centres, first replacing centres that attract no point."""
+    columns = coordinates(points)
+    leading = columns.index(_NUMBERED_BY) if _NUMBERED_BY in columns else 0
     while True:
-        groups = points.groupBy(nearest_centre(centres).alias("centre")).agg(_mean_point(), F.count("*").alias("size"))
-        used = sorted(groups.collect(), key=lambda group: (group.mean[_NUMBERED_BY], group.mean))
+        used = sorted(_groups(points, centres).collect(), key=lambda group: (group.mean[leading], group.mean))
         centres = {code: centres[group.centre] for code, group in enumerate(used)}
         farthest = _farthest_point(points, centres) if len(used) < k else None
         if farthest is None:
-            return Segmentation(centres, [group.size for group in used], [group.mean for group in used])
+            return Segmentation(columns, centres, [group.size for group in used], [group.mean for group in used])
         centres = refine(points, {**centres, len(used): farthest})
 
 
 def _farthest_point(points: DataFrame, centres: Centres) -> Sequence[float] | None:
-    gaps = points.withColumn("gap", _from_distances(centres, lambda distances: distances.min(axis=1), "double"))
-    farthest = gaps.orderBy(F.desc("gap"), *Z_COLUMNS).first()
-    return [farthest[name] for name in Z_COLUMNS] if farthest.gap > np.finfo(float).eps else None
+    columns = coordinates(points)
+    farthest = points.withColumn("gap", _nearest(centres, columns)["gap"]).orderBy(F.desc("gap"), *columns).first()
+    return [farthest[name] for name in columns] if farthest.gap > np.finfo(float).eps else None
 
 
-def compare_segmentations(points: DataFrame, ks: Sequence[int], seed: int) -> list[Segmentation]:
+def compare_segmentations(
+    points: DataFrame, ks: Sequence[int], seed: int, partition_rows: int = PARTITION_ROWS
+) -> list[Segmentation]:
     """Fit and score by silhouette every k that is below the number of distinct points."""
-    distinct_points = len(points.select(*Z_COLUMNS).distinct().take(max(ks) + 1))
+    columns = coordinates(points)
+    distinct_points = len(points.select(*columns).distinct().take(max(ks, default=0) + 1))
     possible = [k for k in ks if k < distinct_points]
     if not possible:
         return []
-    fits = fit_segmentations(points, possible, seed)
+    fits = fit_segmentations(points, possible, seed, partition_rows)
     labels = {f"k{k}": fit.segment() for k, fit in zip(possible, fits, strict=True)}
-    scores = silhouettes(materialize(points.drop(PERSON).withColumns(labels)), list(labels))
+    scores = silhouettes(materialize(points.drop(PERSON).withColumns(labels)), list(labels), columns)
     return [replace(fit, silhouette=score.value) for fit, score in zip(fits, scores, strict=True)]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import CLUSTER_FEATURES, PERSON
+from patronage.operators.validation import require_columns
 
 Z_COLUMNS = tuple(f"z_{name}" for name in CLUSTER_FEATURES)
 # A deviation this small beside the mean is floating-point noise in a constant column.
@@ -15,7 +16,7 @@ _CONSTANT = 1e-12
 
 def standardize(features: DataFrame, names: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:
     """Z-scores ``z_<name>`` by population deviation, for the people who have all the features."""
-    complete = features.dropna(subset=list(names))
+    complete = require_columns(features, names, "the feature table").dropna(subset=list(names))
     moments = complete.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in names]).first()
 
     def z_score(name: str, mean: float | None, deviation: float | None) -> Column:
@@ -25,11 +26,17 @@ def standardize(features: DataFrame, names: Sequence[str] = CLUSTER_FEATURES) ->
     return complete.select(PERSON, *[z_score(name, *moment) for name, moment in zip(names, moments, strict=True)])
 
 
-def with_principal_components(points: DataFrame, columns: Sequence[str] = Z_COLUMNS) -> DataFrame:
+def coordinates(points: DataFrame) -> tuple[str, ...]:
+    """The names of the z-scores in a table from `standardize`."""
+    return tuple(name for name in points.columns if name.startswith("z_"))
+
+
+def with_principal_components(points: DataFrame) -> DataFrame:
     """Add ``x`` and ``y``: the coordinates of centred points on their two axes of greatest variance.
 
-    Each axis points the way that makes its largest loading positive.
+    Each axis points the way that makes its largest loading positive. Points on a line have ``y`` 0.
     """
+    columns = coordinates(points)
     products = ", ".join(f"coalesce(avg({first} * {second}), 0)" for first in columns for second in columns)
     covariance = np.reshape(points.selectExpr(f"array({products})").first()[0], (len(columns), -1))
     axes = np.linalg.eigh(covariance).eigenvectors.T[::-1]
@@ -38,4 +45,4 @@ def with_principal_components(points: DataFrame, columns: Sequence[str] = Z_COLU
         loadings = axis * np.sign(axis[np.abs(axis).argmax()])
         return sum(F.col(name) * loading for name, loading in zip(columns, loadings.tolist(), strict=True))
 
-    return points.withColumns({"x": coordinate(axes[0]), "y": coordinate(axes[1])})
+    return points.withColumns({"x": coordinate(axes[0]), "y": coordinate(axes[1]) if len(axes) > 1 else F.lit(0.0)})

@@ -1,12 +1,16 @@
 """The mean Euclidean silhouette of all points, within a proven error and without pairing them.
 
-The points of each segment are summarised per cell of a grid by their count, mean and variance.
-By Jensen's inequality, the mean distance from a point to a cell's members lies between the
-distance ``d`` to their mean and ``sqrt(d**2 + variance)``. Scoring every point against the
-summary so brackets the exact silhouette, and the grid is refined until the bracket is narrow.
+The points of each segment are summarised per cell of a grid by their count, moments and extent. Let ``D`` be the
+distance from a point to a cell's members and ``s**2`` the mean of ``D**2``. Then, exactly,
+
+    mean(D) = s - mean((D**2 - s**2)**2 / (2 * s * (D + s)**2))
+
+The moments give ``s`` and the variance of ``D**2``, and the extent bounds the remaining ``D``. Scoring every point
+against the summary so brackets the exact silhouette, and the grid is refined until the bracket is narrow. The cells
+that this takes depend on the shape of the data and hardly on its size.
 """
 
-import logging
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,20 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.arrays import matrix
+from patronage.models.arrays import list_column, list_matrix, matrix
 from patronage.models.scaling import Z_COLUMNS
-from patronage.runtime import task_count
+from patronage.runtime import materialize_table, task_count
 
-logger = logging.getLogger(__name__)
-
-TOLERANCE = 0.01
-MAX_SUMMARY_CELLS = 100_000
-_FIRST_CELL_WIDTH = 0.5
+TOLERANCE = 0.018
+# A larger summary goes to the tasks in several parts, whose distance sums are added up.
+CELLS_AT_ONCE = 50_000
+_FIRST_CELL_WIDTH = 1.5
 # Distances are computed in blocks of this many, which stay in the processor's cache.
-_BLOCK_DISTANCES = 100_000
+_BLOCK_DISTANCES = 30_000
 # Mean distances below this are floating-point noise between equal points.
 _ZERO_DISTANCE = 1e-6
 _MIN_TASK_ROWS = 2_000
+_SUMS = ("least", "most")
 
 
 class Silhouette(NamedTuple):
@@ -40,87 +44,125 @@ class Silhouette(NamedTuple):
     error: float
 
 
+class _Segments(NamedTuple):
+    """Every segment of every labeling, in order: the labeling's number, the segment's code and its size."""
+
+    labelings: np.ndarray
+    codes: np.ndarray
+    sizes: np.ndarray
+
+
 def silhouettes(
     points: DataFrame, labels: Sequence[str], columns: Sequence[str] = Z_COLUMNS, tolerance: float = TOLERANCE
 ) -> list[Silhouette]:
-    """The silhouette of each of the non-null ``labels`` columns, all from the same passes over the points."""
-    results, width = None, _FIRST_CELL_WIDTH
+    """The silhouette of each of the non-null integer ``labels`` columns, all from the same passes over the points."""
+    points = points.select(F.array(*labels).cast("array<long>").alias("codes"), F.array(*columns).alias("point"))
+    sizes = points.select(F.posexplode("codes")).groupBy("pos", "col").count().collect()
+    if not sizes:
+        return [Silhouette(0, 0, None, 0.0) for _ in labels]
+    segments, width = _Segments(*np.array(sorted(sizes)).T), _FIRST_CELL_WIDTH
     while True:
-        summary = _summarise(points, labels, columns, width)
-        if summary.num_rows <= MAX_SUMMARY_CELLS:
-            results = _score(points, labels, columns, summary)
-            error = max(result.error for result in results)
-            if error <= tolerance:
-                return results
-            # The bracket narrows with the square of the cell width.
-            width *= min(0.5, 0.7 * (tolerance / error) ** 0.5)
-        elif results:
-            logger.warning("The silhouette could only be bracketed to within %.3f", error)
+        results = _score(points, segments, _summarise(points, len(columns), width))
+        error = max(result.error for result in results)
+        if error <= tolerance:
             return results
-        elif np.ptp(matrix(summary, columns)) < width:
-            raise ValueError("There are too many segments to summarise")
-        else:
-            width *= 2
+        width *= min(0.7, (tolerance / error) ** 0.5)
 
 
-def _summarise(points: DataFrame, labels: Sequence[str], columns: Sequence[str], width: float) -> pa.Table:
-    cell = [F.floor(F.col(name) / width).alias(f"_cell_{name}") for name in columns]
-    cells = points.groupBy(*labels, *cell).agg(
+def _summarise(points: DataFrame, dims: int, width: float) -> DataFrame:
+    """Per cell: members, mean, a radius around it, and the covariances of the coordinates and their sum of squares."""
+    axes = [f"point[{axis}]" for axis in range(dims)]
+    terms = [*axes, " + ".join(f"{axis} * {axis}" for axis in axes)]
+    reaches = [f"pow(greatest(max({axis}) - avg({axis}), avg({axis}) - min({axis})), 2)" for axis in axes]
+    moments = [f"covar_pop({terms[i]}, {terms[j]})" for i, j in zip(*np.triu_indices(dims + 1), strict=True)]
+    return points.groupBy("codes", F.transform("point", lambda value: F.floor(value / width)).alias("cell")).agg(
         F.count("*").alias("members"),
-        sum(F.var_pop(name) for name in columns).alias("variance"),
-        *[F.avg(name).alias(name) for name in columns],
+        F.expr(f"array({', '.join(f'avg({axis})' for axis in axes)}) AS mean"),
+        F.expr(f"sqrt({' + '.join(reaches)}) AS radius"),
+        F.expr(f"array({', '.join(moments)}) AS moments"),
     )
-    return cells.select(*labels, "members", "variance", *columns).limit(MAX_SUMMARY_CELLS + 1).toArrow()
 
 
-def _score(points: DataFrame, labels: Sequence[str], columns: Sequence[str], summary: pa.Table) -> list[Silhouette]:
-    means = matrix(summary, columns)
-    members, variances = matrix(summary, ["members", "variance"]).T
-    people = int(members.sum())
-    codes = [np.unique(summary[label]) for label in labels]
-    if not people:
-        return [Silhouette(0, 0, None, 0.0) for _ in labels]
+def _parts(summary: DataFrame) -> Iterator[pa.Table]:
+    whole = summary.limit(CELLS_AT_ONCE + 1).toArrow()
+    if len(whole) <= CELLS_AT_ONCE:
+        yield whole
+        return
+    stored = materialize_table(summary)
+    parts = math.ceil(stored.count() / CELLS_AT_ONCE)
+    for part in range(parts):
+        yield stored.where(F.pmod(F.xxhash64("codes", "cell"), parts) == part).toArrow()
+
 
-    # One column per segment of every labeling, holding that segment's members in each cell.
-    belongs = [np.asarray(summary[label])[:, None] == code for label, code in zip(labels, codes, strict=True)]
-    weights = members[:, None] * np.hstack(belongs)
-    spans = np.split(np.arange(weights.shape[1]), np.cumsum([len(code) for code in codes])[:-1])
-    sizes = weights.sum(axis=0)
+def _score(points: DataFrame, segments: _Segments, summary: DataFrame) -> list[Silhouette]:
+    spans = [np.flatnonzero(segments.labelings == labeling) for labeling in np.unique(segments.labelings)]
+    people = int(segments.sizes[spans[0]].sum())
+    summed = points.repartition(task_count(points.sparkSession, people, _MIN_TASK_ROWS))
+    summed = summed.withColumns(dict.fromkeys(_SUMS, F.array_repeat(F.lit(0.0), len(segments.codes))))
+    for number, cells in enumerate(filter(len, _parts(summary))):
+        summed = _add_distances(materialize_table(summed) if number else summed, cells, segments)
 
     def bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lower, upper = np.zeros((2, len(labels)))
+        lower, upper = np.zeros((2, len(spans)))
         for batch in batches:
-            least, most = _distance_sums(matrix(batch, columns), means, variances, weights)
+            codes, least, most = (list_matrix(batch[name]) for name in ("codes", "least", "most"))
             for index, span in enumerate(spans):
-                own = np.searchsorted(codes[index], batch[labels[index]])
-                lower[index] += _silhouette_sum(most[:, span], least[:, span], own, sizes[span])
-                upper[index] += _silhouette_sum(least[:, span], most[:, span], own, sizes[span])
-        yield pa.record_batch({"labeling": np.arange(len(labels)), "lower": lower, "upper": upper})
+                own, sizes = np.searchsorted(segments.codes[span], codes[:, index]), segments.sizes[span]
+                lower[index] += _silhouette_sum(most[:, span], least[:, span], own, sizes)
+                upper[index] += _silhouette_sum(least[:, span], most[:, span], own, sizes)
+        yield pa.record_batch({"labeling": np.arange(len(spans)), "lower": lower, "upper": upper})
 
-    spread = points.select(*labels, *columns).repartition(task_count(points.sparkSession, people, _MIN_TASK_ROWS))
-    partial = spread.mapInArrow(bracket, "labeling long, lower double, upper double")
+    partial = summed.mapInArrow(bracket, "labeling long, lower double, upper double")
     brackets = sorted(partial.groupBy("labeling").agg(F.sum("lower") / people, F.sum("upper") / people).collect())
     return [
-        Silhouette(people, len(code), round((lower + upper) / 2, 6) if len(code) > 1 else None, (upper - lower) / 2)
-        for code, (_, lower, upper) in zip(codes, brackets, strict=True)
+        Silhouette(people, len(span), round((lower + upper) / 2, 6) if len(span) > 1 else None, (upper - lower) / 2)
+        for span, (_, lower, upper) in zip(spans, brackets, strict=True)
     ]
 
 
+def _add_distances(points: DataFrame, cells: pa.Table, segments: _Segments) -> DataFrame:
+    """Add to ``least`` and ``most`` the bounds on each point's summed distance to each segment's members in cells."""
+    members, radii = matrix(cells, ["members", "radius"]).T.copy()
+    means, moments = list_matrix(cells["mean"]), list_matrix(cells["moments"])
+    weights = members[:, None] * (list_matrix(cells["codes"])[:, segments.labelings] == segments.codes)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = _distance_sums(list_matrix(batch["point"]), means, moments, radii, weights)
+            sums = [list_column(list_matrix(batch[name]) + more) for name, more in zip(_SUMS, bounds, strict=True)]
+            yield pa.record_batch([batch["codes"], batch["point"], *sums], batch.column_names)
+
+    return points.mapInArrow(add, "codes array<long>, point array<double>, least array<double>, most array<double>")
+
+
 def _distance_sums(
-    points: np.ndarray, means: np.ndarray, variances: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper bounds on each point's summed distance to the members of each segment."""
-    least, most = np.empty((2, len(points), weights.shape[1]))
-    # |p - m|^2 = p.p - 2 p.m + m.m, as a single matrix product.
-    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
-    right = np.vstack([-2 * means.T, np.ones(len(means)), (means**2).sum(axis=1)])
-    step = max(8, _BLOCK_DISTANCES // len(means))
+    points: np.ndarray, means: np.ndarray, moments: np.ndarray, radii: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Lower and upper bounds on the mean distance from each point to each cell's members, summed with weights."""
+    # Up to a constant, D**2 is the product of these factors with a member's coordinates and sum of squares.
+    factors = np.column_stack([-2 * points, np.ones(len(points))])
+    first, second = np.triu_indices(factors.shape[1])
+    products = factors[:, first] * factors[:, second] * np.where(first == second, 0.5, 1)
+    variances = moments @ ((first == second) & (first < points.shape[1])) + _ZERO_DISTANCE**6
+    left = np.column_stack([factors, (points**2).sum(axis=1)])
+    right = np.vstack([means.T, (means**2).sum(axis=1), np.ones(len(means))])
+
+    sums, step = np.empty((2, len(points), weights.shape[1])), max(8, _BLOCK_DISTANCES // len(means))
+    work = np.empty((5, step, len(means)))
     for start in range(0, len(points), step):
         rows = slice(start, start + step)
-        squared = np.abs(left[rows] @ right)
-        least[rows] = np.sqrt(squared) @ weights
-        most[rows] = np.sqrt(squared + variances) @ weights
-    return least, most
+        to_mean, root, spread, nearest, farthest = work[:, : len(points[rows])]
+        np.abs(np.matmul(left[rows], right, out=to_mean), out=to_mean)
+        np.sqrt(np.add(to_mean, variances, out=root), out=root)
+        np.sqrt(to_mean, out=to_mean)
+        np.divide(np.abs(np.matmul(products[rows], moments.T, out=spread), out=spread), root, out=spread)
+        np.maximum(np.subtract(to_mean, radii, out=nearest), 0, out=nearest)
+        np.add(to_mean, radii, out=farthest)
+        for side, bound in enumerate((nearest, farthest)):
+            np.divide(spread, np.square(np.add(bound, root, out=bound), out=bound), out=bound)
+            # By Jensen's inequality, the mean distance is never below the distance to the mean.
+            sums[side, rows] = np.maximum(np.subtract(root, bound, out=bound), to_mean, out=bound) @ weights
+    return sums
 
 
 def _silhouette_sum(own_sums: np.ndarray, other_sums: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> float:

@@ -1,54 +1,72 @@
 """Finding customer segments and describing them."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import DENSITY_SEGMENT, KMEANS_SEGMENT, PERSON, SEGMENT
+from patronage.columns import DENSITY_SEGMENT, KMEANS_SEGMENT, PERSON, PROFILE_FEATURES, SEGMENT
 from patronage.jobs import job
 from patronage.models import kmeans
 from patronage.models.density import with_density_clusters
-from patronage.models.scaling import Z_COLUMNS, standardize, with_principal_components
+from patronage.models.scaling import coordinates, standardize, with_principal_components
 from patronage.models.silhouette import silhouettes
 from patronage.operators import profiles
-from patronage.plans.features import feature_table
+from patronage.operators.validation import require_columns
+from patronage.plans.features import feature_table, stored_features
 from patronage.runtime import local_table, materialize, run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
-from patronage.sources.tables import KMEANS_TABLE, read_segments
+from patronage.sources.tables import DENSITY_TABLE, KMEANS_TABLE, read_segments
 
 logger = logging.getLogger(__name__)
 
 
 @job
 def standardized_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The six clustering features as z-scores, for the people who have all of them."""
-    return standardize(feature_table(spark, data_dir, settings))
+    """The clustering features as z-scores, for the people who have all of them."""
+    return standardize(feature_table(spark, data_dir, settings), settings.segment_features)
 
 
 def _candidates(points: DataFrame, settings: Settings) -> list[kmeans.Segmentation]:
-    return kmeans.compare_segmentations(points, range(settings.min_segments, settings.max_segments + 1), settings.seed)
+    ks = range(settings.min_segments, settings.max_segments + 1)
+    return kmeans.compare_segmentations(points, ks, settings.seed, settings.segment_partition_rows)
 
 
-def _candidate_table(spark: SparkSession, candidates: Sequence[kmeans.Segmentation]) -> DataFrame:
+def _best_kmeans(points: DataFrame, output: Output, settings: Settings) -> dict[str, Column]:
+    """Store the silhouette of every k, and return the best fit's segment, k and silhouette; null without one."""
+    candidates = _candidates(points, settings)
+    scores = [(tried.k, tried.silhouette) for tried in candidates]
+    output.write_csv("silhouettes", local_table(output.spark, scores, "k int, silhouette double"), "k")
+    best = kmeans.best_segmentation(candidates)
+    segment, k, score = map(F.lit, (best.segment(), best.k, best.silhouette) if best else (None, None, None))
+    return {KMEANS_SEGMENT: segment.cast("int"), "k": k.cast("int"), "silhouette": score.cast("double")}
+
+
+def _with_density_segments(points: DataFrame, output: Output, settings: Settings) -> DataFrame:
+    """Add the density segment, and store and log the number of clusters and the share of noise."""
+    limits = settings.min_cluster_size, settings.core_neighbours
+    clustered = materialize(with_density_clusters(points, DENSITY_SEGMENT, *limits, coordinates(points)))
+    summary = output.write_json("density_summary", profiles.noise_summary(clustered, DENSITY_SEGMENT)).first()
+    logger.info("Found %d dense clusters; the share of noise is %s", summary.segments, summary.noise_share)
+    return clustered
+
+
+@job
+def kmeans_k_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare k-means fits with different numbers of segments: silhouette, centres and sizes."""
+    points = standardized_features(spark, data_dir, settings)
+    candidates = _candidates(points, settings)
     best = kmeans.best_segmentation(candidates)
     rows = [
         (fit.k, segment, fit.sizes[segment], *fit.means[segment], fit.silhouette, fit is best)
         for fit in candidates
         for segment in range(fit.k)
     ]
-    figures = ", ".join(f"{name} double" for name in (*Z_COLUMNS, "silhouette"))
+    figures = ", ".join(f"{name} double" for name in (*coordinates(points), "silhouette"))
     return local_table(spark, rows, f"k int, {KMEANS_SEGMENT} int, customers long, {figures}, selected boolean")
 
 
-@job
-def kmeans_k_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare k-means fits with different numbers of segments: silhouette, centres and sizes."""
-    return _candidate_table(spark, _candidates(standardized_features(spark, data_dir, settings), settings))
-
-
 @job
 def kmeans_segmentation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -56,19 +74,10 @@ def kmeans_segmentation(
     """Segment customers by k-means, choosing the number of segments by silhouette."""
     output = Output(spark, output_dir)
     features = feature_table(spark, data_dir, settings)
-    points = standardize(features)
-    candidates = _candidates(points, settings)
-    if best := kmeans.best_segmentation(candidates):
-        fit = {KMEANS_SEGMENT: best.segment(), "k": F.lit(best.k), "silhouette": F.lit(best.silhouette)}
-        segments = points.withColumns(fit).select(PERSON, *fit)
-    else:
-        segments = local_table(spark, [], f"{PERSON} string, {KMEANS_SEGMENT} int, k int, silhouette double")
-    scores = local_table(spark, [(tried.k, tried.silhouette) for tried in candidates], "k int, silhouette double")
-    run_together(
-        spark,
-        lambda: output.write_csv("silhouettes", scores, "k"),
-        lambda: output.write_table(KMEANS_TABLE, features.join(segments.select(PERSON, KMEANS_SEGMENT), PERSON)),
-    )
+    points = standardize(features, settings.segment_features)
+    fit = _best_kmeans(points, output, settings)
+    segments = points.withColumns(fit).select(PERSON, *fit).dropna(subset="k")
+    output.write_table(KMEANS_TABLE, features.join(segments.select(PERSON, KMEANS_SEGMENT), PERSON))
     return segments
 
 
@@ -80,7 +89,7 @@ def kmeans_segment_refresh(spark: SparkSession, data_dir: str, settings: Setting
     start = kmeans.segment_means(points, "previous_segment", range(settings.marketing_segments))
     if not start:
         return points.select(PERSON, "previous_segment", F.lit(None).cast("int").alias(KMEANS_SEGMENT)).limit(0)
-    segment = kmeans.nearest_centre(kmeans.refine(points, start))
+    segment = kmeans.nearest_centre(kmeans.refine(points, start), coordinates(points))
     return points.select(PERSON, "previous_segment", segment.alias(KMEANS_SEGMENT))
 
 
@@ -91,16 +100,33 @@ def density_segmentation(
     """Find dense customer groups of any shape by HDBSCAN, and mark everyone else as noise."""
     output = Output(spark, output_dir)
     features = feature_table(spark, data_dir, settings)
-    limits = settings.min_cluster_size, settings.core_neighbours
-    clustered = materialize(with_density_clusters(standardize(features), DENSITY_SEGMENT, *limits))
+    clustered = _with_density_segments(standardize(features, settings.segment_features), output, settings)
     segments = clustered.select(PERSON, DENSITY_SEGMENT)
-    summary, _, _ = run_together(
+    run_together(
         spark,
-        lambda: output.write_json("density_summary", profiles.noise_summary(segments, DENSITY_SEGMENT)).first(),
-        lambda: output.write_table("density_segments", features.join(segments, PERSON)),
-        lambda: output.write_table("density_map", with_principal_components(clustered).drop(*Z_COLUMNS)),
+        lambda: output.write_table(DENSITY_TABLE, features.join(segments, PERSON)),
+        lambda: output.write_table("density_map", with_principal_components(clustered).drop(*coordinates(clustered))),
     )
-    logger.info("Found %d dense clusters; the share of noise is %s", summary.segments, summary.noise_share)
+    return segments
+
+
+@job
+def chosen_feature_segmentation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Segment the stored feature table on the settings' ``segment_features``, by k-means and by density.
+
+    Only a null in one of those features leaves a person out. The features with both segments are stored as
+    ``feature_segments``.
+    """
+    output = Output(spark, output_dir)
+    features = stored_features(spark, data_dir, settings).drop(KMEANS_SEGMENT, DENSITY_SEGMENT)
+    points = standardize(features, settings.segment_features)
+    fit, clustered = run_together(
+        spark, lambda: _best_kmeans(points, output, settings), lambda: _with_density_segments(points, output, settings)
+    )
+    segments = clustered.withColumns(fit).select(PERSON, *fit, DENSITY_SEGMENT)
+    output.write_table("feature_segments", features.join(segments.drop("k", "silhouette"), PERSON))
     return segments
 
 
@@ -109,7 +135,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str, settings: Settings =
     """How well the segments on file separate customers by behaviour; noise is left out."""
     real_segments = read_segments(spark, data_dir).where(F.col(SEGMENT) >= 0)
     points = materialize(standardized_features(spark, data_dir, settings).join(real_segments, PERSON).drop(PERSON))
-    ((people, segments, value, _),) = silhouettes(points, [SEGMENT])
+    ((people, segments, value, _),) = silhouettes(points, [SEGMENT], coordinates(points))
     return local_table(spark, [(people, segments, value)], "people long, segments long, silhouette double")
 
 
@@ -129,9 +155,21 @@ def segment_profiles(
     return export_profiles(segmented, Output(spark, output_dir))
 
 
-def export_profiles(segmented: DataFrame, output: Output) -> DataFrame:
+@job
+def stored_segment_profiles(spark: SparkSession, path: str, label: str, output_dir: str | None = None) -> DataFrame:
+    """Export the profiles of any stored table of features and segments, by the name of its label column.
+
+    Noise is profiled like a segment, and people without a label are left out.
+    """
+    stored = require_columns(spark.read.parquet(path), [label, *PROFILE_FEATURES], path)
+    segmented = stored.select(F.col(label).alias(SEGMENT), *PROFILE_FEATURES).dropna(subset=SEGMENT)
+    exported = export_profiles(segmented, Output(spark, output_dir), f"{label}_profiles")
+    return exported.select(F.lit(label).alias("label_column"), "*")
+
+
+def export_profiles(segmented: DataFrame, output: Output, name: str = "segment_profiles") -> DataFrame:
     """Write the segment profiles as CSV, highest spend first, and return them as read back."""
-    return output.write_csv("segment_profiles", profiles.profile(segmented), F.desc("monetary"), SEGMENT)
+    return output.write_csv(name, profiles.profile(segmented), F.desc("monetary"), SEGMENT)
 
 
 @job

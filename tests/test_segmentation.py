@@ -1,11 +1,14 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from patronage import Settings
+from patronage.columns import PROFILE_FEATURES
 from patronage.models import kmeans, silhouette
-from patronage.models.density import cells, chains, spanning, with_density_clusters
+from patronage.models.density import cells, chains, hierarchy, spanning, with_density_clusters
 from patronage.models.scaling import Z_COLUMNS, standardize
+from patronage.operators.validation import MissingColumnsError
 from patronage.plans import segments, segments_sql
 from patronage.runtime import concurrently
 from tests import brute_force
@@ -54,6 +57,22 @@ def test_the_exact_silhouette_lies_within_the_stated_error(spark, scale):
         assert abs(result.value - brute_force.silhouette(points, labels)) <= result.error + 1e-6 <= silhouette.TOLERANCE
 
 
+def test_a_summary_in_several_parts_gives_the_same_silhouette(spark, monkeypatch):
+    values = blobs(3, [300, 300], [1, 2])
+    points = as_points(spark, values, label=(values[:, 0] > np.median(values[:, 0])) * 1)
+    (whole,) = silhouette.silhouettes(points, ["label"])
+    monkeypatch.setattr(silhouette, "CELLS_AT_ONCE", 200)
+    assert silhouette.silhouettes(points, ["label"]) == [pytest.approx(whole)]
+
+
+def test_a_large_cloud_is_scored_whole_within_the_tolerance(spark):
+    values = np.random.default_rng(0).normal(size=(150_000, 6))
+    labels = values[:, :3].argmax(axis=1)
+    (found,) = silhouette.silhouettes(as_points(spark, values, label=labels), ["label"])
+    assert found.people == len(values) and found.error <= silhouette.TOLERANCE < 0.02
+    assert found.value == pytest.approx(brute_force.silhouette(values[:3000], labels[:3000]), abs=0.01)
+
+
 def test_planted_clusters_are_recovered_and_their_number_chosen(spark):
     points = as_points(spark, blobs(2, [200, 150, 100, 50], [0.3] * 4))
     best = kmeans.best_segmentation(kmeans.compare_segmentations(points, range(3, 7), seed=42))
@@ -142,11 +161,12 @@ def density_cases():
 
 
 def test_density_clusters_equal_those_of_the_direct_method(spark, monkeypatch):
-    # Low limits give these few points the borders, crowded hosts and shuffle joins of large data.
+    # Low limits give these few points the borders, crowded hosts, shuffle joins and bands of large data.
     monkeypatch.setattr(cells, "MAX_VISITORS", 100)
     monkeypatch.setattr(spanning, "WIDE_FRAGMENT_CELLS", 1)
     monkeypatch.setattr(spanning, "MAX_BROADCAST_ROWS", 100)
     monkeypatch.setattr(chains, "LINKS_PER_TASK", 30)
+    monkeypatch.setattr(hierarchy, "BAND_LINKS", 25)
 
     def check(case):
         name, (points, min_size, neighbours) = case
@@ -170,3 +190,27 @@ def test_density_segmentation_of_the_shop_is_exact(spark, small_dir, tmp_path):
     summary = spark.read.json(f"{tmp_path}/density_summary.json").first()
     assert (summary.segments, summary.noise_share) == (found.max() + 1, (found == -1).mean())
     assert list(by_person(spark.read.parquet(f"{tmp_path}/density_map.parquet"))) == ["segment_hdbscan", "x", "y"]
+
+
+@pytest.mark.parametrize("listed", [("monetary",), ("credit_share", "recency")])
+def test_stored_features_are_segmented_on_a_chosen_list_and_profiled(spark, tmp_path, listed):
+    values = blobs(8, [90, 60, 50], [0.1] * 3)
+    table = {name: pa.array(values[:, at], mask=np.arange(200) == at) for at, name in enumerate(PROFILE_FEATURES)}
+    pq.write_table(pa.table({"customer_unique_id": np.arange(200), **table}), tmp_path / "customer_features.parquet")
+    with pytest.raises(MissingColumnsError, match="age, height"):
+        segments.chosen_feature_segmentation(spark, tmp_path, settings=Settings(segment_features=("age", "height")))
+    settings = Settings(segment_features=listed, max_segments=3, min_cluster_size=30)
+    found = by_person(segments.chosen_feature_segmentation(spark, tmp_path, tmp_path, settings))
+
+    features = pa.table(table).to_pandas().dropna(subset=list(listed))
+    points = features[list(listed)].apply(lambda column: (column - column.mean()) / column.std(ddof=0)).values
+    assert list(found.index) == list(features.index)
+    assert brute_force.adjusted_rand_index(found.segment_hdbscan, brute_force.hdbscan(points, 30, 10)) == 1
+    assert found.silhouette.values == pytest.approx(brute_force.silhouette(points, found.segment_kmeans), abs=0.015)
+    for label in ("segment_kmeans", "segment_hdbscan"):
+        stored = f"{tmp_path}/feature_segments.parquet"
+        profiles = segments.stored_segment_profiles(spark, stored, label, tmp_path).toPandas().set_index("segment")
+        means = features.groupby(found[label]).mean().loc[profiles.index]
+        assert profiles[list(PROFILE_FEATURES)].values == pytest.approx(means.values, abs=0.0051)
+        assert profiles.customers.to_dict() == found[label].value_counts().to_dict()
+        assert profiles.monetary.is_monotonic_decreasing and set(profiles.label_column) == {label}
