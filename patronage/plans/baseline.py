@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from patronage.columns import LABEL, PERSON, PREDICTION
 from patronage.jobs import job
-from patronage.models import boosting
 from patronage.models.repeat_buying import PurchaseModel, SpendModel, fit_purchases, fit_spend
-from patronage.models.tuning import leak_free_splits
 from patronage.operators.accuracy import accuracy
 from patronage.operators.labels import repeat_purchases
 from patronage.plans.training_data import leak_free_rows, repeat_purchase_summary
-from patronage.plans.value_model import rows_at
+from patronage.plans.value_model import holdout_split, rows_at, train_at
 from patronage.runtime import materialize, run_together
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources import files
@@ -67,12 +65,12 @@ def clv_baseline_comparison(spark: SparkSession, data_dir: str, settings: Settin
     Both know only what happened up to that date, and both are measured on the same people.
     """
     shop = read_shop(spark, data_dir)
-    (split,) = leak_free_splits([settings.reference_date], settings.step_months, settings.horizon_days)
+    split = holdout_split(settings)
     labeled = leak_free_rows(shop, split, settings.horizon_days)
     summary = materialize(repeat_purchases(shop.sales, split.validation))
     trees, purchases, spend = run_together(
         spark,
-        lambda: boosting.train(rows_at(labeled, split.train), split.train, settings.refit_boosting),
+        lambda: train_at(labeled, split.train, settings),
         lambda: fit_purchases(summary),
         lambda: fit_spend(summary),
     )

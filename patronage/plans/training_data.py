@@ -12,7 +12,7 @@ from patronage.operators import drift, labels
 from patronage.operators.features import features_known_at, fill_review_scores, labeled_features
 from patronage.settings import DEFAULTS, Settings
 from patronage.shop import Shop
-from patronage.sources.tables import read_sales, read_shop
+from patronage.sources.tables import FEATURE_HISTORY, read_sales, read_shop, table_path
 
 
 def leak_free_rows(shop: Shop, cutoffs: Sequence[date], horizon_days: int = 0) -> DataFrame:
@@ -20,6 +20,14 @@ def leak_free_rows(shop: Shop, cutoffs: Sequence[date], horizon_days: int = 0) -
     return fill_review_scores(features_known_at(shop, cutoffs, horizon_days), [CUTOFF])
 
 
+@job
+def customer_feature_history(spark: SparkSession, data_dir: str, output_dir: str, dates: Sequence[date]) -> DataFrame:
+    """Store everyone's features as they were known on each of the dates, keeping those of other dates."""
+    features, path = leak_free_rows(read_shop(spark, data_dir), dates), table_path(output_dir, FEATURE_HISTORY)
+    features.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=CUTOFF)
+    return spark.read.schema(features.schema).parquet(path).select(*features.columns)
+
+
 @job
 def future_spend_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What every known person spent, and in how many orders, in the horizon after the reference date."""

@@ -1,30 +1,29 @@
-"""Training, checking, explaining and applying the boosted customer value model."""
+"""Training the boosted customer value model and measuring it."""
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import CUTOFF, LABEL, PERSON, PREDICTION, SCORE, SCORE_DATE, TIER
+from patronage.columns import CUTOFF, LABEL, PERSON, PREDICTION, SCORE
 from patronage.jobs import job
-from patronage.models import attribution, boosting, tuning
+from patronage.models import boosting, tuning
 from patronage.models.boosting import ValueModel
 from patronage.operators.accuracy import accuracy, mark_best
 from patronage.operators.features import labeled_features
 from patronage.operators.joins import stack
-from patronage.operators.tiers import TOP_TIER
-from patronage.plans.features import feature_table
+from patronage.operators.validation import require_columns
 from patronage.plans.training_data import leak_free_rows
-from patronage.runtime import concurrently, local_table, materialize
-from patronage.settings import DEFAULTS, PINNED_RUN, Boosting, Settings
+from patronage.runtime import concurrently, local_table
+from patronage.settings import DEFAULTS, Settings
 from patronage.sources.model_store import ModelStore
 from patronage.sources.output import Output
-from patronage.sources.snapshots import SnapshotStore
-from patronage.sources.tables import read_campaign, read_shop
+from patronage.sources.tables import read_shop
 
 
-def _labeled(spark: SparkSession, data_dir: str, cutoffs: Sequence[date], settings: Settings) -> DataFrame:
+def labeled_rows(spark: SparkSession, data_dir: str, cutoffs: Sequence[date], settings: Settings) -> DataFrame:
     """The feature table once per cutoff, with that cutoff's label."""
     return labeled_features(read_shop(spark, data_dir), settings.reference_date, cutoffs, settings.horizon_days)
 
@@ -34,16 +33,24 @@ def rows_at(labeled: DataFrame, cutoff: date) -> DataFrame:
     return labeled.where(F.col(CUTOFF) == cutoff)
 
 
-def _train_each(labeled: DataFrame, cutoffs: Sequence[date], growth: Boosting) -> list[ValueModel]:
-    return concurrently(labeled.sparkSession, lambda day: boosting.train(rows_at(labeled, day), day, growth), cutoffs)
+def train_at(labeled: DataFrame, cutoff: date, settings: Settings) -> ValueModel:
+    """Fit the model that the settings describe to the rows of one cutoff."""
+    return boosting.train(rows_at(labeled, cutoff), cutoff, settings.boosting, settings.model_features)
 
 
-def _newest_model(labeled: DataFrame, cutoff: date, output_dir: str | None, settings: Settings) -> ValueModel:
-    """Load the newest stored model, after fitting and storing one for ``cutoff`` if there is none."""
-    store = ModelStore(labeled.sparkSession, Output(labeled.sparkSession, output_dir).folder)
-    if not store.catalog():
-        store.save(boosting.train(rows_at(labeled, cutoff), cutoff, settings.refit_boosting))
-    return store.load()
+def store_models(labeled: DataFrame, cutoffs: Sequence[date], folder: str, settings: Settings) -> None:
+    """Fit a model for every cutoff, side by side, and save them in a folder's model store."""
+    store = ModelStore(labeled.sparkSession, folder)
+    concurrently(store.spark, lambda cutoff: store.save(train_at(labeled, cutoff, settings)), cutoffs)
+
+
+def holdout_split(settings: Settings) -> tuning.Split:
+    """The cutoff to train at, and the reference date to test at."""
+    if settings.training_cutoff is None:
+        return tuning.leak_free_splits([settings.reference_date], settings.step_months, settings.horizon_days)[0]
+    if (settings.reference_date - settings.training_cutoff).days < settings.horizon_days:
+        raise ValueError("For a holdout, training_cutoff must lie a whole horizon before reference_date")
+    return tuning.Split(settings.training_cutoff, settings.reference_date)
 
 
 @job
@@ -56,8 +63,8 @@ def clv_model_training(
     so they flatter the model. `clv_holdout_evaluation` gives honest ones.
     """
     output = Output(spark, output_dir)
-    labeled = _labeled(spark, data_dir, settings.cutoffs, settings)
-    models = {model.cutoff: model for model in _train_each(labeled, settings.cutoffs, settings.boosting)}
+    labeled = labeled_rows(spark, data_dir, settings.cutoffs, settings)
+    models = dict(concurrently(spark, lambda day: (day, train_at(labeled, day, settings)), settings.cutoffs))
     scored = {day: model.score(rows_at(labeled, day), settings.margin_rate) for day, model in models.items()}
     metrics = mark_best(accuracy(stack(*scored.values()), [CUTOFF]).drop("mean_spend"), CUTOFF, "selected")
     recorded = output.write_json("backtest_metrics", metrics.withColumn("evaluation", F.lit("in_sample")))
@@ -68,80 +75,24 @@ def clv_model_training(
     return metrics
 
 
-def publish_scores(model: ValueModel, features: DataFrame, output: Output, settings: Settings) -> DataFrame:
-    """Score people and publish the scores in an output folder, as the snapshot of the run date."""
-    day = settings.score_date
-    scored = materialize(model.score(features, settings.margin_rate).select(PERSON, PREDICTION, SCORE))
-    SnapshotStore(output.spark, output.folder).publish(scored, day)
-    dates = F.lit(day).alias(SCORE_DATE), F.lit(model.cutoff).alias("model_ref")
-    return scored.select(PERSON, *dates, PREDICTION, SCORE)
-
-
-@job
-def score_customers(spark: SparkSession, data_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score everyone with the newest model in the output folder, and publish the run date's snapshot there."""
-    model = ModelStore(spark, output_dir).load()
-    return publish_scores(model, feature_table(spark, data_dir, settings), Output(spark, output_dir), settings)
-
-
-@job
-def clv_batch_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PINNED_RUN
-) -> DataFrame:
-    """Refit and store a model for each cutoff before the reference date, then score as `score_customers` does."""
-    output, cutoffs = Output(spark, output_dir), settings.cutoffs[1:] or settings.cutoffs
-    store = ModelStore(spark, output.folder)
-    labeled = _labeled(spark, data_dir, cutoffs, settings)
-    concurrently(spark, store.save, _train_each(labeled, cutoffs, settings.refit_boosting))
-    return publish_scores(store.load(), rows_at(labeled, cutoffs[0]), output, settings)
-
-
 @job
-def clv_rescore_subset(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    list_path: str | None = None,
+def clv_leak_free_training(
+    spark: SparkSession, data_dir: str, output_dir: str, cutoffs: Sequence[date], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The newest stored model's predicted spend, without margin, for a list of customers.
-
-    The list is a Parquet table of people, by default the experiment's top tier. Keys without
-    features give no row. If no model is stored yet, one is fitted at the oldest cutoff.
-    """
-    if list_path:
-        listed = spark.read.parquet(list_path)
-    else:
-        listed = read_campaign(spark, data_dir).where(F.col(TIER) == TOP_TIER)
-    oldest = min(settings.cutoffs)
-    labeled = _labeled(spark, data_dir, [oldest], settings)
-    model = _newest_model(labeled, oldest, output_dir, settings)
-    return model.predict(labeled.join(listed, PERSON, "left_semi")).select(PERSON, "frequency", "monetary", PREDICTION)
+    """Store a model for each cutoff that has learnt only from what was known then, and count its people."""
+    labeled = leak_free_rows(read_shop(spark, data_dir), cutoffs, settings.horizon_days)
+    store_models(labeled, cutoffs, output_dir, settings)
+    return labeled.groupBy(CUTOFF).agg(F.count("*").alias("people"))
 
 
 @job
 def clv_model_evaluation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, models_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Measure the newest stored model against the labels of every backtest cutoff.
-
-    If no model is stored yet, one is fitted at the oldest cutoff.
-    """
-    labeled = _labeled(spark, data_dir, settings.cutoffs, settings)
-    model = _newest_model(labeled, min(settings.cutoffs), output_dir, settings)
-    return accuracy(model.predict(labeled), [CUTOFF]).withColumn("model_ref", F.lit(model.cutoff))
-
-
-@job
-def clv_feature_attribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Split everyone's predicted spend, by the newest stored model, into Shapley contributions.
-
-    If no model is stored yet, one is fitted at the reference date.
-    """
-    labeled = _labeled(spark, data_dir, [settings.reference_date], settings)
-    return attribution.explain(_newest_model(labeled, settings.reference_date, output_dir, settings), labeled)
+    """Measure the newest stored model against the labels of every backtest cutoff."""
+    model = ModelStore(spark, models_dir).load()
+    predictions = model.predict(labeled_rows(spark, data_dir, settings.cutoffs, settings))
+    return accuracy(predictions, [CUTOFF]).withColumn("model_ref", F.lit(model.cutoff))
 
 
 @job
@@ -149,14 +100,13 @@ def clv_holdout_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train on leak-free rows of an earlier cutoff and test at the reference date, where no label overlaps."""
-    (split,) = tuning.leak_free_splits([settings.reference_date], settings.step_months, settings.horizon_days)
+    split = holdout_split(settings)
     labeled = leak_free_rows(read_shop(spark, data_dir), split, settings.horizon_days)
-    training = rows_at(labeled, split.train)
-    usual_spend = training.agg(F.avg(LABEL)).first()[0]
+    usual_spend = rows_at(labeled, split.train).agg(F.avg(LABEL)).first()[0]
     if usual_spend is None:
         predictions = labeled.withColumn(PREDICTION, F.lit(None).cast("double"))
     else:
-        predictions = boosting.train(training, split.train, settings.refit_boosting).predict(labeled)
+        predictions = train_at(labeled, split.train, settings).predict(labeled)
     holdout = rows_at(predictions, split.validation).select(PERSON, LABEL, PREDICTION)
     Output(spark, output_dir).write_table("holdout_predictions", holdout)
 
@@ -165,6 +115,35 @@ def clv_holdout_evaluation(
     return samples.join(metrics, CUTOFF, "left").select("sample_name", *metrics.columns).fillna({"people": 0})
 
 
+@job
+def clv_chosen_feature_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train a model on each of the named feature sets, and compare their predictions at the reference date.
+
+    Each set has a model store of its own, ``feature_sets/<name>``, where its holdout metrics are kept too.
+    """
+    output, split = Output(spark, output_dir), holdout_split(settings)
+    labeled = leak_free_rows(read_shop(spark, data_dir), split, settings.horizon_days)
+    listed = dict.fromkeys(chain.from_iterable(settings.feature_sets.values()))
+    require_columns(labeled.drop(PERSON, CUTOFF, LABEL), listed, "the feature table")
+    training, holdout = rows_at(labeled, split.train), rows_at(labeled, split.validation)
+
+    def try_out(name: str) -> DataFrame:
+        store = ModelStore(spark, output.path(f"feature_sets/{name}"))
+        model = boosting.train(training, split.train, settings.boosting, settings.feature_sets[name])
+        measured = accuracy(model.predict(holdout), [CUTOFF]).first()
+        metrics = {metric: measured[metric] if measured else None for metric in ("mae", "spearman")}
+        store.save(model, {**metrics, CUTOFF: split.validation, "evaluation": "holdout"})
+        figures = [F.lit(value).cast("double").alias(metric) for metric, value in metrics.items()]
+        predictions = store.load(split.train).predict(holdout)
+        return predictions.select(F.lit(name).alias("feature_set"), PERSON, LABEL, PREDICTION, *figures)
+
+    schema = f"feature_set string, {PERSON} string, {LABEL} double, {PREDICTION} double, mae double, spearman double"
+    names = [] if training.isEmpty() else settings.feature_sets
+    return stack(local_table(spark, [], schema), *concurrently(spark, try_out, names))
+
+
 @job
 def clv_hyperparameter_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -173,5 +152,5 @@ def clv_hyperparameter_search(
     splits = tuning.leak_free_splits(settings.cutoffs, settings.step_months, settings.horizon_days)
     cutoffs = sorted({day for split in splits for day in split})
     labeled = leak_free_rows(read_shop(spark, data_dir), cutoffs, settings.horizon_days)
-    trials = tuning.search(labeled, splits, settings.boosting, settings.search)
+    trials = tuning.search(labeled, splits, settings.boosting, settings.search, settings.model_features)
     return Output(spark, output_dir).write_json("search_trials", trials)

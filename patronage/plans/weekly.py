@@ -1,54 +1,67 @@
 """The recurring cycle from transactions to a new experiment."""
 
 from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import ARM, CUTOFF, KMEANS_SEGMENT, LABEL, PERSON, SCORE, SCORE_DATE, SEGMENT, TIER
 from patronage.jobs import job
-from patronage.models import boosting, kmeans
+from patronage.models import kmeans
 from patronage.models.scaling import standardize
-from patronage.operators.experiments import allocate
 from patronage.operators.features import labeled_features
 from patronage.operators.tiers import CUTOFF_QUANTILES, label_customers
+from patronage.operators.transactions import last_purchase_date
+from patronage.plans.experiments import allocate_offers
+from patronage.plans.scoring import publish_scores
 from patronage.plans.segments import export_profiles
 from patronage.plans.stages import Stages
 from patronage.plans.tiers import export_matrix
-from patronage.plans.value_model import publish_scores
+from patronage.plans.value_model import train_at
 from patronage.runtime import run_together
-from patronage.settings import PINNED_RUN, Settings
+from patronage.settings import DEFAULTS, Settings
 from patronage.sources.model_store import ModelStore
 from patronage.sources.output import Output
 from patronage.sources.snapshots import SnapshotStore
 from patronage.sources.tables import ALLOCATION_TABLE, FEATURE_TABLE, KMEANS_TABLE, SHOP_TABLES, read_shop, table_path
 
+DISSATISFIED = 1
+
 
 @job
 def weekly_customer_value_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = PINNED_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build features, refit the model, score, segment, assign tiers and allocate an experiment.
 
+    Recency counts from the reference date, and the model learns the spend after the training cutoff. If the
+    orders do not cover that cutoff's whole horizon, the run fails before it writes anything.
+
     Every stage is stored in the output folder. Run again with the same inputs and settings, the
     cycle resumes after the last finished stage. Snapshots of other run dates are kept.
     """
     settings = replace(settings, run_date=settings.score_date)
-    cutoff = settings.reference_date
+    cutoff = settings.training_cutoff or settings.reference_date
     shop = read_shop(spark, data_dir)
+    _require_whole_horizon(shop.orders, cutoff, settings)
     output = Output(spark, output_dir)
     models = ModelStore(spark, output.folder)
     stages = Stages(output, "weekly", [table_path(data_dir, name) for name in SHOP_TABLES], settings)
 
-    training = stages.table("training_set", lambda: labeled_features(shop, cutoff, [cutoff], settings.horizon_days))
+    training = stages.table(
+        "training_set", lambda: labeled_features(shop, settings.reference_date, [cutoff], settings.horizon_days)
+    )
     features = stages.table(FEATURE_TABLE, lambda: training.drop(CUTOFF, LABEL))
-    stages.run("model", lambda: models.save(boosting.train(training, cutoff, settings.refit_boosting)))
+    stages.run("model", lambda: models.save(train_at(training, cutoff, settings)))
     stages.run("scores", lambda: publish_scores(models.load(cutoff), features, output, settings))
     scores = SnapshotStore(spark, output.folder).read(settings.run_date)
     segments = stages.table(KMEANS_TABLE, lambda: _with_segments(features, settings))
     segments = segments.withColumnRenamed(KMEANS_SEGMENT, SEGMENT)
-    labeled = stages.table("labeled_customers", lambda: label_customers(segments, scores).drop(*CUTOFF_QUANTILES))
-    allocation = stages.table(ALLOCATION_TABLE, lambda: allocate(labeled, settings.treated_fraction, settings.seed))
+    labeled = stages.table(
+        "labeled_customers", lambda: label_customers(segments, scores, settings.strategies).drop(*CUTOFF_QUANTILES)
+    )
+    allocation = stages.table(ALLOCATION_TABLE, lambda: allocate_offers(labeled, settings))
     stages.run("reports", lambda: _export_reports(labeled, output))
 
     return labeled.join(allocation.drop(SEGMENT, TIER), PERSON, "left").select(
@@ -65,13 +78,30 @@ def weekly_customer_value_run(
     )
 
 
+def _require_whole_horizon(orders: DataFrame, cutoff: date, settings: Settings) -> None:
+    """Labels from a horizon that has not ended are too low, and all zero if it has only just begun."""
+    needed, covered = cutoff + timedelta(settings.horizon_days), settings.complete_until or last_purchase_date(orders)
+    if covered is None or covered < needed:
+        raise ValueError(
+            f"Labels at {cutoff} need orders until {needed}, but they end on {covered}; set an earlier training_cutoff"
+        )
+
+
 def _with_segments(features: DataFrame, settings: Settings) -> DataFrame:
-    """Add the marketing segment, numbered by rising spend; null for people who lack a clustering feature."""
+    """Add the marketing segment, which is null for people who lack a clustering feature.
+
+    Segments are numbered as the strategies expect: the least satisfied is 1, and the others follow rising spend.
+    """
     points = standardize(features)
     if points.isEmpty():
         return features.withColumn(KMEANS_SEGMENT, F.lit(None).cast("int"))
-    (fit,) = kmeans.fit_segmentations(points, [settings.marketing_segments], settings.seed)
-    return features.join(points.select(PERSON, fit.segment().alias(KMEANS_SEGMENT)), PERSON, "left")
+    ks = [settings.marketing_segments]
+    (fit,) = kmeans.fit_segmentations(points, ks, settings.seed, settings.segment_partition_rows)
+    satisfaction = [mean[fit.columns.index("z_avg_review_score")] for mean in fit.means]
+    centres = [fit.centres[segment] for segment in range(fit.k)]
+    centres.insert(DISSATISFIED, centres.pop(satisfaction.index(min(satisfaction))))
+    segment = kmeans.nearest_centre(dict(enumerate(centres)))
+    return features.join(points.select(PERSON, segment.alias(KMEANS_SEGMENT)), PERSON, "left")
 
 
 def _export_reports(labeled: DataFrame, output: Output) -> None:

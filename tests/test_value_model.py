@@ -5,20 +5,21 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
-from patronage import Boosting, SearchGrid, Settings
+from patronage import Boosting, Offer, SearchGrid, Settings
 from patronage.columns import FEATURES
 from patronage.models import attribution, boosting, kmeans
 from patronage.operators.validation import MissingColumnsError
-from patronage.plans import baseline, dashboard, experiments, training_data_sql, value_model
+from patronage.plans import baseline, dashboard, experiments, scoring, training_data, training_data_sql, value_model
 from patronage.plans.weekly import weekly_customer_value_run
 from patronage.sources.model_store import ModelStore
 from patronage.sources.snapshots import SnapshotStore
 from tests import shops
-from tests.support import Stop, assert_rows, by_person, run_sql, stop
+from tests.support import Stop, assert_rows, by_person, files_in, plan_of, rows_of, run_sql, stop
 
 RUN_DATE = date(2019, 3, 16)
-SHORT = Settings(run_date=RUN_DATE, boosting=Boosting(trees=4), refit_trees=3)
+SHORT = Settings(run_date=RUN_DATE, boosting=Boosting(trees=3))
 PLANTED_FEATURES = ("a", "b", "c", "unused")
 
 
@@ -38,6 +39,41 @@ def model(planted):
     return boosting.train(training, date(2018, 5, 31), Boosting(trees=8, learning_rate=0.5), PLANTED_FEATURES)
 
 
+@pytest.fixture(scope="module")
+def models_dir(spark, odd_dir, tmp_path_factory):
+    """Two leak-free models of the odd shop."""
+    folder = tmp_path_factory.mktemp("models")
+    value_model.clv_leak_free_training(spark, odd_dir, folder, [date(2017, 11, 28), date(2018, 2, 28)], SHORT)
+    return folder
+
+
+@pytest.fixture
+def untouched_models(models_dir, monkeypatch):
+    """The stored models, for a test that must neither train nor change them."""
+    before = files_in(models_dir)
+    monkeypatch.setattr(boosting, "fit", stop)
+    yield models_dir
+    assert files_in(models_dir) == before
+
+
+def test_jobs_grow_the_full_model_by_default_and_the_search_includes_it():
+    growth, grid = Settings().boosting, Settings().search
+    assert growth.trees == 600 in grid.trees and growth.depth in grid.depths
+    assert growth.learning_rate in grid.learning_rates
+
+
+def test_fits_over_several_partitions_are_the_same_on_any_cluster(planted, monkeypatch):
+    def fitted(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        people = planted.repartition(cores)
+        trees = boosting.train(people, RUN_DATE, Boosting(trees=2, partition_rows=1000), PLANTED_FEATURES)
+        points = people.withColumnsRenamed({"a": "z_a", "b": "z_b"})
+        (segments,) = kmeans.fit_segmentations(points, [5], seed=42, partition_rows=1000)
+        return by_person(trees.predict(people)).predicted_spend.tolist() + segments.sizes
+
+    assert fitted(cores=2) == pytest.approx(fitted(cores=7), rel=1e-9)
+
+
 def test_the_model_predicts_people_it_has_not_seen(planted, model):
     unseen = by_person(model.score(planted.where("customer_unique_id < 1000"), margin_rate=0.35))
     assert (unseen.predicted_spend - unseen.future_spend).abs().mean() < 0.1 * unseen.future_spend.std()
@@ -59,7 +95,7 @@ def test_the_store_returns_the_newest_model_unchanged(spark, planted, model, tmp
     store.save(model, {"mae": 1.5})
     store.save(replace(model, cutoff=date(2018, 2, 28), features=PLANTED_FEATURES[::-1]))
     loaded = store.load()
-    assert (loaded.cutoff, loaded.features) == (model.cutoff, PLANTED_FEATURES)
+    assert (loaded.cutoff, loaded.features, loaded.boosting) == (model.cutoff, PLANTED_FEATURES, model.boosting)
     assert store.catalog()[-1]["metrics"] == {"mae": 1.5}
     assert by_person(loaded.predict(planted)).equals(by_person(model.predict(planted)))
     with pytest.raises(MissingColumnsError, match="a, c"):
@@ -89,8 +125,8 @@ def test_contributions_equal_shapley_values_by_their_definition(spark, planted,
         assert explained.filter(like="shap_").loc[person].values == pytest.approx(shapley, abs=1e-9)
 
 
-def test_contributions_add_up_to_everyones_prediction(spark, odd_dir):
-    explained = by_person(value_model.clv_feature_attribution(spark, odd_dir, settings=SHORT))
+def test_contributions_add_up_to_everyones_prediction(spark, odd_dir, untouched_models):
+    explained = by_person(scoring.clv_feature_attribution(spark, odd_dir, untouched_models))
     parts = explained.base_value + explained[[f"shap_{name}" for name in FEATURES]].sum(axis=1)
     assert parts.values == pytest.approx(explained.predicted_spend.values)
 
@@ -114,22 +150,79 @@ def test_training_stores_the_best_model_its_metrics_and_its_scores(spark, odd_di
     assert len(evaluation) == 3 and evaluation.mae[best] == pytest.approx(metrics.mae[best])
 
 
-def test_batch_scoring_and_rescoring_use_the_newest_model(spark, odd_dir, tmp_path):
-    scored = by_person(value_model.clv_batch_scoring(spark, odd_dir, tmp_path, SHORT))
-    assert set(zip(scored.score_date, scored.model_ref, strict=True)) == {(RUN_DATE, date(2018, 5, 31))}
+def test_training_ranks_the_shops_customers_well(spark, tiny_dir):
+    metrics = value_model.clv_model_training(spark, tiny_dir, settings=Settings(boosting=Boosting(trees=20)))
+    assert metrics.toPandas().spearman.min() > 0.5
+
+
+def test_scoring_and_rescoring_only_apply_the_newest_model(spark, odd_dir, untouched_models, tmp_path):
+    scored = by_person(scoring.score_customers(spark, odd_dir, tmp_path, models_dir=untouched_models))
+    assert set(zip(scored.score_date, scored.model_ref, strict=True)) == {(Settings().score_date, date(2018, 2, 28))}
     assert len(scored) == len(run_sql(odd_dir, training_data_sql.TRAINING_SET))
     assert np.isfinite(scored.predicted_spend).all()
-
-    assert by_person(value_model.score_customers(spark, odd_dir, tmp_path, SHORT)).equals(scored)
     assert by_person(SnapshotStore(spark, tmp_path).read()).clv_ml_pred.equals(0.35 * scored.predicted_spend)
 
-    rescored = by_person(value_model.clv_rescore_subset(spark, odd_dir, tmp_path, SHORT))
+    rescored = by_person(scoring.clv_rescore_subset(spark, odd_dir, untouched_models))
     listed = by_person(run_sql(odd_dir, "FROM campaign_members WHERE clv_tier = 'Top 5%'")).index
     assert rescored.predicted_spend.equals(scored.predicted_spend[scored.index.isin(listed)])
+    assert value_model.clv_model_evaluation(spark, odd_dir, untouched_models).count() == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scoring.score_customers,
+        scoring.clv_rescore_subset,
+        scoring.clv_feature_attribution,
+        value_model.clv_model_evaluation,
+    ],
+)
+def test_a_job_that_applies_a_model_fails_without_one(spark, odd_dir, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="no model"):
+        job(spark, odd_dir, tmp_path)
+    assert not files_in(tmp_path)
+
+
+def test_a_backfill_gives_each_date_the_newest_model_complete_by_then(spark, odd_dir, untouched_models, tmp_path):
+    def backfill(*dates):
+        return scoring.clv_score_backfill(spark, tmp_path, tmp_path, dates, models_dir=untouched_models)
+
+    too_early, before, on_the_day = date(2018, 5, 26), date(2018, 8, 26), date(2018, 8, 27)
+    history = training_data.customer_feature_history(spark, odd_dir, tmp_path, [too_early, before, on_the_day])
+    with pytest.raises(FileNotFoundError, match=str(too_early)):
+        backfill(before, too_early)
+    assert not (tmp_path / "score_snapshots.parquet").exists()
+
+    together, store = backfill(before, on_the_day), ModelStore(spark, untouched_models)
+    for day, cutoff in zip((before, on_the_day), store.cutoffs(), strict=True):
+        found = by_person(together.where(together.score_date == day))
+        expected = by_person(store.load(cutoff).predict(history.where(history.ref_date == day)))
+        assert set(found.model_ref) == {cutoff} and found.clv_ml_pred.equals(0.35 * expected.predicted_spend)
+    backfill(before)
+    published = SnapshotStore(spark, tmp_path).read_all()
+    assert_rows(published, rows_of(together.select(*published.columns)))
+
+
+def test_each_feature_set_gets_its_own_stored_model(spark, odd_dir, empty_dir, tmp_path):
+    settings = replace(SHORT, feature_sets={"one": ("frequency",), "two": ("monetary", "recency")})
+    found = value_model.clv_chosen_feature_training(spark, odd_dir, tmp_path, settings).toPandas()
+    known = run_sql(odd_dir, f"FROM ({training_data_sql.LEAK_FREE_TRAINING_SET}) WHERE ref_date = '2018-08-31'")
+    for name, listed in settings.feature_sets.items():
+        rows = found[found.feature_set == name].merge(known.drop_columns("future_spend").to_pandas())
+        assert len(rows) == len(known) and rows.groupby(list(listed)).predicted_spend.nunique().max() == 1
+        assert rows.mae.values == pytest.approx((rows.future_spend - rows.predicted_spend).abs().mean())
+        assert rows.spearman.values == pytest.approx(rows.future_spend.rank().corr(rows.predicted_spend.rank()))
+        (stored,) = ModelStore(spark, tmp_path / "feature_sets" / name).catalog()
+        assert (stored["cutoff"], stored["features"]) == ("2018-02-28", list(listed))
+    assert value_model.clv_chosen_feature_training(spark, empty_dir).isEmpty()
+    unknown = Settings(feature_sets={"a": ("age", "recency"), "b": ("future_spend",)})
+    with pytest.raises(MissingColumnsError, match="age, future_spend"):
+        value_model.clv_chosen_feature_training(spark, empty_dir, settings=unknown)
 
 
 def test_the_model_ranks_a_later_cutoff_better_than_chance(spark, small_dir, tmp_path):
-    found = value_model.clv_holdout_evaluation(spark, small_dir, tmp_path).toPandas().set_index("sample_name")
+    found = value_model.clv_holdout_evaluation(spark, small_dir, tmp_path, Settings(boosting=Boosting(trees=20)))
+    found = found.toPandas().set_index("sample_name")
     train, holdout = found.loc["train"], found.loc["holdout"]
     assert (train.ref_date, holdout.ref_date) == (date(2018, 2, 28), date(2018, 8, 31))
     assert train.mae < train.baseline_mae and holdout.spearman > 0.15
@@ -173,8 +266,9 @@ def test_the_weekly_run_resumes_to_the_same_rows_and_keeps_older_snapshots(spark
     assert set(found.score_date) == {RUN_DATE} and SnapshotStore(spark, tmp_path).inventory().count() == 2
     reached = [found.clv_ml_pred >= found.clv_ml_pred.quantile(q) for q in (0.95, 0.8, 0.5)]
     assert (found.clv_tier == np.select(reached, ["Top 5%", "Top 20%", "Mid 50%"], "Bottom 50%")).all()
-    spend = found.groupby("segment_kmeans").monetary.mean()
-    assert list(spend.index) == [0, 1, 2] and spend.is_monotonic_increasing
+    means = by_person(spark.read.parquet(f"{tmp_path}/kmeans_segments.parquet")).groupby("segment_kmeans").mean()
+    assert list(means.index) == [0, 1, 2]
+    assert means.avg_review_score.idxmin() == 1 and means.monetary[0] < means.monetary[2]
     for name in ("segment_strategy", "assign", "policy_code", "expected_cost"):
         assert found[name].isna().equals(found.segment_kmeans.isna())
     assert {path.name for path in tmp_path.glob("*.csv")} == {"segment_profiles.csv", "segment_tier_matrix.csv"}
@@ -184,6 +278,24 @@ def test_the_weekly_run_resumes_to_the_same_rows_and_keeps_older_snapshots(spark
     assert experiments.allocation_counts(spark, tmp_path).toPandas().members.sum() == found["assign"].count()
     shown = ["monetary", "clv_ml_pred"]
     assert by_person(dashboard.dashboard_customer_view(spark, tmp_path))[shown].equals(found[shown])
+    rescored = by_person(scoring.clv_rescore_subset(spark, tmp_path)).predicted_spend
+    assert len(rescored) and found.clv_ml_pred[rescored.index].equals(0.35 * rescored)
+    lookup = dashboard.customer_lookup(spark, tmp_path, [found.index[-1]])
+    assert by_person(lookup)[shown].equals(found[shown][-1:])
+    assert plan_of(lookup).count(f"EqualTo(customer_unique_id,{found.index[-1]})") == 3
+
+
+def test_a_weekly_run_on_the_current_date_needs_an_earlier_training_cutoff(spark, tiny_dir, tmp_path):
+    today = replace(SHORT, reference_date=RUN_DATE, strategies={1: "apology"}, offers={"Top 5%": Offer("GIFT", 9)})
+    with pytest.raises(ValueError, match="set an earlier training_cutoff"):
+        weekly_customer_value_run(spark, tiny_dir, tmp_path, today)
+    assert not files_in(tmp_path)
+
+    cutoff = date(2018, 8, 31)
+    found = by_person(weekly_customer_value_run(spark, tiny_dir, tmp_path, replace(today, training_cutoff=cutoff)))
+    assert ModelStore(spark, tmp_path).cutoffs() == [cutoff] and (found.clv_tier == "Top 5%").mean() < 0.25
+    assert by_person(spark.read.parquet(f"{tmp_path}/customer_features.parquet")).recency.min() >= 0
+    assert set(found.segment_strategy.dropna()) == {"apology"} and set(found.expected_cost.dropna()) == {9, 0.2}
 
 
 def test_both_models_are_compared_on_the_same_holdout(spark, odd_dir):
