@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.columns import PERSON, SCORE
+from patronage.columns import PERSON, SCORE, SEGMENT
 from patronage.jobs import job
 from patronage.operators import dashboard
-from patronage.operators.scores import histogram
-from patronage.plans.features import feature_table
-from patronage.runtime import materialize, run_together
+from patronage.operators.joins import attach_summary, stack
+from patronage.operators.scores import clipped_score, histogram
+from patronage.plans.features import feature_table, stored_features
+from patronage.runtime import concurrently, materialize, run_together
 from patronage.settings import DEFAULTS, Settings
+from patronage.sources.output import Output
 from patronage.sources.tables import read_newest_scores, read_segments
 
+HISTOGRAM_BINS = 50
+
 
 def _scored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of the view that the filters need, which spares them the feature build."""
+    """The part of the view that the filters need, which spares them the features."""
     return dashboard.customer_view(read_segments(spark, data_dir), read_newest_scores(spark, data_dir))
 
 
@@ -40,36 +44,69 @@ def dashboard_filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dashboard_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The customers in the chosen segments and the chosen range of scores."""
-    return dashboard.select_customers(_scored_segments(spark, data_dir), settings.shown_segments, settings.shown_scores)
+    """The customers in the chosen segments and the chosen range of scores, by default all who have both."""
+    return dashboard.select_customers(_scored_segments(spark, data_dir), settings.selection)
 
 
 @job
 def dashboard_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures of the selection: customers, mean value and the share of the top tenth."""
-    return dashboard.headline_figures(_scored_segments(spark, data_dir), settings.shown_segments, settings.shown_scores)
+    return dashboard.headline_figures(_scored_segments(spark, data_dir), settings.selection)
 
 
 @job
-def dashboard_histogram(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, bins: int = 50) -> DataFrame:
+def dashboard_histogram(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, bins: int = HISTOGRAM_BINS
+) -> DataFrame:
     """The distribution of the selection's scores."""
     return histogram(materialize(dashboard_selection(spark, data_dir, settings).select(SCORE)), F.col(SCORE), bins)
 
 
 @job
 def dashboard_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A repeatable random sample of customers for the scatter plot of frequency against spend."""
-    view = dashboard_customer_view(spark, data_dir, settings)
-    return dashboard.scatter_sample(view, settings.sample_size, settings.seed)
+    """A repeatable random sample of the selection for the scatter plot of frequency against spend."""
+    selected = dashboard.select_customers(dashboard_customer_view(spark, data_dir, settings), settings.selection)
+    return dashboard.scatter_sample(selected, settings.sample_size, settings.seed)
 
 
 @job
 def customer_lookup(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, keys: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, keys: Sequence[str], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Segment, score and behaviour of the given customers; an unknown key gives no row.
 
-    Without keys it shows both outcomes, by asking for the first customer on file and for nobody.
+    With a stored feature table, the keys are pushed into every scan.
     """
-    keys = keys or [read_segments(spark, data_dir).agg(F.min(PERSON)).first()[0], "no-such-customer"]
     return dashboard.look_up(dashboard_customer_view(spark, data_dir, settings), keys)
+
+
+@job
+def dashboard_page_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the headline figures, histogram and sample of every selection, from stored tables alone.
+
+    The settings' own selection is named ``default``, beside the saved ones; each has a folder under
+    ``dashboard``. The result lists each selection's people with its figures and whether they were sampled.
+    """
+    output = Output(spark, output_dir)
+    features = stored_features(spark, data_dir, settings).select(PERSON, "frequency", "monetary")
+    segments, scores = read_segments(spark, data_dir), read_newest_scores(spark, data_dir)
+    view = materialize(dashboard.customer_view(segments, features, scores))
+    selections = {"default": settings.selection, **settings.saved_selections}
+
+    def build(name: str) -> DataFrame:
+        page, selected = output.subfolder(f"dashboard/{name}"), dashboard.select_customers(view, selections[name])
+        figures, sample, _ = run_together(
+            spark,
+            lambda: page.write_table("figures", dashboard.headline_figures(view, selections[name])),
+            lambda: page.write_table("sample", dashboard.scatter_sample(selected, settings.sample_size, settings.seed)),
+            lambda: page.write_table("histogram", histogram(selected, F.col(SCORE), HISTOGRAM_BINS)),
+        )
+        marked = selected.join(sample.select(PERSON, F.lit(True).alias("sampled")), PERSON, "left")
+        headline = ("customers", "avg_clv", "top10_share")
+        shown = PERSON, SEGMENT, "frequency", "monetary", SCORE, clipped_score().alias("plot_size"), *headline
+        rows = attach_summary(marked.fillna({"sampled": False}), figures.select(*headline))
+        return rows.select(F.lit(name).alias("selection"), *shown, "sampled")
+
+    return stack(*concurrently(spark, build, selections))

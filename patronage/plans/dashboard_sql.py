@@ -15,23 +15,25 @@ SELECT coalesce(array_to_string(list_sort(list_distinct(list(segment))), ','), '
 FROM crm_segments LEFT JOIN ({NEWEST_SCORES}) USING (customer_unique_id)
 """
 
-SELECTION = f"""
-SELECT * FROM crm_segments JOIN ({NEWEST_SCORES}) USING (customer_unique_id)
-WHERE segment IN (0, 2, 7) AND clv_ml_pred BETWEEN 0 AND 500
-"""
+SELECTION = f"SELECT * FROM crm_segments JOIN ({NEWEST_SCORES}) USING (customer_unique_id) WHERE segment IS NOT NULL"
 
 SELECTION_HISTOGRAM = histogram(f"SELECT clv_ml_pred FROM ({SELECTION})", 50)
 
-HEADLINE_FIGURES = f"""
-SELECT count(*) AS customers, avg(clv_ml_pred) AS avg_clv,
-       sum(clv_ml_pred) FILTER (place <= greatest(1, n // 10)) / nullif(sum(clv_ml_pred), 0) AS top10_share,
-       3 AS segments_shown
-FROM (SELECT *, row_number() OVER ({BEST_FIRST}) AS place, count(*) OVER () AS n FROM ({SELECTION}))
-"""
 
-FIRST_CUSTOMER = f"""
+def headline_figures(selection: str, segments_shown: str) -> str:
+    """The figures of any selection."""
+    return f"""
+    SELECT count(*) AS customers, avg(clv_ml_pred) AS avg_clv,
+           sum(clv_ml_pred) FILTER (place <= greatest(1, n // 10)) / nullif(sum(clv_ml_pred), 0) AS top10_share,
+           {segments_shown} AS segments_shown
+    FROM (SELECT *, row_number() OVER ({BEST_FIRST}) AS place, count(*) OVER () AS n FROM ({selection}))
+    """
+
+
+HEADLINE_FIGURES = headline_figures(SELECTION, "(SELECT count(DISTINCT segment) FROM crm_segments)")
+
+CUSTOMER_DETAILS = f"""
 SELECT customer_unique_id, segment, clv_ml_pred,
        recency, frequency, monetary, avg_review_score, bad_review_rate, credit_share
 FROM ({CUSTOMER_VIEW})
-WHERE customer_unique_id IN ((SELECT min(customer_unique_id) FROM crm_segments), 'no-such-customer')
 """

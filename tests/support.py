@@ -1,7 +1,5 @@
 """Helpers that the tests share: DuckDB over a data folder, and comparing tables."""
 
-import contextlib
-import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -56,9 +54,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The text of ``explain``, taken without printing it so that several threads can ask at once."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable_plan(frame: DataFrame) -> None:

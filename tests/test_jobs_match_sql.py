@@ -3,6 +3,8 @@
 import pytest
 
 from patronage.plans import (
+    crm,
+    crm_sql,
     dashboard,
     dashboard_sql,
     experiments,
@@ -23,7 +25,7 @@ from patronage.plans import (
     training_data_sql,
 )
 from patronage.runtime import concurrently
-from tests.support import assert_matches_sql, assert_scalable_plan
+from tests.support import assert_matches_sql, assert_scalable_plan, plan_of
 
 SPECIFICATIONS = {
     ingest.orders_csv_load: ingest_sql.LOADED_ORDERS,
@@ -83,16 +85,32 @@ SPECIFICATIONS = {
     dashboard.dashboard_selection: dashboard_sql.SELECTION,
     dashboard.dashboard_kpis: dashboard_sql.HEADLINE_FIGURES,
     dashboard.dashboard_histogram: dashboard_sql.SELECTION_HISTOGRAM,
-    dashboard.customer_lookup: dashboard_sql.FIRST_CUSTOMER,
+    crm.crm_change_feed: crm_sql.AUDIENCE_CHANGES,
     report.report_deck_tables: report_sql.REPORT_CELLS,
 }
 
 
+@pytest.fixture
+def stored_frames(spark, monkeypatch):
+    """Every frame that is written or checkpointed, whose plan the job's result no longer shows."""
+    kind, frames = type(spark.range(0)), []
+    write, checkpoint = kind.write.fget, kind.checkpoint
+    monkeypatch.setattr(kind, "write", property(lambda frame: frames.append(frame) or write(frame)))
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    return frames
+
+
 @pytest.mark.parametrize("job", SPECIFICATIONS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, job):
+def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, stored_frames, job):
     def check(data_dir: str) -> None:
         result = job(spark, data_dir)
         assert_scalable_plan(result)
         assert_matches_sql(result, data_dir, SPECIFICATIONS[job])
 
     concurrently(spark, check, [small_dir, odd_dir, empty_dir])
+    concurrently(spark, assert_scalable_plan, stored_frames)
+
+
+def test_the_plan_checks_see_the_work_behind_a_stored_result(spark, worked_dir, stored_frames):
+    assert "Join" not in plan_of(features.rfm_features(spark, worked_dir))
+    assert "Join" in plan_of(*stored_frames)

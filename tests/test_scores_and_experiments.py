@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from patronage import Settings
+from patronage import Selection, Settings
 from patronage.columns import FEATURES
 from patronage.models.treatment_effect import score_effects
 from patronage.operators import accuracy, dashboard, experiments, scores, tiers, uplift
@@ -126,10 +126,16 @@ def test_a_small_population_is_sampled_whole(spark, odd_dir):
 
 
 def test_the_selection_follows_the_settings(spark, odd_dir):
-    chosen = Settings(shown_segments=(1,), shown_scores=(7.5, 7.5))
+    chosen = Settings(selection=Selection(segments=(1,), scores=(7.5, 7.5)))
     assert {row[1:] for row in rows_of(dashboard_jobs.dashboard_selection(spark, odd_dir, chosen))} == {(1, 7.5)}
 
 
+def test_a_lookup_returns_the_known_keys_only(spark, odd_dir):
+    keys = by_person(run_sql(odd_dir, "FROM crm_segments WHERE segment = 0")).index
+    found = dashboard_jobs.customer_lookup(spark, odd_dir, [*keys, "nobody"])
+    assert_matches_sql(found, odd_dir, f"FROM ({dashboard_sql.CUSTOMER_DETAILS}) WHERE segment = 0")
+
+
 def assert_rank_error(estimate, values, q, error):
     values, n = np.sort(values), len(values)
     assert values[max(0, math.floor((q - error) * n) - 1)] <= estimate <= values[min(n - 1, math.ceil((q + error) * n))]
