@@ -1,4 +1,4 @@
-"""Small\u2003corpora for the tests. Every word in them is made up, the "abusive" ones too."""
+"""Small corpora for the tests. Every word in them is made up, the "abusive" ones too."""
 
 import random
 import re
@@ -12,7 +12,7 @@ from patronage.runtime import local_table
 _SYLLABLES = "ba ko mi ru sel tan vo zé ña lü pri gor".split()
 # Names that the operators use for their own columns.
 CLASHING = ("size", "shard", "score", "node", "bucket", "fingerprint", "label", "spans", "copies", "document", "range")
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c ", "one", "Two  WORDS", "Ünï\xa0code   😀 İ \x00 \x1c", "a " * 30_000)
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c ", "one", "Two  WORDS", "Ünï\xa0code \u2003 😀 İ \x00 \x1c", "a " * 30_000)
 
 
 def prose(seed: int, words: int) -> str:

@@ -1,4 +1,4 @@
-import\u2003base64
+import base64
 import os
 from collections import Counter
 from pathlib import Path
@@ -39,7 +39,7 @@ def encoded(encoder, texts):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.none() | st.text("  \n\t\xa0 \x85'sta1.é語😀\x1c", max_size=20), min_size=1, max_size=4))
+@given(st.lists(st.none() | st.text("  \n\t\xa0\u2003\x85'sta1.é語😀\x1c", max_size=20), min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(plain, by_word, texts):
     assert encoded(by_word, texts) == [plain.encode_ordinary(text or "") for text in texts]
 
