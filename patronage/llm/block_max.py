@@ -50,8 +50,10 @@ class BlockMaxIndex:
                 bound = bounds[np.arange(len(chosen)), blocks]
                 if not (hopeful := (bound > 0) & (bound >= products[chosen, -1])).any():
                     break
-                active, blocks = chosen[hopeful], blocks[hopeful]
-                scores = np.hstack([products[active], self._score_blocks(queries, active, blocks)])
+                scores = self._score_blocks(queries, chosen[hopeful], blocks[hopeful])
+                gains = scores.max(axis=1) >= products[chosen[hopeful], -1]
+                active, blocks = chosen[hopeful][gains], blocks[hopeful][gains]
+                scores = np.hstack([products[active], scores[gains]])
                 scored = np.hstack([rows[active], blocks[:, None] * self._block_rows + np.arange(self._block_rows)])
                 best = np.lexsort((scored, -scores))[:, :k]
                 rows[active], products[active] = (np.take_along_axis(found, best, 1) for found in (scored, scores))

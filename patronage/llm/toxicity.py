@@ -31,6 +31,19 @@ _SCORE_SCHEMA = """doc_id long, score double, terms array<string>,
     evidence array<struct<example_id: long, label: int, cosine: double>>"""
 
 
+@dataclass(frozen=True)
+class TermChoice:
+    """Which terms go with toxicity.
+
+    A term must be ``min_lift`` times as common among toxic examples as among clean ones, because with many
+    examples even an everyday word leans one way significantly. About a share ``false_terms`` may pass by chance.
+    """
+
+    max_terms: int = 2048
+    min_lift: float = 4.0
+    false_terms: float = 0.05
+
+
 @dataclass(frozen=True)
 class Examples:
     """What is learnt from labels: the terms, and ``doc_id``, ``label``, ``terms`` and ``counts`` of each example."""
@@ -40,18 +53,17 @@ class Examples:
 
 
 def learn_examples(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 2048, false_terms: float = 0.05
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, choice: TermChoice = TermChoice()
 ) -> Examples:
     """Choose the terms and examples from documents and their ``doc_id`` and 0/1 ``label``.
 
     At most ``max_examples`` labelled documents are used, which with ``max_terms`` bounds the model. Exact and
-    near copies count as one example, or every word of a much copied text would look toxic. About a share
-    ``false_terms`` of the terms may be chosen by chance.
+    near copies count as one example, or every word of a much copied text would look toxic.
     """
     sample = labelled_sample(docs, labels, max_examples)
     originals = _originals(sample)
     examples = sample.join(F.broadcast(docs.sparkSession.createDataFrame(originals)), "doc_id", "left_semi")
-    vocabulary = _telling_terms(examples, np.asarray(originals["label"]), max_terms, false_terms)
+    vocabulary = _telling_terms(examples, np.asarray(originals["label"]), choice)
     vectors = _term_counts(examples, vocabulary).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     return Examples(vocabulary, vectors.append_column("label", originals["label"]))
 
@@ -115,7 +127,7 @@ def _originals(sample: DataFrame) -> pa.Table:
     return table.select(["doc_id", "label"]).filter(~np.isin(np.arange(len(table)), copies))
 
 
-def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int, false_terms: float) -> list[str]:
+def _telling_terms(examples: DataFrame, labels: np.ndarray, choice: TermChoice) -> list[str]:
     """The terms found in more toxic examples than chance explains, by G-test and the Benjamini-Hochberg rule."""
     if len(set(labels)) < 2:
         return []
@@ -137,11 +149,12 @@ def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int, fals
     def surprise(observed: str, share: float) -> Column:
         return F.when(F.col(observed) > 0, F.col(observed) * F.log(F.col(observed) / (total * share))).otherwise(0.0)
 
-    ranked = tested.select("term", (surprise("toxic", rate) + surprise("clean", 1 - rate)).alias("surprise"))
-    best = ranked.orderBy(F.desc("surprise"), "term").take(max_terms)
+    strong = tested.where(F.col("toxic") / rate >= choice.min_lift * F.col("clean") / (1 - rate))
+    ranked = strong.select("term", (surprise("toxic", rate) + surprise("clean", 1 - rate)).alias("surprise"))
+    best = ranked.orderBy(F.desc("surprise"), "term").take(choice.max_terms)
     # By Chernoff's bound, chance reaches a surprise of s with a probability of at most exp(-s).
     chances = np.exp([-row.surprise for row in best]) * tested.count()
-    passing = np.flatnonzero(chances <= false_terms * np.arange(1, len(best) + 1))
+    passing = np.flatnonzero(chances <= choice.false_terms * np.arange(1, len(best) + 1))
     return [row.term for row in best[: passing.max(initial=-1) + 1]]
 
 

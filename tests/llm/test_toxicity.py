@@ -41,15 +41,16 @@ def test_blocks_that_cannot_reach_the_best_are_not_opened(monkeypatch):
     assert index.search(sparse(np.ones((1, 1))), 3)[0].tolist() == [[639, 638, 637]] and opened == [9]
 
 
-def test_unseen_documents_are_judged_by_exact_cosines_and_copies_teach_nothing(spark):
+def test_unseen_documents_are_judged_by_exact_cosines_over_the_telling_terms(spark):
     pick = random.Random(0)
     abuse = {i: ",".join(pick.choices(INSULTS, k=3)).upper() for i in range(0, 400, 5)}
-    texts = {i: f"{prose(i, 40)} «{abuse.get(i, '')}»" for i in range(400)}
+    texts = {i: f"{prose(i, 40)} «{abuse.get(i, '')}»" + " you" * (i in abuse or i % 2) for i in range(400)}
     texts |= {1000 + i: f"{texts[0]} {i}" for i in range(40)} | dict(enumerate(ODD_TEXTS, 2000)) | {None: texts[305]}
     labels = [(i, int(i in abuse)) for i in range(300)] + [(1000 + i, 1) for i in range(40)]
     labels += [(2000, 0), (0, 1), (301, None), (None, 1), (9999, 1)]
     docs = table_of(spark, texts.items())
     examples = learn_examples(docs.union(docs.limit(9)), local_table(spark, labels, "doc_id long, label int"))
+    # Neither the words of a much copied text nor one that half of the clean texts have are telling.
     assert sorted(examples.vocabulary) == sorted(INSULTS)
 
     counts = {i: Counter(re.findall(r"\w+", (text or "").lower())) for i, text in texts.items()}
