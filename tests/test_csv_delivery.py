@@ -12,7 +12,7 @@ from patronage.sources import csv_files
 from patronage.sources.delivery import typed
 from patronage.sources.schemas import SOURCE_COLUMNS
 from tests import shops
-from tests.support import assert_matches_sql, assert_rows, rows_of, stop
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, stop
 
 REVIEW_HEADER = ",".join(SOURCE_COLUMNS["order_reviews"])
 AWKWARD_TEXTS = [
@@ -111,11 +111,13 @@ def test_a_stray_quote_costs_at_most_its_own_line(scattered, tmp_path, monkeypat
     assert_rows(quarantine, [(1, "broken_quotes", 'r,o,2,"5 screen,,,')])
 
 
-def test_loading_files_makes_no_copy_of_them(spark, tmp_path, monkeypatch):
+def test_loading_files_makes_no_copy_of_them_and_parses_them_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", stop)
     monkeypatch.setattr(runtime, "scratch_folder", stop)
     path = write_file(tmp_path / "reviews.csv", [REVIEW_HEADER, 'r,o,4,"two\nlines",,,', "short"])
     assert ingest.load_csv_files(spark, "order_reviews", path, tmp_path / "out").count() == 1
+    with ingest.read_source(spark, "order_reviews", paths={"order_reviews": path}).parsed_once() as parsed:
+        assert all("InMemoryTableScan" in plan_of(outcome) for outcome in (parsed.rows, parsed.quarantine))
 
 
 def test_files_without_a_declared_layout_get_inferred_types(spark, tmp_path):
