@@ -1,9 +1,10 @@
 """Column expressions and row selections that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+_MAX_TASKS = 200_000
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -26,6 +27,11 @@ def total_bytes(docs: DataFrame, row_overhead: int = 0) -> int:
     return docs.agg(F.sum(byte_size() + row_overhead)).first()[0] or 0
 
 
+def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by an ``int`` below ``count``. Groups go to tasks in turn, where hashing would pile some of them up."""
+    return rows.repartitionById(min(count, _MAX_TASKS), column).groupBy(column)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`texts_of` in which a row without an id is named by the hash of its text, as `without_documents` expects."""
     return docs.select(_row_key().alias("doc_id"), "text")

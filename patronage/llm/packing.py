@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.batches import by_text_size, byte_lengths, flat_bytes, lists, string_hashes
 from patronage.llm.best_fit import best_fit_decreasing
-from patronage.llm.corpus import texts_of, total_bytes
+from patronage.llm.corpus import by_number, texts_of, total_bytes
 from patronage.llm.ragged import offsets_of, owners, ranges, run_offsets, slices_within
 from patronage.llm.storage import create_file, file_tasks, new_folder, open_file
 from patronage.llm.tokenizing import Tokenizer
@@ -59,7 +59,7 @@ def write_packed_shards(
     def pack(shard: pa.Table) -> pa.Table:
         return _write_shard(shard, folder, tokenizer, sequence_length)
 
-    return materialize_table(dealt.groupBy("shard").applyInArrow(pack, _MANIFEST_SCHEMA))
+    return materialize_table(by_number(dealt, "shard", shards).applyInArrow(pack, _MANIFEST_SCHEMA))
 
 
 def _cut_segments(tokenizer: Tokenizer, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
