@@ -20,11 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from patronage.llm.batches import by_text_size, gram_hashes, lists, split_words, string_hashes, value_codes
-from patronage.llm.corpus import texts_of, total_bytes
+from patronage.llm.corpus import by_number, texts_of, total_bytes
 from patronage.llm.ragged import offsets_of, owners, ranges, run_offsets
 
 # A bucket is crowded at this multiple of the mean load, which is judged from so much text per bucket.
@@ -61,7 +61,7 @@ def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
         settled = [_unpack_numbers(blob) for blob in parcels["settled"].drop_null().to_pylist()]
         return pa.table(list(np.hstack([bucket.later_spans(), *settled])), ["doc_id", "start", "stop"])
 
-    return _parcels(docs, windows).groupBy("bucket").applyInArrow(spans, _SPAN_SCHEMA)
+    return _buckets(docs, windows).applyInArrow(spans, _SPAN_SCHEMA)
 
 
 def window_counts(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -71,7 +71,7 @@ def window_counts(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
         return _Bucket(parcels, windows.words).counts()
 
     schema = "window string, occurrences long, first_doc_id long"
-    return _parcels(docs, windows).groupBy("bucket").applyInArrow(counts, schema)
+    return _buckets(docs, windows).applyInArrow(counts, schema)
 
 
 def remove_repeats(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -100,8 +100,8 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["doc_id", "text", "n_words", "n_removed"])
 
 
-def _parcels(docs: DataFrame, windows: Windows) -> DataFrame:
-    """One row for what each batch of documents sends to each bucket."""
+def _buckets(docs: DataFrame, windows: Windows) -> GroupedData:
+    """Every bucket with its parcels, one from each batch of documents that sends it anything."""
     texts = texts_of(docs).dropna()
     size = total_bytes(texts)
     buckets = max(math.ceil(size / windows.bucket_bytes), 1)
@@ -110,7 +110,8 @@ def _parcels(docs: DataFrame, windows: Windows) -> DataFrame:
     loads = np.zeros(buckets)
     for bucket, load in sample.mapInArrow(router.send, _PARCEL_SCHEMA).groupBy("bucket").sum("windows").collect():
         loads[bucket] = load
-    return texts.mapInArrow(replace(router, crowded=loads > _CROWDED * loads.mean()).send, _PARCEL_SCHEMA)
+    parcels = texts.mapInArrow(replace(router, crowded=loads > _CROWDED * loads.mean()).send, _PARCEL_SCHEMA)
+    return by_number(parcels.withColumn("bucket", F.col("bucket").cast("int")), "bucket", buckets)
 
 
 @dataclass(frozen=True)
