@@ -22,7 +22,7 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Co
     return read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
 
 
-def _verdicts(scores: DataFrame, held_out: Column) -> DataFrame:
+def _with_predictions(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *scores.columns[2:])
 
@@ -32,7 +32,7 @@ def judge_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
     spark, held_out = docs.sparkSession, _in_fold(0, 5)
     labels = _training_labels(spark, data_dir, "toxic", held_out)
     examples = toxicity.learn_examples(read_table(spark, data_dir, "documents"), labels)
-    return _verdicts(toxicity.score_toxicity(docs, examples), held_out)
+    return _with_predictions(toxicity.score_toxicity(docs, examples), held_out)
 
 
 def plan_source_mix(docs: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the expected share of its text that lies in good lines. A third of the labels is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
     model = quality.train_quality_model(docs, _training_labels(spark, data_dir, "quality", held_out))
-    return _verdicts(quality.score_quality(docs, model), held_out)
+    return _with_predictions(quality.score_quality(docs, model), held_out)
 
 
 @job
