@@ -129,7 +129,7 @@ def test_the_report_stores_every_section(spark, shop, tmp_path):
 
 
 def test_tier_shares_and_previews_are_stored(spark, shop, tmp_path):
-    labeled = tiers.customer_tier_labeling(spark, shop, tmp_path, settings=Settings(strategies={-1: "survey"}))
+    labeled = tiers.customer_tier_labeling(spark, shop, tmp_path, settings=Settings(strategies={-1: "phone_call"}))
     assert_rows(labeled.dropna(subset="segment_strategy").select("customer_unique_id"), [("U5",)])
     shares = spark.read.json(f"{tmp_path}/tier_shares.json").select("clv_tier", "cutoff", "customers", "share")
     assert_rows(shares, [(TOP, 38.0, 1, 0.2), (MIDDLE, 20.0, 1, 0.2), (BOTTOM, None, 1, 0.2)])
