@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronage.llm.batches import by_text_size, whole_groups
 from patronage.llm.bit_slices import BITS, pack_bits, pairs_within, unpack_bits
 from patronage.llm.components import LINK_SCHEMA, connected_components, merge_roots
-from patronage.llm.corpus import texts_of, without_documents
+from patronage.llm.corpus import texts_of
 from patronage.llm.ragged import offsets_of, owners, run_offsets
 from patronage.llm.tiles import deal_into_tiles
 from patronage.operators.joins import lookup_join
@@ -112,6 +112,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, radius: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Keep one row of each class, that with the smallest id, with all its columns. Rows without an id stay."""
     classes = near_duplicate_classes(docs, shingle_words, radius)
+    later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id").alias("later")
     named = F.col("doc_id").isNotNull()
-    firsts = without_documents(docs.where(named), classes.where(F.col("doc_id") != F.col("component_id")))
+    # The join and the removal of repeated rows share their key, and so one shuffle of the texts.
+    firsts = docs.where(named).alias("kept").join(later, F.col("kept.doc_id") == F.col("later.doc_id"), "left_anti")
     return firsts.dropDuplicates(["doc_id"]).union(docs.where(~named))
