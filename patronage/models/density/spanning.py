@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from patronage.models.arrays import matrix, squared_distances
 from patronage.models.density import cells, chains, geometry
 from patronage.operators.joins import MAX_BROADCAST_ROWS, lookup_join
-from patronage.runtime import materialize_table
+from patronage.runtime import LoopTable
 
 # A fragment with landmarks in more cells than this agrees on one search radius before it visits.
 WIDE_FRAGMENT_CELLS = 16
@@ -28,7 +28,8 @@ def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tup
     larger fragments, roughly one for every ``min_cluster_size`` points at most.
     """
     start = {"fragment": F.col("site"), "level": F.col("core"), "anchor": F.lit(None).cast("long")}
-    sites = materialize_table(sites.withColumns(start))
+    stored = LoopTable()
+    sites = stored.replace(sites.withColumns(start))
     large, absorbed = F.col("size") >= min_cluster_size, F.col("root") != F.col("fragment")
     moving = absorbed & F.col("anchor").isNull()
     trunk, count = [], sites.count()
@@ -50,7 +51,7 @@ def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tup
             "anchor": F.when(moving & large, F.col("fragment")).otherwise(F.col("anchor")),
             "fragment": F.col("root"),
         }
-        sites = materialize_table(merged.withColumns(changes).select(*sites.columns))
+        sites = stored.replace(merged.withColumns(changes).select(*sites.columns))
 
 
 def _candidate_links(sites: DataFrame, columns: Sequence[str], outline: pa.Table) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronage.sources.files import locate
+
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -63,11 +65,31 @@ def materialize_table(frame: DataFrame) -> DataFrame:
 
     Loops need this: a checkpoint inherits size estimates, and those compound with every join.
     """
-    path = scratch_folder(frame.sparkSession)
+    return _written(frame, scratch_folder(frame.sparkSession))
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class LoopTable:
+    """A table that every pass of a loop replaces, so that the loop never holds more than two copies on disk."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Like `materialize_table`. Once the frame is whole, the version before it is removed and must not be read."""
+        path = scratch_folder(frame.sparkSession)
+        stored = _written(frame, path)
+        if self._path:
+            file_system, superseded = locate(frame.sparkSession, self._path)
+            file_system.delete(superseded, True)
+        self._path = path
+        return stored
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of model output or parameters as a table. Going through Arrow starts no Python task."""
     fields = StructType.fromDDL(schema)

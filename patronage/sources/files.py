@@ -6,20 +6,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its file system and all its parent folders spelled out."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
@@ -31,7 +32,7 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Write one JSON file; dates become text. It takes the place of an earlier one only once it is whole."""
     folder, _, name = path.rpartition("/")
-    file_system, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    file_system, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=2, default=str).encode())
@@ -46,7 +47,7 @@ def write_json(spark: SparkSession, path: str, content: object) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The content of a file from `write_json`, or None if it is absent. A damaged file is an error."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

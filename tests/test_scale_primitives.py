@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from patronage import runtime
 from patronage.operators import joins, quantiles
 from patronage.operators.ordering import running_totals
+from patronage.sources import files
 from tests.support import assert_rows, plan_of, rows_of
 
 
@@ -107,3 +108,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert runtime.scratch_folder(configured).startswith("hdfs:///shared/")
+
+
+def test_a_loop_keeps_only_its_latest_table_and_survives_a_failed_pass(spark):
+    stored = runtime.LoopTable()
+    first = stored.replace(spark.range(3))
+    first_files = first.inputFiles()
+    second = stored.replace(first.select((F.col("id") + 1).alias("id")))
+    assert first_files and not any(files.find(spark, path) for path in first_files)
+    with pytest.raises(Exception, match="lost"):
+        stored.replace(second.select(F.raise_error(F.lit("lost")).cast("long").alias("id")))
+    assert_rows(second, [(1,), (2,), (3,)])
