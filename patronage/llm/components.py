@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.batches import whole_groups
 from patronage.operators.joins import lookup_join
-from patronage.runtime import materialize_table
+from patronage.runtime import LoopTable
 
 LINK_SCHEMA = "node long, parent long"
 
@@ -32,9 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     parent with many children is spread over all tasks, and replaces what a task sees by stars. Then every
     link skips to its grandparent, which halves the chains that cross tasks.
     """
+    stored = LoopTable()
     while True:
         dealt = links.repartition("node").sortWithinPartitions("node")
-        stars = materialize_table(dealt.mapInArrow(_contract, LINK_SCHEMA))
+        stars = stored.replace(dealt.mapInArrow(_contract, LINK_SCHEMA))
         if _are_separate(stars):
             return stars.withColumnRenamed("parent", "component_id")
         above = stars.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
