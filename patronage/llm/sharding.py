@@ -1,9 +1,10 @@
 """Contiguous shards of nearly equal bytes, cut from a global prefix sum of document sizes."""
 
+import json
 import math
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from patronage.runtime import local_table, materialize_table
 # Bounds the tables of ranges and shards that are broadcast. Beyond it ranges get larger; the result is the same.
 MAX_PARTS = 200_000
 _SAMPLES_PER_RANGE = 20
+_KEY_TYPE = "struct<doc_id: long, content: long>"
 
 
 def assign_shards(docs: DataFrame, shards: int, range_bytes: int = 32 << 20) -> DataFrame:
@@ -24,16 +26,17 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = 32 << 20) ->
     only beside a document larger than that share. A size is the text's UTF-8 bytes plus 1, so 1 for null.
     Null ids come first, rows that share an id are ordered by their content, and each repeat has its own slot.
 
-    Sums run within id ranges of about ``range_bytes`` and start at the total of all earlier ranges, so
-    texts are shuffled once and no task holds a whole shard.
+    Sums run within ranges of about ``range_bytes`` and start at the total of all earlier ranges, so texts are
+    shuffled once and no task holds a whole shard. Ranges also divide the texts that share an id or have none.
     """
     if not 0 < shards <= MAX_PARTS:
         raise ValueError(f"shards must lie between 1 and {MAX_PARTS}")
-    sized = docs.select(F.struct("*").alias("document"), "doc_id", byte_size().alias("size"))
+    key = F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE)
+    sized = docs.select(F.struct("*").alias("document"), key.alias("key"), byte_size().alias("size"))
     sizes = materialize_table(sized.drop("document"))
     layout = _Layout(sizes, shards, range_bytes)
     first_rows = layout.place(sizes).groupBy("shard").agg(F.min("row").alias("first_row"))
-    placed = layout.place(sized, F.xxhash64("document.text")).join(F.broadcast(first_rows), "shard")
+    placed = layout.place(sized).join(F.broadcast(first_rows), "shard")
     added = {"size": F.col("size"), "shard": F.col("shard"), "slot": F.col("row") - F.col("first_row")}
     kept = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return placed.select(*kept, *[column.alias(name) for name, column in added.items()])
@@ -50,7 +53,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, range_bytes: int = 3
 
 
 class _Layout:
-    """Ranges of ids with the rows and bytes that come before each."""
+    """Ranges of keys with the rows and bytes that come before each."""
 
     def __init__(self, sizes: DataFrame, shards: int, range_bytes: int) -> None:
         self._shards = shards
@@ -58,9 +61,9 @@ class _Layout:
         wanted = min(math.ceil(self._total / range_bytes), MAX_PARTS)
         # Sampling in proportion to size gives ranges of equal bytes. The shards do not depend on them.
         chance = F.col("size") * (wanted * _SAMPLES_PER_RANGE / self._total)
-        sampled = sizes.dropna().where(uniform_draw("doc_id", 0, "ranges") < chance).select("doc_id").distinct()
-        sample = sorted({float(doc_id) for (doc_id,) in sampled.collect()})
-        self._bounds = sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE] or [0.0]
+        sample = sizes.where(uniform_draw("key", 0, "ranges") < chance).select("key.*").distinct().toArrow()
+        ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
+        self._bounds = ordered.filter(np.arange(1, len(ordered) + 1) % _SAMPLES_PER_RANGE == 0).to_pylist()
 
         totals = sorted(self._with_range(sizes).groupBy("range").agg(F.count("*"), F.sum("size")).collect())
         before = zip(
@@ -72,14 +75,19 @@ class _Layout:
         self._before = local_table(sizes.sparkSession, before, "range int, rows_before long, bytes_before long")
 
     def _with_range(self, sized: DataFrame) -> DataFrame:
-        keyed = sized.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
-        ranges = Bucketizer(splits=[-math.inf, *self._bounds, math.inf], inputCol="key", outputCol="range")
-        return ranges.transform(keyed).select(*sized.columns, F.col("range").cast("int"))
+        """Add the ``range``, which is the number of bounds up to a row's key, by binary search."""
+        bounds = F.from_json(F.lit(json.dumps(self._bounds)), f"array<{_KEY_TYPE}>")
+        strides = F.lit([2**power for power in range(len(self._bounds).bit_length(), -1, -1)])
 
-    def place(self, sized: DataFrame, *ties: Column) -> DataFrame:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(bounds, passed + stride - 1) <= F.col("key"), passed + stride).otherwise(passed)
+
+        return sized.withColumn("range", F.aggregate(strides, F.lit(0), advance))
+
+    def place(self, sized: DataFrame) -> DataFrame:
         """Add each document's ``row`` in the whole corpus and its ``shard``."""
         ranged = self._with_range(sized).repartitionById(len(self._bounds) + 1, "range")
-        so_far = Window.partitionBy("range").orderBy("doc_id", "size", *ties).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy("range").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
         summed = ranged.withColumns({"row": F.row_number().over(so_far), "end": F.sum("size").over(so_far)})
         twice_middle = (2 * (F.col("bytes_before") + F.col("end")) - F.col("size")).cast("decimal(20, 0)")
         shard = F.call_function("div", twice_middle * self._shards, F.lit(2 * self._total))

@@ -2,11 +2,12 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from patronage.llm import jobs, jobs_sql
-from patronage.llm.sharding import write_shards
+from patronage.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, prose, table_of
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 def test_shards_are_cut_from_one_prefix_sum_over_many_ranges(spark, tmp_path):
@@ -27,6 +28,15 @@ def test_shards_are_cut_from_one_prefix_sum_over_many_ranges(spark, tmp_path):
     assert len(list(tmp_path.rglob("*.parquet"))) > len(filled)
 
 
+def test_rows_that_share_an_id_or_have_none_are_spread_over_tasks_without_changing_their_places(spark):
+    docs = table_of(spark, [((None, 7, 2**62 + i)[i % 3], prose(i, 20)) for i in range(1800)])
+    spread, whole = (assign_shards(docs, shards=5, range_bytes=size) for size in (12_000, 1 << 30))
+    assert_rows(spread, rows_of(whole))
+    assert max(rows for _, rows in rows_of(spread.groupBy(F.spark_partition_id()).count())) < 200
+    # The bounds are parsed once, while planning.
+    assert "from_json" not in plan_of(spread)
+
+
 def test_the_job_matches_sql_and_reports_checksums_of_the_stored_texts(spark, tiny_dir):
     result = jobs.byte_shards(spark, tiny_dir)
     assert_matches_sql(result.select("doc_id", "size", "shard", "slot"), tiny_dir, jobs_sql.SHARD_PLACES)
