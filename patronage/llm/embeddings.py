@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by an exact subspace pigeonhole join.
 
-Equal vectors are merged first. The rest are range-joined in each block of `Subspaces`, cell by cell. A candidate
-pair belongs to the first block that finds it, so the union of the candidates is verified exactly once without ever
-being stored, and tasks pass on only counts and one link per vector.
+Equal vectors are merged first. The rest are range-joined in each block of `Subspaces`, cell by cell. Candidates
+are verified where they are found, and a link counts in the first block that finds it. So the union of the candidates
+is never stored, and tasks pass on only counts and one link per vector.
 """
 
 import math
@@ -26,7 +26,6 @@ MAX_SAMPLE_VALUES = 1 << 23
 _SAMPLES_PER_CELL = 64
 _CELL_BITS = 32
 _VECTORS_AT_ONCE = 1024
-_VALUES_AT_ONCE = 1 << 21
 
 
 def similar_vector_classes(
@@ -107,16 +106,15 @@ def _join_tile(tile: pa.Table, spaces: Subspaces, dims: int, cosine: float) -> p
     blocks, norms = spaces.project(vectors), np.linalg.norm(vectors, axis=1)
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     probes, targets = np.flatnonzero(tile["probe"]), np.flatnonzero(tile["target"])
-    for found in range_join(blocks[block], probes, targets, spaces.budgets[block]):
+    for pairs in range_join(blocks[block], probes, targets, spaces.budgets[block]):
         # Two residents meet twice, once in each role.
-        pairs = np.stack(found)[:, ~resident[found[0]] | (nodes[found[0]] < nodes[found[1]])]
+        pairs = pairs.where(~resident[pairs.left, None] | (pairs.left[:, None] < pairs.right))
+        cosines = pairs.products(vectors) / np.outer(norms[pairs.left], norms[pairs.right])
+        pairs = pairs.where((cosines >= cosine) & (lengths[pairs.left, None] == lengths[pairs.right]))
         for points, budget in zip(blocks[:block], spaces.budgets, strict=False):
-            pairs = pairs[:, ((points[pairs[0]] - points[pairs[1]]) ** 2).sum(axis=1) > budget]
-        for left, right in np.array_split(pairs, pairs.shape[1] * dims // _VALUES_AT_ONCE + 1, axis=1):
-            cosines = np.einsum("ij,ij->i", vectors[left], vectors[right]) / (norms[left] * norms[right])
-            similar = (cosines >= cosine) & (lengths[left] == lengths[right])
-            left, right = left[similar], right[similar]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            roots = merge_roots(roots, left, right)
+            pairs = pairs.where(pairs.squared_distances(points) > budget)
+        links[pairs.left] += np.einsum("ij,j->i", pairs.marks, copies[pairs.right])
+        links[pairs.right] += np.einsum("ij,i->j", pairs.marks, copies[pairs.left])
+        lines, columns = np.nonzero(pairs.marks & (roots[pairs.left, None] != roots[pairs.right]))
+        roots = merge_roots(roots, pairs.left[lines], pairs.right[columns])
     return pa.table({"node": nodes, "parent": nodes[roots], "links": links}).filter(links > 0)

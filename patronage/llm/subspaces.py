@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -66,23 +67,49 @@ def _median_tree(points: np.ndarray, depth: int) -> np.ndarray:
     return splits
 
 
-def range_join(
-    points: np.ndarray, probes: np.ndarray, targets: np.ndarray, budget: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of all probes and targets at most a squared distance apart, in portions of bounded size.
+class Pairs(NamedTuple):
+    """A set of pairs as a grid: row ``left[i]`` goes with row ``right[j]`` where ``marks[i, j]`` is set.
+
+    A crowd of similar vectors fills the grid, and is then tested by matrix products instead of pair by pair.
+    """
+
+    left: np.ndarray
+    right: np.ndarray
+    marks: np.ndarray
+
+    def where(self, condition: np.ndarray) -> "Pairs":
+        """The pairs that meet a condition on the grid."""
+        return _marked(self.left, self.right, self.marks & condition)
+
+    def products(self, points: np.ndarray) -> np.ndarray:
+        """The grid of dot products."""
+        return points[self.left] @ points[self.right].T
+
+    def squared_distances(self, points: np.ndarray) -> np.ndarray:
+        """The grid of squared distances."""
+        left, right = ((points[rows] ** 2).sum(axis=1) for rows in (self.left, self.right))
+        return left[:, None] + right - 2 * self.products(points)
+
+
+def _marked(left: np.ndarray, right: np.ndarray, marks: np.ndarray) -> Pairs:
+    """The smallest grid that holds all marks."""
+    lines, columns = marks.any(axis=1), marks.any(axis=0)
+    return Pairs(left[lines], right[columns], marks[lines].compress(columns, axis=1))
+
+
+def range_join(points: np.ndarray, probes: np.ndarray, targets: np.ndarray, budget: float) -> Iterator[Pairs]:
+    """The rows of all probes and targets at most a squared distance apart, in grids of bounded size.
 
     Both sides are swept along their widest axis, so a run of probes meets only the targets in reach on that axis.
     """
     line = points[:, points.var(axis=0).argmax()]
     probes, targets = probes[np.argsort(line[probes])], targets[np.argsort(line[targets])]
     squares, stops, radius = (points**2).sum(axis=1), line[targets], math.sqrt(budget) + 1
-    # With these two extended, one matrix product gives the squared distance less the probe's own square.
-    left = np.column_stack([-2 * points[probes], np.ones(len(probes))])
-    right = np.column_stack([points[targets], squares[targets]])
+    # With these two extended, one matrix product gives the squared distances.
+    left = np.column_stack([-2 * points[probes], np.ones(len(probes)), squares[probes]])
+    right = np.column_stack([points[targets], squares[targets], np.ones(len(targets))])
     step = max(_PAIRS_AT_ONCE // max(len(targets), 1), 1)
     for start in range(0, len(probes), step):
         run = probes[start : start + step]
         low, high = np.searchsorted(stops, [line[run[0]] - radius, line[run[-1]] + radius])
-        close = np.flatnonzero(left[start : start + step] @ right[low:high].T + squares[run, None] <= budget)
-        if len(close):
-            yield run[close // (high - low)], targets[low + close % (high - low)]
+        yield _marked(run, targets[low:high], left[start : start + step] @ right[low:high].T <= budget)

@@ -42,5 +42,6 @@ def test_blocks_set_aside_nearly_all_unrelated_pairs():
     vectors, everyone = np.random.default_rng(0).normal(size=(1500, 64)), np.arange(1500)
     spaces = Subspaces(vectors, 0.95, block_dims=8, depth=0, seed=1)
     blocks = zip(spaces.project(vectors), spaces.budgets, strict=True)
-    candidates = sum((a < b).sum() for at, budget in blocks for a, b in range_join(at, everyone, everyone, budget))
+    grids = [pairs for at, budget in blocks for pairs in range_join(at, everyone, everyone, budget)]
+    candidates = sum((marks & (left[:, None] < right)).sum() for left, right, marks in grids)
     assert 0 < candidates < 0.001 * 1500**2 / 2
