@@ -7,11 +7,14 @@ string to the minimiser's bucket, which shuffles a word some three times instead
 
 Two things keep buckets even. Equal super-k-mers of a batch travel once. And where a sample still shows a bucket
 to be crowded, its windows are spread over all buckets by the hash of the whole window.
+
+What a batch sends to one bucket is compressed as a parcel. The larger the corpus, the more buckets there are and the
+less a parcel holds, so all parcels share a compression dictionary.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import compress
 
@@ -20,16 +23,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.batches import by_text_size, gram_hashes, lists, split_words, string_hashes, value_codes
 from patronage.llm.corpus import by_number, texts_of, total_bytes
 from patronage.llm.ragged import offsets_of, owners, ranges, run_offsets
+from patronage.llm.varints import pack_triples, unpack_triples
+from patronage.runtime import materialize_table
 
 # A bucket is crowded at this multiple of the mean load, which is judged from so much text per bucket.
 _CROWDED = 3
 _SAMPLE_BYTES = 64 << 10
+# Any further crowded bucket holds less than one window in this many, and is sorted as it is.
+_MAX_SPREAD_BUCKETS = 1 << 20
+# The dictionary is learnt from so many excerpts of so many characters. It decides sizes, never results.
+_DICTIONARY_BYTES, _EXCERPTS, _EXCERPT_CHARS = 256 << 10, 1500, 4096
 # `places` holds the document, first word and copies of each string in `packed`. `settled` holds finished spans.
 _PARCEL_SCHEMA = "bucket long, windows long, packed binary, places binary, settled binary"
 _SPAN_SCHEMA = "doc_id long, start long, stop long"
@@ -54,23 +63,12 @@ def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
 
     Ranges may overlap. Repeats within one document do not count, and rows without an id take no part.
     """
-
-    def spans(parcels: pa.Table) -> pa.Table:
-        bucket = _Bucket(parcels, windows.words)
-        settled = [_unpack_numbers(blob) for blob in parcels["settled"].drop_null().to_pylist()]
-        return pa.table(list(np.hstack([bucket.later_spans(), *settled])), ["doc_id", "start", "stop"])
-
-    return _buckets(docs, windows).applyInArrow(spans, _SPAN_SCHEMA)
+    return _per_bucket(docs, windows, _Bucket.spans, _SPAN_SCHEMA)
 
 
 def window_counts(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Every ``window`` that occurs more than once, with its ``occurrences`` and the ``first_doc_id`` that has it."""
-
-    def counts(parcels: pa.Table) -> pa.Table:
-        return _Bucket(parcels, windows.words).counts()
-
-    schema = "window string, occurrences long, first_doc_id long"
-    return _buckets(docs, windows).applyInArrow(counts, schema)
+    return _per_bucket(docs, windows, _Bucket.counts, "window string, occurrences long, first_doc_id long")
 
 
 def remove_repeats(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -99,28 +97,53 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["doc_id", "text", "n_words", "n_removed"])
 
 
-def _buckets(docs: DataFrame, windows: Windows) -> GroupedData:
-    """Every bucket with its parcels, one from each batch of documents that sends it anything."""
+def _per_bucket(docs: DataFrame, windows: Windows, report: Callable[["_Bucket"], pa.Table], schema: str) -> DataFrame:
+    """Send every bucket its parcels, one from each batch of documents that has anything for it, and let it report."""
     texts = texts_of(docs).dropna()
+    router = _plan_routes(texts, windows)
+    dictionary = router.dictionary
+
+    def sort(parcels: pa.Table) -> pa.Table:
+        return report(_Bucket(parcels, windows.words, dictionary))
+
+    parcels = texts.mapInArrow(router.send, _PARCEL_SCHEMA).drop("windows")
+    numbered = parcels.withColumn("bucket", F.col("bucket").cast("int"))
+    return by_number(numbered, "bucket", router.buckets).applyInArrow(sort, schema)
+
+
+def _plan_routes(texts: DataFrame, windows: Windows) -> "_Router":
     size = total_bytes(texts)
     buckets = max(math.ceil(size / windows.bucket_bytes), 1)
-    router = _Router(windows, np.zeros(buckets, bool))
-    sample = texts.sample(min(buckets * _SAMPLE_BYTES / max(size, 1), 1.0), seed=0)
-    loads = np.zeros(buckets)
-    for bucket, load in sample.mapInArrow(router.send, _PARCEL_SCHEMA).groupBy("bucket").sum("windows").collect():
-        loads[bucket] = load
-    parcels = texts.mapInArrow(replace(router, crowded=loads > _CROWDED * loads.mean()).send, _PARCEL_SCHEMA)
-    return by_number(parcels.withColumn("bucket", F.col("bucket").cast("int")), "bucket", buckets)
+    sample = materialize_table(texts.sample(min(buckets * _SAMPLE_BYTES / max(size, 1), 1.0), seed=0))
+    router = _Router(windows, buckets, dictionary=_learn_dictionary(sample))
+    loads = sample.mapInArrow(router.send, _PARCEL_SCHEMA).groupBy("bucket").agg(F.sum("windows").alias("load"))
+    loads = materialize_table(loads)
+    mean = (loads.agg(F.sum("load")).first()[0] or 0) / buckets
+    crowded = loads.where(F.col("load") > _CROWDED * mean).orderBy(F.desc("load")).limit(_MAX_SPREAD_BUCKETS)
+    return replace(router, crowded=np.asarray(crowded.toArrow()["bucket"]))
+
+
+def _learn_dictionary(sample: DataFrame) -> bytes:
+    """A Zstandard dictionary, which is empty if there is too little text to learn one from."""
+    excerpts = sample.select(F.substring("text", 1, _EXCERPT_CHARS)).take(_EXCERPTS)
+    spaced = [b" ".join(text.encode().split()) for (text,) in excerpts]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, spaced, k=200, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b""
 
 
 @dataclass(frozen=True)
 class _Router:
-    """Cuts documents into super-k-mers and addresses them. ``crowded`` has a flag for every bucket."""
+    """Cuts documents into super-k-mers and addresses them to so many buckets, of which some are ``crowded``."""
 
     windows: Windows
-    crowded: np.ndarray
+    buckets: int
+    crowded: Sequence[int] = ()
+    dictionary: bytes = b""
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(self.dictionary), write_dict_id=False)
         for batch in by_text_size(batches):
             words, offsets = split_words(batch["text"])
             row, first, counts, buckets = self._runs(string_hashes(words), offsets)
@@ -141,26 +164,27 @@ class _Router:
 
             edges = run_offsets(buckets[sent])
             texts = pc.binary_join(lists(strings.take(sent), edges), "\n").cast(pa.binary()).to_pylist()
-            places = np.split(np.stack([doc_ids, starts, copies])[:, sent], edges[1:-1], axis=1)
+            places = pack_triples(np.stack([doc_ids, starts, copies])[:, sent], edges)
             spans = np.stack([doc_ids, starts, starts + lengths])[:, settled]
+            finished = pack_triples(spans, np.array([0, settled.sum()]))
             parcels = {
-                "bucket": np.append(buckets[sent[edges[:-1]]], doc_ids[0] % len(self.crowded)),
+                "bucket": np.append(buckets[sent[edges[:-1]]], doc_ids[0] % self.buckets),
                 "windows": np.append(np.add.reduceat(counts[sent], edges[:-1]), 0),
-                "packed": [*map(zstandard.ZstdCompressor().compress, texts), None],
-                "places": [*map(_pack_numbers, places), None],
-                "settled": [None] * len(texts) + [_pack_numbers(spans)],
+                "packed": [*map(packer.compress, texts), None],
+                "places": pa.concat_arrays([places, pa.nulls(1, pa.binary())]),
+                "settled": pa.concat_arrays([pa.nulls(len(texts), pa.binary()), finished]),
             }
             yield pa.record_batch(parcels)
 
     def _runs(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The row, first word, number of windows and bucket of every super-k-mer."""
-        size, short, buckets = self.windows.words, self.windows.minimiser_words, np.uint64(len(self.crowded))
+        size, short, buckets = self.windows.words, self.windows.minimiser_words, np.uint64(self.buckets)
         row, first = _window_starts(offsets, size)
         groups = gram_hashes(hashes, short)
         keys = groups[first]
         for shift in range(1, size - short + 1):
             np.minimum(keys, groups[shift:][first], out=keys)
-        if (spread := self.crowded[keys % buckets]).any():
+        if (spread := np.isin((keys % buckets).astype(np.int64), self.crowded)).any():
             keys[spread] = gram_hashes(hashes, size)[first[spread]]
         runs = run_offsets(row, keys)
         heads = runs[:-1]
@@ -170,10 +194,10 @@ class _Router:
 class _Bucket:
     """The windows of one bucket that may occur more than once, sorted into classes of equal words."""
 
-    def __init__(self, parcels: pa.Table, size: int) -> None:
-        parcels = parcels.filter(parcels["packed"].is_valid())
-        texts = pa.array(map(zstandard.decompress, parcels["packed"].to_pylist()), pa.binary()).view(pa.string())
-        places = np.hstack([np.empty((3, 0), np.int64), *map(_unpack_numbers, parcels["places"].to_pylist())])
+    def __init__(self, parcels: pa.Table, size: int, dictionary: bytes = b"") -> None:
+        self._settled, places = (unpack_triples(parcels[name].combine_chunks()) for name in ("settled", "places"))
+        unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
+        texts = pa.array(map(unpack, parcels["packed"].drop_null().to_pylist()), pa.binary()).view(pa.string())
         self._words, offsets = split_words(pc.split_pattern(texts, "\n").flatten())
         codes = value_codes(self._words).astype(np.uint32)
         string, first = _window_starts(offsets, size)
@@ -189,12 +213,13 @@ class _Bucket:
         self._first_docs = _group_minimum(self._classes, self._doc_ids)
         self._size = size
 
-    def later_spans(self) -> np.ndarray:
+    def spans(self) -> pa.Table:
         """Document, start and stop of each run of windows whose class begins in an earlier document."""
         later = self._doc_ids > self._first_docs[self._classes]
         doc_ids, starts = self._doc_ids[later], self._starts[later]
         runs = run_offsets(doc_ids, starts - np.arange(len(starts)))
-        return np.stack([doc_ids[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1] + self._size])
+        found = np.stack([doc_ids[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1] + self._size])
+        return pa.table(list(np.hstack([found, self._settled])), ["doc_id", "start", "stop"])
 
     def counts(self) -> pa.Table:
         """The words, occurrences and first document of each class with several occurrences."""
@@ -218,12 +243,3 @@ def _group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     smallest = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(smallest, groups, values)
     return smallest
-
-
-def _pack_numbers(rows: np.ndarray) -> bytes:
-    """Compress three rows of integers. Bytes of equal significance go together, since most of them are zero."""
-    return zstandard.compress(np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
-
-
-def _unpack_numbers(blob: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(3, -1)

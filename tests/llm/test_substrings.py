@@ -4,9 +4,14 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from patronage.llm import jobs, jobs_sql, substrings
+from patronage.llm.batches import byte_lengths
+from patronage.llm.ragged import offsets_of
 from patronage.llm.substrings import Windows
+from patronage.llm.varints import pack_triples, unpack_triples
 from tests.llm.corpora import ODD_TEXTS, prose, table_of, words_of
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
@@ -58,13 +63,13 @@ def test_windows_are_counted_exactly(spark):
 
 def send(rows, crowded):
     batch = pa.record_batch(list(zip(*rows, strict=True)), ["doc_id", "text"])
-    return pa.Table.from_batches(substrings._Router(Windows(), crowded).send([batch]))
+    return pa.Table.from_batches(substrings._Router(Windows(), len(crowded), np.flatnonzero(crowded)).send([batch]))
 
 
 def test_colliding_hashes_change_nothing(monkeypatch):
     rows = [row for row in corpus() if row[0] is not None and len(row[1] or "") < 1000]
     monkeypatch.setattr(substrings, "gram_hashes", lambda values, size: np.zeros(len(values) - size + 1, np.uint64))
-    spans = substrings._Bucket(send(rows, np.zeros(1, bool)), 13).later_spans().T.tolist()
+    spans = rows_of(substrings._Bucket(send(rows, np.zeros(1, bool)), 13).spans())
     assert {(doc, place) for doc, start, stop in spans for place in range(start, stop)} == covered_words(rows, 13)
 
 
@@ -80,5 +85,19 @@ def test_a_phrase_in_every_document_is_spread_over_the_buckets():
     assert loads(plain > 3 * plain.mean()).max() < 4 * plain.mean()
 
 
+@given(st.lists(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 3), max_size=4), max_size=4))
+def test_packed_triples_come_back_in_any_order_of_their_runs(runs):
+    triples = np.array(sum(runs, []), np.int64).reshape(-1, 3).T
+    packed = pack_triples(triples, offsets_of(np.array([len(run) for run in runs], np.int64)))
+    assert [*map(tuple, unpack_triples(packed[::-1]).T.tolist())] == sum(reversed(runs), [])
+
+
+def test_parcels_stay_compact_where_nearly_every_super_k_mer_has_a_bucket_to_itself(spark):
+    dictionary = substrings._learn_dictionary(table_of(spark, [(i, prose(i, 300)) for i in range(200)]))
+    batch = pa.record_batch({"doc_id": range(100), "text": [prose(1000 + i, 300) for i in range(100)]})
+    parcels = pa.Table.from_batches(substrings._Router(Windows(), 25_000_000, dictionary=dictionary).send([batch]))
+    assert sum(byte_lengths(parcels[name]).sum() for name in ("packed", "places")) < 2 * batch["text"].nbytes
+
+
 def test_the_job_matches_sql(spark, tiny_dir):
     assert_matches_sql(jobs.substring_removal(spark, tiny_dir), tiny_dir, jobs_sql.WORDS_WITHOUT_REPEATS)
