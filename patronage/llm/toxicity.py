@@ -60,7 +60,7 @@ def learn_examples(
     At most ``max_examples`` labelled documents are used, which with ``max_terms`` bounds the model. Exact and
     near copies count as one example, or every word of a much copied text would look toxic.
     """
-    sample = labelled_sample(docs, labels, max_examples)
+    sample = materialize_table(labelled_sample(docs, labels, max_examples))
     originals = _originals(sample)
     examples = sample.join(F.broadcast(docs.sparkSession.createDataFrame(originals)), "doc_id", "left_semi")
     vocabulary = _telling_terms(examples, np.asarray(originals["label"]), choice)
