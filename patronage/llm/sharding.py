@@ -79,10 +79,15 @@ class _Layout:
         bounds = F.from_json(F.lit(json.dumps(self._bounds)), f"array<{_KEY_TYPE}>")
         strides = F.lit([2**power for power in range(len(self._bounds).bit_length(), -1, -1)])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(bounds, passed + stride - 1) <= F.col("key"), passed + stride).otherwise(passed)
-
-        return sized.withColumn("range", F.aggregate(strides, F.lit(0), advance))
+        def advance(search: Column, stride: Column) -> Column:
+            ahead = search["passed"] + stride
+            moved = F.struct(search["key"].alias("key"), ahead.alias("passed"))
+            return F.when(F.get(bounds, ahead - 1) <= search["key"], moved).otherwise(search)
+
+        # The key is part of the state because the optimizer can lose track of a column that only a lambda names.
+        found = F.aggregate(strides, F.struct("key", F.lit(0).alias("passed")), advance)
+        # A range that cannot be null is not computed a second time to filter for the join.
+        return sized.withColumn("range", F.coalesce(found["passed"], F.lit(0)))
 
     def place(self, sized: DataFrame) -> DataFrame:
         """Add each document's ``row`` in the whole corpus and its ``shard``."""

@@ -1,5 +1,8 @@
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -43,3 +46,10 @@ def test_the_job_matches_sql_and_reports_checksums_of_the_stored_texts(spark, ti
     texts = rows_of(pq.read_table(f"{tiny_dir}/documents.parquet", columns=["doc_id", "text"]))
     expected = [(doc_id, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in texts]
     assert_rows(result.select("doc_id", "text_crc32", "law", "grown_shard"), expected)
+
+
+def test_the_job_runs_as_the_first_of_a_new_session(small_dir, tmp_path):
+    command = [sys.executable, "-m", "patronage.llm", "byte_shards", "--data-dir", small_dir, "--output-dir", tmp_path]
+    subprocess.run(command, cwd=Path(__file__).parents[2], check=True, timeout=300)
+    stored = pq.read_table(tmp_path / "document_shards", columns=["doc_id", "text"])
+    assert sorted(rows_of(stored)) == sorted(rows_of(pq.read_table(f"{small_dir}/documents.parquet").select([0, 1])))
