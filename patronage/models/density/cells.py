@@ -20,7 +20,7 @@ _SAMPLE_SITES_PER_CELL = 32
 
 
 def place(sites: DataFrame, columns: Sequence[str], site_count: int, min_cell_sites: int) -> DataFrame:
-    """Add each site's ``cell`` and a unique number, ``site``.
+    """Add each site's ``cell``, a unique number, ``site``, and its ``block`` of neighbours within the cell.
 
     The number of cells and their size both grow with the square root of the sites. The cuts come
     from a few sampled sites per cell, and decide how work is shared, never the result.
@@ -36,22 +36,46 @@ def place(sites: DataFrame, columns: Sequence[str], site_count: int, min_cell_si
 
     def number(cell: pa.Table) -> pa.Table:
         ordered = cell.sort_by([(name, "ascending") for name in columns])
-        return ordered.append_column("site", pa.array((np.asarray(cell["cell"]) << 32) + np.arange(len(cell))))
+        first = np.asarray(cell["cell"]) << 32
+        numbered = ordered.append_column("site", pa.array(first + np.arange(len(cell))))
+        return numbered.append_column("block", pa.array(first + geometry.block_numbers(matrix(ordered, columns))))
 
     placed = sites.withColumn("cell", cell_of(*columns))
-    return materialize_table(placed.groupBy("cell").applyInArrow(number, _extended(placed.schema, "site", "long")))
+    schema = _extended(placed.schema, "site long", "block long")
+    return materialize_table(placed.groupBy("cell").applyInArrow(number, schema))
 
 
 def outline(sites: DataFrame, columns: Sequence[str], *figures: str) -> pa.Table:
-    """One row per cell: its bounding box, its first site as a landmark, and further SQL aggregates."""
-    landmark = [f"max(if(site = shiftleft(cell, 32), {name}, NULL)) AS {name}" for name in sites.drop("cell").columns]
+    """One row per cell: its bounding box, its first site as a landmark, and further SQL aggregates.
+
+    The landmarks form blocks of their own, with negative numbers.
+    """
+    names = sites.drop("cell", "block").columns
+    landmark = [f"max(if(site = shiftleft(cell, 32), {name}, NULL)) AS {name}" for name in names]
     box = [f"{extreme}({name}) AS {extreme}_{name}" for extreme in ("min", "max") for name in columns]
-    return sites.groupBy("cell").agg(*map(F.expr, [*landmark, *box, *figures])).toArrow()
+    cells = sites.groupBy("cell").agg(*map(F.expr, [*landmark, *box, *figures])).toArrow().combine_chunks()
+    return cells.append_column("block", pa.array(-1 - geometry.block_numbers(matrix(cells, columns))))
+
+
+def boxes(cells: pa.Table, columns: Sequence[str]) -> geometry.Boxes:
+    """The bounding boxes of the cells of an `outline`."""
+    return geometry.Boxes(*(_axes(cells, [f"{extreme}_{name}" for name in columns]) for extreme in ("min", "max")))
+
+
+def blocks(sites: pa.Table, columns: Sequence[str]) -> geometry.Blocks:
+    """Some sites, grouped into the blocks that `place` gave them."""
+    return geometry.in_blocks(_axes(sites, columns), np.asarray(sites["block"]))
+
+
+def facing_blocks(seekers: pa.Table, targets: pa.Table, columns: Sequence[str]) -> list[geometry.Blocks]:
+    """The `blocks` of both sides of a search, without the columns in which all agree and which add no distance."""
+    spreads = np.ptp(np.hstack([_axes(seekers, columns), _axes(targets, columns)]), axis=1)
+    varying = [name for name, spread in zip(columns, spreads, strict=True) if spread] or columns
+    return [blocks(seekers, varying), blocks(targets, varying)]
 
 
-def boxes(cells: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The low and the high corners of the cells of an `outline`."""
-    return matrix(cells, [f"min_{name}" for name in columns]), matrix(cells, [f"max_{name}" for name in columns])
+def _axes(sites: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.array([np.asarray(sites[name]) for name in columns], dtype=np.float64)
 
 
 def with_landmarks(residents: pa.Table, cells: pa.Table) -> pa.Table:
@@ -83,7 +107,7 @@ def search(
 
     A cell with many visitors is copied, so that no task receives much more than `MAX_VISITORS`.
     """
-    visitors = materialize(by_cell(sites, cell_count).applyInArrow(plan, _extended(sites.schema, "reach", "double")))
+    visitors = materialize(by_cell(sites, cell_count).applyInArrow(plan, _extended(sites.schema, "reach double")))
     crowds = visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_VISITORS).alias("copies"))
     copies = broadcast_if_small(crowds)
 
@@ -95,5 +119,5 @@ def search(
     return guests.cogroup(hosts).applyInArrow(answer, answer_schema)
 
 
-def _extended(schema: StructType, name: str, kind: str) -> str:
-    return ", ".join([*(f"{field.name} {field.dataType.simpleString()}" for field in schema), f"{name} {kind}"])
+def _extended(schema: StructType, *added: str) -> str:
+    return ", ".join([*(f"{field.name} {field.dataType.simpleString()}" for field in schema), *added])

@@ -7,32 +7,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.arrays import list_column, matrix, squared_distances
+from patronage.models.arrays import list_column
 from patronage.models.density import cells, geometry
 
 
 def with_core_distances(sites: DataFrame, columns: Sequence[str], neighbours: int) -> DataFrame:
     """Add ``core``: the distance to the ``neighbours``-th nearest other point, equal points included."""
     outline = cells.outline(sites, columns)
-    cell_ids, (lows, highs) = np.asarray(outline["cell"]), cells.boxes(outline, columns)
+    cell_ids, boxes = np.asarray(outline["cell"]), cells.boxes(outline, columns)
 
     def nearest(seekers: pa.Table, targets: pa.Table, reach: np.ndarray) -> np.ndarray:
         """Each seeker's smallest distances to the targets' points, its own among them; the last is the greatest."""
-        points = matrix(seekers, columns)
-        others = np.repeat(matrix(targets, columns), np.minimum(targets["weight"], neighbours + 1), axis=0)
-        found = np.full((len(points), neighbours + 1), np.inf)
+        copies = np.repeat(np.arange(len(targets)), np.minimum(targets["weight"], neighbours + 1))
+        points, others = cells.facing_blocks(seekers, targets.take(copies), columns)
+        found = np.full((len(seekers), neighbours + 1), np.inf)
 
         def remaining_reach(rows: np.ndarray) -> np.ndarray:
             return np.minimum(found[rows, -1], reach[rows])
 
-        for rows, block in geometry.blocks_in_reach(points, others, remaining_reach):
-            candidates = np.hstack([found[rows], squared_distances(points[rows], others[block])])
+        for rows, blocks in geometry.nearest_first(points, others.boxes, remaining_reach):
+            candidates = np.hstack([found[rows], geometry.distances(points, rows, others, blocks)])
             found[rows] = np.partition(candidates, neighbours, axis=1)[:, : neighbours + 1]
         return found
 
     def plan(residents: pa.Table) -> pa.Table:
-        reach = nearest(residents, cells.with_landmarks(residents, outline), np.full(len(residents), np.inf))[:, -1]
-        rows, hosts = geometry.boxes_in_reach(matrix(residents, columns), reach, lows, highs)
+        known = residents if len(residents) > neighbours else cells.with_landmarks(residents, outline)
+        reach = nearest(residents, known, np.full(len(residents), np.inf))[:, -1]
+        rows, hosts = geometry.boxes_in_reach(cells.blocks(residents, columns), boxes, reach)
         return cells.visits(residents, rows, cell_ids[hosts], reach)
 
     def answer(visitors: pa.Table, residents: pa.Table) -> pa.Table:

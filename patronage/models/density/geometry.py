@@ -1,22 +1,65 @@
 """Distance helpers for the work inside one task. All distances are squared."""
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-BLOCK_POINTS = 256
+BLOCK_POINTS = 32
+# These bound the arrays of a search: gaps between blocks and boxes, boxes tried per block, and seekers per batch.
+_GAPS_AT_ONCE = 2**17
+_BOXES_AT_ONCE = 32
+_SEEKERS_AT_ONCE = 1_024
 
 # A tree of cuts: either a leaf's number, or a dimension, a threshold and the two sides.
 Cuts = int | tuple[int, float, "Cuts", "Cuts"]
+# For a column of block numbers and a row of box numbers, a distance that nothing worth finding lies below.
+Floor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def box_gaps(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
-    """The distance between boxes given by their corners. A point is a box whose corners are equal.
+class Boxes(NamedTuple):
+    """Low and high corners, with one row per dimension. A point is a box whose corners are equal."""
 
-    Dimensions are added in the same order as in `squared_distances`, so the bound holds to the last bit.
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def take(self, numbers: np.ndarray) -> "Boxes":
+        return Boxes(self.lows.take(numbers, axis=1), self.highs.take(numbers, axis=1))
+
+
+class Blocks(NamedTuple):
+    """Points in small groups of neighbours. Coordinates have the dimension as their first axis.
+
+    A short block is filled up: its ``rows`` repeat the last one, and its further ``members`` are infinitely far away.
+    """
+
+    points: np.ndarray
+    rows: np.ndarray
+    members: np.ndarray
+    boxes: Boxes
+
+
+def box_gaps(first: Boxes, second: Boxes) -> np.ndarray:
+    """The distance between boxes.
+
+    Dimensions are added in the same order as in `distances`, so the bound holds to the last bit.
     """
-    gaps = np.maximum(np.maximum(low - other_high, other_low - high), 0.0)
-    return sum(np.moveaxis(gaps * gaps, -1, 0))
+    total = 0.0
+    for low, high, other_low, other_high in zip(*first, *second, strict=True):
+        gap = low - other_high
+        np.maximum(gap, other_low - high, out=gap)
+        total += np.square(gap.clip(0.0, np.inf, out=gap), out=gap)
+    return total
+
+
+def distances(seekers: Blocks, rows: np.ndarray, targets: Blocks, blocks: np.ndarray) -> np.ndarray:
+    """The distances from each of some seekers to the members of the block of targets that is paired with it."""
+    total = 0.0
+    for own, others in zip(seekers.points, targets.members, strict=True):
+        gap = others.take(blocks, axis=0)
+        gap -= own[rows, None]
+        total += np.square(gap, out=gap)
+    return total
 
 
 def cut(points: np.ndarray, leaf_points: int) -> tuple[Cuts, list[np.ndarray]]:
@@ -52,47 +95,81 @@ def leaf_of(cuts: Cuts, points: np.ndarray) -> np.ndarray:
     return leaves
 
 
-def boxes_in_reach(
-    points: np.ndarray, reach: np.ndarray, lows: np.ndarray, highs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of points and of boxes, for every box that lies within a point's reach."""
-    point_rows, box_rows = [], []
-    for rows in cut(points, BLOCK_POINTS)[1]:
-        block = points[rows]
-        nearby = np.flatnonzero(box_gaps(block.min(axis=0), block.max(axis=0), lows, highs) <= reach[rows].max())
-        gaps = box_gaps(block[:, None], block[:, None], lows[nearby], highs[nearby])
-        hit_points, hit_boxes = np.nonzero(gaps <= reach[rows, None])
-        point_rows.append(rows[hit_points])
-        box_rows.append(nearby[hit_boxes])
-    return np.concatenate(point_rows), np.concatenate(box_rows)
-
-
-def blocks_in_reach(
-    seekers: np.ndarray,
-    targets: np.ndarray,
-    reach: Callable[[np.ndarray], np.ndarray],
-    groups: tuple[np.ndarray, np.ndarray] | None = None,
+def block_numbers(points: np.ndarray) -> np.ndarray:
+    """For each point, the number from 0 of a block of its neighbours."""
+    numbers = np.empty(len(points), dtype=np.int64)
+    for number, rows in enumerate(cut(points, BLOCK_POINTS)[1]):
+        numbers[rows] = number
+    return numbers
+
+
+def in_blocks(points: np.ndarray, numbers: np.ndarray) -> Blocks:
+    """Group points, given with one row per dimension, by their block numbers. A crowded block is divided."""
+    order = np.argsort(numbers, kind="stable")
+    starts = np.flatnonzero(_turns(numbers[order]) % BLOCK_POINTS == 0)
+    sizes = np.diff(starts, append=len(order))[:, None]
+    slots = np.arange(sizes.max())
+    rows = order[starts[:, None] + np.minimum(slots, sizes - 1)]
+    ordered = points.take(order, axis=1)
+    boxes = Boxes(np.minimum.reduceat(ordered, starts, axis=1), np.maximum.reduceat(ordered, starts, axis=1))
+    return Blocks(points, rows, np.where(slots < sizes, points.take(rows, axis=1), np.inf), boxes)
+
+
+def _turns(ordered: np.ndarray) -> np.ndarray:
+    """How many equal values come before each of some sorted values."""
+    positions = np.arange(len(ordered))
+    return positions - np.maximum.accumulate(positions * (ordered != np.roll(ordered, 1)))
+
+
+def boxes_in_reach(seekers: Blocks, boxes: Boxes, reach: np.ndarray, floor: Floor | None = None) -> np.ndarray:
+    """The rows of seekers and the numbers of boxes, for every box that lies within a seeker's reach."""
+    return np.hstack([np.empty((2, 0), dtype=np.int64), *nearest_first(seekers, boxes, reach.take, floor)])
+
+
+def nearest_first(
+    seekers: Blocks, boxes: Boxes, reach: Callable[[np.ndarray], np.ndarray], floor: Floor | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of seekers with the rows of a block of targets in their reach, nearest blocks first.
+    """Batches that pair rows of seekers with the boxes in their reach, near boxes first and no row twice in a batch.
 
-    ``reach`` is asked again before each block, so a search can tighten it as it goes. If the
-    ``groups`` of seekers and targets are given, blocks that hold only one and the same are passed over.
+    ``reach`` is asked again before each batch, so a search can tighten it as it goes.
     """
-    blocks = cut(targets, BLOCK_POINTS)[1]
-    lows = np.array([targets[block].min(axis=0) for block in blocks])
-    highs = np.array([targets[block].max(axis=0) for block in blocks])
-    if groups:
-        group_ranges = np.array([(groups[1][block].min(), groups[1][block].max()) for block in blocks])
-    for rows in cut(seekers, BLOCK_POINTS)[1]:
-        points = seekers[rows]
-        gaps = box_gaps(points.min(axis=0), points.max(axis=0), lows, highs)
-        order = np.argsort(gaps)
-        if groups and np.ptp(groups[0][rows]) == 0:
-            order = order[(group_ranges[order] != groups[0][rows[0]]).any(axis=1)]
-        for block in order:
-            limits = reach(rows)
-            if gaps[block] > limits.max():
-                break
-            near = box_gaps(points, points, lows[block], highs[block]) <= limits
-            if near.any():
-                yield rows[near], blocks[block]
+    step = int(np.clip(_GAPS_AT_ONCE // boxes.lows.shape[1], 1, _SEEKERS_AT_ONCE))
+    for start in range(0, len(seekers.rows), step):
+        group = np.arange(start, min(start + step, len(seekers.rows)))
+        for blocks, numbers in _block_pairs(seekers, group, boxes, reach, floor):
+            members = seekers.members.take(blocks, axis=1)
+            gaps = box_gaps(Boxes(members, members), boxes.take(numbers[:, None]))
+            pairs, slots = np.nonzero((gaps <= reach(seekers.rows[blocks])) & (gaps < np.inf))
+            rows, numbers, gaps = seekers.rows[blocks[pairs], slots], numbers[pairs], gaps[pairs, slots]
+            waiting = np.argsort(rows, kind="stable")
+            while len(waiting):
+                due = np.diff(rows[waiting], prepend=-1) > 0
+                for batch in np.array_split(waiting[due], 1 + due.sum() // _SEEKERS_AT_ONCE):
+                    yield rows[batch], numbers[batch]
+                waiting = waiting[~due]
+                waiting = waiting[gaps[waiting] <= reach(rows[waiting])]
+
+
+def _block_pairs(
+    seekers: Blocks, blocks: np.ndarray, boxes: Boxes, reach: Callable[[np.ndarray], np.ndarray], floor: Floor | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each of the blocks with its nearest box, then with ever more of those that a member still reaches."""
+    own = seekers.boxes.take(blocks[:, None])
+    hull = Boxes(own.lows.min(axis=1), own.highs.max(axis=1))
+    nearby = np.flatnonzero(box_gaps(hull, boxes) <= reach(seekers.rows[blocks]).max())
+    if not len(nearby):
+        return
+    gaps, width = box_gaps(own, boxes.take(nearby)), 1
+    if floor:
+        np.maximum(gaps, floor(blocks[:, None], nearby), out=gaps)
+    while True:
+        limits = np.minimum(reach(seekers.rows[blocks]).max(axis=1), np.finfo(float).max)
+        searching = gaps.min(axis=1) <= limits
+        if not searching.any():
+            return
+        blocks, gaps, limits = blocks[searching], gaps[searching], limits[searching]
+        nearest = gaps.argmin(axis=1)[:, None] if width == 1 else gaps.argpartition(width - 1, axis=1)[:, :width]
+        found, ranks = np.nonzero(np.take_along_axis(gaps, nearest, axis=1) <= limits[:, None])
+        yield blocks[found], nearby[nearest[found, ranks]]
+        np.put_along_axis(gaps, nearest, np.inf, axis=1)
+        width = min(6 * width, _BOXES_AT_ONCE, len(nearby))

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.arrays import matrix, squared_distances
 from patronage.models.density import cells, chains, geometry
 from patronage.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from patronage.runtime import LoopTable
@@ -34,7 +33,7 @@ def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tup
     moving = absorbed & F.col("anchor").isNull()
     trunk, count = [], sites.count()
     while True:
-        searching = sites.select("site", "cell", "core", "fragment", *columns)
+        searching = sites.select("site", "cell", "block", "core", "fragment", *columns)
         outline = cells.outline(searching, columns, "min(fragment) AS lowest", "max(fragment) AS highest")
         if np.min(outline["lowest"]) == np.max(outline["highest"]):
             return sites.withColumn("anchor", F.coalesce("anchor", "fragment")), reduce(DataFrame.union, trunk)
@@ -56,21 +55,29 @@ def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tup
 
 def _candidate_links(sites: DataFrame, columns: Sequence[str], outline: pa.Table) -> DataFrame:
     """Links from each fragment to others, among which is sure to be its shortest one."""
-    cell_ids, (lows, highs) = np.asarray(outline["cell"]), cells.boxes(outline, columns)
+    cell_ids, boxes = np.asarray(outline["cell"]), cells.boxes(outline, columns)
     lowest, highest = np.asarray(outline["lowest"]), np.asarray(outline["highest"])
     agreed = _agreed_radii(sites, columns, outline)
 
     def plan(residents: pa.Table) -> pa.Table:
         fragments, member_of = np.unique(residents["fragment"], return_inverse=True)
         radii = np.array([agreed.get(fragment, np.inf) for fragment in fragments.tolist()])
-        links = _links(residents, cells.with_landmarks(residents, outline), columns, radii[member_of])
-        reach = np.minimum(links["length"], radii)[member_of]
+        links = _links(residents, residents, columns, radii[member_of])
+        radii = _shortened_by_landmarks(np.minimum(links["length"], radii), member_of, residents, outline, columns)
+        reach = radii[member_of]
         # No link is shorter than the core distance of either end.
         reach[np.asarray(residents["core"]) > reach] = -1.0
 
-        rows, hosts = geometry.boxes_in_reach(matrix(residents, columns), reach, lows, highs)
-        home, own = residents["cell"][0].as_py(), fragments[member_of[rows]]
-        worthwhile = (cell_ids[hosts] != home) & ((lowest[hosts] != own) | (highest[hosts] != own))
+        home, points = residents["cell"][0].as_py(), cells.blocks(residents, columns)
+        sole = _sole_fragments(np.asarray(residents["fragment"])[points.rows])
+
+        def floor(blocks: np.ndarray, hosts: np.ndarray) -> np.ndarray:
+            alike = (lowest[hosts] == sole[blocks]) & (highest[hosts] == sole[blocks])
+            return np.where(alike | (cell_ids[hosts] == home), np.inf, 0.0)
+
+        rows, hosts = geometry.boxes_in_reach(points, boxes, reach, floor)
+        own = fragments[member_of[rows]]
+        worthwhile = (lowest[hosts] != own) | (highest[hosts] != own)
         # At home, only the site that has its fragment's shortest link needs to report it.
         rows = np.concatenate([rows[worthwhile], links["row"]])
         hosts = np.concatenate([cell_ids[hosts[worthwhile]], np.full(len(links), home)])
@@ -93,40 +100,70 @@ def _agreed_radii(sites: DataFrame, columns: Sequence[str], outline: pa.Table) -
         return {}
 
     def scout(residents: pa.Table) -> pa.Table:
-        reach = np.where(np.isin(residents["fragment"], wide), np.inf, -1.0)
-        links = _links(residents, cells.with_landmarks(residents, outline), columns, reach)
-        return links.filter(np.isin(links["fragment"], wide))
+        fragments, member_of = np.unique(residents["fragment"], return_inverse=True)
+        radii = np.where(np.isin(fragments, wide), np.inf, -1.0)
+        links = _links(residents, residents, columns, radii[member_of])
+        radii = _shortened_by_landmarks(np.minimum(links["length"], radii), member_of, residents, outline, columns)
+        return pa.table({"fragment": fragments, "length": radii}).filter(radii >= 0)
 
-    seen = cells.by_cell(sites, len(outline)).applyInArrow(scout, _LINK_SCHEMA)
+    seen = cells.by_cell(sites, len(outline)).applyInArrow(scout, "fragment long, length double")
     return dict(seen.groupBy("fragment").min("length").collect())
 
 
+def _shortened_by_landmarks(
+    radii: np.ndarray, member_of: np.ndarray, residents: pa.Table, outline: pa.Table, columns: Sequence[str]
+) -> np.ndarray:
+    """The search radii of a cell's fragments, given the links from one site of each block to the landmarks."""
+    rows = np.unique(residents["block"], return_index=True)[1]
+    links = _links(residents.take(rows), outline.select(residents.column_names), columns, radii[member_of[rows]])
+    seen = np.full(len(radii), np.inf)
+    seen[np.unique(member_of[rows])] = links["length"]
+    return np.minimum(radii, seen)
+
+
+def _sole_fragments(fragments: np.ndarray) -> np.ndarray:
+    """For each row of fragments, the only one in it, or -1 if it has several."""
+    return np.where(np.ptp(fragments, axis=1) == 0, fragments[:, 0], -1)
+
+
 def _links(seekers: pa.Table, targets: pa.Table, columns: Sequence[str], reach: np.ndarray) -> pa.Table:
     """Per fragment of the seekers, in order: its shortest link in reach, that link's target and seeker's row."""
-    points, others = matrix(seekers, columns), matrix(targets, columns)
-    cores, other_cores = np.asarray(seekers["core"]), np.asarray(targets["core"])
-    own, foreign = np.asarray(seekers["fragment"]), np.asarray(targets["fragment"])
-    fragments, member_of = np.unique(own, return_inverse=True)
+    cores, own = np.asarray(seekers["core"]), np.asarray(seekers["fragment"])
+    fragments, winners, member_of = np.unique(own, return_index=True, return_inverse=True)
     shortest = np.full(len(fragments), np.inf)
-    length, target = np.full(len(points), np.inf), own.copy()
+    if len(fragments) == 1:
+        targets = targets.filter(np.asarray(targets["fragment"]) != fragments[0])
+    if not len(targets) or (cores > reach).all():
+        return pa.table({"fragment": fragments, "length": shortest, "target": fragments, "row": winners})
+
+    points, others = cells.facing_blocks(seekers, targets, columns)
+    other_cores, foreign = (np.asarray(targets[name])[others.rows] for name in ("core", "fragment"))
+    sole, other_sole, least_cores = _sole_fragments(own[points.rows]), _sole_fragments(foreign), other_cores.min(axis=1)
 
     def remaining_reach(rows: np.ndarray) -> np.ndarray:
         limit = np.minimum(shortest[member_of[rows]], reach[rows])
         return np.where(cores[rows] <= limit, limit, -1.0)
 
-    for rows, block in geometry.blocks_in_reach(points, others, remaining_reach, (own, foreign)):
-        by_fragment = block[np.argsort(foreign[block])]
-        lengths = np.maximum(squared_distances(points[rows], others[by_fragment]), other_cores[by_fragment])
-        np.maximum(lengths, cores[rows, None], out=lengths)
-        lengths[own[rows, None] == foreign[by_fragment]] = np.inf
-        found, found_target = lengths.min(axis=1), foreign[by_fragment[lengths.argmin(axis=1)]]
-        better = (found < length[rows]) | ((found == length[rows]) & (found_target < target[rows]))
-        length[rows[better]], target[rows[better]] = found[better], found_target[better]
-        np.minimum.at(shortest, member_of[rows], found)
+    def floor(blocks: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        return np.where((sole[blocks] == other_sole[boxes]) & (other_sole[boxes] >= 0), np.inf, least_cores[boxes])
 
-    ranked = np.lexsort((target, length, member_of))
+    length, target = np.full(len(own), np.inf), own.copy()
+    for rows, blocks in geometry.nearest_first(points, others.boxes, remaining_reach, floor):
+        lengths, ends = geometry.distances(points, rows, others, blocks), foreign[blocks]
+        np.maximum(lengths, other_cores[blocks], out=lengths)
+        np.putmask(lengths, ends == own[rows, None], np.inf)
+        found = np.maximum(lengths.min(axis=1), cores[rows])
+        np.minimum.at(shortest, member_of[rows], found)
+        leading = found == shortest[member_of[rows]]
+        rows, found = rows[leading], found[leading]
+        end = np.where(lengths[leading] <= found[:, None], ends[leading], np.iinfo(np.int64).max).min(axis=1)
+        better = (found < length[rows]) | (end < target[rows])
+        length[rows[better]], target[rows[better]] = found[better], end[better]
+
+    tied = np.flatnonzero(length == shortest[member_of])
+    ranked = tied[np.lexsort((target[tied], member_of[tied]))]
     winners = ranked[np.searchsorted(member_of[ranked], np.arange(len(fragments)))]
-    return pa.table({"fragment": fragments, "length": length[winners], "target": target[winners], "row": winners})
+    return pa.table({"fragment": fragments, "length": shortest, "target": target[winners], "row": winners})
 
 
 def _shortest_links(sites: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from patronage import Settings
 from patronage.columns import PROFILE_FEATURES
 from patronage.models import kmeans, silhouette
-from patronage.models.density import cells, chains, hierarchy, spanning, with_density_clusters
+from patronage.models.density import cells, chains, geometry, hierarchy, spanning, with_density_clusters
 from patronage.models.scaling import Z_COLUMNS, standardize
 from patronage.operators.validation import MissingColumnsError
 from patronage.plans import segments, segments_sql
@@ -179,6 +179,31 @@ def test_density_clusters_equal_those_of_the_direct_method(spark, monkeypatch):
     concurrently(spark, check, density_cases().items())
 
 
+@pytest.mark.parametrize("fragment_width", [1, 7])
+def test_a_link_search_is_exact_and_measures_only_nearby_sites(monkeypatch, fragment_width):
+    draw = np.random.default_rng(0)
+    points = np.unique(draw.integers(0, 80, (3_000, 2)), axis=0)
+    fragments, core = points // fragment_width @ [100, 1], draw.integers(0, 4, len(points)) * 1.0
+    sites = {"x": points[:, 0], "y": points[:, 1], "core": core, "fragment": fragments}
+    sites = pa.table({**sites, "block": geometry.block_numbers(points * 1.0)})
+    measured, distances = [], geometry.distances
+
+    def counting(*arguments):
+        measured.append((found := distances(*arguments)).size)
+        return found
+
+    monkeypatch.setattr(geometry, "distances", counting)
+    links = spanning._links(sites, sites, ["x", "y"], np.full(len(points), np.inf))
+    assert sum(measured) < 64 * len(points)
+
+    lengths = np.maximum(((points[:, None] - points) ** 2).sum(axis=2), np.maximum.outer(core, core))
+    lengths[fragments[:, None] == fragments] = np.inf
+    assert links["fragment"].to_pylist() == sorted(set(fragments))
+    for link in links.to_pylist():
+        nearest = lengths[fragments == link["fragment"]].min(axis=0)
+        assert (link["length"], link["target"]) == (nearest.min(), fragments[nearest == nearest.min()].min())
+
+
 def test_too_few_or_identical_points_are_all_noise(spark):
     for points in (blobs(5, [20, 19], [0.1, 0.1]), np.ones((100, 6))):
         assert set(by_person(with_density_clusters(as_points(spark, points), "label", 20, 3)).label) == {-1}
