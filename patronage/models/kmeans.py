@@ -4,12 +4,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import PERSON
+from patronage.models.arrays import squared_distances
 from patronage.models.scaling import Z_COLUMNS, coordinates
 from patronage.models.silhouette import silhouettes
 from patronage.runtime import arrange_by_key, concurrently, materialize
@@ -44,19 +46,19 @@ class Segmentation:
 
 def nearest_centre(centres: Centres, columns: Sequence[str] = Z_COLUMNS) -> Column:
     """The id of the centre nearest to each point, the smaller id on a tie."""
-    return _nearest(centres, columns)["code"]
+    codes = np.array(sorted(centres), dtype=np.int32)
 
+    @F.arrow_udf("int")
+    def nearest(*axes: pa.Array) -> pa.Array:
+        return pa.array(codes[_gaps(centres, axes).argmin(axis=0)])
 
-def _nearest(centres: Centres, columns: Sequence[str]) -> Column:
-    """The squared ``gap`` to the nearest centre, and its ``code``.
+    return nearest(*[f"`{name}`" for name in columns])
 
-    The centres are one constant array, which generated code takes as data, so moving them compiles nothing anew.
-    """
-    places = {code: ", ".join(f"{float(value)!r}D" for value in centre) for code, centre in centres.items()}
-    table = ", ".join(f"struct({code} AS code, array({place}) AS place)" for code, place in places.items())
-    steps = [f"(`{name}` - centre.place[{axis}])" for axis, name in enumerate(columns)]
-    gap = " + ".join(f"{step} * {step}" for step in steps)
-    return F.expr(f"array_min(transform(array({table}), centre -> named_struct('gap', {gap}, 'code', centre.code)))")
+
+def _gaps(centres: Centres, axes: Sequence[pa.Array]) -> np.ndarray:
+    """The squared distance from each centre, in order of id, to each point of a batch."""
+    places = np.array([centres[code] for code in sorted(centres)], dtype=np.float64)
+    return squared_distances(places, np.column_stack(axes))
 
 
 def _mean_point(points: DataFrame) -> Column:
@@ -118,7 +120,12 @@ def settle(points: DataFrame, centres: Centres, k: int) -> Segmentation:
 
 def _farthest_point(points: DataFrame, centres: Centres) -> Sequence[float] | None:
     columns = coordinates(points)
-    farthest = points.withColumn("gap", _nearest(centres, columns)["gap"]).orderBy(F.desc("gap"), *columns).first()
+
+    @F.arrow_udf("double")
+    def gap(*axes: pa.Array) -> pa.Array:
+        return pa.array(_gaps(centres, axes).min(axis=0))
+
+    farthest = points.withColumn("gap", gap(*columns)).orderBy(F.desc("gap"), *columns).first()
     return [farthest[name] for name in columns] if farthest.gap > np.finfo(float).eps else None
 
 

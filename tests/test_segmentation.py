@@ -12,7 +12,7 @@ from patronage.operators.validation import MissingColumnsError
 from patronage.plans import segments, segments_sql
 from patronage.runtime import concurrently
 from tests import brute_force
-from tests.support import by_person, run_sql
+from tests.support import by_person, plan_of, run_sql
 
 
 def as_points(spark, points, **labels):
@@ -92,6 +92,13 @@ def test_a_centre_without_points_is_replaced(spark):
     assert kmeans.settle(points, {0: [0.0] * 6, 1: [-99.0] * 6}, k=3).sizes == [2, 2, 1]
 
 
+def test_points_meet_their_centres_in_batches_and_not_through_an_interpreted_expression(spark):
+    centres = {7: [4.0] + [0.0] * 5, 2: [0.0] * 6}
+    assigned = as_points(spark, [[-1], [2], [3]]).withColumn("segment", kmeans.nearest_centre(centres))
+    assert "ArrowEvalPython" in plan_of(assigned) and "lambdafunction" not in plan_of(assigned)
+    assert by_person(assigned).segment.tolist() == [2, 2, 7]
+
+
 def test_refinement_stops_at_the_iteration_limit_and_breaks_ties_by_id(spark):
     values = np.pad(np.array([[0.0], [1], [2], [3], [4], [20]]), [(0, 0), (0, 5)])
     points, start = as_points(spark, values), values[[0, 2]]
