@@ -27,8 +27,9 @@ TOLERANCE = 0.018
 # A larger summary goes to the tasks in several parts, whose distance sums are added up.
 CELLS_AT_ONCE = 50_000
 _FIRST_CELL_WIDTH = 1.5
-# Distances are computed in blocks of this many, which stay in the processor's cache.
-_BLOCK_DISTANCES = 30_000
+# Distances are computed for so many cells and points at a time, which stay in the processor's cache.
+_TILE_CELLS = 256
+_TILE_POINTS = 96
 # Mean distances below this are floating-point noise between equal points.
 _ZERO_DISTANCE = 1e-6
 _MIN_TASK_ROWS = 2_000
@@ -52,6 +53,18 @@ class _Segments(NamedTuple):
     sizes: np.ndarray
 
 
+class _Tile(NamedTuple):
+    """Some cells of a summary, one in each column. Cells with the same codes form a group."""
+
+    places: np.ndarray
+    moments: np.ndarray
+    variances: np.ndarray
+    radii: np.ndarray
+    # The members that each cell gives to each group, and whether each group lies in each segment.
+    members: np.ndarray
+    segments: np.ndarray
+
+
 def silhouettes(
     points: DataFrame, labels: Sequence[str], columns: Sequence[str] = Z_COLUMNS, tolerance: float = TOLERANCE
 ) -> list[Silhouette]:
@@ -98,14 +111,17 @@ def _score(points: DataFrame, segments: _Segments, summary: DataFrame) -> list[S
     spans = [np.flatnonzero(segments.labelings == labeling) for labeling in np.unique(segments.labelings)]
     people = int(segments.sizes[spans[0]].sum())
     summed = points.repartition(task_count(points.sparkSession, people, _MIN_TASK_ROWS))
-    summed = summed.withColumns(dict.fromkeys(_SUMS, F.array_repeat(F.lit(0.0), len(segments.codes))))
-    for number, cells in enumerate(filter(len, _parts(summary))):
-        summed = _add_distances(materialize_table(summed) if number else summed, cells, segments)
+    parts = filter(len, _parts(summary))
+    tiles = _tiles(next(parts), segments)
+    for cells in parts:
+        summed = materialize_table(_add_distances(summed, tiles))
+        tiles = _tiles(cells, segments)
 
+    # The last part's sums are used where they arise: a further step would take a second Python worker for each task.
     def bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lower, upper = np.zeros((2, len(spans)))
         for batch in batches:
-            codes, least, most = (list_matrix(batch[name]) for name in ("codes", "least", "most"))
+            codes, (least, most) = list_matrix(batch["codes"]), _sums_so_far(batch, tiles)
             for index, span in enumerate(spans):
                 own, sizes = np.searchsorted(segments.codes[span], codes[:, index]), segments.sizes[span]
                 lower[index] += _silhouette_sum(most[:, span], least[:, span], own, sizes)
@@ -120,49 +136,76 @@ def _score(points: DataFrame, segments: _Segments, summary: DataFrame) -> list[S
     ]
 
 
-def _add_distances(points: DataFrame, cells: pa.Table, segments: _Segments) -> DataFrame:
-    """Add to ``least`` and ``most`` the bounds on each point's summed distance to each segment's members in cells."""
-    members, radii = matrix(cells, ["members", "radius"]).T.copy()
-    means, moments = list_matrix(cells["mean"]), list_matrix(cells["moments"])
-    weights = members[:, None] * (list_matrix(cells["codes"])[:, segments.labelings] == segments.codes)
+def _tiles(cells: pa.Table, segments: _Segments) -> list[_Tile]:
+    """Divide cells in order of their codes, so that each tile has few groups. Cells without extent come first."""
+    members, radii = matrix(cells, ["members", "radius"]).T
+    codes, means, moments = (list_matrix(cells[name]) for name in ("codes", "mean", "moments"))
+    first, second = np.triu_indices(means.shape[1] + 1)
+    variances = moments @ ((first == second) & (first < means.shape[1])) + _ZERO_DISTANCE**6
+    places = np.column_stack([means, (means**2).sum(axis=1), np.ones(len(means))])
+
+    def tile(rows: np.ndarray) -> _Tile:
+        groups, group_of = np.unique(codes[rows], axis=0, return_inverse=True)
+        weights = members[rows, None] * (group_of[:, None] == np.arange(len(groups)))
+        inside = groups[:, segments.labelings] == segments.codes
+        return _Tile(places[rows].T.copy(), moments[rows].T.copy(), variances[rows], radii[rows], weights, inside)
+
+    order = np.lexsort([*codes.T, radii > 0])
+    return [tile(rows) for rows in np.array_split(order, math.ceil(len(cells) / _TILE_CELLS))]
+
+
+def _add_distances(points: DataFrame, tiles: Sequence[_Tile]) -> DataFrame:
+    """Keep each point's `_sums_so_far` as ``least`` and ``most``, for the next part of the summary."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bounds = _distance_sums(list_matrix(batch["point"]), means, moments, radii, weights)
-            sums = [list_column(list_matrix(batch[name]) + more) for name, more in zip(_SUMS, bounds, strict=True)]
-            yield pa.record_batch([batch["codes"], batch["point"], *sums], batch.column_names)
+            sums = map(list_column, _sums_so_far(batch, tiles))
+            yield pa.record_batch([batch["codes"], batch["point"], *sums], ["codes", "point", *_SUMS])
 
     return points.mapInArrow(add, "codes array<long>, point array<double>, least array<double>, most array<double>")
 
 
-def _distance_sums(
-    points: np.ndarray, means: np.ndarray, moments: np.ndarray, radii: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """Lower and upper bounds on the mean distance from each point to each cell's members, summed with weights."""
+def _sums_so_far(batch: pa.RecordBatch, tiles: Sequence[_Tile]) -> np.ndarray:
+    """Lower and upper bounds on each point's summed distance to each segment, over these tiles and earlier parts."""
+    points = list_matrix(batch["point"])
     # Up to a constant, D**2 is the product of these factors with a member's coordinates and sum of squares.
     factors = np.column_stack([-2 * points, np.ones(len(points))])
     first, second = np.triu_indices(factors.shape[1])
-    products = factors[:, first] * factors[:, second] * np.where(first == second, 0.5, 1)
-    variances = moments @ ((first == second) & (first < points.shape[1])) + _ZERO_DISTANCE**6
-    left = np.column_stack([factors, (points**2).sum(axis=1)])
-    right = np.vstack([means.T, (means**2).sum(axis=1), np.ones(len(means))])
-
-    sums, step = np.empty((2, len(points), weights.shape[1])), max(8, _BLOCK_DISTANCES // len(means))
-    work = np.empty((5, step, len(means)))
-    for start in range(0, len(points), step):
-        rows = slice(start, start + step)
-        to_mean, root, spread, nearest, farthest = work[:, : len(points[rows])]
-        np.abs(np.matmul(left[rows], right, out=to_mean), out=to_mean)
+    products = factors.take(first, axis=1) * factors.take(second, axis=1) * np.where(first == second, 0.5, 1)
+    places = np.column_stack([factors, (points**2).sum(axis=1)])
+
+    sums = np.zeros((2, len(points), tiles[0].segments.shape[1]))
+    if _SUMS[0] in batch.column_names:
+        sums += [list_matrix(batch[name]) for name in _SUMS]
+    for tile in tiles:
+        _add_tile(sums, places, products, tile)
+    return sums
+
+
+def _add_tile(sums: np.ndarray, places: np.ndarray, products: np.ndarray, tile: _Tile) -> None:
+    """Add to ``sums`` the bounds on the mean distance from each point to each cell's members, times their number."""
+    work = np.empty((7, _TILE_POINTS, len(tile.radii)))
+    # NumPy is faster on arrays of equal shape than on a row or a number that it has to repeat.
+    work[4], work[5], work[6] = tile.variances, tile.radii, 0.0
+    segments, exact = tile.segments.astype(np.float64), not tile.radii.any()
+    for start in range(0, len(places), _TILE_POINTS):
+        rows = slice(start, start + _TILE_POINTS)
+        to_mean, root, spread, bound, variances, radii, zeros = work[:, : len(places[rows])]
+        np.abs(np.matmul(places[rows], tile.places, out=to_mean), out=to_mean)
         np.sqrt(np.add(to_mean, variances, out=root), out=root)
+        if exact:
+            sums[:, rows] += root @ tile.members @ segments
+            continue
         np.sqrt(to_mean, out=to_mean)
-        np.divide(np.abs(np.matmul(products[rows], moments.T, out=spread), out=spread), root, out=spread)
-        np.maximum(np.subtract(to_mean, radii, out=nearest), 0, out=nearest)
-        np.add(to_mean, radii, out=farthest)
-        for side, bound in enumerate((nearest, farthest)):
+        np.divide(np.abs(np.matmul(products[rows], tile.moments, out=spread), out=spread), root, out=spread)
+        np.maximum(np.subtract(to_mean, radii, out=bound), zeros, out=bound)
+        for side in range(2):
+            if side:
+                np.add(to_mean, radii, out=bound)
             np.divide(spread, np.square(np.add(bound, root, out=bound), out=bound), out=bound)
             # By Jensen's inequality, the mean distance is never below the distance to the mean.
-            sums[side, rows] = np.maximum(np.subtract(root, bound, out=bound), to_mean, out=bound) @ weights
-    return sums
+            np.maximum(np.subtract(root, bound, out=bound), to_mean, out=bound)
+            sums[side, rows] += bound @ tile.members @ segments
 
 
 def _silhouette_sum(own_sums: np.ndarray, other_sums: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> float:

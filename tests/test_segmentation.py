@@ -65,6 +65,19 @@ def test_a_summary_in_several_parts_gives_the_same_silhouette(spark, monkeypatch
     assert silhouette.silhouettes(points, ["label"]) == [pytest.approx(whole)]
 
 
+def test_a_silhouette_task_needs_only_one_python_worker(spark, monkeypatch):
+    points = as_points(spark, [[0], [1], [4], [5]], label=[0, 0, 1, 1])
+    steps, collect = [], type(points).collect
+
+    def counting(frame):
+        steps.append(frame._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow"))
+        return collect(frame)
+
+    monkeypatch.setattr(type(points), "collect", counting)
+    assert silhouette.silhouettes(points, ["label"])[0].value == pytest.approx(47 / 63, abs=1e-6)
+    assert max(steps) == 1
+
+
 def test_a_large_cloud_is_scored_whole_within_the_tolerance(spark):
     values = np.random.default_rng(0).normal(size=(150_000, 6))
     labels = values[:, :3].argmax(axis=1)
