@@ -45,8 +45,8 @@ def with_density_clusters(
     if site_count < 2 or point_count < max(2 * min_cluster_size, core_neighbours + 1):
         return points.withColumn(label, F.lit(NOISE))
 
-    sites = cells.place(sites, columns, site_count, min_cell_sites)
-    sites = cores.with_core_distances(sites, columns, core_neighbours)
-    sites, trunk = spanning.span(sites, columns, min_cluster_size)
+    placed = cells.place(sites, columns, site_count, min_cell_sites)
+    placed = cores.with_core_distances(placed, columns, core_neighbours)
+    sites, trunk = spanning.span(placed, sites.schema, columns, min_cluster_size)
     labels = hierarchy.with_clusters(sites, trunk, min_cluster_size).select(*columns, F.col("cluster").alias(label))
     return lookup_join(points, labels, columns).select(*points.columns, label)

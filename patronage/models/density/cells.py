@@ -1,11 +1,15 @@
-"""Cutting space into cells, and sending sites as visitors to the cells that they must search."""
+"""Cutting space into cells, and sending sites as visitors to the cells that they must search.
+
+A cell is one row, which holds its sites as Arrow bytes, and visitors travel in parcels of the same kind. So the many
+passes over the sites do not each shuffle, sort and convert a row per site.
+"""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,11 +20,15 @@ from patronage.runtime import materialize, materialize_table, task_count
 
 MIN_CELL_SITES = 2_048
 MAX_VISITORS = 50_000
+CELL_SCHEMA = "cell long, sites binary, outline binary"
+PARCEL_SCHEMA = "cell long, first_site long, size long, sites binary"
 _SAMPLE_SITES_PER_CELL = 32
+# A host's task receives at least so many parcels before it is full, which lets them be dealt evenly.
+_PARCELS_PER_TASK = 8
 
 
 def place(sites: DataFrame, columns: Sequence[str], site_count: int, min_cell_sites: int) -> DataFrame:
-    """Add each site's ``cell``, a unique number, ``site``, and its ``block`` of neighbours within the cell.
+    """Pack sites into cells, adding each one's ``cell``, a unique number, ``site``, and its ``block`` of neighbours.
 
     The number of cells and their size both grow with the square root of the sites. The cuts come
     from a few sampled sites per cell, and decide how work is shared, never the result.
@@ -28,7 +36,7 @@ def place(sites: DataFrame, columns: Sequence[str], site_count: int, min_cell_si
     planned_cells = min(site_count / min_cell_sites, math.sqrt(site_count) / 4)
     sample_size = math.ceil(planned_cells) * _SAMPLE_SITES_PER_CELL
     sample = sites.sample(min(1.0, sample_size / site_count), seed=0).limit(2 * sample_size).toArrow()
-    cuts, _ = geometry.cut(matrix(sample, columns), 3 * _SAMPLE_SITES_PER_CELL // 2)
+    cuts, leaves = geometry.cut(matrix(sample, columns), 3 * _SAMPLE_SITES_PER_CELL // 2)
 
     @F.arrow_udf("long")
     def cell_of(*coordinates: pa.Array) -> pa.Array:
@@ -38,23 +46,49 @@ def place(sites: DataFrame, columns: Sequence[str], site_count: int, min_cell_si
         ordered = cell.sort_by([(name, "ascending") for name in columns])
         first = np.asarray(cell["cell"]) << 32
         numbered = ordered.append_column("site", pa.array(first + np.arange(len(cell))))
-        return numbered.append_column("block", pa.array(first + geometry.block_numbers(matrix(ordered, columns))))
+        numbers = first + geometry.block_numbers(matrix(ordered, columns))
+        return pack(numbered.append_column("block", pa.array(numbers)), columns)
 
     placed = sites.withColumn("cell", cell_of(*columns))
-    schema = _extended(placed.schema, "site long", "block long")
-    return materialize_table(placed.groupBy("cell").applyInArrow(number, schema))
+    return materialize_table(_by_cell(placed, len(leaves)).applyInArrow(number, CELL_SCHEMA))
+
+
+def pack(residents: pa.Table, columns: Sequence[str]) -> pa.Table:
+    """The row of a cell: its sites, and its row of the `outline`."""
+    axes = _axes(residents, columns)
+    box = {f"min_{name}": [low] for name, low in zip(columns, axes.min(axis=1), strict=True)}
+    box |= {f"max_{name}": [high] for name, high in zip(columns, axes.max(axis=1), strict=True)}
+    summary = pa.table({name: residents[name][:1] for name in residents.column_names} | box)
+    return pa.table({"cell": summary["cell"], "sites": [_as_bytes(residents)], "outline": [_as_bytes(summary)]})
+
+
+def unpack(packed: Iterable[pa.BinaryScalar]) -> pa.Table:
+    """All the rows in one or more packed values."""
+    return pa.concat_tables([pa.ipc.open_stream(value.as_py()).read_all() for value in packed]).combine_chunks()
+
+
+def _as_bytes(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def as_rows(cells: DataFrame, cell_count: int, schema: StructType) -> DataFrame:
+    """One row per site, with the columns of a schema."""
+    return each(cells, cell_count, lambda residents: residents.select(schema.names), schema)
 
 
-def outline(sites: DataFrame, columns: Sequence[str], *figures: str) -> pa.Table:
-    """One row per cell: its bounding box, its first site as a landmark, and further SQL aggregates.
+def outline(cells: DataFrame, columns: Sequence[str], **figures: Column) -> pa.Table:
+    """One row per cell: its bounding box, its first site as a landmark, and further figures.
 
     The landmarks form blocks of their own, with negative numbers.
     """
-    names = sites.drop("cell", "block").columns
-    landmark = [f"max(if(site = shiftleft(cell, 32), {name}, NULL)) AS {name}" for name in names]
-    box = [f"{extreme}({name}) AS {extreme}_{name}" for extreme in ("min", "max") for name in columns]
-    cells = sites.groupBy("cell").agg(*map(F.expr, [*landmark, *box, *figures])).toArrow().combine_chunks()
-    return cells.append_column("block", pa.array(-1 - geometry.block_numbers(matrix(cells, columns))))
+    rows = cells.withColumns(figures).select("outline", *figures).toArrow()
+    landmarks = unpack(rows["outline"]).drop_columns("block")
+    for name in figures:
+        landmarks = landmarks.append_column(name, rows[name].combine_chunks())
+    return landmarks.append_column("block", pa.array(-1 - geometry.block_numbers(matrix(landmarks, columns))))
 
 
 def boxes(cells: pa.Table, columns: Sequence[str]) -> geometry.Boxes:
@@ -84,20 +118,47 @@ def with_landmarks(residents: pa.Table, cells: pa.Table) -> pa.Table:
     return pa.concat_tables([residents, others.select(residents.column_names)], promote_options="default")
 
 
+def parcels(sites: pa.Table, rows: np.ndarray, addresses: np.ndarray) -> pa.Table:
+    """Pack the given rows of some sites by the cell that each is addressed to."""
+    order, most = np.argsort(addresses, kind="stable"), math.ceil(MAX_VISITORS / _PARCELS_PER_TASK)
+    rows, addresses = rows[order], addresses[order]
+    starts = np.flatnonzero((np.arange(len(rows)) - np.searchsorted(addresses, addresses)) % most == 0)
+    sizes = np.diff(starts, append=len(rows))
+    packed = [_as_bytes(sites.take(rows[start : start + size])) for start, size in zip(starts, sizes, strict=True)]
+    labels = {"cell": addresses[starts], "first_site": np.asarray(sites["site"])[rows[starts]], "size": sizes}
+    return pa.table({**labels, "sites": pa.array(packed, pa.binary())})
+
+
 def visits(residents: pa.Table, rows: np.ndarray, hosts: np.ndarray, reach: np.ndarray) -> pa.Table:
     """Send the given rows of a cell to host cells, each with the distance that it has to search."""
-    travellers = residents.append_column("reach", pa.array(reach)).take(rows)
-    return travellers.set_column(travellers.column_names.index("cell"), "cell", pa.array(hosts))
+    return parcels(residents.append_column("reach", pa.array(reach)), rows, hosts)
 
 
-def by_cell(sites: DataFrame, cell_count: int, *keys: str) -> GroupedData:
+def _by_cell(rows: DataFrame, cell_count: int, *keys: str) -> GroupedData:
     """Group by cell over enough tasks for heavy work, which adaptive execution would size by bytes alone."""
-    tasks = task_count(sites.sparkSession, cell_count, min_rows=1, max_rows=8)
-    return sites.repartition(tasks, "cell", *keys).groupBy("cell", *keys)
+    tasks = task_count(rows.sparkSession, cell_count, min_rows=1, max_rows=8)
+    return rows.repartition(tasks, "cell", *keys).groupBy("cell", *keys)
+
+
+def each(
+    cells: DataFrame, cell_count: int, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Apply ``work`` to the sites of each cell."""
+    groups = _by_cell(cells.select("cell", "sites"), cell_count)
+    return groups.applyInArrow(lambda cell: work(unpack(cell["sites"])), schema)
+
+
+def update(
+    cells: DataFrame, cell_count: int, news: DataFrame, change: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``change`` to the sites of each cell and the rows of ``news`` for that cell, which may be none."""
+    # New aliases keep the two sides apart where the news derive from the cells.
+    groups = [_by_cell(side, cell_count) for side in (cells.select("cell", "sites"), news.toDF(*news.columns))]
+    return groups[0].cogroup(groups[1]).applyInArrow(lambda cell, rows: change(unpack(cell["sites"]), rows), schema)
 
 
 def search(
-    sites: DataFrame,
+    cells: DataFrame,
     cell_count: int,
     plan: Callable[[pa.Table], pa.Table],
     answer: Callable[[pa.Table, pa.Table], pa.Table],
@@ -107,17 +168,17 @@ def search(
 
     A cell with many visitors is copied, so that no task receives much more than `MAX_VISITORS`.
     """
-    visitors = materialize(by_cell(sites, cell_count).applyInArrow(plan, _extended(sites.schema, "reach double")))
-    crowds = visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_VISITORS).alias("copies"))
+    visitors = materialize(each(cells, cell_count, plan, PARCEL_SCHEMA))
+    crowds = visitors.groupBy("cell").agg(F.ceil(F.sum("size") / MAX_VISITORS).alias("copies"))
     copies = broadcast_if_small(crowds)
 
     def by_copy(rows: DataFrame, copy: str) -> GroupedData:
-        return by_cell(rows.join(copies, "cell").withColumn("copy", F.expr(copy)).drop("copies"), cell_count, "copy")
-
-    guests = by_copy(visitors, "pmod(xxhash64(site), copies)")
-    hosts = by_copy(sites, "explode(sequence(0L, copies - 1))")
-    return guests.cogroup(hosts).applyInArrow(answer, answer_schema)
+        dealt = rows.join(copies, "cell").select("cell", F.expr(copy).alias("copy"), "sites")
+        return _by_cell(dealt, cell_count, "copy")
 
+    def receive(arrived: pa.Table, host: pa.Table) -> pa.Table:
+        return answer(unpack(arrived["sites"]), unpack(host["sites"]))
 
-def _extended(schema: StructType, *added: str) -> str:
-    return ", ".join([*(f"{field.name} {field.dataType.simpleString()}" for field in schema), *added])
+    guests = by_copy(visitors, "pmod(xxhash64(first_site), copies)")
+    hosts = by_copy(cells, "explode(sequence(0L, copies - 1))")
+    return guests.cogroup(hosts).applyInArrow(receive, answer_schema)

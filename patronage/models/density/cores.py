@@ -5,17 +5,20 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronage.models.arrays import list_column
+from patronage.models.arrays import list_column, list_matrix
 from patronage.models.density import cells, geometry
+from patronage.runtime import materialize_table
 
 
-def with_core_distances(sites: DataFrame, columns: Sequence[str], neighbours: int) -> DataFrame:
-    """Add ``core``: the distance to the ``neighbours``-th nearest other point, equal points included."""
-    outline = cells.outline(sites, columns)
+def with_core_distances(placed: DataFrame, columns: Sequence[str], neighbours: int) -> DataFrame:
+    """Give each site its ``core``: the distance to the ``neighbours``-th nearest other point, equal points included."""
+    outline = cells.outline(placed, columns)
     cell_ids, boxes = np.asarray(outline["cell"]), cells.boxes(outline, columns)
 
+    def closest(*lists: np.ndarray) -> np.ndarray:
+        return np.partition(np.hstack(lists), neighbours, axis=1)[:, : neighbours + 1]
+
     def nearest(seekers: pa.Table, targets: pa.Table, reach: np.ndarray) -> np.ndarray:
         """Each seeker's smallest distances to the targets' points, its own among them; the last is the greatest."""
         copies = np.repeat(np.arange(len(targets)), np.minimum(targets["weight"], neighbours + 1))
@@ -26,21 +29,29 @@ def with_core_distances(sites: DataFrame, columns: Sequence[str], neighbours: in
             return np.minimum(found[rows, -1], reach[rows])
 
         for rows, blocks in geometry.nearest_first(points, others.boxes, remaining_reach):
-            candidates = np.hstack([found[rows], geometry.distances(points, rows, others, blocks)])
-            found[rows] = np.partition(candidates, neighbours, axis=1)[:, : neighbours + 1]
+            found[rows] = closest(found[rows], geometry.distances(points, rows, others, blocks))
         return found
 
     def plan(residents: pa.Table) -> pa.Table:
         known = residents if len(residents) > neighbours else cells.with_landmarks(residents, outline)
         reach = nearest(residents, known, np.full(len(residents), np.inf))[:, -1]
         rows, hosts = geometry.boxes_in_reach(cells.blocks(residents, columns), boxes, reach)
-        return cells.visits(residents, rows, cell_ids[hosts], reach)
+        away = cell_ids[hosts] != residents["cell"][0].as_py()
+        return cells.visits(residents.select(["site", "block", *columns]), rows[away], cell_ids[hosts[away]], reach)
 
     def answer(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         found = nearest(visitors, residents, np.asarray(visitors["reach"]))
-        return pa.table({"site": visitors["site"], "found": list_column(found)})
-
-    # A site gets one short list from each cell that it visits.
-    answers = cells.search(sites, len(outline), plan, answer, "site long, found array<double>")
-    core = F.sort_array(F.flatten(F.collect_list("found")))[neighbours]
-    return sites.join(answers.groupBy("site").agg(core.alias("core")), "site")
+        lists = pa.table({"site": visitors["site"], "found": list_column(found)})
+        return cells.parcels(lists, np.arange(len(lists)), np.asarray(visitors["site"]) >> 32)
+
+    def conclude(residents: pa.Table, replies: pa.Table) -> pa.Table:
+        """Merge each site's short list from home with those from the cells that it visited."""
+        found = nearest(residents, residents, np.full(len(residents), np.inf))
+        for reply in replies["sites"]:
+            lists = cells.unpack([reply])
+            rows = np.searchsorted(residents["site"], lists["site"])
+            found[rows] = closest(found[rows], list_matrix(lists["found"]))
+        return cells.pack(residents.append_column("core", pa.array(found[:, -1])), columns)
+
+    answers = cells.search(placed, len(outline), plan, answer, cells.PARCEL_SCHEMA)
+    return materialize_table(cells.update(placed, len(outline), answers, conclude, cells.CELL_SCHEMA))

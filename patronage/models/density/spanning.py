@@ -7,18 +7,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from patronage.models.arrays import list_column
 from patronage.models.density import cells, chains, geometry
-from patronage.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from patronage.operators.joins import MAX_BROADCAST_ROWS
 from patronage.runtime import LoopTable
 
 # A fragment with landmarks in more cells than this agrees on one search radius before it visits.
 WIDE_FRAGMENT_CELLS = 16
 _LINK_SCHEMA = "fragment long, length double, target long, row long"
+_CELL_SCHEMA = f"{cells.CELL_SCHEMA}, fragments array<long>, weights array<long>"
+_NO_ANCHOR = -1
 
 
-def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tuple[DataFrame, DataFrame]:
-    """Connect all sites by Borůvka's method, and return them with the trunk of the resulting tree.
+def span(
+    placed: DataFrame, schema: StructType, columns: Sequence[str], min_cluster_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Connect all sites by Borůvka's method, and return them as rows of ``schema`` with the trunk of their tree.
 
     In every pass each fragment joins the one nearest to it, so their number at least halves. A
     fragment that is still too small to be a cluster can never split one, so only a summary of its
@@ -26,38 +32,55 @@ def span(sites: DataFrame, columns: Sequence[str], min_cluster_size: int) -> tup
     at which it reaches it. The trunk holds the links (``fragment``, ``root``, ``length``) of
     larger fragments, roughly one for every ``min_cluster_size`` points at most.
     """
-    start = {"fragment": F.col("site"), "level": F.col("core"), "anchor": F.lit(None).cast("long")}
-    stored = LoopTable()
-    sites = stored.replace(sites.withColumns(start))
-    large, absorbed = F.col("size") >= min_cluster_size, F.col("root") != F.col("fragment")
-    moving = absorbed & F.col("anchor").isNull()
-    trunk, count = [], sites.count()
+
+    def start(residents: pa.Table) -> pa.Table:
+        anchors = np.full(len(residents), _NO_ANCHOR)
+        return _pack(residents, columns, fragment=residents["site"], level=residents["core"], anchor=anchors)
+
+    def merge(residents: pa.Table, merges: pa.Table) -> pa.Table:
+        fragment, level, anchor = (np.asarray(residents[name]) for name in ("fragment", "level", "anchor"))
+        merges = merges.sort_by("fragment")
+        rows = np.searchsorted(merges["fragment"], fragment)
+        size, length, root = (np.asarray(merges[name])[rows] for name in ("size", "length", "root"))
+        large, moving = size >= min_cluster_size, (root != fragment) & (anchor == _NO_ANCHOR)
+        level = np.where(moving & ~large, np.maximum(level, length), level)
+        return _pack(residents, columns, fragment=root, level=level, anchor=np.where(moving & large, fragment, anchor))
+
+    stored, cell_count = LoopTable(), placed.count()
+    placed = stored.replace(cells.each(placed, cell_count, start, _CELL_SCHEMA))
+    in_trunk = (F.col("size") >= min_cluster_size) & (F.col("root") != F.col("fragment"))
+    trunk, count = [], placed.agg(F.sum(F.size("fragments"))).first()[0]
     while True:
-        searching = sites.select("site", "cell", "block", "core", "fragment", *columns)
-        outline = cells.outline(searching, columns, "min(fragment) AS lowest", "max(fragment) AS highest")
+        outline = cells.outline(placed, columns, lowest=F.array_min("fragments"), highest=F.array_max("fragments"))
         if np.min(outline["lowest"]) == np.max(outline["highest"]):
-            return sites.withColumn("anchor", F.coalesce("anchor", "fragment")), reduce(DataFrame.union, trunk)
-
-        links = _shortest_links(sites, _candidate_links(searching, columns, outline))
-        merges, count = chains.with_roots(links, count, len(outline))
-        trunk.append(merges.where(large & absorbed).select("fragment", "root", "length"))
-        if count <= MAX_BROADCAST_ROWS:
-            merged = sites.join(F.broadcast(merges), "fragment")
-        else:
-            merged = lookup_join(sites, merges, ["fragment"])
-        changes = {
-            "level": F.when(moving & ~large, F.greatest("level", "length")).otherwise(F.col("level")),
-            "anchor": F.when(moving & large, F.col("fragment")).otherwise(F.col("anchor")),
-            "fragment": F.col("root"),
-        }
-        sites = stored.replace(merged.withColumns(changes).select(*sites.columns))
-
-
-def _candidate_links(sites: DataFrame, columns: Sequence[str], outline: pa.Table) -> DataFrame:
+            break
+        shares = placed.select("cell", F.inline(F.arrays_zip("fragments", "weights")).alias("fragment", "weight"))
+        links = _shortest_links(shares, _candidate_links(placed, columns, outline))
+        merges, count = chains.with_roots(links, count, cell_count)
+        trunk.append(merges.where(in_trunk).select("fragment", "root", "length"))
+        news = shares.drop("weight").join(F.broadcast(merges) if count <= MAX_BROADCAST_ROWS else merges, "fragment")
+        placed = stored.replace(cells.update(placed, cell_count, news, merge, _CELL_SCHEMA))
+
+    added = StructType.fromDDL("fragment long, level double, anchor long")
+    sites = stored.replace(cells.as_rows(placed, cell_count, StructType([*schema, *added])))
+    anchor = F.coalesce(F.nullif("anchor", F.lit(_NO_ANCHOR)), "fragment")
+    return sites.withColumn("anchor", anchor), reduce(DataFrame.union, trunk)
+
+
+def _pack(residents: pa.Table, columns: Sequence[str], **changes: np.ndarray | pa.ChunkedArray) -> pa.Table:
+    """The row of a cell with some columns of its sites changed, and its ``fragments`` with their ``weights`` in it."""
+    residents = pa.table({name: residents[name] for name in residents.column_names} | changes)
+    fragments, member_of = np.unique(residents["fragment"], return_inverse=True)
+    weights = np.bincount(member_of, weights=residents["weight"]).astype(np.int64)
+    packed = cells.pack(residents, columns).append_column("fragments", list_column(fragments[None]))
+    return packed.append_column("weights", list_column(weights[None]))
+
+
+def _candidate_links(placed: DataFrame, columns: Sequence[str], outline: pa.Table) -> DataFrame:
     """Links from each fragment to others, among which is sure to be its shortest one."""
     cell_ids, boxes = np.asarray(outline["cell"]), cells.boxes(outline, columns)
     lowest, highest = np.asarray(outline["lowest"]), np.asarray(outline["highest"])
-    agreed = _agreed_radii(sites, columns, outline)
+    agreed = _agreed_radii(placed, columns, outline)
 
     def plan(residents: pa.Table) -> pa.Table:
         fragments, member_of = np.unique(residents["fragment"], return_inverse=True)
@@ -81,15 +104,15 @@ def _candidate_links(sites: DataFrame, columns: Sequence[str], outline: pa.Table
         # At home, only the site that has its fragment's shortest link needs to report it.
         rows = np.concatenate([rows[worthwhile], links["row"]])
         hosts = np.concatenate([cell_ids[hosts[worthwhile]], np.full(len(links), home)])
-        return cells.visits(residents, rows, hosts, reach)
+        return cells.visits(residents.select(["site", "block", "core", "fragment", *columns]), rows, hosts, reach)
 
     def answer(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _links(visitors, residents, columns, np.asarray(visitors["reach"]))
 
-    return cells.search(sites, len(outline), plan, answer, _LINK_SCHEMA)
+    return cells.search(placed, len(outline), plan, answer, _LINK_SCHEMA)
 
 
-def _agreed_radii(sites: DataFrame, columns: Sequence[str], outline: pa.Table) -> dict[int, float]:
+def _agreed_radii(placed: DataFrame, columns: Sequence[str], outline: pa.Table) -> dict[int, float]:
     """For each wide fragment, the shortest link that any of its cells sees without visiting.
 
     Left alone, cells deep inside such a fragment would search as far as their nearest outsider.
@@ -106,7 +129,7 @@ def _agreed_radii(sites: DataFrame, columns: Sequence[str], outline: pa.Table) -
         radii = _shortened_by_landmarks(np.minimum(links["length"], radii), member_of, residents, outline, columns)
         return pa.table({"fragment": fragments, "length": radii}).filter(radii >= 0)
 
-    seen = cells.by_cell(sites, len(outline)).applyInArrow(scout, "fragment long, length double")
+    seen = cells.each(placed, len(outline), scout, "fragment long, length double")
     return dict(seen.groupBy("fragment").min("length").collect())
 
 
@@ -166,8 +189,8 @@ def _links(seekers: pa.Table, targets: pa.Table, columns: Sequence[str], reach:
     return pa.table({"fragment": fragments, "length": shortest, "target": target[winners], "row": winners})
 
 
-def _shortest_links(sites: DataFrame, candidates: DataFrame) -> DataFrame:
+def _shortest_links(shares: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per fragment: its ``size``, and its shortest link's ``length`` and ``target``, the lowest on a tie."""
-    sizes = sites.groupBy("fragment").agg(F.sum("weight").alias("size"))
+    sizes = shares.groupBy("fragment").agg(F.sum("weight").alias("size"))
     shortest = candidates.groupBy("fragment").agg(F.min(F.struct("length", "target")).alias("link"))
     return sizes.join(shortest, "fragment").select("fragment", "size", "link.*")

@@ -6,7 +6,7 @@ import pytest
 from patronage import Settings
 from patronage.columns import PROFILE_FEATURES
 from patronage.models import kmeans, silhouette
-from patronage.models.density import cells, chains, geometry, hierarchy, spanning, with_density_clusters
+from patronage.models.density import cells, chains, cores, geometry, hierarchy, spanning, with_density_clusters
 from patronage.models.scaling import Z_COLUMNS, standardize
 from patronage.operators.validation import MissingColumnsError
 from patronage.plans import segments, segments_sql
@@ -224,6 +224,15 @@ def test_a_link_search_is_exact_and_measures_only_nearby_sites(monkeypatch, frag
         assert (link["length"], link["target"]) == (nearest.min(), fragments[nearest == nearest.min()].min())
 
 
+def test_sites_are_kept_in_one_row_per_cell_and_get_exact_core_distances(spark):
+    x, y = np.random.default_rng(0).random((2, 2_000))
+    sites = spark.createDataFrame(pa.table({"x": x, "y": y, "weight": np.ones(len(x), dtype=np.int64)}))
+    placed = cores.with_core_distances(cells.place(sites, ["x", "y"], len(x), 500), ["x", "y"], 5).toArrow()
+    assert 1 < len(placed) == len(placed["cell"].unique())
+    exact = np.sort((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2, axis=1)[:, 5]
+    assert cells.unpack(placed["sites"]).sort_by("x")["core"].to_pylist() == exact[np.argsort(x)].tolist()
+
+
 def test_too_few_or_identical_points_are_all_noise(spark):
     for points in (blobs(5, [20, 19], [0.1, 0.1]), np.ones((100, 6))):
         assert set(by_person(with_density_clusters(as_points(spark, points), "label", 20, 3)).label) == {-1}
