@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import FEATURES, LABEL, PERSON, PREDICTION, SCORE
+from patronage.models import binned_rows, histogram_trees
 from patronage.operators.validation import require_columns
 from patronage.runtime import arrange_by_key, materialize
 from patronage.settings import Boosting
 
 # A missing feature enters as a value below all real ones, which a tree can split off.
 MISSING = -1e9
+# Up to this many partitions, starting a pass costs more than its rows, and MLlib's passes start sooner.
+FEW_PARTITIONS = 2
 _VECTOR = "_features"
 
 
@@ -59,7 +62,7 @@ def training_rows(labeled: DataFrame, boosting: Boosting, features: Sequence[str
 
 def fit(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
     """Grow squared-error trees on `training_rows`. MLlib offers no L1 or L2 penalty on the leaves."""
-    return GBTRegressor(
+    regressor = GBTRegressor(
         featuresCol=_VECTOR,
         labelCol=LABEL,
         predictionCol=PREDICTION,
@@ -72,7 +75,10 @@ def fit(rows: DataFrame, boosting: Boosting) -> GBTRegressionModel:
         featureSubsetStrategy=str(float(boosting.column_fraction)),
         maxBins=boosting.bins,
         seed=boosting.seed,
-    ).fit(rows)
+    )
+    if rows.rdd.getNumPartitions() <= FEW_PARTITIONS or boosting.depth > binned_rows.MAX_DEPTH:
+        return regressor.fit(rows)
+    return histogram_trees.fit(regressor, rows)
 
 
 def train(labeled: DataFrame, cutoff: date, boosting: Boosting, features: Sequence[str] = FEATURES) -> ValueModel:
