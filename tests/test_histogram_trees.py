@@ -3,8 +3,9 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from patronage import Boosting
+from patronage import Boosting, Settings
 from patronage.models import binned_rows, boosting
+from patronage.plans import value_model
 from tests.support import stop
 
 PEOPLE = 12_000
@@ -54,3 +55,13 @@ def test_a_label_that_is_no_number_stops_the_fit(spark, label):
     growth = Boosting(trees=1, partition_rows=10)
     with pytest.raises(Exception, match="must be finite"):
         boosting.fit(boosting.training_rows(people, growth, ["a"]), growth)
+
+
+def test_chosen_feature_sets_are_fitted_from_histograms_stored_and_reloaded(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(GBTRegressor, "fit", stop)
+    settings = Settings(boosting=Boosting(trees=2, partition_rows=10))
+    found = value_model.clv_chosen_feature_training(spark, odd_dir, tmp_path, settings).toPandas()
+    assert set(found.feature_set) == set(settings.feature_sets)
+    for _, rows in found.groupby("feature_set"):
+        assert np.isfinite(rows.predicted_spend).all() and rows.predicted_spend.nunique() > 1
+        assert rows.mae.values == pytest.approx((rows.future_spend - rows.predicted_spend).abs().mean())
