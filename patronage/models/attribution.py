@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from patronage.columns import PERSON, PREDICTION
 from patronage.models.arrays import list_column
 from patronage.models.boosting import ValueModel, model_input
-from patronage.runtime import scratch_folder
+from patronage.models.leaf_tables import saved_nodes
 
 
 class _Condition(NamedTuple):
@@ -65,11 +65,8 @@ def explain(model: ValueModel, people: DataFrame) -> DataFrame:
 
 
 def tree_nodes(spark: SparkSession, model: ValueModel) -> dict[tuple[int, int], Row]:
-    """The model's nodes by tree and node id. MLlib exposes them to Python only in its saved form."""
-    path = scratch_folder(spark)
-    model.trees.save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-    return {(node.treeID, node.id): node for node in nodes}
+    """The model's nodes by tree and node id."""
+    return saved_nodes(spark, model.trees)
 
 
 def _leaves(spark: SparkSession, model: ValueModel) -> list[_Leaf]:

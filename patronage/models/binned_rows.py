@@ -19,19 +19,22 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.models.arrays import list_matrix
+from patronage.runtime import shared_folder
+from patronage.sources.files import locate
 
 # Nodes are numbered with one byte.
 MAX_DEPTH = 7
 # The layout fixes the order of all additions, so it must not follow the size of the cluster.
 BLOCKS_PER_TASK = 8
 MAX_MERGED_HISTOGRAMS = 64
-# Cached residuals catch up every few trees. Now and then they start from the labels again,
+# Cached residuals catch up every few trees. Now and then they restart from a copy in the shared folder,
 # so that replacing a lost executor takes only a few steps.
 REFRESH_TREES = 8
 RESTART_TREES = 64
 # Neighbouring rows often share a bin. Adding them to separate copies of it halves the time.
 _COPIES = 4
 _MANY_OBJECTS = 20_000
+_WORK_SPACE_BYTES = 16 << 20
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # A node, its feature and the last bin that goes left. Split k of a tree makes the nodes 2k + 1 and 2k + 2.
@@ -41,7 +44,7 @@ Step = tuple[Sequence[Split], np.ndarray]
 
 
 class BinnedRows:
-    """The rows of one fit and what its trees so far leave unexplained. `close` frees the cache."""
+    """The rows of one fit and what its trees so far leave unexplained. `close` frees what it stored."""
 
     def __init__(
         self, rows: DataFrame, features: Column, label: str, draws: Sequence[str], thresholds: Sequence[np.ndarray]
@@ -59,7 +62,9 @@ class BinnedRows:
         self._start = _cached(numbered.repartitionAndSortWithinPartitions(tasks, int).values())
         self._steps: list[Step] = []
         self._superseded: RDD | None = None
-        self._blocks = self._restarted()
+        self._spark = rows.sparkSession
+        self._saved: RDD | None = None
+        self._blocks = _cached(self._start.map(partial(_advance, (), slice(RESTART_TREES))))
 
     def histograms(self, splits: Sequence[Split], nodes: Sequence[int]) -> np.ndarray:
         """The histograms of some nodes of the next tree, over the rows that it draws, in one pass."""
@@ -82,10 +87,24 @@ class BinnedRows:
     def close(self) -> None:
         for blocks in filter(None, (self._blocks, self._superseded, self._start)):
             blocks.unpersist()
+        self._replace_saved(None)
 
     def _restarted(self) -> RDD:
-        upcoming = slice(len(self._steps), len(self._steps) + RESTART_TREES)
-        return _cached(self._start.map(partial(_advance, tuple(self._steps), upcoming)))
+        """Blocks of the saved residuals and the next draws, which no longer depend on the trees so far."""
+        recent, upcoming = self._steps[-REFRESH_TREES:], slice(len(self._steps), len(self._steps) + RESTART_TREES)
+        residuals = self._blocks.map(lambda block: _unexplained(recent, *block[:2]))
+        shared_folder(self._spark)
+        residuals.checkpoint()
+        residuals.count()
+        self._replace_saved(residuals)
+        fixed = self._start.map(lambda block: (block[0], block[2][upcoming]))
+        return _cached(fixed.zip(residuals).map(_resume))
+
+    def _replace_saved(self, residuals: RDD | None) -> None:
+        if self._saved:
+            file_system, superseded = locate(self._spark, self._saved.getCheckpointFile())
+            file_system.delete(superseded, True)
+        self._saved = residuals
 
 
 def _as_bytes(conditions: Sequence[str]) -> Column:
@@ -115,6 +134,9 @@ def _subtotal(task: int, arrays: Iterable[np.ndarray]) -> Iterator[tuple[int, np
     # would take as long as the task, so they are set aside once.
     if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.freeze()
+    # Once it has freed a large array, the C allocator keeps smaller ones for reuse. Otherwise it hands
+    # every block's work space back to the system, and fetching it again takes a third of the time.
+    np.empty(_WORK_SPACE_BYTES, np.uint8)
     yield task, sum(arrays)
 
 
@@ -147,6 +169,11 @@ def _advance(steps: Sequence[Step], upcoming: slice, block: Block) -> Block:
     return bins, _unexplained(steps, bins, residuals), draws[upcoming]
 
 
+def _resume(parts: tuple[tuple[np.ndarray, np.ndarray], np.ndarray]) -> Block:
+    (bins, draws), residuals = parts
+    return bins, residuals, draws
+
+
 def _unexplained(steps: Sequence[Step], bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     residuals = residuals.copy()
     for splits, values in steps:
@@ -155,13 +182,17 @@ def _unexplained(steps: Sequence[Step], bins: np.ndarray, residuals: np.ndarray)
 
 
 def _nodes_reached(splits: Sequence[Split], bins: np.ndarray) -> np.ndarray:
-    reached = np.zeros(bins.shape[1], np.uint8)
-    for number, (node, feature, last_left) in enumerate(splits):
-        move = (bins[feature] > last_left).view(np.uint8)
-        move += 2 * number + 1 - node
-        move *= (reached == node).view(np.uint8)
-        reached += move
-    return reached
+    """Each row's last node. From the bottom up, a split only has to pick one of its children's answers."""
+    below = {}
+    for number, (node, feature, last_left) in reversed(list(enumerate(splits))):
+        left, right = 2 * number + 1, 2 * number + 2
+        reached = (bins[feature] > last_left).view(np.uint8)
+        if left in below or right in below:
+            left, right = below.pop(left, left), below.pop(right, right)
+            reached *= right - left
+        reached += left
+        below[node] = reached
+    return below[0] if splits else np.zeros(bins.shape[1], np.uint8)
 
 
 def _histograms(

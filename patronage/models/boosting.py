@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.columns import FEATURES, LABEL, PERSON, PREDICTION, SCORE
-from patronage.models import binned_rows, histogram_trees
+from patronage.models import binned_rows, histogram_trees, leaf_tables
 from patronage.operators.validation import require_columns
 from patronage.runtime import arrange_by_key, materialize
 from patronage.settings import Boosting
@@ -33,7 +33,11 @@ class ValueModel:
 
     def predict(self, people: DataFrame) -> DataFrame:
         """Add each person's predicted spend."""
-        return self.trees.transform(_with_vector(people, self.features)).drop(_VECTOR)
+        if not leaf_tables.suit(self.trees):
+            return self.trees.transform(_with_vector(people, self.features)).drop(_VECTOR)
+        require_columns(people, self.features, "the feature table")
+        inputs = [model_input(name) for name in self.features]
+        return people.withColumn(PREDICTION, leaf_tables.prediction(people.sparkSession, self.trees, inputs))
 
     def score(self, people: DataFrame, margin_rate: float) -> DataFrame:
         """Add predicted spend and its margin, the customer value, neither clipped nor discounted."""

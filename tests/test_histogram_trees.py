@@ -1,11 +1,16 @@
+from contextlib import closing
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from patronage import Boosting, Settings
 from patronage.models import binned_rows, boosting
 from patronage.plans import value_model
+from patronage.runtime import shared_folder
+from patronage.sources import files
 from tests.support import stop
 
 PEOPLE = 12_000
@@ -49,6 +54,32 @@ def test_many_partitions_get_mllibs_trees_from_histograms(people, monkeypatch):
     assert_histograms_give_mllibs_model(people, growth, FEATURES, monkeypatch)
 
 
+def test_late_trees_cost_no_more_than_early_ones_and_leave_no_files(spark, monkeypatch):
+    applied, unexplained = spark.sparkContext.accumulator(0), binned_rows._unexplained
+
+    def counted(steps, bins, residuals):
+        applied.add(len(steps))
+        return unexplained(steps, bins, residuals)
+
+    def copies():
+        return set(files.find(spark, f"{shared_folder(spark)}/rdd-*"))
+
+    for name, value in {"REFRESH_TREES": 2, "RESTART_TREES": 4, "_unexplained": counted}.items():
+        monkeypatch.setattr(binned_rows, name, value)
+    rows, earlier = spark.range(30, numPartitions=3).selectExpr("double(id % 2) a", "100D spend"), copies()
+    with closing(binned_rows.BinnedRows(rows, F.array("a"), "spend", ["true"] * 25, [np.array([0.5])])) as binned:
+        work = []
+        for _ in range(24):
+            applied.value = 0
+            binned.add_tree(([(0, 0, 0)], np.array([0.0, 1.0, 2.0])))
+            ((histogram,),) = binned.histograms([], [0])
+            work.append(applied.value)
+        assert histogram.tolist() == [[15, 15 * 76, 15 * 76**2], [15, 15 * 52, 15 * 52**2]]
+        assert work == work[:4] * 6
+        assert len(copies() - earlier) == 1
+    assert copies() <= earlier
+
+
 @pytest.mark.parametrize("label", ["NULL", "double('inf')"])
 def test_a_label_that_is_no_number_stops_the_fit(spark, label):
     people = spark.range(30).selectExpr("id AS customer_unique_id", "id AS a", f"if(id = 7, {label}, 1D) future_spend")
