Shuffle each level of the feature roll-up once for feature_drift_psi

Symptom: feature_drift_psi wrote and read 170 MB of shuffle for 86 MB of input.
Evidence: Totals were grouped by order, account or person plus a date, then joined or regrouped on another key. The three repeat shuffles took 26, 14 and 22 MB; binning took under 1 MB.
Fix: Up to three cutoffs are rolled up as columns, so each level is grouped by its join key and hot keys still shrink on the map side. Longer histories keep their narrow rows. A cutoff named twice now counts once instead of doubling its sums.
Effect: at 1 GB of input CPU 600 -> 565 s, shuffle 1.71 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 159 -> 117 MB; at 6 GB of input CPU 1747 -> 1555 s, shuffle 10.20 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 285 -> 193 MB; with hot keys, at 1 GB of input CPU 693 -> 560 s, shuffle 1.71 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 159 -> 117 MB.

@@ -7,6 +7,7 @@ roll-up serves full builds, incremental updates and streams.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from patronage.shop import Sales
 
 CREDIT_CARD = "credit_card"
 BAD_REVIEW_SCORE = 2
+REVIEW_MEASURES = ("reviews", "scored_reviews", "review_points", "bad_reviews")
 
 _SUM, _MIN, _MAX = "sum({})", "min({})", "max({})"
 # Sorted sets that are equal collapse, so even a hot key holds only a few.
@@ -43,6 +45,17 @@ _MERGE = {
     "last_bad_review": _MAX,
     "last_batch": _MAX,
 }
+_DATED = "_as_of_"
+
+
+def dated(measure: str, day: date) -> str:
+    """The name of a measure as it stood on one day. It merges like the measure itself."""
+    return f"{measure}{_DATED}{day:%Y%m%d}"
+
+
+def _merge_rule(name: str) -> str | None:
+    measure = name.partition(_DATED)[0]
+    return _SUM if measure.endswith("_cents") else _MERGE.get(measure)
 
 
 def _one_if(condition: Column) -> Column:
@@ -91,10 +104,14 @@ def review_measures(reviews: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def merge(measures: DataFrame, *keys: str) -> DataFrame:
-    """Merge all the measures of a frame into one row per key. Other columns are dropped."""
-    rules = {name: _SUM if name.endswith("_cents") else _MERGE.get(name) for name in measures.columns}
-    return measures.groupBy(*keys).agg(*[F.expr(f"{rule.format(name)} {name}") for name, rule in rules.items() if rule])
+def merge(measures: DataFrame, *keys: str, **derived: str) -> DataFrame:
+    """Merge all the measures of a frame into one row per key. Other columns are dropped.
+
+    ``derived`` measures are SQL expressions. Unlike added columns, they do not widen the rows that are merged.
+    """
+    values = {name: name for name in measures.columns} | derived
+    merged = [f"{rule.format(value)} {name}" for name, value in values.items() if (rule := _merge_rule(name))]
+    return measures.groupBy(*keys).agg(*map(F.expr, merged))
 
 
 def add_stored(totals: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
@@ -102,12 +119,12 @@ def add_stored(totals: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     return merge(stack(totals, stored.join(totals, list(keys), "left_semi")), *keys)
 
 
-def per_order(measures: DataFrame, orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def per_order(measures: DataFrame, orders: DataFrame, by: Sequence[str] = (), **derived: str) -> DataFrame:
     """Merge measures per known order and add its account and purchase time.
 
     Only an order with items is a purchase, so only those count in ``orders`` and the purchase times.
     """
-    totals = merge(measures, ORDER, *by).join(order_headers(orders), ORDER)
+    totals = merge(measures, ORDER, *by, **derived).join(order_headers(orders), ORDER)
     if "lines" not in totals.columns:
         return totals
     sold = F.col("lines").isNotNull()
@@ -115,14 +132,14 @@ def per_order(measures: DataFrame, orders: DataFrame, by: Sequence[str] = ()) ->
     return totals.withColumns({"orders": _one_if(sold), "first_purchase": sold_at, "last_purchase": sold_at})
 
 
-def per_account(order_totals: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def per_account(order_totals: DataFrame, customers: DataFrame, by: Sequence[str] = (), **derived: str) -> DataFrame:
     """Merge order totals per account and add its person; accounts without one drop out."""
-    return merge(order_totals, ACCOUNT, *by).join(known_accounts(customers), ACCOUNT)
+    return merge(order_totals, ACCOUNT, *by, **derived).join(known_accounts(customers), ACCOUNT)
 
 
-def per_person(order_totals: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def per_person(order_totals: DataFrame, customers: DataFrame, by: Sequence[str] = (), **derived: str) -> DataFrame:
     """Merge order totals per person, across the person's accounts."""
-    return merge(per_account(order_totals, customers, by), PERSON, *by)
+    return merge(per_account(order_totals, customers, by, **derived), PERSON, *by)
 
 
 def sold_orders(sales: Sales) -> DataFrame:

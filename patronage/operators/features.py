@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.columns import CUTOFF, FEATURES, LABEL, PERSON, PURCHASE_TIME
+from patronage.columns import ACCOUNT, CUTOFF, FEATURES, LABEL, ORDER, PERSON, PURCHASE_TIME
 from patronage.functions.dates import date_array, elapsed_days, in_window, midnight
 from patronage.functions.money import from_cents
 from patronage.operators import activity
@@ -17,6 +17,8 @@ from patronage.shop import Sales, Shop
 
 # What a person without reviews or payments is assumed to look like.
 GAP_FILLS = {"bad_review_rate": 0.0, "avg_installments": 0.0, "credit_share": 0.0, "payment_variety": 1}
+# Every cutoff that has its own columns widens the rows that tasks sort, so longer histories are kept in rows.
+MAX_CUTOFFS_IN_COLUMNS = 3
 
 
 def purchase_summary(totals: DataFrame, *keep: str) -> DataFrame:
@@ -109,6 +111,7 @@ def features_known_at(shop: Shop, cutoffs: Sequence[date], horizon_days: int = 0
     With a horizon, the spend that followed is added as the label. Missing review scores stay
     null; see `fill_review_scores`.
     """
+    cutoffs = sorted(set(cutoffs))
     known_from = _first_cutoff(F.col("review_answer_timestamp"), cutoffs).alias("known_from")
     answered = activity.review_measures(shop.reviews, known_from).dropna(subset="known_from")
     future = _future_cents(cutoffs, horizon_days) if horizon_days else {}
@@ -173,10 +176,48 @@ def _over_all_history(measures: DataFrame, orders: DataFrame, customers: DataFra
 
 def _up_to_cutoffs(
     measures: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], future: Mapping[str, Column]
+) -> DataFrame:
+    """Merge measures per cutoff and person. A cutoff sees only the measures known by then, and the ``future`` ones."""
+    roll_up = _cutoffs_in_columns if len(cutoffs) <= MAX_CUTOFFS_IN_COLUMNS else _cutoffs_in_rows
+    return roll_up(measures, orders, customers, cutoffs, future)
+
+
+def _cutoffs_in_columns(
+    measures: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], future: Mapping[str, Column]
+) -> DataFrame:
+    """Roll up a set of measure columns for each cutoff, and turn the sets into rows last.
+
+    Every level is then grouped by the very key that it is joined on, so one shuffle serves both.
+    """
+
+    def known_by(day: date, measure: str) -> str:
+        return f"if(known_from <= DATE '{day}', {measure}, NULL)"
+
+    def at_own_cutoff(name: str) -> Column:
+        cases = " ".join(f"WHEN DATE '{day}' THEN {activity.dated(name, day)}" for day in cutoffs)
+        return F.expr(f"CASE {CUTOFF} {cases} END")
+
+    reviews = activity.REVIEW_MEASURES
+    answered = {activity.dated(name, day): known_by(day, name) for day in cutoffs for name in reviews}
+    order_totals = activity.per_order(measures, orders, **answered)
+    names = order_totals.drop(ORDER, ACCOUNT, PURCHASE_TIME, *answered).columns
+    # Nothing of an order is known before it is placed, not even a review with an earlier answer time.
+    placed = order_totals.withColumns({"known_from": _first_cutoff(F.col(PURCHASE_TIME), cutoffs), **future})
+    past = {
+        activity.dated(name, day): known_by(day, activity.dated(name, day) if name in reviews else name)
+        for day in cutoffs
+        for name in names
+    }
+    totals = activity.per_person(placed, customers, **past)
+    return _per_cutoff(totals, cutoffs).withColumns({name: at_own_cutoff(name) for name in names}).drop(*past)
+
+
+def _cutoffs_in_rows(
+    measures: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], future: Mapping[str, Column]
 ) -> DataFrame:
     """Roll measures up under the first cutoff that knows them, and copy them to the cutoffs last.
 
-    A cutoff sees only the measures known by then, and the ``future`` ones.
+    Rows stay narrow however many cutoffs there are, at the price of a second shuffle per level.
     """
     order_known_from = _first_cutoff(F.col(PURCHASE_TIME), cutoffs)
     known_from = F.when(order_known_from.isNotNull(), F.greatest("known_from", order_known_from))

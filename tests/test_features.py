@@ -1,7 +1,9 @@
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage import Settings
@@ -15,6 +17,13 @@ from tests import shops
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, run_sql
 
 CUTOFF = date(2018, 2, 28)
+QUARTERS = [CUTOFF, date(2018, 5, 31), date(2018, 8, 31)]
+ONE_SHUFFLE_PER_SIDE = ["customer_id", "customer_id", "customer_unique_id", "order_id", "order_id"]
+
+
+def shuffle_keys(frame: DataFrame) -> list[str]:
+    """The columns that each shuffle of a plan deals rows by."""
+    return sorted(re.findall(r"hashpartitioning\((.+?), \d+\)", re.sub(r"#\d+", "", plan_of(frame))))
 
 
 def test_features_of_the_worked_example(spark, worked_dir):
@@ -129,6 +138,30 @@ def test_the_roll_up_shuffles_each_table_once_and_each_level_once(scattered, tin
     assert plan.count("hashpartitioning") == len(keys)
 
 
+def test_features_at_two_cutoffs_shuffle_each_level_once(scattered, tiny_dir, monkeypatch):
+    monkeypatch.setattr(features, "materialize", lambda frame: frame)
+    found = features.features_known_at(read_shop(scattered, tiny_dir), QUARTERS[1:])
+    assert shuffle_keys(found) == ONE_SHUFFLE_PER_SIDE
+
+
+def test_cutoffs_in_columns_and_in_rows_agree_on_null_keys_and_repeated_ids(spark, tmp_path, monkeypatch):
+    tables, early = shops.odd_shop(seed=2), shops.at("2018-01-01")
+    tables["shop_orders"] += [*tables["shop_orders"][::7], ("o1", "a2", "new", early), (None, "busy", "new", early)]
+    tables["shop_customers"] += [(None, "p1"), ("a2", "p2"), ("a2", "p3")]
+    tables["order_items"].append(shops.item(None, 5, 1))
+    tables["order_payments"].append((None, 1, "boleto", 1, 6))
+    tables["order_reviews"].append(("r1", None, 1, None, None, None, early))
+    shop = read_shop(spark, shops.write_shop(tmp_path, tables))
+    in_columns = rows_of(features.features_known_at(shop, QUARTERS, 180))
+    monkeypatch.setattr(features, "MAX_CUTOFFS_IN_COLUMNS", 0)
+    assert in_columns and Counter(in_columns) == Counter(rows_of(features.features_known_at(shop, QUARTERS, 180)))
+
+
+def test_a_cutoff_that_is_named_twice_counts_once(spark, worked_dir):
+    found = features.features_known_at(read_shop(spark, worked_dir), [CUTOFF, CUTOFF])
+    assert_rows(found.select("customer_unique_id", "frequency", "monetary"), [("U1", 1, 165.0), ("U2", 1, 220.0)])
+
+
 def test_the_label_window_and_the_column_choice_reach_the_scans(spark, tiny_dir):
     plan = plan_of(labels.future_spend(read_sales(spark, tiny_dir), [CUTOFF, date(2018, 5, 31)], 180))
     assert "GreaterThan(order_purchase_timestamp" in plan and "LessThanOrEqual(order_purchase_timestamp" in plan
