@@ -1,6 +1,7 @@
 """Continuous loading of orders and of the items that belong to them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.columns import ACCOUNT, ORDER
@@ -59,12 +60,30 @@ def join_line_items(
     waiting = BatchTable(spark, f"{output_dir}/line_items_state/waiting", _ITEM)
 
     def match(arrivals: DataFrame, batch: int) -> None:
-        known.write(arrivals.where("is_order"), batch)
-        new_orders = known.read(batch)
-        early = BatchJoins(new_orders.count()).narrow(waiting.read_before(batch), new_orders, [ORDER])
-        new_items = arrivals.where("is_order IS NULL").select(*items.columns)
-        due = materialize(stack(early.join(new_orders, ORDER, "left_semi"), new_items))
-        joins = BatchJoins(due.count())
+        # No filter reaches the scans behind a batch, so each use of it would read the files of both streams again.
+        arrivals.persist(StorageLevel.DISK_ONLY)
+        try:
+            append_lines(arrivals, batch)
+        finally:
+            arrivals.unpersist()
+
+    def append_lines(arrivals: DataFrame, batch: int) -> None:
+        is_item = F.col("is_order").isNull()
+        new_items = arrivals.where(is_item).select(*items.columns)
+        new_orders = arrivals.where("is_order").select(*orders.columns)
+        # Rows are counted as they are stored. The counts only choose how to join.
+        arrived, released = Observation(), Observation()
+        sizes = F.count_if(is_item).alias("items"), F.count("is_order").alias("orders")
+        known.write(arrivals.observe(arrived, *sizes).where("is_order"), batch)
+
+        due, due_rows = new_items, arrived.get["items"]
+        if batch > 0 and arrived.get["orders"]:
+            early = BatchJoins(arrived.get["orders"]).narrow(waiting.read_before(batch), new_orders, [ORDER])
+            early = early.join(new_orders, ORDER, "left_semi").observe(released, F.count("*").alias("items"))
+            due = stack(materialize(early), new_items)
+            due_rows += released.get["items"]
+
+        joins = BatchJoins(due_rows)
         headers = joins.narrow(known.read(), due, [ORDER]).withColumn("found", F.lit(True))
         tried = materialize(joins.attach(due, headers, [ORDER]))
         joined, unmatched = tried.dropna(subset=ACCOUNT), tried.where("found IS NULL")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from patronage import Settings
 from patronage.plans import ingest_sql
@@ -92,6 +93,41 @@ def test_items_meet_their_orders_whichever_comes_first(odd_dir, tmp_path, run_wi
     assert_matches_sql(run_with_a_crash(orders.join_line_items, *arrivals), odd_dir, orders_sql.JOINED_LINES)
 
 
+def test_arriving_items_and_orders_are_read_once_and_not_kept(spark, odd_dir, tmp_path, monkeypatch):
+    progress, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query):
+        progress.extend(query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    arrivals = [deal_into_files(odd_dir, name, tmp_path) for name in ("order_items", "shop_orders")]
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    orders.join_line_items(spark, *map(str, arrivals), tmp_path / "out", FILE_BY_FILE)
+    assert sum(batch.numInputRows for batch in progress) == sum(len(pq.read_table(folder)) for folder in arrivals)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_null_keys_repeats_and_empty_files_in_the_item_and_order_streams(spark, tmp_path):
+    noon = shops.at("2018-01-01 12:00")
+    batches = [
+        (["early", "early", "again", "ownerless", "never", None], [("late", "c1"), (None, "c2")]),
+        ([], []),
+        ([], [("unsold", "c3")]),
+        (["twice", "early"], [("early", "c4"), ("again", "c5"), ("twice", "c6"), ("twice", "c6"), ("ownerless", None)]),
+        (["late", None], []),
+        ([], [("again", "c7"), (None, "c8")]),
+    ]
+    for sold, placed in batches:
+        items_dir = deliver(tmp_path / "items", "order_items", *[shops.item(key, 5, 1) for key in sold])
+        orders_dir = deliver(tmp_path / "orders", "shop_orders", *[(*header, "new", noon) for header in placed])
+        lines = orders.join_line_items(spark, items_dir, orders_dir, tmp_path / "out", FILE_BY_FILE)
+    # An order id that comes again releases the items that waited for it again, to every version of the order.
+    redelivered = [("again", "c5"), ("again", "c5"), ("again", "c7")]
+    owners = [("late", "c1"), *[("early", "c4")] * 3, *[("twice", "c6")] * 2, *redelivered]
+    assert_rows(lines, [(order, 1, account, noon, 6.0) for order, account in owners])
+
+
 def test_each_order_file_is_loaded_once(spark, small_dir, tmp_path, run_with_a_crash):
     found = run_with_a_crash(orders.ingest_order_files, Path(shops.write_delivery(small_dir, tmp_path)["shop_orders"]))
     assert_matches_sql(found, small_dir, ingest_sql.LOADED_ORDERS)
