@@ -11,6 +11,7 @@ from patronage.operators import features, labels, transactions
 from patronage.operators.validation import MissingColumnsError
 from patronage.plans import features as jobs
 from patronage.plans import features_sql, training_data, training_data_sql
+from patronage.runtime import materialize
 from patronage.shop import Sales, Shop
 from patronage.sources.tables import read_sales, read_shop
 from tests import shops
@@ -144,6 +145,19 @@ def test_features_at_two_cutoffs_shuffle_each_level_once(scattered, tiny_dir, mo
     assert shuffle_keys(found) == ONE_SHUFFLE_PER_SIDE
 
 
+def test_the_leak_free_training_set_shuffles_each_level_once(scattered, odd_dir, monkeypatch):
+    shuffles = []
+
+    def note_and_materialize(frame):
+        shuffles.extend(shuffle_keys(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(features, "materialize", note_and_materialize)
+    found = training_data.point_in_time_training_set(scattered, odd_dir)
+    assert shuffles == ONE_SHUFFLE_PER_SIDE
+    assert_matches_sql(found, odd_dir, training_data_sql.LEAK_FREE_TRAINING_SET)
+
+
 def test_cutoffs_in_columns_and_in_rows_agree_on_null_keys_and_repeated_ids(spark, tmp_path, monkeypatch):
     tables, early = shops.odd_shop(seed=2), shops.at("2018-01-01")
     tables["shop_orders"] += [*tables["shop_orders"][::7], ("o1", "a2", "new", early), (None, "busy", "new", early)]
